@@ -1,0 +1,48 @@
+"""Moving vectors between Spark, Arrow and NumPy."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long vectors as a matrix with one row for each."""
+    lists = vectors.combine_chunks()
+    if len(lists.value_lengths().unique()) > 1:
+        raise ValueError("all feature vectors must have the same length")
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
+
+def ragged(lengths: np.ndarray, values: pa.Array) -> pa.ListArray:
+    """``values`` cut into consecutive lists of the given lengths."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def apply_to_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """Call ``function`` on the rows of both tables for each key of ``left``.
+
+    The caller must have bounded the rows per key, since they are held in memory together.
+    """
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
+        if not left_rows.num_rows:
+            return arrow_schema.empty_table()
+        return function(left_rows, right_rows).select(arrow_schema.names).cast(arrow_schema)
+
+    # Fresh aliases keep the two sides apart when both derive from one table.
+    left, right = left.toDF(*left.columns), right.toDF(*right.columns)
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(apply, schema)
