@@ -81,12 +81,12 @@ class NeighborIndex:
     def search(
         self, probes: DataFrame, within: Column | None = None, skip_own_id: bool = False
     ) -> DataFrame:
-        """``probes``, each with its nearest points no farther than ``within``.
+        """``probes``, each with its nearest points, no farther than ``within`` where that is set.
 
         Probes have the same form as points. The added column ``neighbors`` is an array of
         ``struct<distance, id, ...>``, nearest first, and is shorter than k if points are lacking.
         """
-        radius = F.lit(math.inf) if within is None else within
+        radius = F.coalesce(F.lit(within), F.lit(math.inf))
         return self._search(checkpoint(probes), radius, skip_own_id, few_probes=False)
 
     def _search(

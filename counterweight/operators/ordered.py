@@ -23,10 +23,10 @@ def running_sums(frame: DataFrame, by: Sequence[str], order: Order, *names: str)
     return scanned.selectExpr(*frame.columns, *so_far, *(f"{name}_total" for name in names))
 
 
-def running_min(frame: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Replace ``name`` by its smallest non-null value up to and including each row."""
-    scanned = _scan(frame, by, order, [name], F.min)
-    return scanned.withColumn(name, F.least(f"{name}_inside", f"{name}_before")).select(*frame.columns)
+def running_minima(frame: DataFrame, by: Sequence[str], order: Order, *names: str) -> DataFrame:
+    """Replace each named column by its smallest non-null value up to and including the row."""
+    minima = {name: F.least(f"{name}_inside", f"{name}_before") for name in names}
+    return _scan(frame, by, order, names, F.min).withColumns(minima).select(*frame.columns)
 
 
 def numbered(frame: DataFrame, order: Order, name: str) -> DataFrame:

@@ -75,7 +75,7 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """An inner or left equi-join whose hot keys in ``facts`` are split over several tasks."""
+    """An inner, left, semi or anti join in which the hot keys of ``facts`` span several tasks."""
     facts, dimension, keys = salted(facts, dimension, keys, spread_by, JOIN_ROWS_PER_TASK)
     return facts.join(dimension, keys, how).drop(SALT)
 
