@@ -54,6 +54,14 @@ def total(vector: str, width: int) -> Column:
     return F.expr(" + ".join(f"{vector}[{at}]" for at in range(width)))
 
 
+def signed_log_sql(vector: str, at: int) -> str:
+    """SQL for a logarithm of one position that also takes zero and negative values.
+
+    Without it, a few balances in the billions would flatten their column in a linear model.
+    """
+    return f"sign({vector}[{at}]) * log1p(abs({vector}[{at}]))"
+
+
 def distance(start: str, end: str) -> Column:
     """The unscaled Euclidean distance, its terms added in feature order."""
     squares = F.zip_with(start, end, lambda a, b: (a - b) * (a - b))

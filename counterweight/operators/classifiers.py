@@ -13,17 +13,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from counterweight.functions.vectors import signed_log_sql
+
 CONCURRENT_FITS = 5
 
 
 def default_classifier(width: int) -> Pipeline:
-    """Logistic regression on the inverse hyperbolic sine of each feature.
-
-    That transform acts like a logarithm that also takes zero and negative values. Without it, a
-    few balances in the billions would flatten their column for everyone else.
-    """
+    """Logistic regression on the signed logarithm of each feature."""
     names = [f"_x{at}" for at in range(width)]
-    compressed = ", ".join(f"asinh(features[{at}]) AS {name}" for at, name in enumerate(names))
+    compressed = ", ".join(f"{signed_log_sql('features', at)} AS {name}" for at, name in enumerate(names))
     return Pipeline(
         stages=[
             SQLTransformer(statement=f"SELECT *, {compressed} FROM __THIS__"),

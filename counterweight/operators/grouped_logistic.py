@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from counterweight.functions.vectors import signed_log_sql
 from counterweight.operators.skew import SideTable
 from counterweight.workspace import checkpoint
 
@@ -71,7 +72,7 @@ def _input_names(width: int) -> list[str]:
 
 def _with_inputs(rows: DataFrame, width: int) -> DataFrame:
     """A constant for the intercept, then the features compressed as for the default classifier."""
-    return rows.selectExpr("*", "1D AS _x0", *(f"asinh(features[{at}]) AS _x{at + 1}" for at in range(width)))
+    return rows.selectExpr("*", "1D AS _x0", *(f"{signed_log_sql('features', at)} AS _x{at + 1}" for at in range(width)))
 
 
 def _with_score(rows: DataFrame, width: int) -> DataFrame:

@@ -91,13 +91,13 @@ def repeat_rows(frame: DataFrame, times: str, counter: str, expected_rows: int)
         math.ceil(expected_rows / MOST_COPIES_PER_TASK),
         min(parallelism, expected_rows // FEWEST_COPIES_PER_TASK + 1),
     )
+    # Spark evaluates a constant sequence while planning, even one that the filter would prevent.
+    slices = f"sequence(1L, greatest({times}, 1), {COPIES_PER_SLICE}L)"
+    copies = f"sequence(_first, least({times}, _first + {COPIES_PER_SLICE - 1}))"
     return (
         frame.where(f"{times} > 0")
-        .selectExpr("*", f"explode(sequence(1L, {times}, {COPIES_PER_SLICE}L)) AS _first")
+        .selectExpr("*", f"explode({slices}) AS _first")
         .repartition(tasks)
-        .selectExpr(
-            "*",
-            f"explode(sequence(_first, least({times}, _first + {COPIES_PER_SLICE - 1}))) AS {counter}",
-        )
+        .selectExpr("*", f"explode({copies}) AS {counter}")
         .drop("_first")
     )

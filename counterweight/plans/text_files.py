@@ -56,7 +56,7 @@ def rebalance_csv(
     """
     started = time.monotonic()
     recipe = recipe.but(fraction=fraction, k=k)
-    require_apart(spark, input_path, output)
+    require_apart(spark, input_path, output, quarantine)
     records = checkpoint(with_inferred_types(read_records(spark, input_path, delimiter, columns)))
     source = _training_table(records, label_col, drop_cols)
     result = rebalance(source, recipe)
@@ -81,6 +81,7 @@ def read_csv_points(
 
     Those with a feature that is no number go to ``quarantine`` instead.
     """
+    require_apart(spark, input_path, quarantine)
     source = _training_table(read_records(spark, input_path, delimiter, columns), label_col, drop_cols)
     _set_aside(source.unusable(), quarantine, "unusable minority records")
     return source.points(partitions)
@@ -94,20 +95,21 @@ def rebalance_delimited(
     delimiter: str = " ",
     *,
     recipe: Recipe = CONVERGING,
+    single_file: bool = False,
     quarantine: str | None = None,
 ) -> DataFrame:
     """Rebalance a file of lines with a label and ``width`` features into one of the same form.
 
     Returns the written rows with their lineage. Invalid lines go to ``quarantine``.
     """
-    require_apart(spark, input_path, output)
+    require_apart(spark, input_path, output, quarantine)
     parsed = checkpoint(parse_lines(read_lines(spark, input_path), width, delimiter))
     n_invalid = _set_aside(invalid_lines(parsed), quarantine, "invalid lines")
     rows = valid_rows(parsed)
     balance = Balance.of(class_counts(rows), recipe.threshold)
     synthesis = synthesize(balance.attach(rows.where(is_point())), width, recipe)
     rebalanced = with_real_rows(checkpoint(synthesis.rows), rows)
-    write_lines(rebalanced, output, delimiter)
+    write_lines(rebalanced, output, delimiter, single_file)
     counts = {"n_invalid": n_invalid, "n_seeds": synthesis.n_seeds, "n_added": synthesis.n_added}
     write_report(spark, output, {**asdict(balance), **counts})
     return rebalanced
@@ -120,6 +122,7 @@ def read_delimited_points(
 
     Invalid lines go to ``quarantine`` with a reason.
     """
+    require_apart(spark, input_path, quarantine)
     parsed = parse_lines(read_lines(spark, input_path), width, delimiter)
     parsed = checkpoint(parsed.where("values[0] = 1 OR reason IS NOT NULL"))
     _set_aside(invalid_lines(parsed), quarantine, "invalid lines")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import re
+from itertools import permutations
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +17,7 @@ FOREIGN_NAMES = "{[^p_.]*,p[^a]*,pa[^r]*,par[^t]*,part[^-]*,p,pa,par,part}"
 
 def literal_glob(path: str) -> str:
     """A glob pattern that matches only ``path``."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -62,17 +63,18 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} holds files that are not earlier output; choose another path")
 
 
-def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Refuse an output path that is the input, lies inside it or contains it."""
-    paths = []
-    for path in (input_path, output_path):
+def require_apart(spark: SparkSession, *paths: str | None) -> None:
+    """Refuse paths of which one is or contains another, since writing it would replace that."""
+    folders = []
+    for path in filter(None, paths):
         system, location = _locate(spark, path)
-        paths.append(system.makeQualified(location).toString().rstrip("/") + "/")
-    if max(paths, key=len).startswith(min(reversed(paths), key=len)):
-        raise ValueError(f"the output {output_path} overlaps the input {input_path}")
+        folders.append(system.makeQualified(location).toString().rstrip("/") + "/")
+    for outer, inner in permutations(folders, 2):
+        if inner.startswith(outer):
+            raise ValueError(f"input and outputs must lie apart, but {outer} contains {inner}")
 
 
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, for which PySpark has no wrapper of its own."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,5 +1,8 @@
 """Plain single-machine versions of what the library computes, to compare it with."""
 
+import math
+from collections import defaultdict
+
 import numpy as np
 
 
@@ -19,3 +22,43 @@ def nearest(points, k, probes=None):
         ranked = [(float(measured[at]), ids[at]) for at in np.argsort(measured, kind="stable")[: k + 1]]
         lists[probe] = [each for each in ranked if probes is not None or each[1] != probe][:k]
     return lists
+
+
+def is_finite(features):
+    return features is not None and all(each is not None and math.isfinite(each) for each in features)
+
+
+def points_of(rows):
+    return {row["id"]: row["features"] for row in rows if row["label"] == 1 and is_finite(row["features"])}
+
+
+def class_sizes(rows):
+    minority = sum(row["label"] == 1 for row in rows)
+    return minority, len(rows) - minority
+
+
+def rows_per_point(rows, sizing="ceil"):
+    """How many rows each point adds; empty if the gate is closed or there is no pair of points."""
+    minority, other = class_sizes(rows)
+    ids = sorted(points_of(rows))
+    if 10 * minority >= 3 * other or len(ids) < 2:
+        return {}
+    if sizing == "exact":
+        each, left_over = divmod(other - minority, len(ids))
+        return {key: each + (at < left_over) for at, key in enumerate(ids)}
+    return dict.fromkeys(ids, math.ceil((other - minority) / minority) + (sizing == "inclusive"))
+
+
+def grouped(rows, key):
+    groups = defaultdict(list)
+    for row in rows:
+        groups[row[key]].append(row)
+    return groups
+
+
+def auc(scores, is_positive):
+    scores, is_positive = np.asarray(scores), np.asarray(is_positive, dtype=bool)
+    positives, negatives = scores[is_positive, None], scores[~is_positive]
+    if not positives.size or not negatives.size:
+        return None
+    return float(np.mean((positives > negatives) + (positives == negatives) / 2))

@@ -5,15 +5,17 @@ import pytest
 from counterweight.operators import skew
 from counterweight.operators.neighbors import cells, search
 from counterweight.session import build_session
+from tests import awkward_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC, so that a result which leans on the session's time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },
@@ -27,6 +29,21 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return awkward_tables.write(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return awkward_tables.write(tmp_path_factory.mktemp("empty"), rows=0)
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def tiny_cells(monkeypatch):
     """Limits so low that a few hundred points need several levels of cells and salted tiles."""
