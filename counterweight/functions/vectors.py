@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from counterweight.functions.columns import quoted
 
+# Beyond this, the generated method is too long for the JVM to compile, and runs ten times slower.
+WIDEST_SPELLED_OUT = 20
+
 
 def as_vector(names: Sequence[str]) -> Column:
     """The named numeric or boolean columns as one vector of doubles."""
@@ -33,6 +36,8 @@ def all_finite(vector: str) -> Column:
 
 def interpolate(start: str, end: str, along: str, width: int) -> Column:
     """``start + along * (end - start)``, with one share for all positions."""
+    if width > WIDEST_SPELLED_OUT:
+        return F.zip_with(start, end, lambda a, b: a + F.col(along) * (b - a))
     positions = (f"{start}[{at}] + {along} * ({end}[{at}] - {start}[{at}])" for at in range(width))
     return F.expr(f"array({', '.join(positions)})")
 

@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from counterweight.functions.columns import computed_once
 from counterweight.functions.vectors import all_finite
 from counterweight.operators.skew import SideTable
 from counterweight.recipe import GATE_THRESHOLD
@@ -19,9 +20,24 @@ def is_minority(label: str = "label") -> Column:
     return F.col(label).eqNullSafe(1)
 
 
-def is_point() -> Column:
-    """True for the minority rows between which distances can be measured."""
-    return is_minority() & all_finite("features")
+def count_points() -> Column:
+    """The aggregate ``n_points``: how many rows :func:`minority_points` would return."""
+    return F.count_if(is_minority() & all_finite("features")).alias("n_points")
+
+
+def finite_rows(rows: DataFrame, finite: bool = True) -> DataFrame:
+    """The rows whose features are all finite, or else those with one that is not.
+
+    The test is kept above the step that builds the vector. Pushed below it, it would name every
+    feature, and Catalyst would derive a constraint for each subset of them while planning.
+    """
+    built = rows.withColumn("features", computed_once(F.col("features")))
+    return built.where(all_finite("features") if finite else ~all_finite("features"))
+
+
+def minority_points(rows: DataFrame) -> DataFrame:
+    """The minority rows between which distances can be measured."""
+    return finite_rows(rows.where(is_minority()))
 
 
 def class_counts(rows: DataFrame, by: Sequence[str] = (), *more: Column) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -15,45 +16,58 @@ from pyspark.sql import functions as F
 
 from counterweight.functions.vectors import signed_log_sql
 
-CONCURRENT_FITS = 5
+CONCURRENT_FITS = 10
+ROWS_PER_TASK = 100_000
 
 
-def default_classifier(width: int) -> Pipeline:
-    """Logistic regression on the signed logarithm of each feature."""
-    names = [f"_x{at}" for at in range(width)]
-    compressed = ", ".join(f"{signed_log_sql('features', at)} AS {name}" for at, name in enumerate(names))
-    return Pipeline(
-        stages=[
-            SQLTransformer(statement=f"SELECT *, {compressed} FROM __THIS__"),
-            VectorAssembler(inputCols=names, outputCol="_inputs"),
-            LogisticRegression(featuresCol="_inputs", family="binomial", regParam=1e-4, tol=1e-5),
-        ]
-    )
+class Learner:
+    """A kind of probabilistic classifier, by default logistic regression, for ``width`` features.
 
+    It sees only the signed logarithm of each feature, which :meth:`encode` works out once for any
+    number of fits.
+    """
 
-def fit_all(classifier: Estimator, training_sets: Sequence[DataFrame]) -> list[Transformer | None]:
-    """One model per training set, or None for an empty set. Several are fitted at a time.
+    def __init__(self, width: int, classifier: Estimator | None = None):
+        classifier = classifier or LogisticRegression(family="binomial", regParam=1e-4, tol=1e-5)
+        self._classifier = classifier.copy().setFeaturesCol("inputs").setLabelCol("label")
+        names = [f"_x{at}" for at in range(width)]
+        logs = ", ".join(f"{signed_log_sql('features', at)} AS {name}" for at, name in enumerate(names))
+        self._encoders = [
+            SQLTransformer(statement=f"SELECT *, {logs} FROM __THIS__"),
+            VectorAssembler(inputCols=names, outputCol="inputs"),
+        ]
 
-    The classifier is given nothing but ``features`` and a ``label`` of 0 or 1.
-    """
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the model's ``inputs`` in place of ``features``."""
+        encoded = PipelineModel(self._encoders).transform(rows)
+        return encoded.select(*rows.columns, "inputs").drop("features")
 
-    def fit(rows: DataFrame) -> Transformer | None:
-        if rows.isEmpty():
+    def fit(self, encoded: DataFrame) -> Transformer | None:
+        """A model of the encoded rows, or None if there are none."""
+        # Every iteration is a Spark job, so tasks that hold few rows would mostly be overhead.
+        tasks = math.ceil(encoded.count() / ROWS_PER_TASK)
+        if not tasks:
             return None
-        return classifier.copy().fit(rows.selectExpr("features", "double(is_positive) AS label"))
+        examples = encoded.selectExpr("inputs", "double(is_positive) AS label")
+        return self._classifier.copy().fit(examples.coalesce(tasks))
+
+    def fit_all(self, training_sets: Sequence[DataFrame]) -> list[Transformer | None]:
+        """One model for each set of encoded rows, several of them fitted at a time."""
+        fit = inheritable_thread_target(training_sets[0].sparkSession)(self.fit)
+        with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+            return list(pool.map(fit, training_sets))
 
-    if not training_sets:
-        return []
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        return list(pool.map(inheritable_thread_target(training_sets[0].sparkSession)(fit), training_sets))
+    def save(self, model: Transformer, path: str) -> None:
+        """Store ``model`` and the encoding as a ``PipelineModel`` that takes plain ``features``."""
+        PipelineModel([*self._encoders, model]).write().overwrite().save(path)
 
 
 def score_rows(model: Transformer | None, rows: DataFrame) -> DataFrame:
-    """``rows`` with ``score``, the probability of the positive class, in place of ``features``.
+    """``rows`` with ``score``, the probability of the positive class, in place of their vectors.
 
     Without a model nothing speaks for the positive class, and every score is 0.
     """
-    kept = [name for name in rows.columns if name != "features"]
+    kept = [name for name in rows.columns if name not in ("features", "inputs")]
     if model is None:
         return rows.select(*kept, F.lit(0.0).alias("score"))
     return model.transform(rows).select(*kept, vector_to_array("probability")[1].alias("score"))

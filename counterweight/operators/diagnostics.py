@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterweight.functions.columns import computed_once
-from counterweight.functions.vectors import all_finite, midpoint, squared_differences, total
-from counterweight.operators.balance import is_minority, is_point
+from counterweight.functions.vectors import midpoint, squared_differences, total
+from counterweight.operators.balance import finite_rows, is_minority, minority_points
 from counterweight.operators.components import connected_components
 from counterweight.operators.neighbors import (
     NeighborIndex,
@@ -111,7 +111,7 @@ def feature_profile(real: DataFrame, added: DataFrame, names: Sequence[str]) ->
 
 def neighborhood_mix(rows: DataFrame, k: int) -> DataFrame:
     """Per point: the classes of its k nearest rows of any label, and the ``reach`` to the farthest."""
-    usable = rows.where(all_finite("features")).select("id", "features", is_minority().alias("rare"))
+    usable = finite_rows(rows).select("id", "features", is_minority().alias("rare"))
     lists = NeighborIndex(usable, k, carry=["rare"]).among_points(F.col("rare"))
     return lists.selectExpr(
         "id",
@@ -123,13 +123,13 @@ def neighborhood_mix(rows: DataFrame, k: int) -> DataFrame:
 
 def segment_clearances(rows: DataFrame, k: int, width: int) -> DataFrame:
     """Per point and neighbour: ``segment_length``, and how far its middle is from the other classes."""
-    pairs = neighbor_pairs(nearest_neighbors(rows.where(is_point()), k, carry=["features"]))
+    pairs = neighbor_pairs(nearest_neighbors(minority_points(rows), k, carry=["features"]))
     middles = pairs.select(
         F.struct(F.col("id").alias("point"), F.col("neighbor_id").alias("neighbor")).alias("id"),
         F.col("distance").alias("segment_length"),
         midpoint("features", "neighbor_features", width).alias("features"),
     )
-    others = rows.where(~is_minority() & all_finite("features")).select("id", "features")
+    others = finite_rows(rows.where(~is_minority())).select("id", "features")
     return NeighborIndex(others, k=1).search(middles).select(
         F.col("id.point").alias("id"),
         F.col("id.neighbor").alias("neighbor_id"),

@@ -6,13 +6,12 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counterweight.functions.vectors import all_finite
-from counterweight.operators.balance import Balance, class_counts, is_minority, is_point
-from counterweight.operators.classifiers import fit_all, score_rows
+from counterweight.operators.balance import Balance, class_counts, finite_rows, is_minority, minority_points
+from counterweight.operators.classifiers import Learner, score_rows
 from counterweight.operators.metrics import area_under_roc, confusion_matrix
 from counterweight.operators.neighbors import nearest_neighbors
 from counterweight.operators.synthesis import grow_rows, synthetic_rows, with_rounds
@@ -39,8 +38,7 @@ def fold_of(folds: int = FOLDS) -> Column:
 
 def trainable(rows: DataFrame) -> DataFrame:
     """The rows with a known label and finite features, with ``is_positive`` added."""
-    usable = rows.where(F.col("label").isNotNull() & all_finite("features"))
-    return usable.withColumn("is_positive", is_minority())
+    return finite_rows(rows.where("label IS NOT NULL")).withColumn("is_positive", is_minority())
 
 
 def synthetic_rows_per_fold(rows: DataFrame, width: int, recipe: Recipe, folds: int = FOLDS) -> DataFrame:
@@ -56,21 +54,22 @@ def with_added(training: DataFrame, added: DataFrame) -> DataFrame:
 
 
 def cross_validate(
-    rows: DataFrame, width: int, recipe: Recipe, classifier: Estimator, folds: int = FOLDS
+    rows: DataFrame, width: int, recipe: Recipe, learner: Learner, folds: int = FOLDS
 ) -> tuple[DataFrame, DataFrame]:
     """Train the arms 'plain' and 'oversampled' without each fold, and apply them to that fold.
 
     Returns each trainable row's ``score`` per arm, and ``n_added`` for the arms that added rows.
     """
-    rows = checkpoint(trainable(rows).withColumn("fold", fold_of(folds)))
-    added = checkpoint(synthetic_rows_per_fold(rows, width, recipe, folds))
+    rows = trainable(rows).withColumn("fold", fold_of(folds))
+    added = checkpoint(learner.encode(synthetic_rows_per_fold(rows, width, recipe, folds)))
+    rows = checkpoint(learner.encode(rows))
     training_sets = {}
     for fold in range(folds):
         real = rows.where(F.col("fold") != fold)
         training_sets[fold, "plain"] = real
         training_sets[fold, "oversampled"] = with_added(real, added.where(F.col("held_out_fold") == fold))
 
-    models = fit_all(classifier, list(training_sets.values()))
+    models = learner.fit_all(list(training_sets.values()))
     scores = stacked(
         score_rows(model, rows.where(F.col("fold") == fold).select("id", "features")).withColumn("arm", F.lit(arm))
         for (fold, arm), model in zip(training_sets, models)
@@ -82,22 +81,23 @@ def cross_validate(
 
 
 def run_trials(
-    training: DataFrame, width: int, recipes: Sequence[Recipe], classifier: Estimator
+    training: DataFrame, width: int, recipes: Sequence[Recipe], learner: Learner
 ) -> list[Trial]:
     """Train one model per recipe. One exact search, for the largest k, serves them all."""
     counts = checkpoint(class_counts(training))
     most_neighbors = max(recipe.k for recipe in recipes)
-    lists = nearest_neighbors(training.where(is_point()), most_neighbors, carry=["features"])
+    lists = nearest_neighbors(minority_points(training), most_neighbors, carry=["features"])
     lists = checkpoint(lists.where(F.size("neighbors") > 0))
 
+    real = checkpoint(learner.encode(training))
     amounts, training_sets = [], []
     for recipe in recipes:
         points = Balance.of(counts, recipe.threshold).attach(lists)
         seeds = with_rounds(points.withColumn("neighbors", F.slice("neighbors", 1, recipe.k)), recipe)
         n_seeds, n_added = seeds.selectExpr("count_if(rounds > 0)", "coalesce(sum(rounds), 0)").first()
         amounts.append((n_seeds, n_added))
-        training_sets.append(with_added(training, grow_rows(seeds, width, recipe, n_added)))
-    models = fit_all(classifier, training_sets)
+        training_sets.append(with_added(real, learner.encode(grow_rows(seeds, width, recipe, n_added))))
+    models = learner.fit_all(training_sets)
     return [Trial(recipe, *amount, model) for recipe, amount, model in zip(recipes, amounts, models)]
 
 

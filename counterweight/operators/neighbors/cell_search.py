@@ -40,7 +40,7 @@ def nearest_in_cell(
         shortlists.offer(np.arange(len(probes)), np.arange(len(points)))
         return shortlists.positions, shortlists.distances
 
-    forest = Forest([grow_tree(points, _lots(points), max(LEAF_ROWS, 8 * k))])
+    forest = Forest.of([grow_tree(points, _lots(points), max(LEAF_ROWS, 8 * k))])
     members = dict(positions_by_value(_descent(forest, points).home()[0]))
     descent = _descent(forest, probes)
     home, _ = descent.home()

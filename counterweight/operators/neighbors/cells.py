@@ -44,8 +44,8 @@ class Level:
         self._trees = checkpoint(trees)
         self._broadcast = None
         if self._trees.agg(F.sum(F.length("tree"))).first()[0] <= BROADCAST_BYTES:
-            router = _Router(self._trees.toArrow())
-            self._broadcast = trees.sparkSession.sparkContext.broadcast(router)
+            arrays = _unpack(self._trees.toArrow())
+            self._broadcast = trees.sparkSession.sparkContext.broadcast(arrays)
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Move each row to the smaller cell it lies in, and lower its margin to that cell's edge."""
@@ -61,10 +61,10 @@ class Level:
 
         def route_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from broadcast.value.route(pa.table(batch)).to_batches()
+                yield from _with_leaves(pa.table(batch), *broadcast.value).to_batches()
 
         def route_tile(tile: pa.Table, trees: pa.Table) -> pa.Table:
-            return _Router(trees).route(tile)
+            return _with_leaves(tile, *_unpack(trees))
 
         if broadcast:
             routed = rows.mapInArrow(route_batches, schema)
@@ -111,34 +111,30 @@ def _grow_trees(points: DataFrame, crowded: SideTable, leaf_rows: float, level_n
     )
 
 
-class _Router:
-    """Finds the leaves for a batch of rows. A row whose cell has no tree stays in leaf 0."""
-
-    def __init__(self, trees: pa.Table):
-        trees = trees.sort_by(CELL)
-        self._cells = trees[CELL].to_numpy()
-        if trees.num_rows:
-            self._forest = Forest([pickle.loads(tree) for tree in trees["tree"].to_pylist()])
-
-    def route(self, rows: pa.Table) -> pa.Table:
-        cells = rows[CELL].to_numpy()
-        is_cut = np.isin(cells, self._cells)
-        cut, owners = np.flatnonzero(is_cut), np.flatnonzero(~is_cut)
-        leaves = np.zeros(len(owners), dtype=np.int32)
-        if len(cut):
-            tree_of = np.searchsorted(self._cells, cells[cut])
-            vectors = matrix(rows["features"])[cut]
-            if "_reach" in rows.column_names:
-                descent = Descent(self._forest, tree_of, vectors, np.zeros(len(cut)))
-                visitors, found = descent.reach(rows["_reach"].to_numpy()[cut])
-                cut = cut[visitors]
-            else:
-                descent = Descent(self._forest, tree_of, vectors, rows["_lot"].to_numpy()[cut])
-                found, margins = descent.home()
-                rows = _with_lower_margins(rows, cut, margins)
-            owners, leaves = np.concatenate([owners, cut]), np.concatenate([leaves, found])
-        leaves = pa.array(leaves[np.argsort(owners, kind="stable")], pa.int32())
-        return rows.append_column("_leaves", ragged(np.bincount(owners), leaves))
+def _unpack(trees: pa.Table) -> tuple[np.ndarray, ...]:
+    """The sorted cells and their forest, as plain arrays that any worker can unpickle."""
+    trees = trees.sort_by(CELL)
+    unpickled = [pickle.loads(tree) for tree in trees["tree"].to_pylist()]
+    return trees[CELL].to_numpy(), *(Forest.of(unpickled) if unpickled else ())
+
+
+def _with_leaves(rows: pa.Table, cut_cells: np.ndarray, *forest: np.ndarray) -> pa.Table:
+    """Add the leaves that each row goes to. A row whose cell has no tree stays in leaf 0."""
+    cells = rows[CELL].to_numpy()
+    is_cut = np.isin(cells, cut_cells)
+    cut, owners = np.flatnonzero(is_cut), np.flatnonzero(~is_cut)
+    leaves = np.zeros(len(owners), dtype=np.int32)
+    if len(cut):
+        start = Forest(*forest), np.searchsorted(cut_cells, cells[cut]), matrix(rows["features"])[cut]
+        if "_reach" in rows.column_names:
+            visitors, found = Descent(*start, lots=0.0).reach(rows["_reach"].to_numpy()[cut])
+            cut = cut[visitors]
+        else:
+            found, margins = Descent(*start, lots=rows["_lot"].to_numpy()[cut]).home()
+            rows = _with_lower_margins(rows, cut, margins)
+        owners, leaves = np.concatenate([owners, cut]), np.concatenate([leaves, found])
+    leaves = pa.array(leaves[np.argsort(owners, kind="stable")], pa.int32())
+    return rows.append_column("_leaves", ragged(np.bincount(owners), leaves))
 
 
 def _with_lower_margins(rows: pa.Table, positions: np.ndarray, margins: np.ndarray) -> pa.Table:

@@ -71,20 +71,27 @@ def grow_tree(vectors: np.ndarray, lots: np.ndarray, leaf_rows: float) -> SplitT
     return SplitTree(center, basis, np.array(nodes, dtype=NODE))
 
 
-class Forest:
+class Forest(NamedTuple):
     """Several trees laid side by side, so that a batch of rows descends all of them at once."""
 
-    def __init__(self, trees: Sequence[SplitTree]):
-        self.centers, self.bases, nodes = zip(*trees)
-        self.roots = np.cumsum([0, *map(len, nodes[:-1])])
-        self.nodes = np.concatenate(nodes)
+    centers: np.ndarray
+    bases: np.ndarray
+    roots: np.ndarray
+    nodes: np.ndarray
+
+    @classmethod
+    def of(cls, trees: Sequence[SplitTree]) -> Forest:
+        """The forest of one or more ``trees``."""
+        centers, bases, nodes = zip(*trees)
+        roots = np.cumsum([0, *map(len, nodes[:-1])])
+        return cls(np.stack(centers), np.stack(bases), roots, np.concatenate(nodes))
 
 
 class Descent:
     """A batch of vectors, each at the root of the tree of ``forest`` that ``tree_of`` names."""
 
     @tolerates_overflow
-    def __init__(self, forest: Forest, tree_of: np.ndarray, vectors: np.ndarray, lots: np.ndarray):
+    def __init__(self, forest: Forest, tree_of: np.ndarray, vectors: np.ndarray, lots: np.ndarray | float):
         self._nodes = forest.nodes
         self._roots = forest.roots[tree_of]
         self._coordinates = np.empty((len(vectors), forest.bases[0].shape[1] + 1))

@@ -15,10 +15,10 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from counterweight.functions.columns import quoted
+from counterweight.functions.columns import computed_once, quoted
 from counterweight.functions.numbers import parse_number, value_problem
 from counterweight.functions.vectors import all_finite, as_vector
-from counterweight.operators.balance import is_minority, is_point
+from counterweight.operators.balance import finite_rows, is_minority, minority_points
 from counterweight.operators.keys import key_rows
 
 
@@ -69,7 +69,7 @@ class TrainingTable:
 
     def points(self, partitions: int | None = None) -> DataFrame:
         """The minority rows with finite features, keyed by their content if they have no id."""
-        points = self.rows().where(is_point())
+        points = minority_points(self.rows())
         if not self.id:
             points = key_rows(points).drop("copy_no")
         return points if partitions is None else points.repartition(partitions, "id")
@@ -78,15 +78,13 @@ class TrainingTable:
         """The minority rows that cannot be points, whole and as they were given."""
         label, *features = (_as_double(self.table.schema[name]) for name in (self.label, *self.features))
         minority = self.table.where(label == self.minority_value)
-        return minority.withColumn("_vector", F.array(*features)).where(~all_finite("_vector")).drop("_vector")
+        minority = minority.withColumn("_vector", computed_once(F.array(*features)))
+        return minority.where(~all_finite("_vector")).drop("_vector")
 
     def unusable_values(self) -> DataFrame:
         """One row for each value that makes a minority row unusable, with ``feature`` and ``problem``."""
-        values = (
-            self.rows()
-            .where(is_minority() & ~all_finite("features"))
-            .select("*", F.posexplode("features").alias("at", "value"))
-        )
+        unusable = finite_rows(self.rows().where(is_minority()), finite=False)
+        values = unusable.select("*", F.posexplode("features").alias("at", "value"))
         return values.select(
             *(["id"] if self.id else []),
             F.lit(self.features)[F.col("at")].alias("feature"),

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterweight.operators.balance import Balance, class_counts, is_point
+from counterweight.operators.balance import Balance, class_counts, minority_points
 from counterweight.operators.neighbors import NeighborIndex
 from counterweight.operators.ordered import numbered, running_sums
 from counterweight.operators.skew import lookup
@@ -31,7 +31,7 @@ def repair_synthetic_rows(synthetic: DataFrame, rows: DataFrame, width: int, rec
     A row is stale if its seed or its neighbour is no longer a minority point. Valid rows go only
     if there are more than the deficit, the last rows of the busiest seeds first.
     """
-    index = NeighborIndex(rows.where(is_point()), recipe.k, carry=["features"], stretch=recipe.stretch)
+    index = NeighborIndex(minority_points(rows), recipe.k, carry=["features"], stretch=recipe.stretch)
     wanted = Balance.of(class_counts(rows), recipe.threshold).deficit if index.size > 1 else 0
 
     judged = checkpoint(_with_reason(synthetic, index.points))

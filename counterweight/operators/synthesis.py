@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from counterweight.functions.draws import uniform, uniform_below
 from counterweight.functions.vectors import interpolate
-from counterweight.operators.balance import class_counts, is_point, with_amounts
+from counterweight.operators.balance import class_counts, minority_points, with_amounts
 from counterweight.operators.neighbors import NeighborIndex
 from counterweight.operators.ordered import Order, running_sums
 from counterweight.operators.skew import repeat_rows
@@ -37,7 +37,7 @@ class Synthesis:
 
 def synthetic_rows(rows: DataFrame, width: int, recipe: Recipe, by: Sequence[str] = ()) -> DataFrame:
     """The rows to add to labelled ``rows`` of ``width`` features. Null groups get none."""
-    points = with_amounts(rows.where(is_point()), class_counts(rows, by), by, recipe.threshold)
+    points = with_amounts(minority_points(rows), class_counts(rows, by), by, recipe.threshold)
     return synthesize(points, width, recipe, by).rows
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterweight.operators.balance import class_counts, is_point, with_gate
+from counterweight.operators.balance import class_counts, count_points, with_gate
 from counterweight.operators.synthesis import is_seed
 from counterweight.plans.inputs import (
     read_contact_points,
@@ -25,7 +25,7 @@ def class_balance_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_oversampling_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every campaign, listed or not, whether a run would add rows and how many."""
     contacts = read_contact_rows(spark, data_dir, "campaign_id").where("campaign_id IS NOT NULL")
-    counts = class_counts(contacts, ["campaign_id"], F.count_if(is_point()).alias("n_points"))
+    counts = class_counts(contacts, ["campaign_id"], count_points())
     titles = read_table(spark, data_dir, "campaigns").select("campaign_id", "title")
     campaigns = titles.join(counts, "campaign_id", "full").fillna(0)
     status = F.when(~F.col("gate_open"), "closed").when(F.col("n_points") < 2, "too_few").otherwise("ready")

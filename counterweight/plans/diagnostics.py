@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from counterweight.operators import diagnostics
-from counterweight.operators.balance import is_point
+from counterweight.operators.balance import minority_points
 from counterweight.operators.distances import distance_profile, distance_quantiles
 from counterweight.operators.synthesis import synthetic_rows
 from counterweight.plans.inputs import (
@@ -67,4 +67,4 @@ def synthetic_feature_profile(spark: SparkSession, data_dir: str, recipe: Recipe
     """Level and spread of each feature in the synthetic customers, beside the real minority's."""
     rows = read_customer_rows(spark, data_dir)
     added = synthetic_rows(rows, CUSTOMER_WIDTH, recipe)
-    return diagnostics.feature_profile(rows.where(is_point()), added, CUSTOMER_FEATURES)
+    return diagnostics.feature_profile(minority_points(rows), added, CUSTOMER_FEATURES)

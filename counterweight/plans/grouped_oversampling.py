@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterweight.operators.balance import class_counts, is_point, with_amounts
+from counterweight.operators.balance import class_counts, minority_points, with_amounts
 from counterweight.operators.experiments import synthetic_rows_per_fold
 from counterweight.operators.synthesis import synthesize
 from counterweight.plans.inputs import (
@@ -24,7 +24,7 @@ def oversample_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic contacts for every campaign that needs them, with its own neighbour count."""
     by = ["campaign_id"]
     rows = read_contact_rows(spark, data_dir, *by)
-    points = with_amounts(rows.where(is_point()), class_counts(rows, by), by)
+    points = with_amounts(minority_points(rows), class_counts(rows, by), by)
     points = with_campaign_settings(points, read_table(spark, data_dir, "campaigns")).drop("fraction")
     added = synthesize(points, CONTACT_WIDTH, EVEN.but(k="k"), by).rows
     return added.selectExpr("id AS contact_id", "round_no", "campaign_id", *ADDED_CONTACT)

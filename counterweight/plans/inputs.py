@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterweight.functions.vectors import all_finite, as_vector
-from counterweight.operators.balance import is_point
+from counterweight.operators.balance import minority_points
 from counterweight.operators.skew import SideTable
 from counterweight.sources.delimited_text import parse_lines, valid_rows
 from counterweight.sources.tables import (
@@ -41,7 +41,7 @@ def read_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_customer_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minority customers with finite features."""
-    return read_customer_rows(spark, data_dir).where(is_point()).drop("label")
+    return minority_points(read_customer_rows(spark, data_dir)).drop("label")
 
 
 def distinct_contacts(contacts: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def read_contact_rows(spark: SparkSession, data_dir: str, *carried: str) -> Data
 
 def read_contact_points(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
     """The minority contacts with finite features."""
-    return read_contact_rows(spark, data_dir, *carried).where(is_point()).drop("label")
+    return minority_points(read_contact_rows(spark, data_dir, *carried)).drop("label")
 
 
 def with_campaign_settings(contacts: DataFrame, campaigns: DataFrame) -> DataFrame:

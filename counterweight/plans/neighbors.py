@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterweight.functions.vectors import all_finite, as_columns, as_vector
-from counterweight.operators.balance import is_minority, is_point
+from counterweight.functions.vectors import as_columns, as_vector
+from counterweight.operators.balance import finite_rows, is_minority, minority_points
 from counterweight.operators.diagnostics import distances_of_distinct_points
 from counterweight.operators.neighbors import NeighborIndex, nearest_neighbors, neighbor_pairs
 from counterweight.operators.synthesis import drawn_rank
@@ -33,8 +33,8 @@ def minority_knn(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> Data
 def knn_lookalikes(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> DataFrame:
     """For each unlabelled customer, the most similar known positives."""
     rows = read_customer_rows(spark, data_dir)
-    unlabelled = rows.where(F.col("label").isNull() & all_finite("features"))
-    lists = NeighborIndex(rows.where(is_point()), k).search(unlabelled)
+    unlabelled = finite_rows(rows.where("label IS NULL"))
+    lists = NeighborIndex(minority_points(rows), k).search(unlabelled)
     return neighbor_pairs(lists).selectExpr(*CUSTOMER_PAIR)
 
 
@@ -56,7 +56,7 @@ def knn_wide_vectors(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) ->
 def knn_keyless_distances(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> DataFrame:
     """Per distinct minority specimen, its neighbour distances. All zero means it can only copy itself."""
     minority = read_table(spark, data_dir, "flower_measures").where(is_minority(LABEL))
-    points = minority.select(as_vector(FLOWER_MEASURES).alias("features")).where(all_finite("features"))
+    points = finite_rows(minority.select(as_vector(FLOWER_MEASURES).alias("features")))
     return distances_of_distinct_points(points, k).select(
         *as_columns("features", FLOWER_MEASURES),
         "n_copies",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from counterweight.functions.numbers import is_finite
 from counterweight.functions.vectors import all_finite, as_vector
-from counterweight.operators.balance import class_counts, is_minority, is_point, with_amounts
+from counterweight.operators.balance import class_counts, is_minority, minority_points, with_amounts
 from counterweight.operators.prepare import TrainingTable
 from counterweight.operators.rebalance import Rebalanced, rebalance
 from counterweight.operators.skew import lookup
@@ -113,7 +113,7 @@ def oversample_joined_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("coalesce(sum(n_minority), 0) AS n_minority", "coalesce(sum(n_other), 0) AS n_other")
     )
     points = (
-        lookup(checkpoint(contacts.where(is_point())), customers, ["cust_no"], ["id"])
+        lookup(checkpoint(minority_points(contacts)), customers, ["cust_no"], ["id"])
         .selectExpr("id", "cust_no", "features || customer_features AS features")
         .where(all_finite("features"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterweight.functions.vectors import all_finite
-from counterweight.operators.balance import Balance, class_counts, is_minority, is_point
+from counterweight.operators.balance import Balance, class_counts, is_minority, minority_points
 from counterweight.operators.labels import apply_updates, label_movements, with_label_history
 from counterweight.operators.neighbors import nearest_neighbors
 from counterweight.operators.neighbors.refresh import changed_lists, entry_changes
@@ -74,7 +74,7 @@ def knn_refresh_after_relabel(spark: SparkSession, data_dir: str, output: str |
     table = NeighborTable(spark, output or fresh_folder(spark, "neighbor-table"))
     if not table.log.batch_numbers():
         table.log.append(nearest_neighbors(read_customer_points(spark, data_dir), NEIGHBORS))
-    table.refresh(_relabelled_rows(spark, data_dir).where(is_point()), NEIGHBORS)
+    table.refresh(minority_points(_relabelled_rows(spark, data_dir)), NEIGHBORS)
     return entry_changes(table.lists(before=1), table.log.current(["id"])).withColumnsRenamed(
         {"id": "cust_no", "old_neighbor_id": "old_neighbor_no", "new_neighbor_id": "new_neighbor_no"}
     )

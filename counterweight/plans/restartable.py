@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterweight.functions.periods import utc_month
-from counterweight.operators.balance import Balance, class_counts, is_point
+from counterweight.operators.balance import Balance, class_counts, count_points, minority_points
 from counterweight.operators.experiments import stacked
 from counterweight.operators.neighbors import nearest_neighbors
 from counterweight.operators.synthesis import (
@@ -77,7 +77,7 @@ def oversample_replicates(
     """Independent sets of synthetic customers, each in its own folder, from one stored search."""
     output = output or fresh_folder(spark, "replicates")
     rows = read_customer_rows(spark, data_dir)
-    points = rows.where(is_point())
+    points = minority_points(rows)
     n_points, content = points.agg(F.count("*"), checksum()).first()
     search = {"points": n_points, "checksum": content, "k": recipe.k, "stretch": recipe.stretch}
     lists = StampedTable(spark, f"{output}/neighbors", search)
@@ -114,10 +114,10 @@ def oversample_in_passes(rows: DataFrame, width: int, recipe: Recipe, output: st
     if recipe.fraction == 0:
         raise ValueError("with a seed fraction of 0 the gate would never close")
     spark = rows.sparkSession
-    start = class_counts(rows, (), F.count_if(is_point()).alias("n_points"), checksum()).first()
+    start = class_counts(rows, (), count_points(), checksum()).first()
     stamp = {"input": start.asDict(), "recipe": asdict(recipe)}
     real = rows.selectExpr("string(id) AS id", "label", "features", "0 AS pass_no")
-    real_points = checkpoint(real.where(is_point()))
+    real_points = checkpoint(minority_points(real))
 
     added, pass_log, n_added = [], [], 0
     for pass_no in count(1):

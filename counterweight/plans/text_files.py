@@ -9,7 +9,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from counterweight.operators.balance import Balance, class_counts, is_point
+from counterweight.operators.balance import Balance, class_counts, minority_points
 from counterweight.operators.prepare import TrainingTable
 from counterweight.operators.rebalance import rebalance
 from counterweight.operators.synthesis import synthesize, with_real_rows
@@ -107,7 +107,7 @@ def rebalance_delimited(
     n_invalid = _set_aside(invalid_lines(parsed), quarantine, "invalid lines")
     rows = valid_rows(parsed)
     balance = Balance.of(class_counts(rows), recipe.threshold)
-    synthesis = synthesize(balance.attach(rows.where(is_point())), width, recipe)
+    synthesis = synthesize(balance.attach(minority_points(rows)), width, recipe)
     rebalanced = with_real_rows(checkpoint(synthesis.rows), rows)
     write_lines(rebalanced, output, delimiter, single_file)
     counts = {"n_invalid": n_invalid, "n_seeds": synthesis.n_seeds, "n_added": synthesis.n_added}

@@ -9,9 +9,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterweight.functions.vectors import all_finite
-from counterweight.operators.balance import Balance, class_counts, with_gate
-from counterweight.operators.classifiers import default_classifier, fit_all, score_rows
+from counterweight.operators.balance import Balance, class_counts, finite_rows
+from counterweight.operators.classifiers import Learner, score_rows
 from counterweight.operators.experiments import (
     cross_validate,
     fold_of,
@@ -40,7 +39,7 @@ def compare_with_without(
 ) -> DataFrame:
     """Cross-validate the classifier with and without oversampling; ``output`` gets the scores."""
     rows = read_customer_rows(spark, data_dir)
-    scores, amounts = cross_validate(rows, CUSTOMER_WIDTH, recipe, default_classifier(CUSTOMER_WIDTH))
+    scores, amounts = cross_validate(rows, CUSTOMER_WIDTH, recipe, Learner(CUSTOMER_WIDTH))
     scores = write_table(scores.withColumnRenamed("id", "cust_no"), output or fresh_folder(spark, "held-out-scores"))
     results = quality(scores, ["fold", "arm"]).join(amounts, ["fold", "arm"], "left").fillna(0, "n_added")
     return results.select(
@@ -58,9 +57,9 @@ def train_save_and_score(
     balance = Balance.of(class_counts(training))
     if balance.n_minority and balance.n_other:
         rebalanced = with_added(training, synthetic_rows(training, CUSTOMER_WIDTH, recipe))
-        (model,) = fit_all(default_classifier(CUSTOMER_WIDTH), [checkpoint(rebalanced)])
-        model.write().overwrite().save(model_path)
-        unlabelled = rows.where(all_finite("features")).select("id", "features")
+        learner = Learner(CUSTOMER_WIDTH)
+        learner.save(learner.fit(checkpoint(learner.encode(rebalanced))), model_path)
+        unlabelled = finite_rows(rows.drop("label"))
         scored = rows.join(score_rows(PipelineModel.load(model_path), unlabelled), "id", "left")
     else:
         scored = rows.withColumn("score", F.lit(None).cast("double"))
@@ -85,13 +84,14 @@ def tune_neighbors_and_fraction(
     ``output`` receives the held-out scores of every setting, and the best model with its recipe.
     """
     output = output or fresh_folder(spark, "tuning")
-    rows = checkpoint(trainable(read_customer_rows(spark, data_dir)))
+    rows = trainable(read_customer_rows(spark, data_dir))
     training, held_out = rows.where(fold_of() != 0), rows.where(fold_of() == 0)
     recipes = [EVEN.but(k=k, fraction=float(fraction)) for k in ks for fraction in fractions]
-    trials = run_trials(training, CUSTOMER_WIDTH, recipes, default_classifier(CUSTOMER_WIDTH))
+    learner = Learner(CUSTOMER_WIDTH)
+    trials = run_trials(training, CUSTOMER_WIDTH, recipes, learner)
     by_setting = {(trial.recipe.k, trial.recipe.fraction): trial for trial in trials}
 
-    held_out = held_out.selectExpr("id AS cust_no", "is_positive", "features")
+    held_out = checkpoint(learner.encode(held_out.selectExpr("id AS cust_no", "is_positive", "features")))
     scores = stacked(
         score_rows(trial.model, held_out).withColumns({"k": F.lit(k), "fraction": F.lit(fraction)})
         for (k, fraction), trial in by_setting.items()
@@ -108,7 +108,7 @@ def tune_neighbors_and_fraction(
     best = results.orderBy(F.desc_nulls_last("auc"), "k", "fraction").first()
     winner = by_setting[best.k, best.fraction]
     if winner.model:
-        winner.model.write().overwrite().save(f"{output}/best_model")
+        learner.save(winner.model, f"{output}/best_model")
     write_json(spark, f"{output}/best_recipe.json", asdict(winner.recipe))
     return results.withColumn("is_best", (F.col("k") == best.k) & (F.col("fraction") == best.fraction))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from counterweight.functions.vectors import all_finite, as_vector
-from counterweight.operators.balance import Balance, class_counts, is_minority, is_point
+from counterweight.operators.balance import Balance, class_counts, is_minority, minority_points
 from counterweight.operators.neighbors import NeighborIndex
 from counterweight.operators.prepare import TrainingTable
 from counterweight.operators.synthesis import grow_rows, with_rounds
@@ -62,7 +62,7 @@ class ArrivalOversampling(StreamJob):
         super().__init__(lines, folder)
         self._recipe = recipe
         self._balance = Balance.of(class_counts(training), recipe.threshold)
-        self._index = NeighborIndex(training.where(is_point()), recipe.k, (), ["features"], recipe.stretch)
+        self._index = NeighborIndex(minority_points(training), recipe.k, (), ["features"], recipe.stretch)
         self._added = BatchTable(self.spark, f"{folder}/added", self.SCHEMA)
         self._seeds = with_rounds(self._balance.attach(_training_table(lines).points()), recipe)
         self._arrived = BatchTable(self.spark, f"{folder}/seeds", self._seeds.schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from counterweight.operators.balance import is_minority, is_point
+from counterweight.operators.balance import is_minority, minority_points
 from counterweight.operators.neighbors import nearest_neighbors, neighbor_pairs
 from counterweight.operators.neighbors.refresh import changed_lists
 from counterweight.plans.inputs import NEIGHBORS, contact_rows
@@ -29,7 +29,7 @@ class LiveNeighbors(StreamJob):
         self._table = NeighborTable(self.spark, f"{folder}/neighbors")
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        points = contact_rows(self.feed.where(is_minority(LABEL))).where(is_point())
+        points = minority_points(contact_rows(self.feed.where(is_minority(LABEL))))
         return {"neighbors": points.writeStream.foreachBatch(self._admit)}
 
     def result(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from counterweight.functions.draws import uniform
-from counterweight.operators.balance import Balance, class_counts, is_point
+from counterweight.operators.balance import Balance, class_counts, minority_points
 from counterweight.operators.neighbors import NeighborIndex
 from counterweight.operators.synthesis import grow_rows, with_real_rows, with_rounds
 from counterweight.plans.inputs import contact_rows
@@ -53,7 +53,7 @@ class RunningTopUp(StreamJob):
 
     def _append(self, batch: DataFrame, batch_no: int) -> None:
         contacts = self._contacts.write(batch, batch_no)
-        new_points = self._points.write(contacts.where(is_point()), batch_no)
+        new_points = self._points.write(minority_points(contacts), batch_no)
         totals = (
             class_counts(contacts, (), F.lit(0).alias("n_added"))
             .unionByName(self._totals.latest(before=batch_no))

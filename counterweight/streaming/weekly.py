@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from counterweight.functions.periods import utc_day, utc_week
-from counterweight.operators.balance import class_counts, is_point, with_amounts, with_gate
+from counterweight.operators.balance import class_counts, count_points, minority_points, with_amounts, with_gate
 from counterweight.operators.synthesis import synthesize
 from counterweight.plans.inputs import ADDED_CONTACT, contact_rows
 from counterweight.recipe import EVEN, Recipe
@@ -58,8 +58,8 @@ class WeeklyOversampling(StreamJob):
 
     def _take_in(self, batch: DataFrame, batch_no: int) -> None:
         batch = checkpoint(batch)
-        self._points.write(batch.where(is_point()), batch_no)
-        figures = F.count_if(is_point()).alias("n_points"), F.max(utc_day("logged_at")).alias("last_logged")
+        self._points.write(minority_points(batch), batch_no)
+        figures = count_points(), F.max(utc_day("logged_at")).alias("last_logged")
         self._tallies.write(class_counts(batch, [WEEK], *figures), batch_no)
         self._deliver(open_weeks_too=False)
 

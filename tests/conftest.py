@@ -1,3 +1,4 @@
+import contextlib
 import os
 
 import pytest
@@ -7,19 +8,21 @@ from counterweight.operators.neighbors import cells, search
 from counterweight.session import build_session
 from tests import awkward_tables
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "1m",
+    # Far from UTC, so that a result which leans on the session's time zone shows.
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # Far from UTC, so that a result which leans on the session's time zone shows.
-            "spark.sql.session.timeZone": "Pacific/Auckland",
-        },
-    )
+    # Started from another folder, the workers cannot import the package, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -5,7 +5,7 @@ import math
 
 import pytest
 
-from counterweight import BALANCED, CONVERGING, EVEN, Recipe, TrainingTable, oversample, prepare
+from counterweight import BALANCED, CONVERGING, EVEN, Recipe, TrainingTable, oversample, prepare, rebalance
 from counterweight.functions.vectors import as_vector
 from counterweight.operators import skew
 from tests.sql import multiset
@@ -95,6 +95,14 @@ def test_column_names_that_need_quoting_or_clash_with_internal_ones(spark):
     assert oversample(awkward, "is rare?", id_col="row no.", lineage=True).count() == 24
 
 
+@pytest.mark.parametrize("kind", ["int", "string"])
+def test_a_table_of_many_derived_columns(spark, kind):
+    columns = (f"cast(id * {at} % 17 AS {kind}) AS x{at}" for at in range(150))
+    source = TrainingTable(spark.range(40).selectExpr("id", "id < 5 AS is_target", *columns), id_col="id")
+    assert len(rebalance(source).table().collect()) == 70
+    assert source.unusable().isEmpty() and source.unusable_values().isEmpty()
+
+
 def test_prepare_reorders_casts_and_drops(spark):
     moment = datetime.datetime.fromtimestamp(90, datetime.UTC)
     frame = spark.createDataFrame(

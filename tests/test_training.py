@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from counterweight.operators import experiments
-from counterweight.operators.classifiers import score_rows
+from counterweight.operators.classifiers import Learner, score_rows
 from counterweight.operators.grouped_logistic import RIDGE, fit_per_group
 from counterweight.plans import training
 from counterweight.plans.inputs import read_customer_rows
@@ -61,13 +61,13 @@ def test_no_held_out_row_reaches_a_training_set(spark, monkeypatch):
     """Each fold has a feature of its own, which any row made from one of its rows would show."""
     seen = []
 
-    def record(classifier, training_sets):
-        seen.extend(np.array([row.features for row in rows.collect()]) for rows in training_sets)
+    def record(learner, training_sets):
+        seen.extend(np.array([row.inputs.toArray() for row in rows.collect()]) for rows in training_sets)
         return [None] * len(training_sets)
 
-    monkeypatch.setattr(experiments, "fit_all", record)
+    monkeypatch.setattr(Learner, "fit_all", record)
     rows = [(key, int(key < 10), np.eye(5)[key % 5].tolist()) for key in range(100)]
-    experiments.cross_validate(spark.createDataFrame(rows, "id long, label int, features array<double>"), 5, EVEN, None)
+    experiments.cross_validate(spark.createDataFrame(rows, "id long, label int, features array<double>"), 5, EVEN, Learner(5))
     assert [len(features) for features in seen] == [80, 144] * 5
     assert not any(features[:, at // 2].any() for at, features in enumerate(seen))
 
