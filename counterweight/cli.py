@@ -35,7 +35,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The batch and streaming jobs by name: the public functions of ``(spark, data_dir)``."""
-    names = [module.name for module in pkgutil.iter_modules(plans.__path__) if module.name != "inputs"]
+    names = [
+        module.name for module in pkgutil.iter_modules(plans.__path__) if module.name != "inputs"
+    ]
     modules = [importlib.import_module(f"{plans.__name__}.{name}") for name in names]
     return {
         name: function
@@ -77,7 +79,7 @@ def _oversample(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load_points(spark: SparkSession, options: argparse.Namespace) -> None:
-    require_apart(spark, options.input, options.output)
+    require_apart(spark, options.input, options.output, options.quarantine)
     if options.features is not None:
         points = text_files.read_delimited_points(
             spark, options.input, options.features, options.delimiter or " ", options.quarantine
@@ -95,9 +97,12 @@ def _load_points(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
+    require_apart(spark, options.data_dir, options.output)
     job = jobs()[options.job]
     stores = "output" in inspect.signature(job).parameters
-    result = job(spark, options.data_dir, **({"output": f"{options.output}/stored"} if stores else {}))
+    result = job(
+        spark, options.data_dir, **({"output": f"{options.output}/stored"} if stores else {})
+    )
     write_table(result, f"{options.output}/result").show(truncate=40)
 
 
@@ -107,8 +112,12 @@ def _parser() -> argparse.ArgumentParser:
     text.add_argument("output", help="a folder; earlier output in it is replaced")
     text.add_argument("--delimiter", help="default: a comma, or a space with --features")
     text.add_argument("--label", default=LABEL, help="the label column (%(default)s)")
-    text.add_argument("--drop", nargs="*", default=text_files.IDENTIFIERS, help="identifier columns")
-    text.add_argument("--features", type=int, help="read lines of a label and this many features, with no header")
+    text.add_argument(
+        "--drop", nargs="*", default=text_files.IDENTIFIERS, help="identifier columns"
+    )
+    text.add_argument(
+        "--features", type=int, help="read lines of a label and this many features, with no header"
+    )
     text.add_argument("--quarantine", help="a folder for the records that cannot be used")
 
     parser = argparse.ArgumentParser(prog="counterweight", description=__doc__)
@@ -116,23 +125,35 @@ def _parser() -> argparse.ArgumentParser:
 
     oversample = commands.add_parser("oversample", parents=[text], help="rebalance text files")
     oversample.set_defaults(command=_oversample, **vars(CONVERGING))
-    oversample.add_argument("--fraction", type=float, help="share of points used as seeds (%(default)s)")
+    oversample.add_argument(
+        "--fraction", type=float, help="share of points used as seeds (%(default)s)"
+    )
     oversample.add_argument("-k", "--k", type=int, help="neighbours to choose from (%(default)s)")
-    oversample.add_argument("--threshold", type=float, help="class ratio below which rows are added (%(default)s)")
-    oversample.add_argument("--stretch", type=float, help="above 1, accept neighbours that much farther away")
+    oversample.add_argument(
+        "--threshold", type=float, help="class ratio below which rows are added (%(default)s)"
+    )
+    oversample.add_argument(
+        "--stretch", type=float, help="above 1, accept neighbours that much farther away"
+    )
     oversample.add_argument("--seed", type=int, help="random seed (%(default)s)")
     for name, choices in CHOICES.items():
-        oversample.add_argument(f"--{name.replace('_', '-')}", choices=choices, help="(%(default)s)")
+        oversample.add_argument(
+            f"--{name.replace('_', '-')}", choices=choices, help="(%(default)s)"
+        )
     oversample.add_argument("--single-file", action="store_true", help="write one part file")
 
-    points = commands.add_parser("points", parents=[text], help="store the minority rows as vectors")
+    points = commands.add_parser(
+        "points", parents=[text], help="store the minority rows as vectors"
+    )
     points.set_defaults(command=_load_points)
 
     run = commands.add_parser(
         "run",
         help="run a job over the modelling tables",
         formatter_class=argparse.RawDescriptionHelpFormatter,
-        epilog="\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs().items()),
+        epilog="\n".join(
+            f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs().items()
+        ),
     )
     run.set_defaults(command=_run_job)
     run.add_argument("job", choices=jobs(), metavar="job", help="one of those listed below")

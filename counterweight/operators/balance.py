@@ -101,4 +101,6 @@ def with_amounts(
     if not by:
         return Balance.of(counts, threshold).attach(points)
     amounts = with_gate(counts, threshold).where("gate_open")
-    return points.join(SideTable(amounts.select(*by, "deficit", "creation_factor")).for_join(), list(by))
+    return points.join(
+        SideTable(amounts.select(*by, "deficit", "creation_factor")).for_join(), list(by)
+    )

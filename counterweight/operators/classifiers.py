@@ -31,7 +31,9 @@ class Learner:
         classifier = classifier or LogisticRegression(family="binomial", regParam=1e-4, tol=1e-5)
         self._classifier = classifier.copy().setFeaturesCol("inputs").setLabelCol("label")
         names = [f"_x{at}" for at in range(width)]
-        logs = ", ".join(f"{signed_log_sql('features', at)} AS {name}" for at, name in enumerate(names))
+        logs = ", ".join(
+            f"{signed_log_sql('features', at)} AS {name}" for at, name in enumerate(names)
+        )
         self._encoders = [
             SQLTransformer(statement=f"SELECT *, {logs} FROM __THIS__"),
             VectorAssembler(inputCols=names, outputCol="inputs"),
@@ -57,9 +59,9 @@ class Learner:
         with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
             return list(pool.map(fit, training_sets))
 
-    def save(self, model: Transformer, path: str) -> None:
-        """Store ``model`` and the encoding as a ``PipelineModel`` that takes plain ``features``."""
-        PipelineModel([*self._encoders, model]).write().overwrite().save(path)
+    def with_encoding(self, model: Transformer) -> PipelineModel:
+        """``model`` as a pipeline that takes plain ``features``, and so can be used on its own."""
+        return PipelineModel([*self._encoders, model])
 
 
 def score_rows(model: Transformer | None, rows: DataFrame) -> DataFrame:

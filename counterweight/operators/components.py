@@ -38,13 +38,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _simple(links: DataFrame) -> DataFrame:
-    return links.where("a != b").selectExpr("bigint(least(a, b)) a", "bigint(greatest(a, b)) b").distinct()
+    return (
+        links.where("a != b")
+        .selectExpr("bigint(least(a, b)) a", "bigint(greatest(a, b)) b")
+        .distinct()
+    )
 
 
 def _merge_targets(links: DataFrame, step: int) -> DataFrame:
     lower_lot = f"if(xxhash64({step}, a) < xxhash64({step}, b), a, b)"
     ends = links.selectExpr("explode(array(a, b)) AS node", f"{lower_lot} AS target")
-    return ends.groupBy("node").agg(F.expr(f"min_by(target, xxhash64({step}, target)) AS component"))
+    return ends.groupBy("node").agg(
+        F.expr(f"min_by(target, xxhash64({step}, target)) AS component")
+    )
 
 
 def _renamed(frame: DataFrame, name: str, components: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from counterweight.functions.columns import computed_once
 from counterweight.functions.vectors import midpoint, squared_differences, total
 from counterweight.operators.balance import finite_rows, is_minority, minority_points
 from counterweight.operators.components import connected_components
+from counterweight.operators.frames import few_rows
 from counterweight.operators.neighbors import (
     NeighborIndex,
     kth_distance,
@@ -23,18 +24,25 @@ from counterweight.workspace import checkpoint
 
 
 def distances_of_distinct_points(points: DataFrame, k: int) -> DataFrame:
-    """Per distinct vector: ``n_copies`` and the k smallest ``distances`` of one copy to the rest."""
+    """Per distinct vector: ``n_copies``, and one copy's k smallest ``distances`` to the rest."""
     distinct = points.groupBy("features").agg(F.count("*").alias("n_copies"))
     # The ids only keep vectors apart during the search, whose checkpoint fixes them.
-    lists = nearest_neighbors(distinct.withColumn("id", F.monotonically_increasing_id()), k, carry=["n_copies"])
+    lists = nearest_neighbors(
+        distinct.withColumn("id", F.monotonically_increasing_id()), k, carry=["n_copies"]
+    )
     to_own_copies = f"array_repeat(0D, int(least(n_copies - 1, {k})))"
-    to_others = f"flatten(transform(neighbors, n -> array_repeat(n.distance, int(least(n.n_copies, {k})))))"
-    return lists.selectExpr("features", "n_copies", f"slice({to_own_copies} || {to_others}, 1, {k}) AS distances")
+    to_copies_of_n = f"array_repeat(n.distance, int(least(n.n_copies, {k})))"
+    to_others = f"flatten(transform(neighbors, n -> {to_copies_of_n}))"
+    return lists.selectExpr(
+        "features", "n_copies", f"slice({to_own_copies} || {to_others}, 1, {k}) AS distances"
+    )
 
 
 def distances_by_rank(points: DataFrame, largest_k: int) -> DataFrame:
     """Per ``k``: how many points have a k-th neighbour, and how far away those neighbours are."""
-    pairs = neighbor_pairs(nearest_neighbors(points, largest_k)).withColumnRenamed("neighbor_rank", "k")
+    pairs = neighbor_pairs(
+        nearest_neighbors(points, largest_k)
+    ).withColumnRenamed("neighbor_rank", "k")
     lower_middle = value_at_rank("distance", F.expr("(n_total + 1) div 2"))
     upper_middle = value_at_rank("distance", F.expr("n_total div 2 + 1"))
     return (
@@ -51,14 +59,19 @@ def distances_by_rank(points: DataFrame, largest_k: int) -> DataFrame:
 
 
 def listing_counts(points: DataFrame, k: int) -> DataFrame:
-    """Per point: how many points list it (``n_listed_by``) and how many it lists back (``n_mutual``)."""
+    """Per point: how many list it (``n_listed_by``) and how many it lists back (``n_mutual``)."""
     # A lone point lists nobody. Its link to null becomes a link to itself that counts for nothing.
-    listings = nearest_neighbors(points, k).select("id", F.explode_outer("neighbors.id").alias("listed"))
-    links = listings.groupBy(F.least("id", "listed").alias("a"), F.greatest("id", "listed").alias("b")).agg(
+    listings = nearest_neighbors(points, k).select(
+        "id", F.explode_outer("neighbors.id").alias("listed")
+    )
+    ends = F.least("id", "listed").alias("a"), F.greatest("id", "listed").alias("b")
+    links = listings.groupBy(*ends).agg(
         F.expr("count_if(listed < id) AS a_listed"), F.expr("count_if(listed > id) AS b_listed")
     )
     return (
-        links.selectExpr("stack(2, a, a_listed, b, b_listed) AS (id, listed)", "a_listed * b_listed AS mutual")
+        links.selectExpr(
+            "stack(2, a, a_listed, b, b_listed) AS (id, listed)", "a_listed * b_listed AS mutual"
+        )
         .groupBy("id")
         .agg(F.sum("listed").alias("n_listed_by"), F.sum("mutual").alias("n_mutual"))
     )
@@ -72,7 +85,9 @@ def islands(points: DataFrame, k: int) -> DataFrame:
         index.points.join(connected_components(links).toDF("id", "component"), "id", "left")
         .selectExpr("id", "coalesce(component, id) AS component")
     )
-    sizes = members.groupBy("component").agg(F.min("id").alias("island_no"), F.count("*").alias("island_size"))
+    sizes = members.groupBy("component").agg(
+        F.min("id").alias("island_no"), F.count("*").alias("island_size")
+    )
     return lookup(members, sizes, ["component"], ["id"]).drop("component")
 
 
@@ -85,8 +100,16 @@ def feature_shares(points: DataFrame, k: int, names: Sequence[str]) -> DataFrame
     pairs = (
         neighbor_pairs(nearest_neighbors(points, k, carry=["features"]))
         .where("distance > 0")
-        .select(computed_once(squared_differences("features", "neighbor_features", width)).alias("terms"))
-        .select("terms", total("terms", width).alias("total"), F.expr("array_position(terms, array_max(terms)) - 1 AS largest"))
+        .select(
+            computed_once(
+                squared_differences("features", "neighbor_features", width)
+            ).alias("terms")
+        )
+        .select(
+            "terms",
+            total("terms", width).alias("total"),
+            F.expr("array_position(terms, array_max(terms)) - 1 AS largest"),
+        )
     )
     summary = pairs.agg(
         F.array(*(F.expr(f"avg(terms[{at}] / total)") for at in range(width))).alias("mean_share"),
@@ -96,21 +119,48 @@ def feature_shares(points: DataFrame, k: int, names: Sequence[str]) -> DataFrame
 
 
 def feature_profile(real: DataFrame, added: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per ``feature``: count, mean, population deviation and range of the real and the added rows."""
-    statistics = {"count": "count", "mean": "avg", "stddev": "stddev_pop", "min": "min", "max": "max"}
-    rows = real.selectExpr("'real' AS kind", "features").union(added.selectExpr("'added'", "features"))
+    """Per ``feature``: count, mean, population deviation and range of real and added rows."""
+    statistics = {
+        "count": "count",
+        "mean": "avg",
+        "stddev": "stddev_pop",
+        "min": "min",
+        "max": "max",
+    }
+    rows = real.selectExpr("'real' AS kind", "features").union(
+        added.selectExpr("'added'", "features")
+    )
     profile = (
         rows.selectExpr("kind", "posexplode(features) AS (at, value)")
         .groupBy("at")
         .pivot("kind", ["real", "added"])
         .agg(*(F.expr(f"{function}(value)").alias(name) for name, function in statistics.items()))
     )
-    features = real.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.lit(list(names))).alias("at", "feature"))
+    features = few_rows(real.sparkSession, enumerate(names), "at int, feature string")
     return features.join(profile, "at", "left").drop("at").fillna(0, ["real_count", "added_count"])
 
 
+def novelty(real: DataFrame, added: DataFrame, decimals: int) -> DataFrame:
+    """One row that splits ``n_added`` by what the rows are once rounded to ``decimals`` places.
+
+    ``n_copying_real`` of them equal a real row. The rest hold ``n_new`` different vectors, and
+    ``n_repeating`` only repeat one of those.
+    """
+    rounded = f"transform(features, value -> rint(value * 1E{decimals})) AS vector"
+    rows = real.selectExpr(rounded, "true AS is_real").union(added.selectExpr(rounded, "false"))
+    vectors = rows.groupBy("vector").agg(
+        F.expr("bool_or(is_real) AS is_known"), F.expr("count_if(NOT is_real) AS n")
+    )
+    return vectors.selectExpr(
+        "coalesce(sum(n), 0) AS n_added",
+        "coalesce(sum(if(is_known, n, 0)), 0) AS n_copying_real",
+        "coalesce(sum(if(is_known, 0, n - 1)), 0) AS n_repeating",
+        "count_if(NOT is_known) AS n_new",
+    )
+
+
 def neighborhood_mix(rows: DataFrame, k: int) -> DataFrame:
-    """Per point: the classes of its k nearest rows of any label, and the ``reach`` to the farthest."""
+    """Per point: the classes of its k nearest rows of any label, and their ``reach``."""
     usable = finite_rows(rows).select("id", "features", is_minority().alias("rare"))
     lists = NeighborIndex(usable, k, carry=["rare"]).among_points(F.col("rare"))
     return lists.selectExpr(
@@ -122,7 +172,7 @@ def neighborhood_mix(rows: DataFrame, k: int) -> DataFrame:
 
 
 def segment_clearances(rows: DataFrame, k: int, width: int) -> DataFrame:
-    """Per point and neighbour: ``segment_length``, and how far its middle is from the other classes."""
+    """Per point and neighbour: their distance, and that from their middle to the other classes."""
     pairs = neighbor_pairs(nearest_neighbors(minority_points(rows), k, carry=["features"]))
     middles = pairs.select(
         F.struct(F.col("id").alias("point"), F.col("neighbor_id").alias("neighbor")).alias("id"),

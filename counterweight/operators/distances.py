@@ -9,17 +9,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from counterweight.functions.draws import uniform_below
 from counterweight.functions.vectors import distance
-from counterweight.operators.neighbors.arrow import apply_to_tiles, matrix
 from counterweight.operators.ordered import numbered, value_at_rank, value_ranks
+from counterweight.operators.skew import MOST_TASKS, lookup
+from counterweight.operators.tiles import Tiles, matrix
 from counterweight.workspace import checkpoint
 
 SMALLEST_BLOCK = 500
 LARGEST_BLOCK = 32_768
 PAIRS_IN_CACHE = 65_536
+FIGURES_SCHEMA = "vector_no long, least double, total double, most double"
 # The chance that some estimated quantile misses the promised rank error.
 MISS_PROBABILITY = 1e-6
 
@@ -27,31 +29,34 @@ MISS_PROBABILITY = 1e-6
 def distance_profile(points: DataFrame) -> DataFrame:
     """Per point: ``n_others`` and its ``min_distance``, ``mean_distance`` and ``max_distance``.
 
-    An exact mean needs every pair measured, so the arithmetic grows with the square of the points.
-    The rows do not: points meet in blocks, each pair of blocks once, and a task hands back only
-    three running figures per point.
+    An exact mean needs every pair of distinct vectors measured, so the arithmetic grows with the
+    square of their number. No pair becomes a row, though: vectors meet in blocks, each pair of
+    blocks once, and a task hands back only three running figures per vector.
     """
     points = checkpoint(points.select("id", "features"))
-    count = points.count()
-    parallelism = points.sparkSession.sparkContext.defaultParallelism
-    blocks = max(
-        1,
-        math.ceil(count / LARGEST_BLOCK),
-        min(count // SMALLEST_BLOCK, math.isqrt(16 * parallelism)),
+    distinct = checkpoint(
+        points.groupBy("features")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("vector_no", F.monotonically_increasing_id())
     )
-    points = points.withColumn("block", F.expr(f"int(pmod(xxhash64(id), {blocks}))"))
-    lower = points.selectExpr("*", "block AS low", f"explode(sequence(block, {blocks - 1})) AS high")
-    upper = points.selectExpr("*", "explode(sequence(0, block)) AS low", "block AS high")
-    figures = [StructField(name, DoubleType()) for name in ("least", "total", "most")]
-    partial = apply_to_tiles(
-        lower, upper, ["low", "high"], _measure_blocks, StructType([points.schema["id"], *figures])
+    n_vectors, n_points = distinct.selectExpr("count(*)", "coalesce(sum(copies), 0)").first()
+    figures = (
+        _block_pairs(distinct, n_vectors)
+        .apply(_measure_blocks, StructType.fromDDL(FIGURES_SCHEMA))
+        .groupBy("vector_no")
+        .agg(
+            F.expr("min(least) AS least"),
+            F.expr("sum(total) AS total"),
+            F.expr("max(most) AS most"),
+        )
     )
-    has_others = F.lit(count > 1)
-    return partial.groupBy("id").agg(
-        F.lit(count - 1).cast("long").alias("n_others"),
-        F.when(has_others, F.min("least")).alias("min_distance"),
-        F.try_divide(F.sum("total"), F.lit(count - 1)).alias("mean_distance"),
-        F.when(has_others, F.max("most")).alias("max_distance"),
+    profiles = distinct.join(figures, "vector_no").withColumn("n_others", F.lit(n_points - 1))
+    return lookup(points, profiles, ["features"], ["id"]).selectExpr(
+        "id",
+        "bigint(n_others) AS n_others",
+        "CASE WHEN copies > 1 THEN 0 WHEN n_others > 0 THEN least END AS min_distance",
+        "try_divide(total, n_others) AS mean_distance",
+        "if(n_others > 0, most, NULL) AS max_distance",
     )
 
 
@@ -87,25 +92,40 @@ def distance_quantiles(
     )
 
 
+def _block_pairs(vectors: DataFrame, count: int) -> Tiles:
+    """One tile for each unordered pair of blocks, and for each block with itself."""
+    spark = vectors.sparkSession
+    to_fill_cores = math.isqrt(4 * spark.sparkContext.defaultParallelism)
+    blocks = max(1, math.ceil(count / LARGEST_BLOCK), min(count // SMALLEST_BLOCK, to_fill_cores))
+    vectors = vectors.withColumn("block", F.expr(f"int(pmod(xxhash64(features), {blocks}))"))
+    return Tiles(
+        vectors.selectExpr("*", "block AS low", f"explode(sequence(block, {blocks - 1})) AS high"),
+        vectors.selectExpr("*", "explode(sequence(0, block)) AS low", "block AS high"),
+        ["low", "high"],
+        min(math.comb(blocks + 1, 2), MOST_TASKS),
+    )
+
+
 def _measure_blocks(lower: pa.Table, upper: pa.Table) -> pa.Table:
-    """The least, total and largest distance from each point of two blocks to the other block."""
+    """The least, total and largest distance from each vector of two blocks to the other block."""
     if not upper.num_rows:
         return _figures(lower.slice(0, 0), np.empty((3, 0)))
     same_block = lower["block"][0] == upper["block"][0]
-    starts = matrix(lower["features"])
-    ends = np.ascontiguousarray((starts if same_block else matrix(upper["features"])).T)
+    upper = lower if same_block else upper
+    starts, ends = matrix(lower["features"]), np.ascontiguousarray(matrix(upper["features"]).T)
+    start_copies, end_copies = (side["copies"].to_numpy().astype(float) for side in (lower, upper))
     of_starts = np.empty((3, len(starts)))
     of_ends = np.tile([[np.inf], [0.0], [0.0]], ends.shape[1])
     step = max(1, PAIRS_IN_CACHE // ends.shape[1])
     for first in range(0, len(starts), step):
         rows = slice(first, first + step)
         measured = _distance_matrix(starts[rows], ends)
-        of_starts[1:, rows] = measured.sum(axis=1), measured.max(axis=1)
+        of_starts[1:, rows] = measured @ end_copies, measured.max(axis=1)
         if same_block:
             np.fill_diagonal(measured[:, rows], np.inf)
         else:
             np.minimum(of_ends[0], measured.min(axis=0), out=of_ends[0])
-            of_ends[1] += measured.sum(axis=0)
+            of_ends[1] += start_copies[rows] @ measured
             np.maximum(of_ends[2], measured.max(axis=0), out=of_ends[2])
         of_starts[0, rows] = measured.min(axis=1)
     if same_block:
@@ -123,5 +143,5 @@ def _distance_matrix(starts: np.ndarray, ends_by_feature: np.ndarray) -> np.ndar
     return np.sqrt(squares, out=squares)
 
 
-def _figures(points: pa.Table, figures: np.ndarray) -> pa.Table:
-    return pa.table([points["id"], *figures], names=["id", "least", "total", "most"])
+def _figures(block: pa.Table, figures: np.ndarray) -> pa.Table:
+    return pa.table([block["vector_no"], *figures], names=["vector_no", "least", "total", "most"])

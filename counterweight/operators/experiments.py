@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counterweight.operators.balance import Balance, class_counts, finite_rows, is_minority, minority_points
+from counterweight.operators.balance import finite_rows, is_minority
 from counterweight.operators.classifiers import Learner, score_rows
+from counterweight.operators.frames import stacked
 from counterweight.operators.metrics import area_under_roc, confusion_matrix
-from counterweight.operators.neighbors import nearest_neighbors
-from counterweight.operators.synthesis import grow_rows, synthetic_rows, with_rounds
+from counterweight.operators.synthesis import synthesize_each, synthetic_rows
 from counterweight.recipe import Recipe
 from counterweight.workspace import checkpoint
 
@@ -41,7 +40,9 @@ def trainable(rows: DataFrame) -> DataFrame:
     return finite_rows(rows.where("label IS NOT NULL")).withColumn("is_positive", is_minority())
 
 
-def synthetic_rows_per_fold(rows: DataFrame, width: int, recipe: Recipe, folds: int = FOLDS) -> DataFrame:
+def synthetic_rows_per_fold(
+    rows: DataFrame, width: int, recipe: Recipe, folds: int = FOLDS
+) -> DataFrame:
     """Per ``held_out_fold``, synthetic rows whose counts, seeds and neighbours leave it out."""
     training = rows.withColumn("held_out_fold", F.explode(F.lit(list(range(folds)))))
     training = training.where(F.col("held_out_fold") != fold_of(folds))
@@ -67,11 +68,14 @@ def cross_validate(
     for fold in range(folds):
         real = rows.where(F.col("fold") != fold)
         training_sets[fold, "plain"] = real
-        training_sets[fold, "oversampled"] = with_added(real, added.where(F.col("held_out_fold") == fold))
+        training_sets[fold, "oversampled"] = with_added(
+            real, added.where(F.col("held_out_fold") == fold)
+        )
 
     models = learner.fit_all(list(training_sets.values()))
+    unlabelled = rows.select("id", "inputs")
     scores = stacked(
-        score_rows(model, rows.where(F.col("fold") == fold).select("id", "features")).withColumn("arm", F.lit(arm))
+        score_rows(model, unlabelled.where(fold_of(folds) == fold)).withColumn("arm", F.lit(arm))
         for (fold, arm), model in zip(training_sets, models)
     )
     amounts = added.groupBy(F.col("held_out_fold").alias("fold")).agg(
@@ -83,29 +87,16 @@ def cross_validate(
 def run_trials(
     training: DataFrame, width: int, recipes: Sequence[Recipe], learner: Learner
 ) -> list[Trial]:
-    """Train one model per recipe. One exact search, for the largest k, serves them all."""
-    counts = checkpoint(class_counts(training))
-    most_neighbors = max(recipe.k for recipe in recipes)
-    lists = nearest_neighbors(minority_points(training), most_neighbors, carry=["features"])
-    lists = checkpoint(lists.where(F.size("neighbors") > 0))
-
+    """Train one model per recipe, on ``training`` and the rows that the recipe adds to it."""
+    syntheses = synthesize_each(training, width, recipes)
     real = checkpoint(learner.encode(training))
-    amounts, training_sets = [], []
-    for recipe in recipes:
-        points = Balance.of(counts, recipe.threshold).attach(lists)
-        seeds = with_rounds(points.withColumn("neighbors", F.slice("neighbors", 1, recipe.k)), recipe)
-        n_seeds, n_added = seeds.selectExpr("count_if(rounds > 0)", "coalesce(sum(rounds), 0)").first()
-        amounts.append((n_seeds, n_added))
-        training_sets.append(with_added(real, learner.encode(grow_rows(seeds, width, recipe, n_added))))
-    models = learner.fit_all(training_sets)
-    return [Trial(recipe, *amount, model) for recipe, amount, model in zip(recipes, amounts, models)]
+    models = learner.fit_all([with_added(real, learner.encode(each.rows)) for each in syntheses])
+    return [
+        Trial(recipe, synthesis.n_seeds, synthesis.n_added, model)
+        for recipe, synthesis, model in zip(recipes, syntheses, models)
+    ]
 
 
 def quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, the confusion counts and rates together with the area under the ROC curve."""
     return confusion_matrix(scored, by).join(area_under_roc(scored, by), list(by))
-
-
-def stacked(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all ``frames``."""
-    return reduce(lambda upper, lower: upper.unionByName(lower), frames)

@@ -32,19 +32,23 @@ MAX_STEPS = 30
 def fit_per_group(rows: DataFrame, by: Sequence[str], width: int) -> SideTable:
     """Each group's ``weights``, the intercept first, from its ``features`` and ``is_positive``."""
     inputs = _input_names(width)
-    rows = checkpoint(_with_inputs(rows, width).selectExpr(*by, *inputs, "double(is_positive) AS y"))
+    rows = checkpoint(
+        _with_inputs(rows, width).selectExpr(*by, *inputs, "double(is_positive) AS y")
+    )
     gradient = ", ".join(f"sum((y - score) * {x})" for x in inputs)
     curvature = ", ".join(
         f"sum(score * (1 - score) * {a} * {b})" for a, b in combinations_with_replacement(inputs, 2)
     )
     newton_step = F.pandas_udf(_newton_step, "array<double>")
 
-    weighted = rows.withColumn("weights", F.array_repeat(F.lit(0.0), width + 1))
+    zeros = F.array_repeat(F.lit(0.0), width + 1).alias("weights")
+    models = SideTable(rows.select(*by).distinct().select(*by, zeros))
     for _ in range(MAX_STEPS):
         sums = (
-            _with_score(weighted, width)
-            .groupBy(*by, "weights")
-            .agg(F.expr(f"array({gradient}) AS gradient"), F.expr(f"array({curvature}) AS curvature"))
+            _with_score(rows.join(models.for_join(), list(by)), width)
+            .groupBy(*by)
+            .agg(F.expr(f"array({gradient}) gradient"), F.expr(f"array({curvature}) curvature"))
+            .join(models.for_join(), list(by))
         )
         models = SideTable(
             sums.withColumn("step", newton_step("weights", "gradient", "curvature")).selectExpr(
@@ -55,7 +59,6 @@ def fit_per_group(rows: DataFrame, by: Sequence[str], width: int) -> SideTable:
         )
         if models.frame.where("moving").isEmpty():
             return models
-        weighted = rows.join(models.for_join(), list(by))
     log.warning("some models were still changing after %d steps", MAX_STEPS)
     return models
 
@@ -72,7 +75,11 @@ def _input_names(width: int) -> list[str]:
 
 def _with_inputs(rows: DataFrame, width: int) -> DataFrame:
     """A constant for the intercept, then the features compressed as for the default classifier."""
-    return rows.selectExpr("*", "1D AS _x0", *(f"{signed_log_sql('features', at)} AS _x{at + 1}" for at in range(width)))
+    return rows.selectExpr(
+        "*",
+        "1D AS _x0",
+        *(f"{signed_log_sql('features', at)} AS _x{at + 1}" for at in range(width)),
+    )
 
 
 def _with_score(rows: DataFrame, width: int) -> DataFrame:

@@ -27,12 +27,18 @@ def apply_updates(customers: DataFrame, updates: DataFrame) -> DataFrame:
     ``customers`` has a label history. An update takes effect only if it is later than the one
     recorded there, so updates may come in any batches, in any order and more than once.
     """
-    winners = updates.groupBy("cust_no").agg(F.expr("max(struct(observed_at, update_id, is_target)) AS winner"))
+    winners = updates.groupBy("cust_no").agg(
+        F.expr("max(struct(observed_at, update_id, is_target)) AS winner")
+    )
     is_later = F.expr(
         "winner IS NOT NULL AND (label_update_id IS NULL OR"
         " (winner.observed_at, winner.update_id) > (label_observed_at, label_update_id))"
     )
-    sources = {"is_target": "is_target", "label_observed_at": "observed_at", "label_update_id": "update_id"}
+    sources = {
+        "is_target": "is_target",
+        "label_observed_at": "observed_at",
+        "label_update_id": "update_id",
+    }
     merged = {
         name: F.when(is_later, F.col("winner")[field]).otherwise(F.col(name))
         for name, field in sources.items()
@@ -41,7 +47,7 @@ def apply_updates(customers: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def label_movements(customers: DataFrame) -> DataFrame:
-    """Per customer: both labels, the deciding update, and whether they 'joined' or 'left' the minority."""
+    """Per customer: both labels, the deciding update, and any move into or out of the minority."""
     was, now = is_minority("original_label"), is_minority("is_target")
     return customers.select(
         "cust_no",

@@ -30,7 +30,9 @@ def confusion_matrix(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         F.count_if(~positive & flagged).alias("fp"),
         F.count_if(~positive & ~flagged).alias("tn"),
     )
-    return counts.selectExpr("*", "try_divide(tp, tp + fn) AS recall", "try_divide(fp, fp + tn) AS fpr")
+    return counts.selectExpr(
+        "*", "try_divide(tp, tp + fn) AS recall", "try_divide(fp, fp + tn) AS fpr"
+    )
 
 
 def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -50,7 +52,9 @@ def area_under_roc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return _areas(scored, by).drop("tied")
 
 
-def estimated_area_under_roc(scored: DataFrame, by: Sequence[str], relative_error: float) -> DataFrame:
+def estimated_area_under_roc(
+    scored: DataFrame, by: Sequence[str], relative_error: float
+) -> DataFrame:
     """:func:`area_under_roc` within ``relative_error``, from a histogram instead of a sort.
 
     Binning can only misjudge the pairs that share a bin, and their number is known. A group for
@@ -92,7 +96,7 @@ def recall_at_fpr(scored: DataFrame, by: Sequence[str], percents: Sequence[int])
 
 
 def _steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per distinct score: the ``hits`` and ``alarms`` at it, and the counts down to it and in all."""
+    """Per distinct score: the ``hits`` and ``alarms`` at it, down to it and in all."""
     counts = scored.groupBy(*by, F.col("score").alias("threshold")).agg(
         F.expr("count_if(is_positive) AS hits"), F.expr("count_if(NOT is_positive) AS alarms")
     )
@@ -107,7 +111,7 @@ def _steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _areas(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The area, and the share of ``tied`` pairs. Pair counts outgrow 64 bits, hence the decimals."""
+    """The area and the share of ``tied`` pairs, counted in decimals as they outgrow 64 bits."""
     pairs = "double(positives) * negatives"
     counts = _steps(scored, by).groupBy(*by, "positives", "negatives").agg(
         F.expr("double(sum(cast(alarms AS DECIMAL(19)) * (tp - hits))) AS ordered_pairs"),

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from counterweight.functions.draws import uniform
-from counterweight.operators.neighbors.arrow import apply_to_tiles, matrix, ragged
 from counterweight.operators.neighbors.split_tree import Descent, Forest, grow_tree
-from counterweight.operators.skew import SideTable, salted
+from counterweight.operators.skew import SideTable
+from counterweight.operators.tiles import Tiles, matrix, ragged
 from counterweight.workspace import checkpoint
 
 CELL = "_cell"
@@ -48,7 +48,7 @@ class Level:
             self._broadcast = trees.sparkSession.sparkContext.broadcast(arrays)
 
     def locate(self, rows: DataFrame) -> DataFrame:
-        """Move each row to the smaller cell it lies in, and lower its margin to that cell's edge."""
+        """Move each row to the smaller cell it lies in, and lower its margin to the cell's edge."""
         return self._route(rows.withColumn("_lot", uniform(0, "lot", "id"))).drop("_lot")
 
     def reach(self, rows: DataFrame, radius: str) -> DataFrame:
@@ -69,8 +69,8 @@ class Level:
         if broadcast:
             routed = rows.mapInArrow(route_batches, schema)
         else:
-            tiles = salted(rows, self._trees, [CELL], ["id"], ROUTED_ROWS_PER_TASK)
-            routed = apply_to_tiles(*tiles, route_tile, schema)
+            tiles = Tiles.cut(checkpoint(rows), self._trees, CELL, ROUTED_ROWS_PER_TASK)
+            routed = tiles.apply(route_tile, schema)
         return (
             routed.withColumn("_leaf", F.explode("_leaves"))
             .withColumn(CELL, F.xxhash64(CELL, "_leaf"))
@@ -91,7 +91,9 @@ def cut_into_cells(points: DataFrame, cell_rows: int) -> tuple[DataFrame, list[L
         points = levels[-1].locate(points)
 
 
-def _grow_trees(points: DataFrame, crowded: SideTable, leaf_rows: float, level_no: int) -> DataFrame:
+def _grow_trees(
+    points: DataFrame, crowded: SideTable, leaf_rows: float, level_no: int
+) -> DataFrame:
     def grow(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by("_lot")
         per_leaf = sample.num_rows / sample["_leaves"][0].as_py()
@@ -125,7 +127,9 @@ def _with_leaves(rows: pa.Table, cut_cells: np.ndarray, *forest: np.ndarray) ->
     cut, owners = np.flatnonzero(is_cut), np.flatnonzero(~is_cut)
     leaves = np.zeros(len(owners), dtype=np.int32)
     if len(cut):
-        start = Forest(*forest), np.searchsorted(cut_cells, cells[cut]), matrix(rows["features"])[cut]
+        start = Forest(*forest), np.searchsorted(
+            cut_cells, cells[cut]
+        ), matrix(rows["features"])[cut]
         if "_reach" in rows.column_names:
             visitors, found = Descent(*start, lots=0.0).reach(rows["_reach"].to_numpy()[cut])
             cut = cut[visitors]

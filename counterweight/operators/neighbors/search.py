@@ -21,14 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from counterweight.operators.neighbors.arrow import apply_to_tiles, matrix, ragged
 from counterweight.operators.neighbors.cell_search import nearest_in_cell
 from counterweight.operators.neighbors.cells import CELL, MARGIN, Level, cut_into_cells
-from counterweight.operators.skew import salted
+from counterweight.operators.skew import task_count
+from counterweight.operators.tiles import FEWEST_ROWS_PER_TASK, Tiles, matrix, ragged
 from counterweight.workspace import checkpoint
 
 CELL_ROWS = 65_536
-TILE_ROWS = 16_384
+TILE_ROWS = 10_000
 
 
 class NeighborIndex:
@@ -61,21 +61,19 @@ class NeighborIndex:
         self._first_cell = F.xxhash64(F.lit("cell"), *by)
 
         self.points = checkpoint(points)
-        groups = self.points.groupBy(*by).agg(F.count("*").alias("n"), F.max(self._k).alias("k"))
-        size, self._largest_group, most_k = groups.selectExpr("sum(n)", "max(n)", "max(k)").first()
-        self.size: int = size or 0
+        self.size, self._largest_group, most_k = _census(self.points, by, self._k)
 
         columns = dict.fromkeys([*by, "id", "features", *carry])
         targets = self.points.select(*columns, self._first_cell.alias(CELL))
-        self._targets = _without_surplus_copies(targets, by, (most_k or 0) + 1)
+        self._targets = _without_surplus_copies(targets, by, most_k + 1)
         self._levels: list[Level] = []
-        if self.size and self._largest_group > CELL_ROWS:
+        if self._largest_group > CELL_ROWS:
             self._targets, self._levels = cut_into_cells(self._targets, CELL_ROWS)
 
     def among_points(self, where: Column | None = None) -> DataFrame:
         """The points, or those that satisfy ``where``, each with its nearest other points."""
         probes = self.points if where is None else self.points.where(where)
-        few = not self.size or self._largest_group <= TILE_ROWS
+        few = self._largest_group <= TILE_ROWS
         return self._search(probes, F.lit(math.inf), skip_own_id=True, few_probes=few)
 
     def search(
@@ -118,7 +116,12 @@ class NeighborIndex:
         """Per probe, the best ``_finds`` within its radius outside its own cell, if any."""
         keys = [*self._by, "id"]
         visits = probes.select(
-            *keys, "features", "_k", "_radius", F.col(CELL).alias("_home"), self._first_cell.alias(CELL)
+            *keys,
+            "features",
+            "_k",
+            "_radius",
+            F.col(CELL).alias("_home"),
+            self._first_cell.alias(CELL),
         )
         for level in self._levels:
             visits = level.reach(visits, f"_radius / {self._stretch}D")
@@ -135,18 +138,29 @@ class NeighborIndex:
 
     def _scan(self, probes: DataFrame, skip_own_id: bool, few_probes: bool = False) -> DataFrame:
         """Add to each probe its ``neighbors`` in the one cell that the row names."""
-        fields = [StructField(name, self._targets.schema[name].dataType) for name in ["id", *self._carry]]
+        fields = [
+            StructField(name, self._targets.schema[name].dataType) for name in ["id", *self._carry]
+        ]
         neighbor = StructType([StructField("distance", DoubleType()), *fields])
         schema = StructType([*probes.schema, StructField("neighbors", ArrayType(neighbor))])
-        tiles = probes, self._targets, [*self._by, CELL]
-        if not few_probes:
-            tiles = salted(*tiles, ["id"], TILE_ROWS)
         carry, stretch = self._carry, self._stretch
 
         def scan_tile(tile: pa.Table, points: pa.Table) -> pa.Table:
-            return tile.append_column("neighbors", _lists(tile, points, carry, skip_own_id, stretch))
+            return tile.append_column(
+                "neighbors", _lists(tile, points, carry, skip_own_id, stretch)
+            )
+
+        return self._tiles(probes, few_probes).apply(scan_tile, schema)
 
-        return apply_to_tiles(*tiles, scan_tile, schema)
+    def _tiles(self, probes: DataFrame, few_probes: bool) -> Tiles:
+        spark = probes.sparkSession
+        if few_probes:
+            tasks = task_count(spark, self.size, FEWEST_ROWS_PER_TASK, CELL_ROWS)
+            return Tiles(probes, self._targets, [*self._by, CELL], tasks)
+        # Each tile gets a copy of its cell, so tiles are small only to keep every core busy.
+        per_core = self.size // spark.sparkContext.defaultParallelism
+        tile_rows = min(max(per_core, TILE_ROWS), CELL_ROWS)
+        return Tiles.cut(probes, self._targets, CELL, tile_rows, self._by)
 
 
 def nearest_neighbors(
@@ -156,12 +170,12 @@ def nearest_neighbors(
     carry: Sequence[str] = (),
     stretch: float = 1.0,
 ) -> DataFrame:
-    """``points``, each with its nearest other points in ``neighbors``; see :class:`NeighborIndex`."""
+    """``points``, each with its nearest others in ``neighbors``; see :class:`NeighborIndex`."""
     return NeighborIndex(points, k, by, carry, stretch).among_points()
 
 
 def neighbor_pairs(lists: DataFrame) -> DataFrame:
-    """One row per neighbour: ``neighbor_rank``, ``neighbor_id``, ``distance`` and what it carries."""
+    """One row per neighbour: ``neighbor_rank``, ``neighbor_id``, ``distance`` and carried data."""
     carried = lists.schema["neighbors"].dataType.elementType.names[2:]
     return lists.selectExpr("*", "posexplode(neighbors) AS (_at, _neighbor)").selectExpr(
         *(name for name in lists.columns if name != "neighbors"),
@@ -183,10 +197,26 @@ def merge_lists(neighbors: str, more: str, k: Column | int) -> Column:
     return F.coalesce(merged, F.col(neighbors))
 
 
+def _census(points: DataFrame, by: Sequence[str], k: Column) -> tuple[int, int, int]:
+    """The number of points, the size of the largest group and the largest k."""
+    groups = points.groupBy(*by).agg(
+        F.count("*").alias("n"), F.count_distinct("id").alias("ids"), F.max(k).alias("k")
+    )
+    totals = groups.selectExpr("sum(ids)", "sum(n)", "max(n)", "max(k)").first()
+    ids, size, largest_group, most_k = (total or 0 for total in totals)
+    if ids != size:
+        raise ValueError(f"ids must be unique and not null, but {size} points have {ids} ids")
+    return size, largest_group, most_k
+
+
 def _without_surplus_copies(points: DataFrame, by: Sequence[str], copies: int) -> DataFrame:
     """Spark applies this limit before the shuffle as well, so a huge clump never gathers."""
     equal = Window.partitionBy(F.xxhash64("features"), *by, "features").orderBy("id")
-    return points.withColumn("_copy", F.row_number().over(equal)).where(f"_copy <= {copies}").drop("_copy")
+    return (
+        points.withColumn("_copy", F.row_number().over(equal))
+        .where(f"_copy <= {copies}")
+        .drop("_copy")
+    )
 
 
 def _lists(
@@ -211,4 +241,6 @@ def _lists(
     filled = positions < points.num_rows
     found = points.select(["id", *carry]).take(positions[filled])
     fields = [pa.array(distances[filled]), *(column.combine_chunks() for column in found.columns)]
-    return ragged(filled.sum(axis=1), pa.StructArray.from_arrays(fields, ["distance", "id", *carry]))
+    return ragged(
+        filled.sum(axis=1), pa.StructArray.from_arrays(fields, ["distance", "id", *carry])
+    )

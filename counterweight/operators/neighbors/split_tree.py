@@ -56,7 +56,9 @@ def grow_tree(vectors: np.ndarray, lots: np.ndarray, leaf_rows: float) -> SplitT
     pending = [(0, np.arange(len(vectors)), -unbounded, unbounded)]
     while pending:
         node, members, low, high = pending.pop()
-        split = _median_split(coordinates[_spaced(members, 256)]) if len(members) > leaf_rows else None
+        split = _median_split(
+            coordinates[_spaced(members, 256)]
+        ) if len(members) > leaf_rows else None
         if split is None:
             continue
         axis, cut = split
@@ -91,7 +93,9 @@ class Descent:
     """A batch of vectors, each at the root of the tree of ``forest`` that ``tree_of`` names."""
 
     @tolerates_overflow
-    def __init__(self, forest: Forest, tree_of: np.ndarray, vectors: np.ndarray, lots: np.ndarray | float):
+    def __init__(
+        self, forest: Forest, tree_of: np.ndarray, vectors: np.ndarray, lots: np.ndarray | float
+    ):
         self._nodes = forest.nodes
         self._roots = forest.roots[tree_of]
         self._coordinates = np.empty((len(vectors), forest.bases[0].shape[1] + 1))

@@ -46,7 +46,9 @@ class TrainingTable:
         self.label = _find_column(table, label_col, "label")
         self.id = None if id_col is None else _find_column(table, id_col, "id")
         if feature_cols is None:
-            feature_cols = [name for name in table.columns if self.label not in name and name != self.id]
+            feature_cols = [
+                name for name in table.columns if self.label not in name and name != self.id
+            ]
         self.features = [_find_column(table, name, "feature") for name in feature_cols]
         if not self.features or {self.label, self.id} & set(self.features):
             raise ValueError("there must be features, and neither label nor id can be one of them")
@@ -60,12 +62,14 @@ class TrainingTable:
         return self.numbers.select(*map(quoted, (self.label, *self.features)))
 
     def rows(self) -> DataFrame:
-        """Every row as ``id`` (if there is one), ``label`` (1 for the minority) and ``features``."""
+        """Every row as ``id`` (if it has one), ``label`` (1 for the minority) and ``features``."""
         ids = [F.col(quoted(self.id)).alias("id")] if self.id else []
         label = F.col(quoted(self.label))
         if self.minority_value != 1:
             label = (label == self.minority_value).cast("double")
-        return self.numbers.select(*ids, label.alias("label"), as_vector(self.features).alias("features"))
+        return self.numbers.select(
+            *ids, label.alias("label"), as_vector(self.features).alias("features")
+        )
 
     def points(self, partitions: int | None = None) -> DataFrame:
         """The minority rows with finite features, keyed by their content if they have no id."""
@@ -76,13 +80,15 @@ class TrainingTable:
 
     def unusable(self) -> DataFrame:
         """The minority rows that cannot be points, whole and as they were given."""
-        label, *features = (_as_double(self.table.schema[name]) for name in (self.label, *self.features))
+        label, *features = (
+            _as_double(self.table.schema[name]) for name in (self.label, *self.features)
+        )
         minority = self.table.where(label == self.minority_value)
         minority = minority.withColumn("_vector", computed_once(F.array(*features)))
         return minority.where(~all_finite("_vector")).drop("_vector")
 
     def unusable_values(self) -> DataFrame:
-        """One row for each value that makes a minority row unusable, with ``feature`` and ``problem``."""
+        """The ``feature`` and ``problem`` of each value that makes a minority row unusable."""
         unusable = finite_rows(self.rows().where(is_minority()), finite=False)
         values = unusable.select("*", F.posexplode("features").alias("at", "value"))
         return values.select(
@@ -117,4 +123,6 @@ def _as_double(field: StructField) -> Column:
         return parse_number(field.name).alias(field.name)
     if isinstance(field.dataType, (NumericType, BooleanType, TimestampType, NullType)):
         return F.expr(f"double({quoted(field.name)}) AS {quoted(field.name)}")
-    raise ValueError(f"column {field.name!r} of type {field.dataType.simpleString()} cannot become a number")
+    raise ValueError(
+        f"column {field.name!r} of type {field.dataType.simpleString()} cannot become a number"
+    )

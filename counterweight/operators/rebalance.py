@@ -28,7 +28,7 @@ class Rebalanced:
     synthesis: Synthesis | None
 
     def table(self) -> DataFrame:
-        """The label and features of the real and the added rows, with nothing to tell them apart."""
+        """The label and features of the real and the added rows, unmarked."""
         return self._append(self.source.prepared(), [])
 
     def traced(self) -> DataFrame:
@@ -41,14 +41,16 @@ class Rebalanced:
         real = [F.lit(0).alias("round_no"), F.lit(None).cast("double").alias("along")]
         added = ["round_no", "along"]
         if source.id:
-            no_neighbor = F.lit(None).cast(source.table.schema[source.id].dataType).alias("neighbor_id")
+            no_neighbor = (
+                F.lit(None).cast(source.table.schema[source.id].dataType).alias("neighbor_id")
+            )
             real = [quoted(source.id), real[0], no_neighbor, real[1]]
             added = ["id", "round_no", "neighbor_id", "along"]
         values = map(quoted, (source.label, *source.features))
         return self._append(source.numbers.select(*real, *values), added)
 
     def figures(self) -> dict[str, object]:
-        """The run's counts. Behind a closed gate no features are read, so none count as unusable."""
+        """The run's counts. Behind a closed gate no features are checked, so none are unusable."""
         synthesis = self.synthesis
         return {
             **asdict(self.balance),

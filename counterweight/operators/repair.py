@@ -25,13 +25,17 @@ class Repair:
     added: DataFrame
 
 
-def repair_synthetic_rows(synthetic: DataFrame, rows: DataFrame, width: int, recipe: Recipe) -> Repair:
+def repair_synthetic_rows(
+    synthetic: DataFrame, rows: DataFrame, width: int, recipe: Recipe
+) -> Repair:
     """Change as few ``synthetic`` rows as it takes to make the classes of ``rows`` equal again.
 
     A row is stale if its seed or its neighbour is no longer a minority point. Valid rows go only
     if there are more than the deficit, the last rows of the busiest seeds first.
     """
-    index = NeighborIndex(minority_points(rows), recipe.k, carry=["features"], stretch=recipe.stretch)
+    index = NeighborIndex(
+        minority_points(rows), recipe.k, carry=["features"], stretch=recipe.stretch
+    )
     wanted = Balance.of(class_counts(rows), recipe.threshold).deficit if index.size > 1 else 0
 
     judged = checkpoint(_with_reason(synthetic, index.points))
@@ -40,13 +44,17 @@ def repair_synthetic_rows(synthetic: DataFrame, rows: DataFrame, width: int, rec
     if missing < 0:
         placed = numbered(kept, ["round_no", "id"], "place")
         surplus = placed.where(F.col("place") > wanted).withColumn("reason", F.lit("surplus"))
-        kept, deleted = placed.where(F.col("place") <= wanted), deleted.unionByName(surplus.drop("place"))
+        kept, deleted = placed.where(
+            F.col("place") <= wanted
+        ), deleted.unionByName(surplus.drop("place"))
     kept = kept.select(*synthetic.columns)
     if missing <= 0:
         return Repair(kept, deleted, kept.limit(0))
 
     seeds = _share_out(missing, index.points, kept, fair_share=-(-wanted // index.size))
-    added = grow_rows(index.search(seeds, skip_own_id=True), width, recipe, missing, by=["last_round"])
+    added = grow_rows(
+        index.search(seeds, skip_own_id=True), width, recipe, missing, by=["last_round"]
+    )
     added = added.withColumn("round_no", F.col("last_round") + F.col("round_no"))
     return Repair(kept, deleted, added.select(*synthetic.columns))
 
@@ -56,12 +64,14 @@ def _with_reason(synthetic: DataFrame, points: DataFrame) -> DataFrame:
     for end in ("id", "neighbor_id"):
         present = points.selectExpr(f"id AS {end}", f"true AS _has_{end}")
         judged = lookup(judged, present, [end], ["id", "round_no"], "left")
-    reason = F.when(F.isnull("_has_id"), "seed_left").when(F.isnull("_has_neighbor_id"), "neighbor_left")
+    reason = F.when(F.isnull("_has_id"), "seed_left").when(
+        F.isnull("_has_neighbor_id"), "neighbor_left"
+    )
     return judged.select(*synthetic.columns, reason.alias("reason"))
 
 
 def _share_out(missing: int, points: DataFrame, kept: DataFrame, fair_share: int) -> DataFrame:
-    """Divide ``missing`` rows among the points, in proportion to what each lacks of a fair share."""
+    """Divide ``missing`` rows among the points, by how much each lacks of a fair share."""
     held = kept.groupBy("id").agg(F.count("*").alias("held"), F.max("round_no").alias("last_round"))
     lacking = (
         points.join(held, "id", "left")
@@ -69,6 +79,9 @@ def _share_out(missing: int, points: DataFrame, kept: DataFrame, fair_share: int
         .withColumn("lack", F.greatest(fair_share - F.col("held"), F.lit(0)))
     )
     # Rounding the running share, not each point's own, makes the shares add up exactly.
-    rounds = f"lack_so_far * {missing}BD div lack_total - (lack_so_far - lack) * {missing}BD div lack_total"
+    share = f"* {missing}BD div lack_total"
+    rounds = f"lack_so_far {share} - (lack_so_far - lack) {share}"
     shared = running_sums(lacking, (), ["id"], "lack")
-    return shared.selectExpr(*points.columns, "last_round", f"{rounds} AS rounds").where("rounds > 0")
+    return shared.selectExpr(
+        *points.columns, "last_round", f"{rounds} AS rounds"
+    ).where("rounds > 0")

@@ -5,15 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterweight.workspace import checkpoint
 
 SALT = "_salt"
-BROADCAST_ROWS = 200_000
-JOIN_ROWS_PER_TASK = 1_000_000
+BROADCAST_ROWS = 500_000
+JOIN_ROWS_PER_TASK = 250_000
 SAMPLED_ROWS_PER_SALT = 200
+MOST_TASKS = 200_000
 
 COPIES_PER_SLICE = 4_096
 FEWEST_COPIES_PER_TASK = 10_000
@@ -32,39 +33,35 @@ class SideTable:
         return F.broadcast(self.frame) if self.rows <= BROADCAST_ROWS else self.frame
 
 
+def task_count(spark: SparkSession, rows: int, fewest: int, most: int) -> int:
+    """Enough tasks for ``most`` rows each, and one per core if that leaves each ``fewest``."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // fewest + 1)
+    return min(max(math.ceil(rows / most), busy_cores), MOST_TASKS)
+
+
 def salted(
     heavy: DataFrame,
     light: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
-    rows_per_salt: int,
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both tables and the keys to match them on, so that no key has far over ``rows_per_salt``.
-
-    A sample of ``heavy`` shows which keys are hot. Their rows are dealt out by the hash of
-    ``spread_by``, and their rows of ``light`` are repeated for every share. The sample decides
-    only where rows go; each row of ``heavy`` meets all of its partners exactly once.
+    shares: SideTable,
+    how: str,
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a ``SALT`` that splits each key into its ``_salts`` from ``shares``.
+
+    The rows of ``heavy`` are dealt out by the hash of ``spread_by``, and those of ``light`` are
+    repeated for every salt, so each pair of partners still meets exactly once. Keys without a
+    share stay whole if ``how`` is 'left', and are dropped if it is 'inner'.
     """
-    fraction = min(1.0, SAMPLED_ROWS_PER_SALT / rows_per_salt)
-    hot = SideTable(
-        heavy.select(*keys)
-        .sample(fraction=fraction, seed=0)
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (fraction * rows_per_salt)).cast("int").alias("_salts"))
-        .where("_salts > 1")
-    )
-    if not hot.rows:
-        return heavy, light, list(keys)
-
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
-        return frame.join(hot.for_join(), list(keys), "left").select(*frame.columns, salt.alias(SALT))
+        with_share = frame.join(shares.for_join(), list(keys), how)
+        return with_share.select(*frame.columns, salt.alias(SALT))
 
     return (
-        with_salt(heavy, F.pmod(F.xxhash64(*spread_by), salts).cast("int")),
+        with_salt(heavy, F.pmod(F.xxhash64(*spread_by), salts)),
         with_salt(light, F.explode(F.sequence(F.lit(0), salts - 1))),
-        [*keys, SALT],
     )
 
 
@@ -75,9 +72,22 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """An inner, left, semi or anti join in which the hot keys of ``facts`` span several tasks."""
-    facts, dimension, keys = salted(facts, dimension, keys, spread_by, JOIN_ROWS_PER_TASK)
-    return facts.join(dimension, keys, how).drop(SALT)
+    """An inner, left, semi or anti join in which the hot keys of ``facts`` span several tasks.
+
+    A sample shows which keys are hot. It decides only where rows go, never which rows come out.
+    """
+    fraction = min(1.0, SAMPLED_ROWS_PER_SALT / JOIN_ROWS_PER_TASK)
+    hot = SideTable(
+        facts.select(*keys)
+        .sample(fraction=fraction, seed=0)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / (fraction * JOIN_ROWS_PER_TASK)).alias("_salts"))
+        .where("_salts > 1")
+    )
+    if not hot.rows:
+        return facts.join(dimension, list(keys), how)
+    facts, dimension = salted(facts, dimension, keys, spread_by, hot, "left")
+    return facts.join(dimension, [*keys, SALT], how).drop(SALT)
 
 
 def repeat_rows(frame: DataFrame, times: str, counter: str, expected_rows: int) -> DataFrame:
@@ -86,11 +96,8 @@ def repeat_rows(frame: DataFrame, times: str, counter: str, expected_rows: int)
     Long runs are cut into slices before they are expanded, and the slices are spread over as many
     tasks as ``expected_rows`` of output call for. Spark would size the tasks by the small input.
     """
-    parallelism = frame.sparkSession.sparkContext.defaultParallelism
-    tasks = max(
-        math.ceil(expected_rows / MOST_COPIES_PER_TASK),
-        min(parallelism, expected_rows // FEWEST_COPIES_PER_TASK + 1),
-    )
+    spark = frame.sparkSession
+    tasks = task_count(spark, expected_rows, FEWEST_COPIES_PER_TASK, MOST_COPIES_PER_TASK)
     # Spark evaluates a constant sequence while planning, even one that the filter would prevent.
     slices = f"sequence(1L, greatest({times}, 1), {COPIES_PER_SLICE}L)"
     copies = f"sequence(_first, least({times}, _first + {COPIES_PER_SLICE - 1}))"

@@ -15,6 +15,7 @@ from counterweight.operators.neighbors import NeighborIndex
 from counterweight.operators.ordered import Order, running_sums
 from counterweight.operators.skew import repeat_rows
 from counterweight.recipe import Recipe
+from counterweight.workspace import checkpoint
 
 # Each cumulative step shrinks the remaining way by a factor of e on average. Long before this
 # many steps it is below the precision of a double, and every later row equals the neighbour.
@@ -35,7 +36,9 @@ class Synthesis:
     n_added: int
 
 
-def synthetic_rows(rows: DataFrame, width: int, recipe: Recipe, by: Sequence[str] = ()) -> DataFrame:
+def synthetic_rows(
+    rows: DataFrame, width: int, recipe: Recipe, by: Sequence[str] = ()
+) -> DataFrame:
     """The rows to add to labelled ``rows`` of ``width`` features. Null groups get none."""
     points = with_amounts(minority_points(rows), class_counts(rows, by), by, recipe.threshold)
     return synthesize(points, width, recipe, by).rows
@@ -43,10 +46,16 @@ def synthetic_rows(rows: DataFrame, width: int, recipe: Recipe, by: Sequence[str
 
 def synthesize(points: DataFrame, width: int, recipe: Recipe, by: Sequence[str] = ()) -> Synthesis:
     """Synthetic rows from ``points`` that carry their group's deficit and creation factor."""
-    index = NeighborIndex(with_rounds(points, recipe, by), recipe.k, by, ["features"], recipe.stretch)
+    index = NeighborIndex(
+        with_rounds(points, recipe, by), recipe.k, by, ["features"], recipe.stretch
+    )
     n_seeds, n_added = (
         index.points.groupBy(*by)
-        .agg(F.count("*").alias("n"), F.expr("count_if(rounds > 0) seeds"), F.expr("sum(rounds) added"))
+        .agg(
+            F.count("*").alias("n"),
+            F.expr("count_if(rounds > 0) seeds"),
+            F.expr("sum(rounds) added"),
+        )
         .where("n > 1")
         .selectExpr("coalesce(sum(seeds), 0)", "coalesce(sum(added), 0)")
         .first()
@@ -55,6 +64,22 @@ def synthesize(points: DataFrame, width: int, recipe: Recipe, by: Sequence[str]
     return Synthesis(grow_rows(seeds, width, recipe, n_added, by), index.size, n_seeds, n_added)
 
 
+def synthesize_each(rows: DataFrame, width: int, recipes: Sequence[Recipe]) -> list[Synthesis]:
+    """What each recipe adds to labelled ``rows``, from one exact search for the largest k."""
+    counts = checkpoint(class_counts(rows))
+    largest_k = max(recipe.k for recipe in recipes)
+    index = NeighborIndex(minority_points(rows), largest_k, carry=["features"])
+    lists = checkpoint(index.among_points().where(F.size("neighbors") > 0))
+
+    def follow(recipe: Recipe) -> Synthesis:
+        points = lists.withColumn("neighbors", F.slice("neighbors", 1, recipe.k))
+        seeds = with_rounds(with_amounts(points, counts, (), recipe.threshold), recipe)
+        n_seeds, n_added = seeds.selectExpr("count_if(rounds > 0)", "nvl(sum(rounds), 0)").first()
+        return Synthesis(grow_rows(seeds, width, recipe, n_added), index.size, n_seeds, n_added)
+
+    return [follow(recipe) for recipe in recipes]
+
+
 def is_seed(fraction: Column | float, seed: int, by: Sequence[str] = ()) -> Column:
     """A Bernoulli sample of the points that depends on nothing but their keys and ``seed``."""
     return uniform(seed, "seed", *by, "id") < fraction
@@ -90,7 +115,9 @@ def grow_rows(
     kept = [name for name in seeds.columns if name not in ("features", "rounds", "neighbors")]
     seeds = seeds.where(F.size("neighbors") > 0)
     if recipe.neighbor_draw == "per_seed":
-        seeds = seeds.withColumn("neighbors", F.slice("neighbors", drawn_rank(recipe.seed, *keys), 1))
+        seeds = seeds.withColumn(
+            "neighbors", F.slice("neighbors", drawn_rank(recipe.seed, *keys), 1)
+        )
 
     if recipe.interpolation == "cumulative":
         seeds = seeds.withColumn("_way_left", _way_left(recipe.seed, keys))

@@ -45,7 +45,9 @@ def with_inferred_types(records: DataFrame) -> DataFrame:
     names = [name for name, kind in records.dtypes if kind == "string"]
     inferred = infer_types(records.select(*map(quoted, names))).collect()
     types = {names[row.column_no - 1]: row.inferred_type for row in inferred}
-    return records.withColumns({name: F.col(quoted(name)).cast(kind) for name, kind in types.items()})
+    return records.withColumns(
+        {name: F.col(quoted(name)).cast(kind) for name, kind in types.items()}
+    )
 
 
 def coercion_losses(records: DataFrame, label: str, features: Sequence[str]) -> DataFrame:

@@ -28,11 +28,20 @@ def campaign_oversampling_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = class_counts(contacts, ["campaign_id"], count_points())
     titles = read_table(spark, data_dir, "campaigns").select("campaign_id", "title")
     campaigns = titles.join(counts, "campaign_id", "full").fillna(0)
-    status = F.when(~F.col("gate_open"), "closed").when(F.col("n_points") < 2, "too_few").otherwise("ready")
+    status = (
+        F.when(~F.col("gate_open"), "closed")
+        .when(F.col("n_points") < 2, "too_few")
+        .otherwise("ready")
+    )
     return (
         with_gate(campaigns)
         .withColumn("status", status)
-        .selectExpr(*campaigns.columns, "ratio", "status", "if(status = 'ready', creation_factor, 0) AS creation_factor")
+        .selectExpr(
+            *campaigns.columns,
+            "ratio",
+            "status",
+            "if(status = 'ready', creation_factor, 0) AS creation_factor",
+        )
         .withColumn("n_to_add", F.col("n_points") * F.col("creation_factor"))
     )
 
@@ -40,6 +49,9 @@ def campaign_oversampling_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_sample(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """The minority contacts that synthetic rows start from, drawn at each campaign's fraction."""
     points = with_campaign_settings(
-        read_contact_points(spark, data_dir, "campaign_id"), read_table(spark, data_dir, "campaigns")
+        read_contact_points(spark, data_dir, "campaign_id"),
+        read_table(spark, data_dir, "campaigns"),
+    )
+    return points.where(is_seed(F.col("fraction"), seed)).selectExpr(
+        "id AS contact_id", "campaign_id", "fraction"
     )
-    return points.where(is_seed(F.col("fraction"), seed)).selectExpr("id AS contact_id", "campaign_id", "fraction")

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from counterweight.operators import diagnostics
 from counterweight.operators.balance import minority_points
 from counterweight.operators.distances import distance_profile, distance_quantiles
-from counterweight.operators.synthesis import synthetic_rows
+from counterweight.operators.frames import stacked
+from counterweight.operators.synthesis import synthesize_each, synthetic_rows
 from counterweight.plans.inputs import (
     NEIGHBORS,
     read_contact_points,
     read_customer_points,
     read_customer_rows,
 )
-from counterweight.recipe import EVEN, Recipe
+from counterweight.recipe import BALANCED, CONVERGING, EVEN, Recipe
 from counterweight.sources.tables import CUSTOMER_FEATURES, CUSTOMER_WIDTH
 
 QUANTILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -22,10 +24,14 @@ QUANTILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 def minority_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minority customer's distances to all the others, which show the outliers."""
-    return distance_profile(read_customer_points(spark, data_dir)).withColumnRenamed("id", "cust_no")
+    return distance_profile(
+        read_customer_points(spark, data_dir)
+    ).withColumnRenamed("id", "cust_no")
 
 
-def approx_distance_quantiles(spark: SparkSession, data_dir: str, rank_error: float = 0.005) -> DataFrame:
+def approx_distance_quantiles(
+    spark: SparkSession, data_dir: str, rank_error: float = 0.005
+) -> DataFrame:
     """How far apart minority contacts typically lie, as a yardstick for neighbour distances."""
     return distance_quantiles(read_contact_points(spark, data_dir), QUANTILE_PERCENTS, rank_error)
 
@@ -43,7 +49,9 @@ def neighbor_usage(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> Da
 
 def neighbor_graph_components(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> DataFrame:
     """The islands of minority customers, between which no synthetic row is ever made."""
-    return diagnostics.islands(read_customer_points(spark, data_dir), k).withColumnRenamed("id", "cust_no")
+    return diagnostics.islands(
+        read_customer_points(spark, data_dir), k
+    ).withColumnRenamed("id", "cust_no")
 
 
 def feature_distance_share(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> DataFrame:
@@ -59,12 +67,32 @@ def minority_neighborhood_mix(spark: SparkSession, data_dir: str, k: int = NEIGH
 
 def synthetic_overlap_audit(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> DataFrame:
     """The segments whose synthetic rows would land near real customers of other classes."""
-    segments = diagnostics.segment_clearances(read_customer_rows(spark, data_dir), k, CUSTOMER_WIDTH)
+    segments = diagnostics.segment_clearances(
+        read_customer_rows(spark, data_dir), k, CUSTOMER_WIDTH
+    )
     return segments.withColumnsRenamed({"id": "cust_no", "neighbor_id": "neighbor_no"})
 
 
-def synthetic_feature_profile(spark: SparkSession, data_dir: str, recipe: Recipe = EVEN) -> DataFrame:
+def synthetic_feature_profile(
+    spark: SparkSession, data_dir: str, recipe: Recipe = EVEN
+) -> DataFrame:
     """Level and spread of each feature in the synthetic customers, beside the real minority's."""
     rows = read_customer_rows(spark, data_dir)
     added = synthetic_rows(rows, CUSTOMER_WIDTH, recipe)
     return diagnostics.feature_profile(minority_points(rows), added, CUSTOMER_FEATURES)
+
+
+def synthetic_novelty_report(spark: SparkSession, data_dir: str, decimals: int = 2) -> DataFrame:
+    """Per standard recipe, how many synthetic customers are new and how many merely repeat a row.
+
+    Rows that close in on a neighbour, or lie between equal points, teach a model nothing that
+    plain copies would not.
+    """
+    recipes = {"balanced": BALANCED, "even": EVEN, "converging": CONVERGING}
+    rows = read_customer_rows(spark, data_dir)
+    real = minority_points(rows)
+    syntheses = synthesize_each(rows, CUSTOMER_WIDTH, list(recipes.values()))
+    return stacked(
+        diagnostics.novelty(real, synthesis.rows, decimals).select(F.lit(name).alias("recipe"), "*")
+        for name, synthesis in zip(recipes, syntheses)
+    )

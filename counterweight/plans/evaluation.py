@@ -18,7 +18,7 @@ FPR_PERCENTS = (1, 5, 10, 20)
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """True and false positives and negatives, recall and false-positive rate per model and sample."""
+    """The confusion counts, recall and false-positive rate per model and sample."""
     return metrics.confusion_matrix(_latest_scores(spark, data_dir), MODEL)
 
 
@@ -45,7 +45,7 @@ def approx_roc_auc(spark: SparkSession, data_dir: str, relative_error: float = 0
 
 
 def arm_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sample, the hits and false alarms that oversampling gains and loses on the same customers."""
+    """Per sample, the hits and false alarms that oversampling gains and loses on the same rows."""
     positive = F.col("is_positive")
     gained = metrics.is_flagged("oversampled") & ~metrics.is_flagged("plain")
     lost = metrics.is_flagged("plain") & ~metrics.is_flagged("oversampled")
@@ -70,7 +70,9 @@ def arm_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newly_flagged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The negative customers whom only the oversampled model flags, ranked by their best score."""
-    is_new = ~F.col("is_positive") & metrics.is_flagged("oversampled") & ~metrics.is_flagged("plain")
+    is_new = ~F.col(
+        "is_positive"
+    ) & metrics.is_flagged("oversampled") & ~metrics.is_flagged("plain")
     candidates = (
         _paired_scores(spark, data_dir)
         .where(is_new)
@@ -86,7 +88,7 @@ def _known_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each labelled customer's last score per model and sample. An unusable last score drops them."""
+    """Each labelled customer's last score per model and sample, unless that one is unusable."""
     latest = (
         read_table(spark, data_dir, "model_scores")
         .groupBy(*MODEL, "cust_no")
@@ -97,7 +99,13 @@ def _latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _paired_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same scores side by side, one column per arm, for the customers that have both."""
-    last_in_arm = (F.max_by("score", F.when(F.col("arm") == arm, F.col("score_id"))).alias(arm) for arm in ARMS)
-    pairs = read_table(spark, data_dir, "model_scores").groupBy("sample_no", "cust_no").agg(*last_in_arm)
+    last_in_arm = (
+        F.max_by("score", F.when(F.col("arm") == arm, F.col("score_id"))).alias(arm) for arm in ARMS
+    )
+    pairs = (
+        read_table(spark, data_dir, "model_scores")
+        .groupBy("sample_no", "cust_no")
+        .agg(*last_in_arm)
+    )
     complete = pairs.where(is_finite(F.col("plain")) & is_finite(F.col("oversampled")))
     return complete.join(_known_labels(spark, data_dir), "cust_no")

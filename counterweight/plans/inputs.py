@@ -25,11 +25,11 @@ ADDED_CUSTOMER = ("neighbor_id AS neighbor_no", "along", "features")
 ADDED_CONTACT = ("neighbor_id", "along", "features")
 
 
-def customer_rows(customers: DataFrame, label: str = LABEL) -> DataFrame:
+def customer_rows(customers: DataFrame) -> DataFrame:
     """The customer table as labelled rows."""
     return customers.select(
         F.col("cust_no").alias("id"),
-        F.col(label).alias("label"),
+        F.col(LABEL).alias("label"),
         as_vector(CUSTOMER_FEATURES).alias("features"),
     )
 
@@ -88,8 +88,17 @@ def read_wide_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_rows(parse_lines(read_table(spark, data_dir, "wide_lines"), WIDE_LINE_WIDTH))
 
 
+def read_wide_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid minority lines. The others are told by their first token and never parsed."""
+    label = F.substring_index(F.ltrim("line_text"), " ", 1).try_cast("double")
+    lines = read_table(spark, data_dir, "wide_lines").where(label == 1)
+    return valid_rows(parse_lines(lines, WIDE_LINE_WIDTH))
+
+
 def vector_points(vectors: DataFrame) -> DataFrame:
     """The behaviour vectors that are complete and finite and have a ``class_code``."""
-    points = vectors.selectExpr("cust_no AS id", "class_code", "cast(embedding AS ARRAY<DOUBLE>) AS features")
+    points = vectors.selectExpr(
+        "cust_no AS id", "class_code", "cast(embedding AS ARRAY<DOUBLE>) AS features"
+    )
     is_complete = F.size("features") == EMBEDDING_WIDTH
     return points.where(F.col("class_code").isNotNull() & is_complete & all_finite("features"))

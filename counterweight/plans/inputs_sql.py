@@ -35,6 +35,11 @@ def nearest(probes: str, points: str, k: str = "3", condition: str = "p.id <> n.
     )"""
 
 
+def _export_number(name: str) -> str:
+    field = f"fields[{EXPORT_COLUMNS.index(name) + 1}]"
+    return f"{number(field)} AS {name}"
+
+
 CUSTOMER_ROWS = f"""(
     SELECT cust_no AS id, is_target AS label, {vector(CUSTOMER_FEATURES)} AS features
     FROM cust_features
@@ -70,14 +75,15 @@ EXPORT_LINES = """(
 EXPORT_RECORDS = f"(FROM {EXPORT_LINES} WHERE line_no > 1 AND line_text <> '')"
 EXPORT_NUMBERS = f"""(
     SELECT line_id,
-           {", ".join(f"{number(f'fields[{at}]')} AS {name}" for at, name in enumerate(EXPORT_COLUMNS, 1))}
+           {", ".join(map(_export_number, EXPORT_COLUMNS))}
     FROM {EXPORT_RECORDS}
 )"""
 
 WIDE_ROWS = f"""(
     SELECT line_id AS id, features[1] AS label, features[2:] AS features
     FROM (
-        SELECT line_id, [{number("token")} FOR token IN string_split(line_text, ' ') IF token <> ''] AS features
+        SELECT line_id,
+               [{number("word")} FOR word IN string_split(line_text, ' ') IF word <> ''] AS features
         FROM wide_lines
     )
     WHERE len(features) = 55 AND {FINITE}

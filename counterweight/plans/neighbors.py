@@ -15,7 +15,7 @@ from counterweight.plans.inputs import (
     read_contact_points,
     read_customer_points,
     read_customer_rows,
-    read_wide_rows,
+    read_wide_points,
     vector_points,
     with_campaign_settings,
 )
@@ -39,9 +39,11 @@ def knn_lookalikes(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> Da
 
 
 def knn_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each minority contact's exact neighbours within its campaign, as many as the campaign asks for."""
+    """Each minority contact's exact neighbours within its campaign, as many as that asks for."""
     points = read_contact_points(spark, data_dir, "campaign_id").where("campaign_id IS NOT NULL")
-    points = with_campaign_settings(points, read_table(spark, data_dir, "campaigns")).drop("fraction")
+    points = with_campaign_settings(
+        points, read_table(spark, data_dir, "campaigns")
+    ).drop("fraction")
     return neighbor_pairs(nearest_neighbors(points, "k", by=["campaign_id"])).selectExpr(
         "id AS contact_id", "neighbor_rank", "campaign_id", "neighbor_id", "distance"
     )
@@ -49,12 +51,14 @@ def knn_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_wide_vectors(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> DataFrame:
     """The exact nearest minority neighbours among the lines of the wide training file."""
-    lists = nearest_neighbors(read_wide_rows(spark, data_dir).where(is_minority()), k)
-    return neighbor_pairs(lists).selectExpr("id AS line_id", "neighbor_rank", "neighbor_id", "distance")
+    lists = nearest_neighbors(read_wide_points(spark, data_dir), k)
+    return neighbor_pairs(lists).selectExpr(
+        "id AS line_id", "neighbor_rank", "neighbor_id", "distance"
+    )
 
 
 def knn_keyless_distances(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> DataFrame:
-    """Per distinct minority specimen, its neighbour distances. All zero means it can only copy itself."""
+    """Each distinct minority specimen's neighbour distances. At 0, it can only copy itself."""
     minority = read_table(spark, data_dir, "flower_measures").where(is_minority(LABEL))
     points = finite_rows(minority.select(as_vector(FLOWER_MEASURES).alias("features")))
     return distances_of_distinct_points(points, k).select(
@@ -64,7 +68,9 @@ def knn_keyless_distances(spark: SparkSession, data_dir: str, k: int = NEIGHBORS
     )
 
 
-def seed_neighbor_pairs(spark: SparkSession, data_dir: str, k: int = NEIGHBORS, seed: int = 1) -> DataFrame:
+def seed_neighbor_pairs(
+    spark: SparkSession, data_dir: str, k: int = NEIGHBORS, seed: int = 1
+) -> DataFrame:
     """Each minority customer with one randomly drawn neighbour and both vectors."""
     lists = nearest_neighbors(read_customer_points(spark, data_dir), k, carry=["features"])
     pairs = neighbor_pairs(lists.withColumn("drawn", drawn_rank(seed, "id")))
@@ -83,6 +89,7 @@ def approx_knn_vectors(
 ) -> DataFrame:
     """Nearly the nearest behaviour vectors among the customers who took up the same product."""
     points = vector_points(read_table(spark, data_dir, "cust_vectors")).where("class_code != 0")
-    return neighbor_pairs(nearest_neighbors(points, k, by=["class_code"], stretch=stretch)).selectExpr(
+    lists = nearest_neighbors(points, k, by=["class_code"], stretch=stretch)
+    return neighbor_pairs(lists).selectExpr(
         "id AS cust_no", "neighbor_rank", "class_code", "neighbor_id AS neighbor_no", "distance"
     )

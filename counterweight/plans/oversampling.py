@@ -50,13 +50,17 @@ def oversample_table(
     ``output`` receives the minority rows that cannot be points and a report of the counts.
     """
     output = output or fresh_folder(spark, "customer-run")
-    result = _rebalance_customers(spark, data_dir, label_col, CONVERGING.but(fraction=fraction, k=k))
+    result = _rebalance_customers(
+        spark, data_dir, label_col, CONVERGING.but(fraction=fraction, k=k)
+    )
     write_table(result.source.unusable(), output)
     write_report(spark, output, result.figures())
     return result.traced().withColumnRenamed("neighbor_id", "neighbor_no")
 
 
-def oversample_passthrough(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def oversample_passthrough(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The same job for the broad label, which is usually common enough to need no new rows."""
     return oversample_table(spark, data_dir, output, label_col="is_target_broad")
 
@@ -64,7 +68,7 @@ def oversample_passthrough(spark: SparkSession, data_dir: str, output: str | Non
 def oversample_sampled_seeds(
     spark: SparkSession, data_dir: str, output: str | None = None, fraction: float = 0.25
 ) -> DataFrame:
-    """A cheaper run from a random share of the minority. Stores the table and returns the added rows."""
+    """A cheaper run from a random share of the minority. Stores the table, returns the new rows."""
     output = output or fresh_folder(spark, "sampled-seeds")
     result = _rebalance_customers(spark, data_dir, LABEL, CONVERGING.but(fraction=fraction))
     stored = write_table(result.traced(), output)
@@ -73,7 +77,9 @@ def oversample_sampled_seeds(
     return added.selectExpr("cust_no", "round_no", *ADDED_CUSTOMER)
 
 
-def oversample_keyless_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def oversample_keyless_rows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Rebalance the specimens, which have no identifier and many equal rows, into CSV."""
     source = TrainingTable(read_table(spark, data_dir, "flower_measures").drop("cust_no"), LABEL)
     traced = rebalance(source, CONVERGING).traced()
@@ -82,22 +88,36 @@ def oversample_keyless_rows(spark: SparkSession, data_dir: str, output: str | No
 
 
 def oversample_documented_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Only the synthetic customers: the creation factor per seed, spread evenly over its segment."""
+    """Only the synthetic customers: the creation factor per seed, spread evenly on its segment."""
     return synthetic_rows(read_customer_rows(spark, data_dir), CUSTOMER_WIDTH, EVEN).selectExpr(
-        "id AS cust_no", "round_no", "neighbor_id AS neighbor_no", "along", f"double(label) AS {LABEL}", "features"
+        "id AS cust_no",
+        "round_no",
+        "neighbor_id AS neighbor_no",
+        "along",
+        f"double(label) AS {LABEL}",
+        "features",
     )
 
 
 def oversample_exact_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly as many synthetic contacts as make the two classes equal in size."""
     return synthetic_rows(read_contact_rows(spark, data_dir), CONTACT_WIDTH, BALANCED).selectExpr(
-        "id AS contact_id", "round_no", "neighbor_id", "along", f"double(label) AS {LABEL}", "features"
+        "id AS contact_id",
+        "round_no",
+        "neighbor_id",
+        "along",
+        f"double(label) AS {LABEL}",
+        "features",
     )
 
 
 def approx_oversample_wide(spark: SparkSession, data_dir: str, stretch: float = 2.0) -> DataFrame:
     """Synthetic wide lines towards neighbours at most ``stretch`` times as far as the nearest."""
-    rows = checkpoint(read_wide_rows(spark, data_dir).withColumn("features", F.when(is_minority(), F.col("features"))))
+    rows = checkpoint(
+        read_wide_rows(spark, data_dir).withColumn(
+            "features", F.when(is_minority(), F.col("features"))
+        )
+    )
     added = synthetic_rows(rows, WIDE_LINE_WIDTH, EVEN.but(stretch=stretch))
     return added.selectExpr("id AS line_id", "round_no", "neighbor_id", "along", "features")
 
@@ -105,12 +125,16 @@ def approx_oversample_wide(spark: SparkSession, data_dir: str, stretch: float =
 def oversample_joined_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic contacts whose features are the contact's own followed by its customer's."""
     contacts = read_contact_rows(spark, data_dir, "cust_no").where("cust_no IS NOT NULL")
-    customers = read_customer_rows(spark, data_dir).selectExpr("id AS cust_no", "features AS customer_features")
+    customers = read_customer_rows(spark, data_dir).selectExpr(
+        "id AS cust_no", "features AS customer_features"
+    )
     # The majority only has to be counted, so it meets the customers as one row per customer.
     counts = (
         class_counts(contacts, ["cust_no"])
         .join(customers, "cust_no", "left_semi")
-        .selectExpr("coalesce(sum(n_minority), 0) AS n_minority", "coalesce(sum(n_other), 0) AS n_other")
+        .selectExpr(
+            "coalesce(sum(n_minority), 0) AS n_minority", "coalesce(sum(n_other), 0) AS n_other"
+        )
     )
     points = (
         lookup(checkpoint(minority_points(contacts)), customers, ["cust_no"], ["id"])
@@ -127,9 +151,14 @@ def oversample_overdrawn_customers(spark: SparkSession, data_dir: str) -> DataFr
     orders = (
         read_table(spark, data_dir, "orders")
         .groupBy(F.col("o_custkey").alias("c_custkey"))
-        .agg(F.count("*").alias("n_orders"), F.max(F.when(is_finite(price), price)).alias("top_price"))
+        .agg(
+            F.count("*").alias("n_orders"),
+            F.max(F.when(is_finite(price), price)).alias("top_price"),
+        )
+    )
+    customers = read_table(spark, data_dir, "customer").withColumn(
+        "label", F.expr("if(c_acctbal < 0, 1D, 0D)")
     )
-    customers = read_table(spark, data_dir, "customer").withColumn("label", F.expr("if(c_acctbal < 0, 1D, 0D)"))
     rows = checkpoint(
         customers.join(orders, "c_custkey", "left")
         .fillna(0, ["n_orders", "top_price"])
@@ -140,14 +169,21 @@ def oversample_overdrawn_customers(spark: SparkSession, data_dir: str) -> DataFr
         )
     )
     return with_real_rows(synthetic_rows(rows, 3, EVEN), rows).selectExpr(
-        "id AS c_custkey", "round_no", "neighbor_id AS neighbor_key", "along", f"label AS {LABEL}", "features"
+        "id AS c_custkey",
+        "round_no",
+        "neighbor_id AS neighbor_key",
+        "along",
+        f"label AS {LABEL}",
+        "features",
     )
 
 
 def run_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the rebalanced contact feed, and return the row counts of what was stored."""
     contacts = distinct_contacts(read_table(spark, data_dir, "campaign_contacts"))
-    traced = rebalance(TrainingTable(contacts, LABEL, "contact_id", CONTACT_FEATURES), CONVERGING).traced()
+    traced = rebalance(
+        TrainingTable(contacts, LABEL, "contact_id", CONTACT_FEATURES), CONVERGING
+    ).traced()
     stored = write_table(
         traced.select(LABEL, *CONTACT_FEATURES, "contact_id", "round_no", "neighbor_id", "along"),
         output or fresh_folder(spark, "rebalanced-contacts"),
@@ -164,6 +200,8 @@ def run_summary(spark: SparkSession, data_dir: str, output: str | None = None) -
     return counts.selectExpr("*", "try_divide(n_minority + n_added, n_other) AS ratio_after")
 
 
-def _rebalance_customers(spark: SparkSession, data_dir: str, label_col: str, recipe: Recipe) -> Rebalanced:
+def _rebalance_customers(
+    spark: SparkSession, data_dir: str, label_col: str, recipe: Recipe
+) -> Rebalanced:
     customers = read_table(spark, data_dir, "cust_features")
     return rebalance(TrainingTable(customers, label_col, "cust_no", CUSTOMER_FEATURES), recipe)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterweight.operators.balance import is_minority
+from counterweight.operators.frames import few_rows
 from counterweight.operators.keys import key_rows
 from counterweight.operators.prepare import TrainingTable, prepare
 from counterweight.operators.text_columns import coercion_losses, infer_types
@@ -28,9 +29,7 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     # Header names may repeat or be empty, so the fields go by position.
     positions = [f"field_{at}" for at in range(max(len(names), 1))]
     types = infer_types(split_records(lines, positions).select(*positions))
-    header = spark.range(1, numPartitions=1).select(
-        F.posexplode(F.lit(names).cast("array<string>")).alias("at", "column_name")
-    )
+    header = few_rows(spark, enumerate(names, 1), "column_no int, column_name string")
     name = F.col("column_name")
     role = (
         F.when(name == LABEL, "label")
@@ -38,8 +37,7 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("feature")
     )
     return (
-        header.select((F.col("at") + 1).alias("column_no"), name)
-        .join(types, "column_no", "left")
+        header.join(types, "column_no", "left")
         .fillna({"n_null": 0, "inferred_type": "string"})
         .withColumn("column_role", role)
     )
@@ -75,7 +73,9 @@ def prepare_and_write_csv(
 ) -> DataFrame:
     """Export the customers' label and features as all-double CSV, and return the written rows."""
     prepared = prepare(read_table(spark, data_dir, "cust_features"), LABEL, drop_cols=["cust_no"])
-    return write_csv(prepared, output or fresh_folder(spark, "training-csv"), single_file=single_file)
+    return write_csv(
+        prepared, output or fresh_folder(spark, "training-csv"), single_file=single_file
+    )
 
 
 def validate_minority_features(

@@ -70,7 +70,9 @@ SELECT COLUMNS(*)::DOUBLE FROM (SELECT is_target, {", ".join(CUSTOMER_FEATURES)}
 
 UNUSABLE_MINORITY_VALUES = f"""
 SELECT cust_no, feature,
-       CASE WHEN value IS NULL THEN 'null' WHEN isnan(value) THEN 'nan' ELSE 'infinite' END AS problem
+       CASE WHEN value IS NULL THEN 'null'
+            WHEN isnan(value) THEN 'nan'
+            ELSE 'infinite' END AS problem
 FROM (
     SELECT id AS cust_no, unnest({FEATURE_NAMES}) AS feature, unnest(features) AS value
     FROM {CUSTOMER_ROWS}

@@ -9,18 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterweight.functions.vectors import all_finite
-from counterweight.operators.balance import Balance, class_counts, is_minority, minority_points
+from counterweight.operators.balance import Balance, class_counts, minority_points
 from counterweight.operators.labels import apply_updates, label_movements, with_label_history
-from counterweight.operators.neighbors import nearest_neighbors
-from counterweight.operators.neighbors.refresh import changed_lists, entry_changes
+from counterweight.operators.neighbors.refresh import entry_changes
 from counterweight.operators.repair import repair_synthetic_rows
 from counterweight.operators.skew import lookup
 from counterweight.operators.synthesis import synthetic_rows, with_real_rows
-from counterweight.plans.inputs import NEIGHBORS, customer_rows, read_customer_points, read_customer_rows
+from counterweight.plans.inputs import (
+    NEIGHBORS,
+    customer_rows,
+    read_customer_points,
+    read_customer_rows,
+)
 from counterweight.recipe import BALANCED
 from counterweight.sources.files import write_report
-from counterweight.sources.stored import BatchTable, write_table
+from counterweight.sources.neighbor_table import NeighborTable
+from counterweight.sources.stored import BatchTable
 from counterweight.sources.tables import CUSTOMER_WIDTH, LABEL, read_table
 from counterweight.workspace import checkpoint, fresh_folder
 
@@ -30,26 +34,6 @@ REBALANCED_SCHEMA = """
 """
 
 
-class NeighborTable:
-    """Stored neighbour lists, kept as a log in which the last list of each point counts."""
-
-    SCHEMA = "id long, features array<double>, neighbors array<struct<distance: double, id: long>>"
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.log = BatchTable(spark, path, self.SCHEMA)
-
-    def lists(self, before: int | None = None) -> DataFrame:
-        """The list of every current point. A point that left is logged with a null list."""
-        return self.log.current(["id"], before).where("neighbors IS NOT NULL")
-
-    def refresh(self, points: DataFrame, k: int) -> DataFrame:
-        """Make the table right for ``points``, and return the lists that this changed."""
-        lists, points = checkpoint(self.lists()), checkpoint(points.select("id", "features"))
-        left = checkpoint(lists.select("id").join(points, "id", "left_anti"))
-        changed = changed_lists(lists, points.join(lists, "id", "left_anti"), k, left)
-        return self.log.append(changed.unionByName(left, allowMissingColumns=True))
-
-
 def merge_label_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the label updates into a stored copy of the customers; show who changes class."""
     output = output or fresh_folder(spark, "merged-labels")
@@ -69,18 +53,26 @@ def merge_label_updates(spark: SparkSession, data_dir: str, output: str | None =
     return label_movements(after)
 
 
-def knn_refresh_after_relabel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Update the stored neighbour table for the new labels; return how it differs from the first."""
-    table = NeighborTable(spark, output or fresh_folder(spark, "neighbor-table"))
+def knn_refresh_after_relabel(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Update the stored neighbour table for the new labels, and return the entries that changed."""
+    table = NeighborTable(spark, output or fresh_folder(spark, "neighbor-table"), NEIGHBORS)
     if not table.log.batch_numbers():
-        table.log.append(nearest_neighbors(read_customer_points(spark, data_dir), NEIGHBORS))
-    table.refresh(minority_points(_relabelled_rows(spark, data_dir)), NEIGHBORS)
+        table.add(read_customer_points(spark, data_dir), batch_no=0)
+    table.refresh(minority_points(_relabelled_rows(spark, data_dir)))
     return entry_changes(table.lists(before=1), table.log.current(["id"])).withColumnsRenamed(
-        {"id": "cust_no", "old_neighbor_id": "old_neighbor_no", "new_neighbor_id": "new_neighbor_no"}
+        {
+            "id": "cust_no",
+            "old_neighbor_id": "old_neighbor_no",
+            "new_neighbor_id": "new_neighbor_no",
+        }
     )
 
 
-def synthetic_refresh_after_relabel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def synthetic_refresh_after_relabel(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Repair the stored, exactly balanced customer table for the new labels, and return it.
 
     ``origin`` says whether a row is 'real', was 'kept' or has just been 'added'. The synthetic
@@ -99,7 +91,8 @@ def synthetic_refresh_after_relabel(spark: SparkSession, data_dir: str, output:
     version = versions.batch_numbers()[-1] + 1
     BatchTable(spark, f"{output}/deleted", repair.deleted.schema).write(repair.deleted, version)
     synthetic = _from("kept", repair.kept).unionByName(_from("added", repair.added))
-    return versions.write(with_real_rows(synthetic, _from("real", rows)), version).withColumnsRenamed(
+    repaired = versions.write(with_real_rows(synthetic, _from("real", rows)), version)
+    return repaired.withColumnsRenamed(
         {"id": "cust_no", "neighbor_id": "neighbor_no", "label": LABEL}
     )
 

@@ -6,7 +6,9 @@ under the same stamp, and random draws depend only on the data, so a restart cha
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import asdict
+from datetime import date
 from itertools import batched, count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from counterweight.functions.periods import utc_month
 from counterweight.operators.balance import Balance, class_counts, count_points, minority_points
-from counterweight.operators.experiments import stacked
+from counterweight.operators.frames import few_rows, stacked
 from counterweight.operators.neighbors import nearest_neighbors
 from counterweight.operators.synthesis import (
     grow_rows,
@@ -23,7 +25,12 @@ from counterweight.operators.synthesis import (
     with_real_rows,
     with_rounds,
 )
-from counterweight.plans.inputs import ADDED_CONTACT, ADDED_CUSTOMER, contact_rows, read_customer_rows
+from counterweight.plans.inputs import (
+    ADDED_CONTACT,
+    ADDED_CUSTOMER,
+    contact_rows,
+    read_customer_rows,
+)
 from counterweight.recipe import EVEN, Recipe
 from counterweight.sources.stored import PeriodTable, StampedTable, among, checksum, write_table
 from counterweight.sources.tables import CONTACT_WIDTH, CUSTOMER_WIDTH, read_table
@@ -45,21 +52,25 @@ def oversample_monthly_backfill(
     output: str | None = None,
     recipe: Recipe = EVEN,
     months_per_commit: int = 6,
+    redo: Collection[date] = (),
 ) -> DataFrame:
     """Store a rebalanced training set in a folder for each UTC month, and return the added rows.
 
-    Only months that are missing or whose contacts have changed are built. ``months_per_commit``
-    of them share one pass over the feed, which is also the most work that a stop can lose.
+    A month is built if it is missing, its contacts have changed or its first day is in ``redo``.
+    ``months_per_commit`` of them share one pass over the feed, the most that a stop can lose.
     """
     contacts = read_table(spark, data_dir, "campaign_contacts").where("contacted_at IS NOT NULL")
     contacts = contacts.withColumn("month_start", utc_month("contacted_at"))
-    months = contact_rows(contacts, "month_start").groupBy("month_start").agg(F.count("*"), checksum())
+    months = (
+        contact_rows(contacts, "month_start").groupBy("month_start").agg(F.count("*"), checksum())
+    )
     stamps = {
         month: {"rows": rows, "checksum": content, "recipe": asdict(recipe)}
         for month, rows, content in months.collect()
     }
     table = PeriodTable(spark, output or fresh_folder(spark, "monthly-sets"), "month_start")
-    for due in batched(table.outdated(stamps), months_per_commit):
+    pending = sorted({*table.outdated(stamps), *(stamps.keys() & redo)})
+    for due in batched(pending, months_per_commit):
         rows = checkpoint(contact_rows(contacts.where(among("month_start", due)), "month_start"))
         added = synthetic_rows(rows, CONTACT_WIDTH, recipe, ["month_start"])
         table.replace(with_real_rows(added, rows), {month: stamps[month] for month in due})
@@ -92,7 +103,9 @@ def oversample_replicates(
         stored = StampedTable(spark, f"{output}/replicate_{replicate_no}", stamp)
         if not stored.is_finished():
             own_seeds = seeds.withColumn("replicate_no", F.lit(replicate_no))
-            stored.write(grow_rows(own_seeds, CUSTOMER_WIDTH, recipe, balance.deficit, ["replicate_no"]))
+            stored.write(
+                grow_rows(own_seeds, CUSTOMER_WIDTH, recipe, balance.deficit, ["replicate_no"])
+            )
         sets.append(stored.read())
     return stacked(sets).selectExpr("replicate_no", "id AS cust_no", "round_no", *ADDED_CUSTOMER)
 
@@ -122,21 +135,26 @@ def oversample_in_passes(rows: DataFrame, width: int, recipe: Recipe, output: st
     added, pass_log, n_added = [], [], 0
     for pass_no in count(1):
         counts = start.n_minority + n_added, start.n_other
-        balance = Balance.of(spark.sql("VALUES (?, ?) AS t(n_minority, n_other)", list(counts)), recipe.threshold)
+        classes = few_rows(spark, [counts], "n_minority long, n_other long")
+        balance = Balance.of(classes, recipe.threshold)
         if not balance.gate_open or start.n_points < 2:
             break
         stored = StampedTable(spark, f"{output}/pass_{pass_no}", stamp)
         if not stored.is_finished():
             points = stacked([real_points, *added]).withColumn("pass_no", F.lit(pass_no))
             synthesis = synthesize(balance.attach(points), width, recipe, ["pass_no"])
-            new_rows = synthesis.rows.withColumn("id", F.concat_ws("/", "id", "pass_no", "round_no"))
+            new_rows = synthesis.rows.withColumn(
+                "id", F.concat_ws("/", "id", "pass_no", "round_no")
+            )
             stored.write(new_rows, n_seeds=synthesis.n_seeds, n_added=synthesis.n_added)
         figures = stored.figures()
-        pass_log.append((pass_no, *counts, start.n_points + n_added, figures["n_seeds"], figures["n_added"]))
+        pass_log.append(
+            (pass_no, *counts, start.n_points + n_added, figures["n_seeds"], figures["n_added"])
+        )
         added.append(stored.read().select(*real.columns))
         n_added += figures["n_added"]
 
     write_table(stacked([real, *added]), f"{output}/table")
-    passes = spark.createDataFrame(pass_log, PASS_LOG_SCHEMA)
+    passes = few_rows(spark, pass_log, PASS_LOG_SCHEMA)
     passes = passes.selectExpr("*", "(n_minority + n_added) / n_other AS ratio_after")
     return write_table(passes, f"{output}/pass_log")

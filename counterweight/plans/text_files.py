@@ -62,7 +62,9 @@ def rebalance_csv(
     result = rebalance(source, recipe)
     _set_aside(source.unusable(), quarantine, "unusable minority records")
     written = write_csv(result.table(), output, delimiter, single_file)
-    write_report(spark, output, {**result.figures(), "seconds": round(time.monotonic() - started, 1)})
+    write_report(
+        spark, output, {**result.figures(), "seconds": round(time.monotonic() - started, 1)}
+    )
     return written
 
 
@@ -82,7 +84,9 @@ def read_csv_points(
     Those with a feature that is no number go to ``quarantine`` instead.
     """
     require_apart(spark, input_path, quarantine)
-    source = _training_table(read_records(spark, input_path, delimiter, columns), label_col, drop_cols)
+    source = _training_table(
+        read_records(spark, input_path, delimiter, columns), label_col, drop_cols
+    )
     _set_aside(source.unusable(), quarantine, "unusable minority records")
     return source.points(partitions)
 
@@ -116,7 +120,11 @@ def rebalance_delimited(
 
 
 def read_delimited_points(
-    spark: SparkSession, input_path: str, width: int, delimiter: str = " ", quarantine: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    width: int,
+    delimiter: str = " ",
+    quarantine: str | None = None,
 ) -> DataFrame:
     """The minority lines of a file without a header, as ``id``, ``label`` and ``features``.
 
@@ -142,7 +150,9 @@ def load_minority_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.withColumnRenamed("id", "line_id")
 
 
-def oversample_delimited_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def oversample_delimited_text(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Rebalance the wide, space-separated training file."""
     output = output or fresh_folder(spark, "rebalanced-lines")
     rows = rebalance_delimited(spark, table_path(data_dir, "wide_lines"), output, WIDE_LINE_WIDTH)

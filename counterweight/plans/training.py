@@ -16,17 +16,17 @@ from counterweight.operators.experiments import (
     fold_of,
     quality,
     run_trials,
-    stacked,
     trainable,
     with_added,
 )
+from counterweight.operators.frames import few_rows, stacked
 from counterweight.operators.grouped_logistic import fit_per_group, score_per_group
 from counterweight.operators.metrics import is_flagged
 from counterweight.operators.skew import SideTable
 from counterweight.operators.synthesis import synthetic_rows
 from counterweight.plans.inputs import read_contact_rows, read_customer_rows
 from counterweight.recipe import EVEN, Recipe
-from counterweight.sources.files import write_json
+from counterweight.sources.files import next_version, write_json
 from counterweight.sources.stored import write_table
 from counterweight.sources.tables import CONTACT_WIDTH, CUSTOMER_WIDTH, LABEL
 from counterweight.workspace import checkpoint, fresh_folder
@@ -40,29 +40,46 @@ def compare_with_without(
     """Cross-validate the classifier with and without oversampling; ``output`` gets the scores."""
     rows = read_customer_rows(spark, data_dir)
     scores, amounts = cross_validate(rows, CUSTOMER_WIDTH, recipe, Learner(CUSTOMER_WIDTH))
-    scores = write_table(scores.withColumnRenamed("id", "cust_no"), output or fresh_folder(spark, "held-out-scores"))
-    results = quality(scores, ["fold", "arm"]).join(amounts, ["fold", "arm"], "left").fillna(0, "n_added")
+    scores = write_table(
+        scores.withColumnRenamed("id", "cust_no"), output or fresh_folder(spark, "held-out-scores")
+    )
+    results = (
+        quality(scores, ["fold", "arm"]).join(amounts, ["fold", "arm"], "left").fillna(0, "n_added")
+    )
     return results.select(
-        "fold", "arm", "positives", "negatives", "n_added", "tp", "fn", "fp", "tn", "recall", "fpr", "auc"
+        "fold",
+        "arm",
+        "positives",
+        "negatives",
+        "n_added",
+        "tp",
+        "fn",
+        "fp",
+        "tn",
+        "recall",
+        "fpr",
+        "auc",
     )
 
 
 def train_save_and_score(
     spark: SparkSession, data_dir: str, output: str | None = None, recipe: Recipe = EVEN
 ) -> DataFrame:
-    """Train on the rebalanced customers, save the model, and score every customer with the saved one."""
-    model_path = f"{output or fresh_folder(spark, 'classifier')}/model"
+    """Train on the rebalanced customers, save the model, and score everyone with the saved one.
+
+    Each run adds a numbered model to ``output``. The model reads only the feature vector.
+    """
     rows = read_customer_rows(spark, data_dir)
     training = trainable(rows)
     balance = Balance.of(class_counts(training))
+    scored = rows.withColumn("score", F.lit(None).cast("double"))
     if balance.n_minority and balance.n_other:
-        rebalanced = with_added(training, synthetic_rows(training, CUSTOMER_WIDTH, recipe))
         learner = Learner(CUSTOMER_WIDTH)
-        learner.save(learner.fit(checkpoint(learner.encode(rebalanced))), model_path)
-        unlabelled = finite_rows(rows.drop("label"))
-        scored = rows.join(score_rows(PipelineModel.load(model_path), unlabelled), "id", "left")
-    else:
-        scored = rows.withColumn("score", F.lit(None).cast("double"))
+        rebalanced = with_added(training, synthetic_rows(training, CUSTOMER_WIDTH, recipe))
+        path = next_version(spark, output or fresh_folder(spark, "classifier"), "model")
+        learner.with_encoding(learner.fit(checkpoint(learner.encode(rebalanced)))).save(path)
+        unscored = finite_rows(scored, finite=False).drop("features")
+        scored = score_rows(PipelineModel.load(path), finite_rows(rows)).unionByName(unscored)
     return scored.select(
         F.col("id").alias("cust_no"),
         F.col("label").alias(LABEL),
@@ -91,26 +108,33 @@ def tune_neighbors_and_fraction(
     trials = run_trials(training, CUSTOMER_WIDTH, recipes, learner)
     by_setting = {(trial.recipe.k, trial.recipe.fraction): trial for trial in trials}
 
-    held_out = checkpoint(learner.encode(held_out.selectExpr("id AS cust_no", "is_positive", "features")))
+    held_out = checkpoint(
+        learner.encode(held_out.selectExpr("id AS cust_no", "is_positive", "features"))
+    )
     scores = stacked(
         score_rows(trial.model, held_out).withColumns({"k": F.lit(k), "fraction": F.lit(fraction)})
         for (k, fraction), trial in by_setting.items()
     )
-    settings = spark.createDataFrame(
+    settings = few_rows(
+        spark,
         [(*setting, trial.n_seeds, trial.n_added) for setting, trial in by_setting.items()],
         "k int, fraction double, n_seeds long, n_added long",
     )
+    measured = quality(write_table(scores, f"{output}/scores"), ["k", "fraction"])
     results = checkpoint(
-        settings.join(quality(write_table(scores, f"{output}/scores"), ["k", "fraction"]), ["k", "fraction"], "left")
+        settings.join(measured, ["k", "fraction"], "left")
         .select(*settings.columns, "positives", "negatives", "auc", "recall", "fpr")
         .fillna(0, ["positives", "negatives"])
     )
     best = results.orderBy(F.desc_nulls_last("auc"), "k", "fraction").first()
     winner = by_setting[best.k, best.fraction]
     if winner.model:
-        learner.save(winner.model, f"{output}/best_model")
-    write_json(spark, f"{output}/best_recipe.json", asdict(winner.recipe))
-    return results.withColumn("is_best", (F.col("k") == best.k) & (F.col("fraction") == best.fraction))
+        path = next_version(spark, output, "best_model")
+        learner.with_encoding(winner.model).save(path)
+        write_json(spark, f"{path}/recipe.json", asdict(winner.recipe))
+    return results.withColumn(
+        "is_best", (F.col("k") == best.k) & (F.col("fraction") == best.fraction)
+    )
 
 
 def per_campaign_models(spark: SparkSession, data_dir: str, recipe: Recipe = EVEN) -> DataFrame:
@@ -119,9 +143,13 @@ def per_campaign_models(spark: SparkSession, data_dir: str, recipe: Recipe = EVE
     A campaign with too few training rows of either class gets no model.
     """
     by = ["campaign_id"]
-    rows = checkpoint(trainable(read_contact_rows(spark, data_dir, *by)).where("campaign_id IS NOT NULL"))
+    rows = checkpoint(
+        trainable(read_contact_rows(spark, data_dir, *by)).where("campaign_id IS NOT NULL")
+    )
     training, held_out = rows.where(fold_of() != 0), rows.where(fold_of() == 0)
-    large_enough = class_counts(training, by).where(F.least("n_minority", "n_other") >= FEWEST_PER_CLASS)
+    large_enough = class_counts(training, by).where(
+        F.least("n_minority", "n_other") >= FEWEST_PER_CLASS
+    )
     training = training.join(SideTable(large_enough.select(*by)).for_join(), by)
     rebalanced = with_added(training, synthetic_rows(training, CONTACT_WIDTH, recipe, by))
     models = fit_per_group(rebalanced, by, CONTACT_WIDTH)

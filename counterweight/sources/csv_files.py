@@ -28,7 +28,9 @@ def read_records(
         return split_records(lines, columns, delimiter).select("line_id", *map(quoted, columns))
 
     schema = columns and ", ".join(f"{quoted(name)} string" for name in columns)
-    records = spark.read.csv(path, schema, sep=delimiter, header=True, escape='"', ignoreLeadingWhiteSpace=True)
+    records = spark.read.csv(
+        path, schema, sep=delimiter, header=True, escape='"', ignoreLeadingWhiteSpace=True
+    )
     return records.selectExpr(*(_trimmed(quoted(name), name) for name in records.columns))
 
 
@@ -51,11 +53,17 @@ def with_line_shape(lines: DataFrame, columns: Sequence[str], delimiter: str = "
     text = F.col("line_text")
     surplus = F.sign(F.size(split_fields(text, delimiter)) - len(columns)).cast("int")
     header = F.when(text == delimiter.join(columns), "header").otherwise("wrong_header")
-    body = F.when(text == "", "empty").otherwise(F.lit(["short", "well_formed", "long"])[surplus + 1])
-    return lines.withColumn("shape", F.when(F.col("line_no") == 1, header).when(F.col("line_no") > 1, body))
+    body = F.when(text == "", "empty").otherwise(
+        F.lit(["short", "well_formed", "long"])[surplus + 1]
+    )
+    return lines.withColumn(
+        "shape", F.when(F.col("line_no") == 1, header).when(F.col("line_no") > 1, body)
+    )
 
 
-def write_csv(frame: DataFrame, path: str, delimiter: str = ",", single_file: bool = False) -> DataFrame:
+def write_csv(
+    frame: DataFrame, path: str, delimiter: str = ",", single_file: bool = False
+) -> DataFrame:
     """Write ``frame`` with a header in place of earlier output, and return the written rows.
 
     A ``single_file`` has to be written by one task, so ask for it only when the table is small.

@@ -63,9 +63,13 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(~all_finite("values")).drop("values")
 
 
-def write_lines(rows: DataFrame, path: str, delimiter: str = " ", single_file: bool = False) -> None:
+def write_lines(
+    rows: DataFrame, path: str, delimiter: str = " ", single_file: bool = False
+) -> None:
     """Write the ``label`` and ``features`` of ``rows`` as text, in place of earlier output."""
     require_replaceable(rows.sparkSession, path)
-    line = F.concat_ws(delimiter, F.col("label").cast("string"), F.col("features").cast("array<string>"))
+    line = F.concat_ws(
+        delimiter, F.col("label").cast("string"), F.col("features").cast("array<string>")
+    )
     lines = rows.select(line)
     (lines.repartition(1) if single_file else lines).write.mode("overwrite").text(path)

@@ -26,6 +26,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(glob) or []]
 
 
+def next_version(spark: SparkSession, folder: str, name: str) -> str:
+    """The path ``folder``/``name``_N, numbered after those that are there."""
+    taken = (path.rpartition("_")[2] for path in find(spark, folder, f"{name}_*"))
+    return f"{folder}/{name}_{max(map(int, filter(str.isdecimal, taken)), default=0) + 1}"
+
+
 def read_json(spark: SparkSession, path: str) -> dict | None:
     """The object stored at ``path``, or None if it is absent or was only partly written."""
     system, location = _locate(spark, path)
@@ -60,7 +66,9 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse an output path that holds anything but the output of an earlier Spark job."""
     system, location = _locate(spark, path)
     if system.isFile(location) or find(spark, path, FOREIGN_NAMES):
-        raise FileExistsError(f"{path} holds files that are not earlier output; choose another path")
+        raise FileExistsError(
+            f"{path} holds files that are not earlier output; choose another path"
+        )
 
 
 def require_apart(spark: SparkSession, *paths: str | None) -> None:

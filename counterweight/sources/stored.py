@@ -12,11 +12,14 @@ from pyspark.sql.types import StructType
 
 from counterweight.sources.files import find, read_json, require_replaceable, write_json
 
+# Finished batches are known by their _SUCCESS file, which some clusters turn off.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Store ``frame`` at ``path`` in place of earlier output, and return the stored rows."""
     require_replaceable(frame.sparkSession, path)
-    frame.write.parquet(path, mode="overwrite")
+    frame.write.option(MARK_SUCCESS, True).parquet(path, mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -99,7 +102,11 @@ class BatchTable:
         rows = self._read(numbers)
         if len(numbers) > 1:
             values = F.struct(*(name for name in self._schema.names if name not in keys))
-            rows = rows.groupBy(*keys).agg(F.max_by(values, "batch_no").alias("_row")).select(*keys, "_row.*")
+            rows = (
+                rows.groupBy(*keys)
+                .agg(F.max_by(values, "batch_no").alias("_row"))
+                .select(*keys, "_row.*")
+            )
         return rows.select(*self._schema.names)
 
     def _folder(self, batch_no: int) -> str:
@@ -139,7 +146,9 @@ class PeriodTable:
     ) -> None:
         """Make ``frame`` the content of the periods in ``stamps``; ``empty`` are those it lacks."""
         replaced = set(map(str, stamps))
-        ledger = {period: entry for period, entry in self._entries().items() if period not in replaced}
+        ledger = {
+            period: entry for period, entry in self._entries().items() if period not in replaced
+        }
         write_json(self._spark, self._ledger, ledger)
         # Rebalancing gives few, large files, yet still splits a large period over many tasks.
         writer = frame.hint("rebalance", self._period).write.partitionBy(self._period)
@@ -157,8 +166,10 @@ class PeriodTable:
     def read(self, schema: str, periods: Collection[date]) -> DataFrame:
         """The stored rows of ``periods``."""
         if not periods:
-            return self._spark.createDataFrame([], schema)
-        return self._spark.read.schema(schema).parquet(self._path).where(among(self._period, periods))
+            return self._spark.read.schema(schema).parquet()
+        return (
+            self._spark.read.schema(schema).parquet(self._path).where(among(self._period, periods))
+        )
 
     def _entries(self) -> dict[str, dict]:
         return read_json(self._spark, self._ledger) or {}

@@ -71,6 +71,8 @@ def read_feed(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1_000
 ) -> DataFrame:
     """The table ``name`` as a stream of its files, including those that are added later."""
-    reader = spark.readStream.schema(FEED_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(FEED_SCHEMAS[name]).option(
+        "maxFilesPerTrigger", files_per_batch
+    )
     # A plain path would have to be a folder. As a glob, it may be a single file as well.
     return reader.parquet(table_path(literal_glob(data_dir), f"{{{name}}}"))

@@ -25,7 +25,11 @@ class CampaignBalance(StreamJob):
         self._versions = BatchTable(self.spark, f"{folder}/balance", self._balance.schema)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"balance": self._balance.writeStream.outputMode("complete").foreachBatch(self._versions.write)}
+        return {
+            "balance": self._balance.writeStream.outputMode("complete").foreachBatch(
+                self._versions.write
+            )
+        }
 
     def result(self) -> DataFrame:
         return self._versions.latest()
@@ -54,7 +58,9 @@ class SlidingImbalance(StreamJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {
-            "windows": self._balance.writeStream.outputMode("update").foreachBatch(self._changes.write),
+            "windows": self._balance.writeStream.outputMode("update").foreachBatch(
+                self._changes.write
+            ),
             "late": self.appending(late_contacts(self.feed), "late"),
         }
 
@@ -62,13 +68,17 @@ class SlidingImbalance(StreamJob):
         return self._changes.current(["campaign_id", "window_start"])
 
 
-def stream_class_balance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_class_balance(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each campaign's class counts, gate and oversampling amount over the contacts so far."""
     contacts = read_feed(spark, data_dir, "campaign_contacts")
     return CampaignBalance(contacts, output or fresh_folder(spark, "campaign-balance")).catch_up()
 
 
-def stream_sliding_imbalance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The class ratio over sliding seven-day windows, which shows when a campaign crosses the gate."""
+def stream_sliding_imbalance(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The class ratio over sliding seven-day windows, to see when a campaign crosses the gate."""
     contacts = read_feed(spark, data_dir, "campaign_contacts")
     return SlidingImbalance(contacts, output or fresh_folder(spark, "sliding-imbalance")).catch_up()

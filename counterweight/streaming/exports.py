@@ -23,7 +23,7 @@ from counterweight.sources.tables import (
     read_feed,
 )
 from counterweight.streaming.job import StreamJob
-from counterweight.workspace import checkpoint, fresh_folder
+from counterweight.workspace import fresh_folder
 
 
 class ExportIngestion(StreamJob):
@@ -32,7 +32,11 @@ class ExportIngestion(StreamJob):
     def __init__(self, lines: DataFrame, folder: str):
         super().__init__(lines, folder)
         self._records = _training_table(lines)
-        kind = F.when(~is_minority(LABEL), "other").when(all_finite("features"), "point").otherwise("unusable")
+        kind = (
+            F.when(~is_minority(LABEL), "other")
+            .when(all_finite("features"), "point")
+            .otherwise("unusable")
+        )
         with_vector = self._records.numbers.withColumn("features", as_vector(CUSTOMER_FEATURES))
         self._prepared = with_vector.withColumn("row_kind", kind).drop("features")
 
@@ -58,11 +62,15 @@ class ArrivalOversampling(StreamJob):
 
     def __init__(self, lines: DataFrame, training: DataFrame, folder: str, recipe: Recipe = EVEN):
         if recipe.sizing == "exact":
-            raise ValueError("exact sizing would need to know in advance how many seeds will arrive")
+            raise ValueError(
+                "exact sizing would need to know in advance how many seeds will arrive"
+            )
         super().__init__(lines, folder)
         self._recipe = recipe
         self._balance = Balance.of(class_counts(training), recipe.threshold)
-        self._index = NeighborIndex(minority_points(training), recipe.k, (), ["features"], recipe.stretch)
+        self._index = NeighborIndex(
+            minority_points(training), recipe.k, (), ["features"], recipe.stretch
+        )
         self._added = BatchTable(self.spark, f"{folder}/added", self.SCHEMA)
         self._seeds = with_rounds(self._balance.attach(_training_table(lines).points()), recipe)
         self._arrived = BatchTable(self.spark, f"{folder}/seeds", self._seeds.schema)
@@ -76,7 +84,9 @@ class ArrivalOversampling(StreamJob):
     def _add_rows(self, batch: DataFrame, batch_no: int) -> None:
         seeds = self._arrived.write(batch, batch_no)
         n_added = seeds.agg(F.sum("rounds")).first()[0] or 0
-        self._added.write(grow_rows(self._index.search(seeds), CUSTOMER_WIDTH, self._recipe, n_added), batch_no)
+        self._added.write(
+            grow_rows(self._index.search(seeds), CUSTOMER_WIDTH, self._recipe, n_added), batch_no
+        )
 
 
 def stream_prepare_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -85,10 +95,16 @@ def stream_prepare_csv(spark: SparkSession, data_dir: str, output: str | None =
     return ExportIngestion(lines, output or fresh_folder(spark, "export-ingestion")).catch_up()
 
 
-def stream_oversample_new_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_oversample_new_rows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Synthetic rows between newly exported minority customers and those of the training table."""
-    lines, training = read_feed(spark, data_dir, "cust_csv_lines"), read_customer_rows(spark, data_dir)
-    return ArrivalOversampling(lines, training, output or fresh_folder(spark, "arrival-rows")).catch_up()
+    lines, training = read_feed(
+        spark, data_dir, "cust_csv_lines"
+    ), read_customer_rows(spark, data_dir)
+    return ArrivalOversampling(
+        lines, training, output or fresh_folder(spark, "arrival-rows")
+    ).catch_up()
 
 
 def _training_table(lines: DataFrame) -> TrainingTable:

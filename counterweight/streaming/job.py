@@ -33,7 +33,9 @@ class StreamJob(ABC):
     def start(self, **trigger: object) -> list[StreamingQuery]:
         """Start the queries with a trigger such as ``processingTime="5 minutes"``."""
         return [
-            writer.option("checkpointLocation", f"{self.folder}/progress/{name}").trigger(**trigger).start()
+            writer.option("checkpointLocation", f"{self.folder}/progress/{name}")
+            .trigger(**trigger)
+            .start()
             for name, writer in self.writers().items()
         ]
 

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from counterweight.operators.balance import is_minority, minority_points
-from counterweight.operators.neighbors import nearest_neighbors, neighbor_pairs
-from counterweight.operators.neighbors.refresh import changed_lists
+from counterweight.operators.neighbors import neighbor_pairs
 from counterweight.plans.inputs import NEIGHBORS, contact_rows
-from counterweight.plans.relabeling import NeighborTable
+from counterweight.sources.neighbor_table import NeighborTable
 from counterweight.sources.stored import BatchTable
 from counterweight.sources.tables import LABEL, read_feed
 from counterweight.streaming.job import StreamJob
@@ -24,9 +23,10 @@ class LiveNeighbors(StreamJob):
 
     def __init__(self, contacts: DataFrame, folder: str, k: int = NEIGHBORS):
         super().__init__(contacts, folder)
-        self._k = k
-        self._arrived = BatchTable(self.spark, f"{folder}/points", "id long, features array<double>")
-        self._table = NeighborTable(self.spark, f"{folder}/neighbors")
+        self._arrived = BatchTable(
+            self.spark, f"{folder}/points", "id long, features array<double>"
+        )
+        self._table = NeighborTable(self.spark, f"{folder}/neighbors", k)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         points = minority_points(contact_rows(self.feed.where(is_minority(LABEL))))
@@ -37,11 +37,7 @@ class LiveNeighbors(StreamJob):
         return pairs.selectExpr("id AS contact_id", "neighbor_rank", "neighbor_id", "distance")
 
     def _admit(self, batch: DataFrame, batch_no: int) -> None:
-        points = self._arrived.write(batch, batch_no)
-        if batch_no == 0:
-            self._table.log.write(nearest_neighbors(points, self._k), batch_no)
-        elif not points.isEmpty():
-            self._table.log.write(changed_lists(self._table.lists(before=batch_no), points, self._k), batch_no)
+        self._table.add(self._arrived.write(batch, batch_no), batch_no)
 
 
 def stream_minority_knn(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -45,15 +45,19 @@ class OutcomeConfusion(StreamJob):
 
     def _recount(self, batch: DataFrame, batch_no: int) -> None:
         touched = self._events.write(batch, batch_no).select("cust_no").distinct()
-        events = self._events.rows(before=batch_no + 1).withColumn("is_new", F.col("batch_no") == batch_no)
+        events = self._events.rows(before=batch_no + 1).withColumn(
+            "is_new", F.col("batch_no") == batch_no
+        )
         if batch_no > 0:
             events = lookup(events, touched, ["cust_no"], ["event_id"], "left_semi")
         counts = count_changes(events).unionByName(self._counts.latest(before=batch_no))
-        self._counts.write(counts.groupBy(*MODEL).agg(*(F.sum(name).alias(name) for name in VERDICTS)), batch_no)
+        self._counts.write(
+            counts.groupBy(*MODEL).agg(*(F.sum(name).alias(name) for name in VERDICTS)), batch_no
+        )
 
 
 def timeline(scores: DataFrame, updates: DataFrame) -> DataFrame:
-    """Predictions, which are ``flagged`` or not, and outcomes, ``positive`` or not, as one table."""
+    """Predictions, ``flagged`` or not, and outcomes, ``positive`` or not, as one table."""
     predictions = scores.where(is_finite(F.col("score"))).select(
         "cust_no",
         F.col("scored_at").alias("at"),
@@ -74,25 +78,40 @@ def count_changes(events: DataFrame) -> DataFrame:
     """For each prediction of a timeline, by how much the ``is_new`` events change each count."""
     # Going back in time, the smallest of these so far is the next outcome, highest id first.
     outcome = F.when(
-        F.col("positive").isNotNull(), F.struct("at", F.bitwise_not("event_id").alias("tie"), "positive")
+        F.col("positive").isNotNull(),
+        F.struct("at", F.bitwise_not("event_id").alias("tie"), "positive"),
     )
     events = events.withColumns({"now": outcome, "earlier": F.when(~F.col("is_new"), outcome)})
     backwards = [F.desc("at"), F.col("positive").isNull(), "event_id"]
-    predictions = running_minima(events, ["cust_no"], backwards, "now", "earlier").where("flagged IS NOT NULL")
+    predictions = running_minima(
+        events, ["cust_no"], backwards, "now", "earlier"
+    ).where("flagged IS NOT NULL")
     verdicts = predictions.select(
-        *MODEL, _verdict("now").alias("now"), F.when(~F.col("is_new"), _verdict("earlier")).alias("earlier")
+        *MODEL,
+        _verdict("now").alias("now"),
+        F.when(~F.col("is_new"), _verdict("earlier")).alias("earlier"),
     )
     changes = (f"int(now = '{name}') - int(earlier <=> '{name}') AS {name}" for name in VERDICTS)
     return verdicts.selectExpr(*MODEL, *changes)
 
 
-def stream_outcome_confusion(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Both models' confusion counts, from the outcomes that follow their scores within thirty days."""
-    scores, updates = read_feed(spark, data_dir, "model_scores"), read_feed(spark, data_dir, "label_updates")
-    return OutcomeConfusion(scores, updates, output or fresh_folder(spark, "outcome-confusion")).catch_up()
+def stream_outcome_confusion(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Both models' confusion counts, from the outcomes within thirty days of their scores."""
+    scores, updates = read_feed(spark, data_dir, "model_scores"), read_feed(
+        spark, data_dir, "label_updates"
+    )
+    return OutcomeConfusion(
+        scores, updates, output or fresh_folder(spark, "outcome-confusion")
+    ).catch_up()
 
 
 def _verdict(outcome: str) -> Column:
     flagged, positive = F.col("flagged"), F.col(f"{outcome}.positive")
-    judged = F.when(positive & flagged, "tp").when(positive, "fn").when(flagged, "fp").otherwise("tn")
-    return F.when(within_hours("at", f"{outcome}.at", OUTCOME_HOURS), judged).otherwise("n_unjudged")
+    judged = (
+        F.when(positive & flagged, "tp").when(positive, "fn").when(flagged, "fp").otherwise("tn")
+    )
+    return F.when(
+        within_hours("at", f"{outcome}.at", OUTCOME_HOURS), judged
+    ).otherwise("n_unjudged")

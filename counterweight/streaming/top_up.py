@@ -48,7 +48,13 @@ class RunningTopUp(StreamJob):
 
     def result(self) -> DataFrame:
         return with_real_rows(self._added.rows(), self._contacts.rows()).selectExpr(
-            "batch_no", "id AS contact_id", "round_no", "neighbor_id", "along", f"label AS {LABEL}", "features"
+            "batch_no",
+            "id AS contact_id",
+            "round_no",
+            "neighbor_id",
+            "along",
+            f"label AS {LABEL}",
+            "features",
         )
 
     def _append(self, batch: DataFrame, batch_no: int) -> None:
@@ -57,7 +63,9 @@ class RunningTopUp(StreamJob):
         totals = (
             class_counts(contacts, (), F.lit(0).alias("n_added"))
             .unionByName(self._totals.latest(before=batch_no))
-            .selectExpr("sum(n_minority) n_minority", "sum(n_other) n_other", "sum(n_added) n_added")
+            .selectExpr(
+                "sum(n_minority) n_minority", "sum(n_other) n_other", "sum(n_added) n_added"
+            )
         )
         totals = checkpoint(totals)
         balance = Balance.of(totals)
@@ -74,11 +82,15 @@ class RunningTopUp(StreamJob):
         turn = uniform(BALANCED.seed, "turn", "batch_no", "id")
         seeds = with_rounds(missing.attach(seeds), BALANCED, order=[turn, "id"]).where("rounds > 0")
         seeds = index.search(seeds, skip_own_id=True)
-        self._added.write(grow_rows(seeds, CONTACT_WIDTH, BALANCED, missing.deficit, ["batch_no"]), batch_no)
+        self._added.write(
+            grow_rows(seeds, CONTACT_WIDTH, BALANCED, missing.deficit, ["batch_no"]), batch_no
+        )
         return missing.deficit
 
 
-def stream_running_top_up(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_running_top_up(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The balanced, append-only table of contacts; synthetic rows have a ``round_no`` above 0."""
     contacts = read_feed(spark, data_dir, "campaign_contacts")
     return RunningTopUp(contacts, output or fresh_folder(spark, "running-top-up")).catch_up()

@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from counterweight.functions.periods import utc_day, utc_week
-from counterweight.operators.balance import class_counts, count_points, minority_points, with_amounts, with_gate
+from counterweight.operators.balance import (
+    class_counts,
+    count_points,
+    minority_points,
+    with_amounts,
+    with_gate,
+)
 from counterweight.operators.synthesis import synthesize
 from counterweight.plans.inputs import ADDED_CONTACT, contact_rows
-from counterweight.recipe import EVEN, Recipe
+from counterweight.recipe import EVEN
 from counterweight.sources.stored import BatchTable, PeriodTable, among
 from counterweight.sources.tables import CONTACT_WIDTH, read_feed
 from counterweight.streaming.job import ALLOWED_LATENESS_HOURS, StreamJob, is_on_time, late_contacts
@@ -43,7 +49,9 @@ class WeeklyOversampling(StreamJob):
     def writers(self) -> dict[str, DataStreamWriter]:
         on_time = self.feed.where(is_on_time()).withColumn(WEEK, utc_week("contacted_at"))
         return {
-            "weeks": contact_rows(on_time, WEEK, "logged_at").writeStream.foreachBatch(self._take_in),
+            "weeks": contact_rows(
+                on_time, WEEK, "logged_at"
+            ).writeStream.foreachBatch(self._take_in),
             "late": self.appending(late_contacts(self.feed), "late"),
         }
 
@@ -65,7 +73,9 @@ class WeeklyOversampling(StreamJob):
 
     def _deliver(self, open_weeks_too: bool) -> None:
         sums = (F.sum(name).alias(name) for name in ("n_minority", "n_other", "n_points"))
-        counts = self._tallies.rows().groupBy(WEEK).agg(*sums, F.max("last_logged").alias("last_logged"))
+        counts = (
+            self._tallies.rows().groupBy(WEEK).agg(*sums, F.max("last_logged").alias("last_logged"))
+        )
         weeks = {row[WEEK]: row for row in with_gate(counts).collect()}
         stamps = {
             week: {"contacts": row.n_minority + row.n_other, "recipe": asdict(self._recipe)}
@@ -73,15 +83,21 @@ class WeeklyOversampling(StreamJob):
         }
         due = self._weeks.outdated(stamps)
         if due:
-            points = with_amounts(self._points.rows().drop("batch_no").where(among(WEEK, due)), counts, [WEEK])
+            points = with_amounts(
+                self._points.rows().drop("batch_no").where(among(WEEK, due)), counts, [WEEK]
+            )
             self._weeks.replace(
                 synthesize(points, CONTACT_WIDTH, self._recipe, [WEEK]).rows,
                 {week: stamps[week] for week in due},
-                empty=[week for week in due if not weeks[week].gate_open or weeks[week].n_points < 2],
+                empty=[
+                    week for week in due if not weeks[week].gate_open or weeks[week].n_points < 2
+                ],
             )
 
 
-def stream_weekly_oversample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_weekly_oversample(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Synthetic minority rows for each week of the contacts, allowing three days for late ones."""
     contacts = read_feed(spark, data_dir, "campaign_contacts")
     return WeeklyOversampling(contacts, output or fresh_folder(spark, "weekly-rows")).catch_up()

@@ -56,7 +56,9 @@ def spoiled(draw, value, others=NOT_FINITE, share=0.04):
 
 
 def some_customer(draw):
-    return BUSY_CUSTOMER if draw.random() < 1 / 3 else spoiled(draw, draw.choice(CUSTOMERS), [9_999])
+    return BUSY_CUSTOMER if draw.random() < 1 / 3 else spoiled(
+        draw, draw.choice(CUSTOMERS), [9_999]
+    )
 
 
 def redelivered(draw, rows):
@@ -92,9 +94,16 @@ def cust_features(draw):
 
 def cust_csv_lines(draw):
     def line():
-        fields = [str(64_000_000_000 + draw.randrange(50)), str(draw.randint(18, 90)), f" +{draw.randrange(9)} "]
+        fields = [
+            str(64_000_000_000 + draw.randrange(50)),
+            str(draw.randint(18, 90)),
+            f" +{draw.randrange(9)} ",
+        ]
         fields += [spoiled(draw, f"{draw.uniform(0, 99):.1f}", ODD_FIELDS) for _ in range(10)]
-        fields += [draw.choices(["0", "1", "1.0", '" 1e0"', "2", "", "yes"], [70, 8, 4, 4, 3, 3, 3])[0], "0"]
+        fields += [
+            draw.choices(["0", "1", "1.0", '" 1e0"', "2", "", "yes"], [70, 8, 4, 4, 3, 3, 3])[0],
+            "0",
+        ]
         shapes = [[], [" "], fields[:5], fields[:14], [*fields, ""], [*fields, '"a, b"']]
         return ",".join(spoiled(draw, fields, shapes, 0.12))
 
@@ -106,9 +115,16 @@ def cust_csv_lines(draw):
         "header only.csv": [header],
         "no header.csv": [None, twin, line()],
     }
-    lines = [(name, at, text) for name, texts in files.items() for at, text in enumerate(texts, 1) if text is not None]
+    lines = [
+        (name, at, text)
+        for name, texts in files.items()
+        for at, text in enumerate(texts, 1)
+        if text is not None
+    ]
     rows = [(at, *each) for at, each in enumerate(lines)]
-    return table(draw.sample(rows, len(rows)), line_id=LONG, file_name=TEXT, line_no=INT, line_text=TEXT)
+    return table(
+        draw.sample(rows, len(rows)), line_id=LONG, file_name=TEXT, line_no=INT, line_text=TEXT
+    )
 
 
 def flower_measures(draw):
@@ -135,7 +151,9 @@ def wide_lines(draw):
 def cust_vectors(draw):
     def embedding():
         values = [spoiled(draw, draw.gauss(), share=0.002) for _ in range(32)]
-        return spoiled(draw, values, [None, [], values[:16], values * 16, [0.0] * 32, [0.0] * 32], 0.2)
+        return spoiled(
+            draw, values, [None, [], values[:16], values * 16, [0.0] * 32, [0.0] * 32], 0.2
+        )
 
     codes = draw.choices([0, 1, 2, -3, None], [50, 10, 30, 5, 5], k=297)
     rows = [(at, code, embedding()) for at, code in enumerate(codes)]
@@ -146,16 +164,33 @@ def cust_vectors(draw):
 def campaign_contacts(draw):
     def contact(campaign, target):
         at = MONDAY + timedelta(days=draw.randrange(14)) - draw.choice([0, 1, 10**10]) * INSTANT
-        delays = [timedelta(hours=hours) for hours in (-1, 72, 900)] + [timedelta(hours=72) + INSTANT]
+        delays = [timedelta(hours=hours) for hours in (-1, 72, 900)] + [
+            timedelta(hours=72) + INSTANT
+        ]
         features = [10.0, 5.0, 0, 0, 0, 50.0]
         if draw.random() > 1 / 3:
             counts = [spoiled(draw, draw.randrange(9), [None], 0.01) for _ in range(3)]
-            features = [draw.uniform(5, 99), 2.5 * draw.randrange(9), *counts, spoiled(draw, draw.uniform(0, 99))]
+            features = [
+                draw.uniform(5, 99),
+                2.5 * draw.randrange(9),
+                *counts,
+                spoiled(draw, draw.uniform(0, 99)),
+            ]
         logged = at + spoiled(draw, timedelta(minutes=1), delays, 0.2)
         customer_no = spoiled(draw, some_customer(draw), [None])
-        return [campaign, customer_no, spoiled(draw, at, [None]), logged, *features, target, 'a "note"\n']
-
-    labels = [(draw.choices([1, 2, 3, 99, None], [50, 20, 15, 10, 5])[0], label(draw)) for _ in range(600)]
+        return [
+            campaign,
+            customer_no,
+            spoiled(draw, at, [None]),
+            logged,
+            *features,
+            target,
+            'a "note"\n',
+        ]
+
+    labels = [
+        (draw.choices([1, 2, 3, 99, None], [50, 20, 15, 10, 5])[0], label(draw)) for _ in range(600)
+    ]
     at_the_gate, one_point = [1] * 3 + [0] * 10, [1] + [0] * 9
     for campaign, targets in {4: at_the_gate, 5: one_point, 6: [1] * 3, 7: [0] * 3}.items():
         labels += [(campaign, target) for target in targets]
@@ -178,28 +213,50 @@ def campaign_contacts(draw):
 
 
 def campaigns(draw):
-    settings = [(5, 0.5), (0, 0.0), (500, math.nan), (None, 50.0), (-1, -1.0), (1, None), (3, 1.0), (3, 0.2)]
-    rows = [(at, draw.choice(["Spring", " spring", None]), "sms", *each) for at, each in enumerate(settings, 1)]
+    settings = [
+        (5, 0.5),
+        (0, 0.0),
+        (500, math.nan),
+        (None, 50.0),
+        (-1, -1.0),
+        (1, None),
+        (3, 1.0),
+        (3, 0.2),
+    ]
+    rows = [
+        (at, draw.choice(["Spring", " spring", None]), "sms", *each)
+        for at, each in enumerate(settings, 1)
+    ]
     return table(rows, campaign_id=LONG, title=TEXT, channel=TEXT, knn=INT, sample_fraction=DOUBLE)
 
 
 def label_updates(draw):
     def update():
-        observed = MONDAY + timedelta(days=10 * draw.randrange(8)) + draw.choice([0, 0, 1]) * INSTANT
+        observed = MONDAY + timedelta(
+            days=10 * draw.randrange(8)
+        ) + draw.choice([0, 0, 1]) * INSTANT
         return some_customer(draw), draw.choice([0, 0, 0, 1, 2, None]), observed, MONDAY
 
     rows = redelivered(draw, [(at - 9, *update()) for at in range(300)])
-    return table(rows, update_id=LONG, cust_no=LONG, is_target=INT, observed_at=TIME, logged_at=TIME)
+    return table(
+        rows, update_id=LONG, cust_no=LONG, is_target=INT, observed_at=TIME, logged_at=TIME
+    )
 
 
 def model_scores(draw):
     def scoring():
         arm = draw.choices(["plain", "oversampled", "Plain"], [48, 48, 1])[0]
-        score = spoiled(draw, round(draw.random(), draw.choice([1, 6])), [*NOT_FINITE, -0.0, 7.0], 0.08)
-        return draw.choice([1, 2]), arm, some_customer(draw), score, MONDAY + timedelta(days=10 * draw.randrange(8))
+        score = spoiled(
+            draw, round(draw.random(), draw.choice([1, 6])), [*NOT_FINITE, -0.0, 7.0], 0.08
+        )
+        return draw.choice([1, 2]), arm, some_customer(draw), score, MONDAY + timedelta(
+            days=10 * draw.randrange(8)
+        )
 
     rows = [(at, *scoring()) for at in draw.sample(range(1_500), 1_500)]
-    return table(rows, score_id=LONG, sample_no=INT, arm=TEXT, cust_no=LONG, score=DOUBLE, scored_at=TIME)
+    return table(
+        rows, score_id=LONG, sample_no=INT, arm=TEXT, cust_no=LONG, score=DOUBLE, scored_at=TIME
+    )
 
 
 def customer(draw):
@@ -209,7 +266,11 @@ def customer(draw):
 
 def orders(draw):
     rows = [
-        (key, spoiled(draw, some_customer(draw), [None]), spoiled(draw, draw.uniform(-50, 900), share=0.2))
+        (
+            key,
+            spoiled(draw, some_customer(draw), [None]),
+            spoiled(draw, draw.uniform(-50, 900), share=0.2),
+        )
         for key in range(500)
     ]
     return table(rows, o_orderkey=LONG, o_custkey=LONG, o_totalprice=DOUBLE)

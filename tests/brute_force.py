@@ -19,17 +19,25 @@ def nearest(points, k, probes=None):
     lists = {}
     for probe, vector in (points if probes is None else probes).items():
         measured = distances(vector, vectors) if ids else np.empty(0)
-        ranked = [(float(measured[at]), ids[at]) for at in np.argsort(measured, kind="stable")[: k + 1]]
+        ranked = [
+            (float(measured[at]), ids[at]) for at in np.argsort(measured, kind="stable")[: k + 1]
+        ]
         lists[probe] = [each for each in ranked if probes is not None or each[1] != probe][:k]
     return lists
 
 
 def is_finite(features):
-    return features is not None and all(each is not None and math.isfinite(each) for each in features)
+    return features is not None and all(
+        each is not None and math.isfinite(each) for each in features
+    )
 
 
 def points_of(rows):
-    return {row["id"]: row["features"] for row in rows if row["label"] == 1 and is_finite(row["features"])}
+    return {
+        row["id"]: row["features"]
+        for row in rows
+        if row["label"] == 1 and is_finite(row["features"])
+    }
 
 
 def class_sizes(rows):

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.driver.memory": "3g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:ReservedCodeCacheSize=512m",
     "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Far from UTC, so that a result which leans on the session's time zone shows.
     "spark.sql.session.timeZone": "Pacific/Auckland",
 }
@@ -51,7 +53,7 @@ def any_dir(request):
 def tiny_cells(monkeypatch):
     """Limits so low that a few hundred points need several levels of cells and salted tiles."""
     monkeypatch.setattr(search, "CELL_ROWS", 40)
-    monkeypatch.setattr(search, "TILE_ROWS", 50)
+    monkeypatch.setattr(search, "TILE_ROWS", 20)
     monkeypatch.setattr(cells, "LEAVES_PER_TREE", 4)
 
 

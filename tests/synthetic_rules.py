@@ -22,7 +22,8 @@ def assert_follow_recipe(added, rows, recipe=EVEN):
     """``added`` has the right number of rows per seed, each on a segment to a true neighbour."""
     wanted = brute_force.rows_per_point(rows, recipe.sizing)
     by_seed = brute_force.grouped(added, "id")
-    assert by_seed.keys() == wanted.keys() if recipe.fraction == 1 else by_seed.keys() <= wanted.keys()
+    assert by_seed.keys() <= wanted.keys()
+    assert by_seed.keys() == wanted.keys() or recipe.fraction < 1
 
     points = brute_force.points_of(rows)
     lists = brute_force.nearest(points, recipe.k)
@@ -55,4 +56,6 @@ def assert_uniform(values):
 
 
 def assert_binomial(count, trials, probability):
-    assert abs(count - trials * probability) <= 5 * np.sqrt(trials * probability * (1 - probability))
+    assert abs(count - trials * probability) <= 5 * np.sqrt(
+        trials * probability * (1 - probability)
+    )

@@ -12,6 +12,7 @@ from counterweight.functions.periods import utc_day, utc_month, utc_week
 from counterweight.operators import components, distances, skew
 from counterweight.operators.keys import key_rows
 from counterweight.operators.ordered import numbered, running_minima, running_sums
+from counterweight.operators.tiles import Tiles
 from counterweight.workspace import shared_folder
 from tests import brute_force
 from tests.sql import multiset
@@ -27,20 +28,29 @@ def many_ranges(spark):
 
 
 def skewed(spark):
-    return spark.range(900).selectExpr("id", "if(id % 3 = 0, 0, nullif(id % 7, 6)) AS key", "nullif(id * 37 % 101, 5) AS n")
+    return spark.range(900).selectExpr(
+        "id", "if(id % 3 = 0, 0, nullif(id % 7, 6)) AS key", "nullif(id * 37 % 101, 5) AS n"
+    )
 
 
 def test_running_aggregates_equal_plain_windows(spark, many_ranges):
     rows = skewed(spark)
     so_far = "OVER (PARTITION BY key ORDER BY id DESC)"
     sums = rows.fillna(0, "n").selectExpr("*", f"sum(n) {so_far}", "sum(n) OVER (PARTITION BY key)")
-    assert multiset(running_sums(rows.fillna(0, "n"), ["key"], [F.desc("id")], "n").collect()) == multiset(sums.collect())
+    assert multiset(
+        running_sums(rows.fillna(0, "n"), ["key"], [F.desc("id")], "n").collect()
+    ) == multiset(sums.collect())
     minima = rows.selectExpr("id", "key", f"min(n) {so_far}")
-    assert multiset(running_minima(rows, ["key"], [F.desc("id")], "n").collect()) == multiset(minima.collect())
+    assert multiset(
+        running_minima(rows, ["key"], [F.desc("id")], "n").collect()
+    ) == multiset(minima.collect())
 
 
 def test_numbering_spans_ranges(spark, many_ranges):
-    assert all(row.place == 900 - row.id for row in numbered(skewed(spark), [F.desc("id")], "place").collect())
+    assert all(
+        row.place == 900 - row.id
+        for row in numbered(skewed(spark), [F.desc("id")], "place").collect()
+    )
 
 
 def test_keys_are_unique_and_independent_of_layout(spark, many_ranges, monkeypatch):
@@ -51,23 +61,36 @@ def test_keys_are_unique_and_independent_of_layout(spark, many_ranges, monkeypat
     assert multiset(keyed) == multiset(key_rows(rows.repartition(7)).collect())
 
 
-def test_salting_bounds_the_rows_per_key(spark):
-    heavy, _, keys = skew.salted(skewed(spark), spark.range(7).toDF("key"), ["key"], ["id"], 50)
-    assert max(row["count"] for row in heavy.where("key IS NOT NULL").groupBy(keys).count().collect()) < 75
+def test_tiles_bound_the_rows_of_a_hot_key_and_skip_unused_keys(spark):
+    rows = skewed(spark).where("key IS NOT NULL")
+    tiles = Tiles.cut(rows, spark.range(100).toDF("key"), "key", 50)
+    sizes = [row["count"] for row in tiles.left.groupBy(*tiles.keys).count().collect()]
+    assert max(sizes) < 75 and sum(sizes) == rows.count()
+    assert tiles.right.count() == len(sizes)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, no_broadcasts, how):
     facts, names = skewed(spark), spark.range(4).selectExpr("id AS key", "string(id) AS name")
-    assert multiset(skew.lookup(facts, names, ["key"], ["id"], how).collect()) == multiset(facts.join(names, "key", how).collect())
+    assert multiset(skew.lookup(facts, names, ["key"], ["id"], how).collect()) == multiset(
+        facts.join(names, "key", how).collect()
+    )
 
 
 @pytest.mark.parametrize("links_per_task", [10, 10_000])
 def test_components_of_a_long_chain_a_star_and_pairs(spark, monkeypatch, links_per_task):
     monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     chain = np.random.default_rng(1).permutation(300).tolist()
-    links = [*zip(chain, chain[1:]), *((1_000, 1_000 + at) for at in range(200)), (-1, -2), (-2, -1), (-5, -6)]
-    found = dict(components.connected_components(spark.createDataFrame(links, "a long, b long")).collect())
+    links = [
+        *zip(chain, chain[1:]),
+        *((1_000, 1_000 + at) for at in range(200)),
+        (-1, -2),
+        (-2, -1),
+        (-5, -6),
+    ]
+    found = dict(
+        components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    )
     assert all(found[a] == found[b] for a, b in links)
     assert sorted(Counter(found.values()).values()) == [2, 2, 200, 300]
 
@@ -82,19 +105,33 @@ def test_distance_profile_over_many_blocks(spark, monkeypatch, count):
     assert len(profile) == count
     for row in profile:
         others = np.delete(brute_force.distances(vectors[row.id], vectors), row.id)
-        figures = (others.min(), pytest.approx(others.mean()), others.max()) if count > 1 else (None,) * 3
+        figures = (
+            others.min(),
+            pytest.approx(others.mean()),
+            others.max(),
+        ) if count > 1 else (None,) * 3
         assert row[1:] == (count - 1, *figures)
 
 
 def test_periods_are_in_utc_also_before_1970(spark):
-    times = spark.sql("SELECT timestamp_micros(micros) AS at FROM VALUES (-1), (1738367999999999) AS t(micros)")
-    found = [tuple(map(datetime.date.isoformat, row)) for row in times.select(utc_day("at"), utc_week("at"), utc_month("at")).collect()]
-    assert found == [("1969-12-31", "1969-12-29", "1969-12-01"), ("2025-01-31", "2025-01-27", "2025-01-01")]
+    times = spark.sql(
+        "SELECT timestamp_micros(micros) AS at FROM VALUES (-1), (1738367999999999) AS t(micros)"
+    )
+    found = [
+        tuple(map(datetime.date.isoformat, row))
+        for row in times.select(utc_day("at"), utc_week("at"), utc_month("at")).collect()
+    ]
+    assert found == [
+        ("1969-12-31", "1969-12-29", "1969-12-01"),
+        ("2025-01-31", "2025-01-27", "2025-01-01"),
+    ]
 
 
 def session_like(master, settings):
     folders = [None]
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 

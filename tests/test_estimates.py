@@ -19,14 +19,22 @@ def test_near_vectors_of_each_class(spark, any_dir):
             WHERE class_code <> 0 AND len(features) = 32 AND {FINITE}""",
         any_dir,
     )
-    found = brute_force.grouped(neighbors.approx_knn_vectors(spark, any_dir).collect(), "class_code")
+    found = brute_force.grouped(
+        neighbors.approx_knn_vectors(spark, any_dir).collect(), "class_code"
+    )
     for code, members in brute_force.grouped(vectors, "class_code").items():
         points = {row["cust_no"]: row["features"] for row in members}
         exact, pairs = brute_force.nearest(points, 3), found.pop(code, [])
-        assert len({(pair.cust_no, pair.neighbor_no) for pair in pairs}) == sum(map(len, exact.values()))
+        assert len(
+            {(pair.cust_no, pair.neighbor_no) for pair in pairs}
+        ) == sum(map(len, exact.values()))
         for pair in pairs:
-            assert pair.distance == brute_force.distances(points[pair.cust_no], [points[pair.neighbor_no]])[0]
-        assert sum(pair.distance <= exact[pair.cust_no][-1][0] for pair in pairs) >= 0.9 * len(pairs)
+            assert pair.distance == brute_force.distances(
+                points[pair.cust_no], [points[pair.neighbor_no]]
+            )[0]
+        assert sum(
+            pair.distance <= exact[pair.cust_no][-1][0] for pair in pairs
+        ) >= 0.9 * len(pairs)
     assert not found
 
 
@@ -34,7 +42,13 @@ def test_near_vectors_of_each_class(spark, any_dir):
 def test_stretch_of_two_finds_nine_in_ten_true_neighbors(spark, monkeypatch, dimensions):
     monkeypatch.setattr(search, "CELL_ROWS", 2_000)
     random = np.random.default_rng(dimensions)
-    points = dict(enumerate((random.normal(size=(8_000, dimensions)) @ random.normal(size=(dimensions, 20))).tolist()))
+    points = dict(
+        enumerate(
+            (
+                random.normal(size=(8_000, dimensions)) @ random.normal(size=(dimensions, 20))
+            ).tolist()
+        )
+    )
     frame = spark.createDataFrame(points.items(), "id long, features array<double>")
     found = nearest_neighbors(frame, stretch=2).where("id < 400").collect()
     exact = brute_force.nearest(points, 4, {row.id: points[row.id] for row in found})
@@ -51,14 +65,24 @@ def test_wide_rows_towards_near_neighbors(spark, any_dir):
     assert_on_segments(added, points)
     exact = brute_force.nearest(points, 3)
     for row in added:
-        assert brute_force.distances(points[row["id"]], [points[row["neighbor_id"]]])[0] <= 2 * exact[row["id"]][-1][0]
+        assert brute_force.distances(
+            points[row["id"]], [points[row["neighbor_id"]]]
+        )[0] <= 2 * exact[row["id"]][-1][0]
 
 
 def test_distance_quantiles(spark, any_dir):
     vectors = [row["features"] for row in records(f"FROM {CONTACT_POINTS}", any_dir)]
     estimates = sorted(diagnostics.approx_distance_quantiles(spark, any_dir).collect())
-    assert [row.quantile_pct for row in estimates] == ([1, 5, 25, 50, 75, 95, 99] if vectors else [])
-    pairs = np.array([each for at in range(1, len(vectors)) for each in brute_force.distances(vectors[at], vectors[:at])])
+    assert [row.quantile_pct for row in estimates] == (
+        [1, 5, 25, 50, 75, 95, 99] if vectors else []
+    )
+    pairs = np.array(
+        [
+            each
+            for at in range(1, len(vectors))
+            for each in brute_force.distances(vectors[at], vectors[:at])
+        ]
+    )
     for row in estimates:
         assert row.n_pairs == len(pairs)
         assert 100 * np.mean(pairs < row.distance) <= row.quantile_pct + 0.5
@@ -66,14 +90,20 @@ def test_distance_quantiles(spark, any_dir):
 
 
 def test_distance_quantiles_of_one_and_two_points(spark):
-    points = spark.createDataFrame([(1, [0.0, 0.0]), (2, [3.0, 4.0])], "id long, features array<double>")
-    assert sorted(distance_quantiles(points, [1, 99], 0.05).collect()) == [(1, 1, 5.0), (99, 1, 5.0)]
+    points = spark.createDataFrame(
+        [(1, [0.0, 0.0]), (2, [3.0, 4.0])], "id long, features array<double>"
+    )
+    assert sorted(distance_quantiles(points, [1, 99], 0.05).collect()) == [
+        (1, 1, 5.0),
+        (99, 1, 5.0),
+    ]
     assert distance_quantiles(points.where("id = 1"), [1, 99], 0.05).isEmpty()
 
 
 def test_area_over_the_whole_log(spark, any_dir):
     scores = records(
-        "FROM model_scores JOIN cust_features USING (cust_no) WHERE isfinite(score) AND is_target IS NOT NULL",
+        """FROM model_scores JOIN cust_features USING (cust_no)
+           WHERE isfinite(score) AND is_target IS NOT NULL""",
         any_dir,
     )
     arms = brute_force.grouped(scores, "arm")
@@ -82,7 +112,10 @@ def test_area_over_the_whole_log(spark, any_dir):
     for row in estimates:
         is_positive = [each["is_target"] == 1 for each in arms[row.arm]]
         exact = brute_force.auc([each["score"] for each in arms[row.arm]], is_positive)
-        assert (row.positives, row.negatives) == (sum(is_positive), len(is_positive) - sum(is_positive))
+        assert (row.positives, row.negatives) == (
+            sum(is_positive),
+            len(is_positive) - sum(is_positive),
+        )
         assert row.auc == (exact and pytest.approx(exact, rel=0.005))
 
 

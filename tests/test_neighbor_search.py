@@ -20,7 +20,9 @@ POINTS = "id long, features array<double>"
 
 
 def frame(spark, points, schema=POINTS):
-    return spark.createDataFrame([(key, list(map(float, each))) for key, each in points.items()], schema)
+    return spark.createDataFrame(
+        [(key, list(map(float, each))) for key, each in points.items()], schema
+    )
 
 
 def lists_of(found):
@@ -43,7 +45,12 @@ def awkward_points(count=600):
 
 
 def test_known_distances_and_order(spark):
-    flowers = {0: [5.1, 3.8, 1.6, 0.2], 1: [4.6, 3.2, 1.4, 0.2], 2: [5.3, 3.7, 1.5, 0.2], 3: [5.0, 3.3, 1.4, 0.2]}
+    flowers = {
+        0: [5.1, 3.8, 1.6, 0.2],
+        1: [4.6, 3.2, 1.4, 0.2],
+        2: [5.3, 3.7, 1.5, 0.2],
+        3: [5.0, 3.3, 1.4, 0.2],
+    }
     found = lists_of(nearest_neighbors(frame(spark, flowers), k=5))
     assert found[0] == [(0.24494897427831785, 2), (0.5477225575051662, 3), (0.8062257748298548, 1)]
     assert found[1] == [(0.4123105625617663, 3), (0.8062257748298548, 0), (0.8660254037844388, 2)]
@@ -77,7 +84,9 @@ def test_equidistant_points(spark, tiny_cells):
 
 
 def test_cells_are_bounded_even_if_nothing_tells_points_apart(spark):
-    points = frame(spark, {key: [1.0, 2.0] for key in range(500)}).withColumn(CELL, F.lit(0).cast("long"))
+    points = frame(spark, {key: [1.0, 2.0] for key in range(500)}).withColumn(
+        CELL, F.lit(0).cast("long")
+    )
     cut, _ = cut_into_cells(points, 30)
     sizes = [row["count"] for row in cut.groupBy(CELL).count().collect()]
     assert sum(sizes) == 500 and max(sizes) <= 30
@@ -107,7 +116,9 @@ def test_other_probes_within_a_radius(spark, tiny_cells):
 
 def test_text_ids_and_carried_vectors(spark, tiny_cells):
     points = {f"row {key}": each for key, each in awkward_points(150).items()}
-    found = nearest_neighbors(frame(spark, points, "id string, features array<double>"), carry=["features"])
+    found = nearest_neighbors(
+        frame(spark, points, "id string, features array<double>"), carry=["features"]
+    )
     expected = brute_force.nearest(points, 3)
     pairs = neighbor_pairs(found).collect()
     assert len(pairs) == 450
@@ -136,6 +147,12 @@ def test_bad_arguments_are_refused(spark, arguments):
         nearest_neighbors(frame(spark, {}), **arguments)
 
 
+@pytest.mark.parametrize("second_id", [1, None])
+def test_repeated_and_missing_ids_are_refused(spark, second_id):
+    with pytest.raises(ValueError, match="unique"):
+        nearest_neighbors(spark.createDataFrame([(1, [0.0]), (second_id, [1.0])], POINTS))
+
+
 VALUES = st.one_of(
     st.integers(-2, 2).map(float),
     st.floats(-10, 10),
@@ -144,7 +161,10 @@ VALUES = st.one_of(
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(arrays(float, st.tuples(st.integers(1, 60), st.integers(1, 4)), elements=VALUES), st.integers(1, 3))
+@given(
+    arrays(float, st.tuples(st.integers(1, 60), st.integers(1, 4)), elements=VALUES),
+    st.integers(1, 3),
+)
 def test_search_in_a_cell_is_exact_for_any_finite_values(vectors, k):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(cell_search, "LEAF_ROWS", 4)

@@ -5,7 +5,16 @@ import math
 
 import pytest
 
-from counterweight import BALANCED, CONVERGING, EVEN, Recipe, TrainingTable, oversample, prepare, rebalance
+from counterweight import (
+    BALANCED,
+    CONVERGING,
+    EVEN,
+    Recipe,
+    TrainingTable,
+    oversample,
+    prepare,
+    rebalance,
+)
 from counterweight.functions.vectors import as_vector
 from counterweight.operators import skew
 from tests.sql import multiset
@@ -15,7 +24,9 @@ SCHEMA = "id long, x double, y double, IS_TARGET int"
 
 
 def rows_of(minority, other):
-    return [(key, math.sqrt(key), key % 3 * 1.0, int(key < minority)) for key in range(minority + other)]
+    return [
+        (key, math.sqrt(key), key % 3 * 1.0, int(key < minority)) for key in range(minority + other)
+    ]
 
 
 def table(spark, minority, other, *more):
@@ -54,14 +65,23 @@ def test_long_runs_from_few_seeds_are_sliced(spark, monkeypatch, recipe):
 @pytest.mark.parametrize("id_col", ["id", None])
 def test_layout_and_order_change_nothing(spark, id_col):
     rows = [*rows_of(9, 60), (100, 0.0, 0.0, 1), (101, 0.0, 0.0, 1)]
-    layouts = [spark.createDataFrame(rows, SCHEMA).coalesce(1), spark.createDataFrame(rows[::-1], SCHEMA).repartition(16)]
-    one, other = (oversample(each, id_col=id_col, feature_cols=["x", "y"]).collect() for each in layouts)
+    layouts = [
+        spark.createDataFrame(rows, SCHEMA).coalesce(1),
+        spark.createDataFrame(rows[::-1], SCHEMA).repartition(16),
+    ]
+    one, other = (
+        oversample(each, id_col=id_col, feature_cols=["x", "y"]).collect() for each in layouts
+    )
     assert multiset(one) == multiset(other)
-    assert multiset(one) != multiset(oversample(layouts[0], id_col=id_col, feature_cols=["x", "y"], seed=2).collect())
+    assert multiset(one) != multiset(
+        oversample(layouts[0], id_col=id_col, feature_cols=["x", "y"], seed=2).collect()
+    )
 
 
 def test_exact_sizing_shares_the_deficit_among_the_sampled_seeds(spark):
-    assert oversample(table(spark, 20, 100), id_col="id", fraction=0.5).where("IS_TARGET = 1").count() == 100
+    assert oversample(
+        table(spark, 20, 100), id_col="id", fraction=0.5
+    ).where("IS_TARGET = 1").count() == 100
     assert oversample(table(spark, 20, 100), id_col="id", fraction=0).count() == 120
 
 
@@ -98,7 +118,9 @@ def test_column_names_that_need_quoting_or_clash_with_internal_ones(spark):
 @pytest.mark.parametrize("kind", ["int", "string"])
 def test_a_table_of_many_derived_columns(spark, kind):
     columns = (f"cast(id * {at} % 17 AS {kind}) AS x{at}" for at in range(150))
-    source = TrainingTable(spark.range(40).selectExpr("id", "id < 5 AS is_target", *columns), id_col="id")
+    source = TrainingTable(
+        spark.range(40).selectExpr("id", "id < 5 AS is_target", *columns), id_col="id"
+    )
     assert len(rebalance(source).table().collect()) == 70
     assert source.unusable().isEmpty() and source.unusable_values().isEmpty()
 
@@ -121,7 +143,9 @@ def test_points_can_be_spread_over_partitions(spark):
     assert len({row.id for row in placed}) == 30 and {row.part for row in placed} == {0, 1, 2}
 
 
-@pytest.mark.parametrize("value", ["current_date()", "array(1)", "TIMESTAMP_NTZ '2025-01-01'", "INTERVAL 1 DAY"])
+@pytest.mark.parametrize(
+    "value", ["current_date()", "array(1)", "TIMESTAMP_NTZ '2025-01-01'", "INTERVAL 1 DAY"]
+)
 def test_columns_that_cannot_become_numbers_are_named(spark, value):
     with pytest.raises(ValueError, match="'odd_one'"):
         prepare(table(spark, 1, 1).selectExpr("*", f"{value} AS odd_one"))
@@ -129,7 +153,12 @@ def test_columns_that_cannot_become_numbers_are_named(spark, value):
 
 @pytest.mark.parametrize(
     "arguments",
-    [{"label_col": "absent"}, {"id_col": "absent"}, {"feature_cols": []}, {"feature_cols": ["is_target"]}],
+    [
+        {"label_col": "absent"},
+        {"id_col": "absent"},
+        {"feature_cols": []},
+        {"feature_cols": ["is_target"]},
+    ],
 )
 def test_bad_columns_are_refused(spark, arguments):
     with pytest.raises(ValueError):

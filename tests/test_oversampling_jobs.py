@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from counterweight.functions.vectors import as_vector
+from counterweight.operators.synthesis import synthetic_rows
 from counterweight.plans import (
     balance,
     diagnostics,
@@ -13,6 +14,7 @@ from counterweight.plans import (
     oversampling,
     text_files,
 )
+from counterweight.plans.inputs import read_customer_rows
 from counterweight.plans.inputs_sql import (
     CONTACT_POINTS,
     CONTACT_ROWS,
@@ -54,15 +56,24 @@ def assert_unmarked_rows_follow_recipe(found, rows):
     starts, ends = np.array(segments).transpose(1, 0, 2) if segments else ((), ())
     for label, *features in (row for row in found if sort_key(row) not in real):
         via = brute_force.distances(features, starts) + brute_force.distances(features, ends)
-        assert label == 1 and np.isclose(via, np.linalg.norm(ends - starts, axis=1), rtol=1e-9, atol=0).any()
+        assert label == 1 and np.isclose(
+            via, np.linalg.norm(ends - starts, axis=1), rtol=1e-9, atol=0
+        ).any()
 
 
 @pytest.mark.parametrize(
     ("job", "label"),
-    [(oversampling.oversample_table, "is_target"), (oversampling.oversample_passthrough, "is_target_broad")],
+    [
+        (oversampling.oversample_table, "is_target"),
+        (oversampling.oversample_passthrough, "is_target_broad"),
+    ],
 )
 def test_traced_table(spark, any_dir, tmp_path, job, label):
-    rows = records(f"SELECT cust_no AS id, {label} AS label, {vector(CUSTOMER_FEATURES)} AS features FROM cust_features", any_dir)
+    rows = records(
+        f"""SELECT cust_no AS id, {label} AS label, {vector(CUSTOMER_FEATURES)} AS features
+            FROM cust_features""",
+        any_dir,
+    )
     table = job(spark, any_dir, str(tmp_path)).withColumn("features", as_vector(CUSTOMER_FEATURES))
     added = as_added(table, "cust_no", "neighbor_no")
     assert_follow_recipe(added, rows, CONVERGING)
@@ -72,19 +83,27 @@ def test_traced_table(spark, any_dir, tmp_path, job, label):
     report = json.loads((tmp_path / "_REPORT.json").read_text())
     assert (report["n_minority"], report["n_other"]) == brute_force.class_sizes(rows)
     assert report["n_added"] == len(added)
-    assert spark.read.parquet(str(tmp_path)).count() == report["n_minority"] - len(brute_force.points_of(rows))
+    assert spark.read.parquet(str(tmp_path)).count() == report["n_minority"] - len(
+        brute_force.points_of(rows)
+    )
 
 
 def test_sampled_seeds(spark, any_dir, tmp_path):
     rows = records(f"FROM {CUSTOMER_ROWS}", any_dir)
-    added = as_added(oversampling.oversample_sampled_seeds(spark, any_dir, str(tmp_path)), "cust_no", "neighbor_no")
+    added = as_added(
+        oversampling.oversample_sampled_seeds(spark, any_dir, str(tmp_path)),
+        "cust_no",
+        "neighbor_no",
+    )
     assert_follow_recipe(added, rows, CONVERGING.but(fraction=0.25))
     assert_binomial(len({row["id"] for row in added}), len(brute_force.points_of(rows)), 0.25)
     assert spark.read.parquet(str(tmp_path)).count() == len(rows) + len(added)
 
 
 def test_even_rows(spark, any_dir):
-    added = as_added(oversampling.oversample_documented_rounds(spark, any_dir), "cust_no", "neighbor_no")
+    added = as_added(
+        oversampling.oversample_documented_rounds(spark, any_dir), "cust_no", "neighbor_no"
+    )
     assert_follow_recipe(added, records(f"FROM {CUSTOMER_ROWS}", any_dir))
 
 
@@ -115,7 +134,9 @@ def test_joined_contacts(spark, any_dir):
             FROM {CONTACT_ROWS} a JOIN {CUSTOMER_ROWS} b ON a.cust_no = b.id""",
         any_dir,
     )
-    assert_follow_recipe(as_added(oversampling.oversample_joined_contacts(spark, any_dir), "contact_id"), rows)
+    assert_follow_recipe(
+        as_added(oversampling.oversample_joined_contacts(spark, any_dir), "contact_id"), rows
+    )
 
 
 def test_overdrawn_customers(spark, any_dir):
@@ -148,16 +169,23 @@ def test_run_summary_describes_the_stored_table(spark, any_dir, tmp_path):
 
 
 def test_per_campaign(spark, any_dir):
-    ks = {row["campaign_id"]: row["knn"] for row in records("FROM campaigns WHERE knn >= 1", any_dir)}
+    ks = {
+        row["campaign_id"]: row["knn"] for row in records("FROM campaigns WHERE knn >= 1", any_dir)
+    }
     added = as_added(grouped_oversampling.oversample_per_campaign(spark, any_dir), "contact_id")
     rows = records(f"FROM {CONTACT_ROWS}", any_dir)
-    assert_groups_follow_recipe(added, rows, "campaign_id", lambda campaign: EVEN.but(k=ks.get(campaign, 3)))
+    assert_groups_follow_recipe(
+        added, rows, "campaign_id", lambda campaign: EVEN.but(k=ks.get(campaign, 3))
+    )
 
 
 def test_each_class(spark, any_dir):
-    added = as_added(grouped_oversampling.oversample_each_class(spark, any_dir), "cust_no", "neighbor_no")
+    added = as_added(
+        grouped_oversampling.oversample_each_class(spark, any_dir), "cust_no", "neighbor_no"
+    )
     rows = records(
-        """SELECT classes.class_code, cust_no AS id, (v.class_code = classes.class_code)::INT AS label,
+        """SELECT classes.class_code, cust_no AS id,
+                  (v.class_code = classes.class_code)::INT AS label,
                   if(len(embedding) = 32, embedding::DOUBLE[], NULL) AS features
            FROM cust_vectors v, (SELECT DISTINCT class_code FROM cust_vectors) classes""",
         any_dir,
@@ -166,14 +194,21 @@ def test_each_class(spark, any_dir):
 
 
 def test_within_folds(spark, any_dir):
-    added = as_added(grouped_oversampling.oversample_within_folds(spark, any_dir), "cust_no", "neighbor_no")
-    rows = records(f"FROM {CUSTOMER_ROWS}, range(5) AS f(held_out_fold) WHERE (id - held_out_fold) % 5 <> 0", any_dir)
+    added = as_added(
+        grouped_oversampling.oversample_within_folds(spark, any_dir), "cust_no", "neighbor_no"
+    )
+    rows = records(
+        f"FROM {CUSTOMER_ROWS}, range(5) AS f(held_out_fold) WHERE (id - held_out_fold) % 5 <> 0",
+        any_dir,
+    )
     assert_groups_follow_recipe(added, rows, "held_out_fold")
 
 
 def test_keyless_rows(spark, any_dir):
     rows = records(
-        f"SELECT row_number() OVER () AS id, is_target AS label, {vector(FLOWER_MEASURES)} AS features FROM flower_measures",
+        f"""SELECT row_number() OVER () AS id, is_target AS label,
+                   {vector(FLOWER_MEASURES)} AS features
+            FROM flower_measures""",
         any_dir,
     )
     found = oversampling.oversample_keyless_rows(spark, any_dir).collect()
@@ -184,7 +219,8 @@ def test_keyless_rows(spark, any_dir):
 
 def test_csv_exports(spark, any_dir):
     rows = records(
-        f"SELECT line_id AS id, is_target AS label, {vector(CUSTOMER_FEATURES)} AS features FROM {EXPORT_NUMBERS}",
+        f"""SELECT line_id AS id, is_target AS label, {vector(CUSTOMER_FEATURES)} AS features
+            FROM {EXPORT_NUMBERS}""",
         any_dir,
     )
     found = text_files.oversample_csv_job(spark, any_dir)
@@ -209,14 +245,18 @@ def test_seed_neighbor_pairs(spark, any_dir):
     assert sorted(pair.cust_no for pair in pairs) == sorted(points)
     for pair in pairs:
         assert (pair.distance, pair.neighbor_no) == lists[pair.cust_no][pair.neighbor_rank - 1]
-        assert (pair.features, pair.neighbor_features) == (points[pair.cust_no], points[pair.neighbor_no])
+        assert (pair.features, pair.neighbor_features) == (
+            points[pair.cust_no],
+            points[pair.neighbor_no],
+        )
     for rank in (1, 2, 3):
         assert_binomial(sum(pair.neighbor_rank == rank for pair in pairs), len(pairs), 1 / 3)
 
 
 def test_seed_sample(spark, any_dir):
     points = records(
-        f"""SELECT id, campaign_id, if(sample_fraction BETWEEN 0 AND 1, sample_fraction, 1) AS fraction
+        f"""SELECT id, campaign_id,
+                   if(sample_fraction BETWEEN 0 AND 1, sample_fraction, 1) AS fraction
             FROM {CONTACT_POINTS} LEFT JOIN campaigns USING (campaign_id)""",
         any_dir,
     )
@@ -229,13 +269,34 @@ def test_seed_sample(spark, any_dir):
 
 def test_feature_profile(spark, any_dir):
     real = list(brute_force.points_of(records(f"FROM {CUSTOMER_ROWS}", any_dir)).values())
-    added = [row.features for row in oversampling.oversample_documented_rounds(spark, any_dir).collect()]
-    profile = {row.feature: row[1:] for row in diagnostics.synthetic_feature_profile(spark, any_dir).collect()}
+    added = [
+        row.features for row in oversampling.oversample_documented_rounds(spark, any_dir).collect()
+    ]
+    profile = {
+        row.feature: row[1:]
+        for row in diagnostics.synthetic_feature_profile(spark, any_dir).collect()
+    }
     assert len(profile) == 12
     for at, name in enumerate(CUSTOMER_FEATURES):
         for found, vectors in ((profile[name][:5], real), (profile[name][5:], added)):
             values = np.array([each[at] for each in vectors])
             if vectors:
-                assert found == pytest.approx((len(values), values.mean(), values.std(), values.min(), values.max()))
+                assert found == pytest.approx(
+                    (len(values), values.mean(), values.std(), values.min(), values.max())
+                )
             else:
                 assert found == (0, None, None, None, None)
+
+
+def test_novelty_report(spark, any_dir):
+    def rounded(vectors):
+        return [tuple(np.rint(np.array(each) * 100)) for each in vectors]
+
+    real = set(rounded(brute_force.points_of(records(f"FROM {CUSTOMER_ROWS}", any_dir)).values()))
+    expected = []
+    for name, recipe in {"balanced": BALANCED, "converging": CONVERGING, "even": EVEN}.items():
+        added = synthetic_rows(read_customer_rows(spark, any_dir), 12, recipe).collect()
+        unknown = [each for each in rounded(row.features for row in added) if each not in real]
+        new = len(set(unknown))
+        expected.append((name, len(added), len(added) - len(unknown), len(unknown) - new, new))
+    assert sorted(diagnostics.synthetic_novelty_report(spark, any_dir).collect()) == expected

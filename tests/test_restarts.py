@@ -1,6 +1,7 @@
 """Stored steps are right, are reused after a stop, and are never reused for other input."""
 
 import json
+from datetime import date
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from counterweight.plans import relabeling, restartable
 from counterweight.plans.inputs_sql import CONTACT_ROWS, CUSTOMER_ROWS
 from counterweight.plans.relabeling_sql import CHANGED_NEIGHBORS, LABEL_MOVEMENTS
 from counterweight.recipe import BALANCED, EVEN
+from counterweight.sources.neighbor_table import NeighborTable
 from counterweight.sources.stored import PeriodTable, StampedTable
 from tests import awkward_tables, brute_force
 from tests.sql import assert_equals_sql, multiset, records
@@ -24,9 +26,12 @@ from tests.synthetic_rules import (
     assert_on_segments,
 )
 
-MONTHLY_ROWS = f"SELECT *, date_trunc('month', contacted_at)::DATE AS month_start FROM {CONTACT_ROWS}"
+MONTHLY_ROWS = f"""
+    SELECT *, date_trunc('month', contacted_at)::DATE AS month_start FROM {CONTACT_ROWS}
+"""
 RELABELLED_ROWS = f"""
-    SELECT id, new_label AS label, features FROM {CUSTOMER_ROWS} JOIN ({LABEL_MOVEMENTS}) ON id = cust_no
+    SELECT id, new_label AS label, features
+    FROM {CUSTOMER_ROWS} JOIN ({LABEL_MOVEMENTS}) ON id = cust_no
 """
 
 
@@ -46,8 +51,10 @@ def test_monthly_sets(spark, any_dir):
 
 
 def test_backfill_builds_only_unfinished_and_changed_months(spark, own_dir, tmp_path):
-    def run():
-        added = restartable.oversample_monthly_backfill(spark, own_dir, str(tmp_path), months_per_commit=1)
+    def run(redo=()):
+        added = restartable.oversample_monthly_backfill(
+            spark, own_dir, str(tmp_path), months_per_commit=1, redo=redo
+        )
         rows = records(f"{MONTHLY_ROWS} WHERE contacted_at IS NOT NULL", own_dir)
         assert_groups_follow_recipe(as_added(added, "contact_id"), rows, "month_start")
         assert spark.read.parquet(str(tmp_path)).where("round_no = 0").count() == len(rows)
@@ -62,6 +69,9 @@ def test_backfill_builds_only_unfinished_and_changed_months(spark, own_dir, tmp_
     keep_rows(own_dir, "campaign_contacts", pc.day(pc.field("contacted_at")) != 5)
     run()
     assert files_in(january) == finished and files_in(february) != before_change
+    after_change = files_in(february)
+    run(redo=[date(2025, 1, 1)])
+    assert files_in(january) != finished and files_in(february) == after_change
 
 
 def test_replicates(spark, any_dir):
@@ -92,16 +102,30 @@ def test_replicates_reuse_only_what_fits(spark, own_dir, tmp_path):
 def test_passes_go_on_until_the_gate_closes(spark, any_dir, tmp_path):
     rows = records(f"FROM {CUSTOMER_ROWS}", any_dir)
     (minority, other), points = brute_force.class_sizes(rows), len(brute_force.points_of(rows))
-    passes = sorted(restartable.oversample_until_gate_closes(spark, any_dir, str(tmp_path)).collect())
+    passes = sorted(
+        restartable.oversample_until_gate_closes(spark, any_dir, str(tmp_path)).collect()
+    )
     table = [row.asDict() for row in spark.read.parquet(str(tmp_path / "table")).collect()]
-    assert len({row["id"] for row in table}) == len(table) == len(rows) + sum(each.n_added for each in passes)
+    assert len({row["id"] for row in table}) == len(table) == len(rows) + sum(
+        each.n_added for each in passes
+    )
     for pass_no, each in enumerate(passes, 1):
         added = each.n_seeds * (-(-(other - minority) // minority) + 1)
-        assert each == (pass_no, minority, other, points, each.n_seeds, added, (minority + added) / other)
+        assert each == (
+            pass_no,
+            minority,
+            other,
+            points,
+            each.n_seeds,
+            added,
+            (minority + added) / other,
+        )
         assert (each.ratio_after >= 0.3) == (pass_no == len(passes))
         made = as_added(spark.read.parquet(str(tmp_path / f"pass_{pass_no}")), "id")
         made = [{**row, "id": row["id"].rsplit("/", 2)[0]} for row in made]
-        assert_follow_recipe(made, [row for row in table if row["pass_no"] < pass_no], restartable.GENTLE)
+        assert_follow_recipe(
+            made, [row for row in table if row["pass_no"] < pass_no], restartable.GENTLE
+        )
         minority, points = minority + added, points + added
     assert bool(passes) == bool(rows)
 
@@ -109,7 +133,9 @@ def test_passes_go_on_until_the_gate_closes(spark, any_dir, tmp_path):
 def test_passes_resume(spark, awkward_dir, tmp_path):
     def run(output):
         recipe = restartable.GENTLE.but(fraction=0.06)
-        return restartable.oversample_until_gate_closes(spark, awkward_dir, output, recipe).collect()
+        return restartable.oversample_until_gate_closes(
+            spark, awkward_dir, output, recipe
+        ).collect()
 
     with stop_at(StampedTable, "write", call=2), pytest.raises(Stop):
         run(str(tmp_path))
@@ -123,12 +149,18 @@ def test_label_merge_can_stop_and_be_repeated(spark, awkward_dir, tmp_path):
     report = json.loads((tmp_path / "_REPORT.json").read_text())
     minority, other = brute_force.class_sizes(records(RELABELLED_ROWS, awkward_dir))
     assert report["ratio_after"] == minority / other != report["ratio_before"]
-    assert {row.cust_no for row in spark.read.parquet(str(tmp_path / "unlisted")).collect()} == {9_999}
+    assert {
+        row.cust_no for row in spark.read.parquet(str(tmp_path / "unlisted")).collect()
+    } == {9_999}
 
     # Made up for the test: what a write that was cut off leaves behind.
     (tmp_path / "customers" / "batch_no=2").mkdir()
     (tmp_path / "customers" / "batch_no=2" / "part-00000.parquet").write_text("cut off")
-    assert_equals_sql(relabeling.merge_label_updates(spark, awkward_dir, str(tmp_path)), LABEL_MOVEMENTS, awkward_dir)
+    assert_equals_sql(
+        relabeling.merge_label_updates(spark, awkward_dir, str(tmp_path)),
+        LABEL_MOVEMENTS,
+        awkward_dir,
+    )
     original = spark.read.parquet(f"{awkward_dir}/cust_features.parquet").drop("is_target")
     merged = spark.read.parquet(str(tmp_path / "customers" / "batch_no=2")).select(original.columns)
     assert multiset(merged.collect()) == multiset(original.collect())
@@ -144,7 +176,7 @@ def test_updates_may_come_in_any_batches(spark, awkward_dir):
 
 def test_refreshed_neighbors_equal_a_fresh_search_and_stay_so(spark, awkward_dir, tmp_path):
     expected = brute_force.nearest(brute_force.points_of(records(RELABELLED_ROWS, awkward_dir)), 3)
-    table = relabeling.NeighborTable(spark, str(tmp_path))
+    table = NeighborTable(spark, str(tmp_path), 3)
     for _ in range(2):
         changes = relabeling.knn_refresh_after_relabel(spark, awkward_dir, str(tmp_path))
         assert_equals_sql(changes, CHANGED_NEIGHBORS, awkward_dir)
@@ -152,6 +184,15 @@ def test_refreshed_neighbors_equal_a_fresh_search_and_stay_so(spark, awkward_dir
     assert table.log.latest().isEmpty()
 
 
+def test_neighbor_table_follows_points_that_move_vanish_and_return(spark, tmp_path):
+    table = NeighborTable(spark, str(tmp_path), 2)
+    line = {key: [float(key)] for key in range(8)}
+    for points in (line, {**line, 0: [7.5]}, {3: [3.0]}, line):
+        table.refresh(spark.createDataFrame(points.items(), "id long, features array<double>"))
+        stored = {row.id: row.neighbors for row in table.lists().collect()}
+        assert stored == brute_force.nearest(points, 2)
+
+
 def test_repaired_table_keeps_valid_rows_and_is_balanced(spark, any_dir, tmp_path):
     rows = records(RELABELLED_ROWS, any_dir)
     points = brute_force.points_of(rows)
@@ -161,14 +202,20 @@ def test_repaired_table_keeps_valid_rows_and_is_balanced(spark, any_dir, tmp_pat
 
     synthetic = as_added(repaired, "cust_no", "neighbor_no")
     assert len({(row["id"], row["round_no"]) for row in synthetic}) == len(synthetic)
-    assert len({row["along"] for row in synthetic}) == sum(brute_force.rows_per_point(rows, "exact").values())
+    assert len({row["along"] for row in synthetic}) == sum(
+        brute_force.rows_per_point(rows, "exact").values()
+    )
     assert_on_segments(synthetic, points)
     by_origin, lists = brute_force.grouped(synthetic, "origin"), brute_force.nearest(points, 3)
-    assert all(row["neighbor_id"] in [key for _, key in lists[row["id"]]] for row in by_origin["added"])
+    assert all(
+        row["neighbor_id"] in [key for _, key in lists[row["id"]]] for row in by_origin["added"]
+    )
 
     before = as_added(spark.read.parquet(str(tmp_path / "table" / "batch_no=0")), "id")
     valid = [row for row in before if row["id"] in points and row["neighbor_id"] in points]
-    assert sorted(row["along"] for row in by_origin["kept"]) == sorted(row["along"] for row in valid)
+    assert sorted(row["along"] for row in by_origin["kept"]) == sorted(
+        row["along"] for row in valid
+    )
     assert spark.read.parquet(str(tmp_path / "deleted")).count() == len(before) - len(valid)
 
     again = relabeling.synthetic_refresh_after_relabel(spark, any_dir, str(tmp_path))
@@ -178,8 +225,12 @@ def test_repaired_table_keeps_valid_rows_and_is_balanced(spark, any_dir, tmp_pat
 @pytest.mark.parametrize(("minority", "kept"), [(10, 40), (20, 0)])
 def test_repair_retires_rows_that_are_no_longer_needed(spark, minority, kept):
     def rows(count):
-        return spark.range(60).selectExpr("id", f"int(id < {count}) AS label", "array(sqrt(id)) AS features")
+        return spark.range(60).selectExpr(
+            "id", f"int(id < {count}) AS label", "array(sqrt(id)) AS features"
+        )
 
-    repair = repair_synthetic_rows(synthetic_rows(rows(4), 1, BALANCED), rows(minority), 1, BALANCED)
+    repair = repair_synthetic_rows(
+        synthetic_rows(rows(4), 1, BALANCED), rows(minority), 1, BALANCED
+    )
     assert (repair.kept.count(), repair.added.count()) == (kept, 0)
     assert repair.deleted.groupBy("reason").count().collect() == [("surplus", 52 - kept)]

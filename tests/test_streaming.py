@@ -22,7 +22,8 @@ from tests.synthetic_rules import as_added, assert_groups_follow_recipe, assert_
 
 IS_LATE = "logged_at > contacted_at + INTERVAL 72 HOUR"
 WEEKLY_ROWS = f"""
-    SELECT *, date_trunc('week', contacted_at)::DATE AS week_start FROM {CONTACT_ROWS} WHERE NOT {IS_LATE}
+    SELECT *, date_trunc('week', contacted_at)::DATE AS week_start
+    FROM {CONTACT_ROWS} WHERE NOT {IS_LATE}
 """
 
 
@@ -52,7 +53,9 @@ class Feeds:
     def assert_late_contacts_set_aside(self):
         late = records(f"FROM {CONTACT_ROWS} WHERE {IS_LATE}", self.data_dir)
         stored = self.spark.read.parquet(f"{self.output}/late").collect()
-        assert late and sorted(row.contact_id for row in stored) == sorted(row["id"] for row in late)
+        assert late and sorted(row.contact_id for row in stored) == sorted(
+            row["id"] for row in late
+        )
 
 
 @pytest.fixture
@@ -88,16 +91,26 @@ def test_contact_jobs_are_right_after_every_run(feeds, job_class, sql, writes):
 def test_export_ingestion(spark, feeds):
     for thirds in ([1], [2, 0], []):
         feeds.deliver("cust_csv_lines", *thirds)
-        prepared = streaming.ExportIngestion(feeds.stream("cust_csv_lines"), feeds.output).catch_up()
+        prepared = streaming.ExportIngestion(
+            feeds.stream("cust_csv_lines"), feeds.output
+        ).catch_up()
         assert_equals_sql(prepared, final_results_sql.PREPARED_EXPORTS, feeds.data_dir)
     unusable = {row.line_id for row in prepared.where("row_kind = 'unusable'").collect()}
-    lines = [list(row.values()) for row in feeds.tables["cust_csv_lines"].to_pylist() if row["line_id"] in unusable]
-    assert lines and multiset(spark.read.parquet(f"{feeds.output}/quarantine").collect()) == multiset(lines)
+    lines = [
+        list(row.values())
+        for row in feeds.tables["cust_csv_lines"].to_pylist()
+        if row["line_id"] in unusable
+    ]
+    assert lines and multiset(
+        spark.read.parquet(f"{feeds.output}/quarantine").collect()
+    ) == multiset(lines)
 
 
 def test_outcomes_may_arrive_before_or_long_after_their_scores(feeds):
     def job():
-        return streaming.OutcomeConfusion(feeds.stream("model_scores"), feeds.stream("label_updates"), feeds.output)
+        return streaming.OutcomeConfusion(
+            feeds.stream("model_scores"), feeds.stream("label_updates"), feeds.output
+        )
 
     feeds.deliver("model_scores", 0)
     feeds.deliver("label_updates", 2, 0)
@@ -110,7 +123,9 @@ def test_outcomes_may_arrive_before_or_long_after_their_scores(feeds):
 
 def test_rows_for_arriving_seeds(spark, any_dir):
     training = records(f"FROM {CUSTOMER_ROWS}", any_dir)
-    points, amounts = brute_force.points_of(training), set(brute_force.rows_per_point(training).values())
+    points, amounts = brute_force.points_of(training), set(
+        brute_force.rows_per_point(training).values()
+    )
     seeds = {row["line_id"]: row["features"] for row in records(EXPORTED_POINTS, any_dir)}
     added = as_added(streaming.stream_oversample_new_rows(spark, any_dir), "line_id", "neighbor_no")
     assert_on_segments(added, points, seeds)
@@ -151,12 +166,27 @@ def test_weekly_rows_ignore_batches(spark, feeds, awkward_dir):
 
 def contacts(feeds, first_id, labels, day=0):
     at = awkward_tables.MONDAY + timedelta(days=day)
-    common = {"discount_pct": 0, "talk_seconds": 0, "prior_contacts": 0, "days_since_last": 0, "engagement": 0}
+    common = {
+        "discount_pct": 0,
+        "talk_seconds": 0,
+        "prior_contacts": 0,
+        "days_since_last": 0,
+        "engagement": 0,
+    }
     rows = [
-        {"contact_id": key, "offer_value": key, "is_target": label, "contacted_at": at, "logged_at": at, **common}
+        {
+            "contact_id": key,
+            "offer_value": key,
+            "is_target": label,
+            "contacted_at": at,
+            "logged_at": at,
+            **common,
+        }
         for key, label in enumerate(labels, first_id)
     ]
-    feeds.deliver_rows("campaign_contacts", pa.Table.from_pylist(rows, feeds.tables["campaign_contacts"].schema))
+    feeds.deliver_rows(
+        "campaign_contacts", pa.Table.from_pylist(rows, feeds.tables["campaign_contacts"].schema)
+    )
 
 
 def test_a_week_waits_for_late_contacts_and_is_emptied_if_its_gate_closes(feeds):
@@ -184,7 +214,11 @@ def test_top_up_balances_the_table_after_every_batch(feeds):
     assert multiset(table.where("batch_no = 0").collect()) == multiset(first)
 
     rows = records(f"SELECT id, label, features FROM {CONTACT_ROWS}", feeds.data_dir)
-    real = table.where("round_no = 0").selectExpr("contact_id AS id", "is_target AS label", "features", "batch_no").collect()
+    real = (
+        table.where("round_no = 0")
+        .selectExpr("contact_id AS id", "is_target AS label", "features", "batch_no")
+        .collect()
+    )
     assert multiset(row[:3] for row in real) == multiset(list(row.values()) for row in rows)
     added = brute_force.grouped(as_added(table, "contact_id"), "batch_no")
     for batch_no in range(3):
@@ -194,7 +228,9 @@ def test_top_up_balances_the_table_after_every_batch(feeds):
         points = brute_force.points_of(so_far)
         lists = brute_force.nearest(points, 3)
         assert_on_segments(added[batch_no], points)
-        assert all(row["neighbor_id"] in [key for _, key in lists[row["id"]]] for row in added[batch_no])
+        assert all(
+            row["neighbor_id"] in [key for _, key in lists[row["id"]]] for row in added[batch_no]
+        )
 
 
 def test_top_up_waits_for_points_and_for_the_majority_to_catch_up(feeds):

@@ -24,21 +24,46 @@ def write_flowers(path, delimiter=","):
 
 
 def lines_in(folder):
-    return [line for path in sorted(folder.glob("part-*")) for line in path.read_text().splitlines()]
+    return [
+        line for path in sorted(folder.glob("part-*")) for line in path.read_text().splitlines()
+    ]
 
 
 @pytest.mark.parametrize("delimiter", [",", ";", "\t", "|", "^"])
 def test_fields_are_split_as_by_the_standard_library(spark, delimiter):
-    lines = ['a,b', ',,', ',"x",', '"1,2",3', '"say ""hi""",', '5",6"', 'a,"open, to the end', '""', " a , b "]
+    lines = [
+        'a,b',
+        ',,',
+        ',"x",',
+        '"1,2",3',
+        '"say ""hi""",',
+        '5",6"',
+        'a,"open, to the end',
+        '""',
+        " a , b ",
+    ]
     lines = [line.replace(",", delimiter) for line in lines]
-    found = spark.createDataFrame(zip(lines), "line string").select(split_fields(F.col("line"), delimiter))
-    assert [row[0] for row in found.collect()] == [next(csv.reader([line], delimiter=delimiter)) for line in lines]
+    found = spark.createDataFrame(zip(lines), "line string").select(
+        split_fields(F.col("line"), delimiter)
+    )
+    assert [row[0] for row in found.collect()] == [
+        next(csv.reader([line], delimiter=delimiter)) for line in lines
+    ]
 
 
 def test_types_are_inferred_strictly(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('small,large,real,wide,nan,none\n+1,2147483648,1,３,NaN,\n" 2 ",1,1e3,4,1,\n')
+    (tmp_path / "a.csv").write_text(
+        'small,large,real,wide,nan,none\n+1,2147483648,1,３,NaN,\n" 2 ",1,1e3,4,1,\n'
+    )
     typed = with_inferred_types(read_records(spark, str(tmp_path)))
-    assert [kind for _, kind in typed.dtypes] == ["int", "bigint", "double", "string", "string", "string"]
+    assert [kind for _, kind in typed.dtypes] == [
+        "int",
+        "bigint",
+        "double",
+        "string",
+        "string",
+        "string",
+    ]
     assert typed.collect() == [(1, 2**31, 1.0, "３", "NaN", None), (2, 1, 1000.0, "4", "1", None)]
 
 
@@ -48,28 +73,68 @@ def test_csv_is_rebalanced_alike_for_any_delimiter(spark, tmp_path):
     header, *with_commas = lines_in(output)
     assert header == "IS_TARGET,length,width" and len(with_commas) == 106
     report = json.loads((output / "_REPORT.json").read_text())
-    assert (report["n_minority"], report["n_other"], report["n_seeds"], report["n_added"]) == (4, 50, 4, 52)
-
-    main(["oversample", write_flowers(tmp_path / "b.csv", ";"), str(output), "--single-file", "--delimiter", ";"])
+    assert (
+        report["n_minority"],
+        report["n_other"],
+        report["n_seeds"],
+        report["n_added"],
+    ) == (4, 50, 4, 52)
+
+    main(
+        [
+            "oversample",
+            write_flowers(tmp_path / "b.csv", ";"),
+            str(output),
+            "--single-file",
+            "--delimiter",
+            ";",
+        ]
+    )
     assert sorted(line.replace(";", ",") for line in lines_in(output)[1:]) == sorted(with_commas)
 
 
 def test_points_of_a_csv_file(spark, tmp_path):
     source = tmp_path / "a.csv"
     source.write_text("x;is_target;y\n1;1;2\n1;1.0;2\nn/a;1;3\n4;0;5\n")
-    main(["points", str(source), str(tmp_path / "out"), "--delimiter", ";", "--quarantine", str(tmp_path / "aside")])
-    assert sorted(spark.read.parquet(str(tmp_path / "out")).collect()) == [(1, 1, [1, 2]), (2, 1, [1, 2])]
+    main(
+        [
+            "points",
+            str(source),
+            str(tmp_path / "out"),
+            "--delimiter",
+            ";",
+            "--quarantine",
+            str(tmp_path / "aside"),
+        ]
+    )
+    assert sorted(spark.read.parquet(str(tmp_path / "out")).collect()) == [
+        (1, 1, [1, 2]),
+        (2, 1, [1, 2]),
+    ]
     assert spark.read.parquet(str(tmp_path / "aside")).collect() == [("n/a", "1", "3")]
 
 
 def test_file_without_header(spark, tmp_path):
     source = tmp_path / "a.txt"
     source.write_text("1|0|0\n 1 | 2|2\n" + "0|5|5\n" * 10 + "\n1|2\n1|2|3|4\n1|?|3\n")
-    options = ["--features", "2", "--delimiter", "|", "--sizing", "exact", "--quarantine", str(tmp_path / "aside")]
+    options = [
+        "--features",
+        "2",
+        "--delimiter",
+        "|",
+        "--sizing",
+        "exact",
+        "--quarantine",
+        str(tmp_path / "aside"),
+    ]
     main(["oversample", str(source), str(tmp_path / "out"), *options])
     rows = [tuple(map(float, line.split("|"))) for line in lines_in(tmp_path / "out")]
-    assert rows.count((0, 5, 5)) == sum(label == 1 and 0 <= x == y <= 2 for label, x, y in rows) == 10
-    reasons = dict(spark.read.parquet(str(tmp_path / "aside")).select("line_text", "reason").collect())
+    assert rows.count((0, 5, 5)) == sum(
+        label == 1 and 0 <= x == y <= 2 for label, x, y in rows
+    ) == 10
+    reasons = dict(
+        spark.read.parquet(str(tmp_path / "aside")).select("line_text", "reason").collect()
+    )
     assert reasons == {"": "empty", "1|2": "short", "1|2|3|4": "long", "1|?|3": "not_a_number"}
 
 
@@ -86,16 +151,22 @@ def test_outputs_never_replace_the_input_or_other_files(spark, tmp_path):
 
 def test_malformed_lines_are_quarantined(spark, awkward_dir, tmp_path):
     files = preparation.csv_line_validation(spark, awkward_dir, str(tmp_path)).collect()
-    counts = [(row.file_name, shape, row[f"n_{shape}"]) for row in files for shape in ("short", "long")]
+    counts = [
+        (row.file_name, shape, row[f"n_{shape}"]) for row in files for shape in ("short", "long")
+    ]
     quarantined = spark.read.parquet(str(tmp_path)).groupBy("file_name", "reason").count()
     assert multiset(quarantined.collect()) == multiset(each for each in counts if each[2])
 
 
-def test_unusable_customers_are_quarantined_whole_and_can_fail_the_run(spark, awkward_dir, tmp_path):
+def test_unusable_customers_are_quarantined_whole_and_can_fail_the_run(
+    spark, awkward_dir, tmp_path
+):
     with pytest.raises(ValueError, match="unusable"):
         preparation.validate_minority_features(spark, awkward_dir, str(tmp_path), strict=True)
     listed = preparation.validate_minority_features(spark, awkward_dir)
-    whole = spark.read.parquet(f"{awkward_dir}/cust_features.parquet").join(listed, "cust_no", "left_semi")
+    whole = spark.read.parquet(f"{awkward_dir}/cust_features.parquet").join(
+        listed, "cust_no", "left_semi"
+    )
     assert multiset(spark.read.parquet(str(tmp_path)).collect()) == multiset(whole.collect())
 
 

@@ -23,7 +23,9 @@ def trainable(table, folder):
 
 def feature_aucs(rows):
     is_positive = [row["label"] == 1 for row in rows]
-    return np.array([brute_force.auc(values, is_positive) for values in zip(*(row["features"] for row in rows))])
+    return np.array(
+        [brute_force.auc(values, is_positive) for values in zip(*(row["features"] for row in rows))]
+    )
 
 
 def best_direction(aucs):
@@ -41,10 +43,17 @@ def test_comparison_with_and_without(spark, data_dir, tmp_path):
     assert len(results) == 10 and len(scores) == 2 * len(rows)
     for result in results:
         held_out = [row for row in rows if row["id"] % 5 == result.fold]
-        added = sum(brute_force.rows_per_point([row for row in rows if row["id"] % 5 != result.fold]).values())
+        added = sum(
+            brute_force.rows_per_point(
+                [row for row in rows if row["id"] % 5 != result.fold]
+            ).values()
+        )
         own = [row for row in scores if (row.fold, row.arm) == (result.fold, result.arm)]
         assert (result.positives, result.negatives) == brute_force.class_sizes(held_out)
-        assert (result.tp + result.fn, result.fp + result.tn) == (result.positives, result.negatives)
+        assert (result.tp + result.fn, result.fp + result.tn) == (
+            result.positives,
+            result.negatives,
+        )
         assert result.n_added == (added if result.arm == "oversampled" else 0)
         assert result.tp == sum(row.is_positive and row.score >= 0.5 for row in own)
         assert result.auc == pytest.approx(auc_of(own))
@@ -62,12 +71,19 @@ def test_no_held_out_row_reaches_a_training_set(spark, monkeypatch):
     seen = []
 
     def record(learner, training_sets):
-        seen.extend(np.array([row.inputs.toArray() for row in rows.collect()]) for rows in training_sets)
+        seen.extend(
+            np.array([row.inputs.toArray() for row in rows.collect()]) for rows in training_sets
+        )
         return [None] * len(training_sets)
 
     monkeypatch.setattr(Learner, "fit_all", record)
     rows = [(key, int(key < 10), np.eye(5)[key % 5].tolist()) for key in range(100)]
-    experiments.cross_validate(spark.createDataFrame(rows, "id long, label int, features array<double>"), 5, EVEN, Learner(5))
+    experiments.cross_validate(
+        spark.createDataFrame(rows, "id long, label int, features array<double>"),
+        5,
+        EVEN,
+        Learner(5),
+    )
     assert [len(features) for features in seen] == [80, 144] * 5
     assert not any(features[:, at // 2].any() for at, features in enumerate(seen))
 
@@ -85,8 +101,14 @@ def test_saved_model_scores_every_usable_customer(spark, data_dir, tmp_path):
     assert auc > best_direction(feature_aucs(trainable(CUSTOMER_ROWS, data_dir)))
     assert np.mean([row.predicted for row in judged if row.is_target == 1]) >= 0.5
 
-    one = read_customer_rows(spark, data_dir).where(F.col("id") == judged[0].cust_no).select("features")
-    assert score_rows(PipelineModel.load(str(tmp_path / "model")), one).first().score == judged[0].score
+    one = (
+        read_customer_rows(spark, data_dir)
+        .where(F.col("id") == judged[0].cust_no)
+        .select("features")
+    )
+    assert score_rows(
+        PipelineModel.load(str(tmp_path / "model_1")), one
+    ).first().score == judged[0].score
 
 
 def test_tuning(spark, data_dir, tmp_path):
@@ -95,24 +117,30 @@ def test_tuning(spark, data_dir, tmp_path):
     amounts = list(brute_force.rows_per_point([row for row in rows if row["id"] % 5]).values())
     results = training.tune_neighbors_and_fraction(spark, data_dir, str(tmp_path)).collect()
     scores = spark.read.parquet(str(tmp_path / "scores")).collect()
-    assert sorted(row[:2] for row in results) == [(k, fraction) for k in (1, 3, 5) for fraction in (0.5, 1)]
+    assert sorted(row[:2] for row in results) == [
+        (k, fraction) for k in (1, 3, 5) for fraction in (0.5, 1)
+    ]
     for result in results:
         assert_binomial(result.n_seeds, len(amounts), result.fraction)
         assert result.n_added == result.n_seeds * amounts[0]
         assert (result.positives, result.negatives) == brute_force.class_sizes(held_out)
-        assert result.auc == pytest.approx(auc_of([row for row in scores if (row.k, row.fraction) == result[:2]]))
+        assert result.auc == pytest.approx(
+            auc_of([row for row in scores if (row.k, row.fraction) == result[:2]])
+        )
 
     (best,) = [row for row in results if row.is_best]
     assert best.auc == max(row.auc for row in results) > best_direction(feature_aucs(held_out))
-    recipe = json.loads((tmp_path / "best_recipe.json").read_text())
+    recipe = json.loads((tmp_path / "best_model_1" / "recipe.json").read_text())
     assert (recipe["k"], recipe["fraction"]) == best[:2]
-    assert PipelineModel.load(str(tmp_path / "best_model"))
+    assert PipelineModel.load(str(tmp_path / "best_model_1"))
 
 
 def test_campaign_models(spark, data_dir):
     campaigns = brute_force.grouped(trainable(CONTACT_ROWS, data_dir), "campaign_id")
     campaigns.pop(None)
-    results = brute_force.grouped(training.per_campaign_models(spark, data_dir).collect(), "campaign_id")
+    results = brute_force.grouped(
+        training.per_campaign_models(spark, data_dir).collect(), "campaign_id"
+    )
     weights, aucs, single_aucs, flagged = [], [], [], 0
     for campaign, rows in campaigns.items():
         held_out, own = [row for row in rows if row["id"] % 5 == 0], results[campaign]
@@ -132,9 +160,13 @@ def test_grouped_models_are_at_their_own_optimum_even_if_separable(spark):
     random = np.random.default_rng(5)
     features = random.normal(size=(300, 2)) * [1, 1e9]
     labels = {"noisy": features[:, 0] > random.normal(size=300), "separable": features[:, 0] < 0}
-    rows = [(group, each.tolist(), bool(y)) for group, ys in labels.items() for each, y in zip(features, ys)]
+    rows = [
+        (group, each.tolist(), bool(y))
+        for group, ys in labels.items()
+        for each, y in zip(features, ys)
+    ]
     frame = spark.createDataFrame(rows, "site string, features array<double>, is_positive boolean")
-    inputs = np.column_stack([np.ones(300), np.arcsinh(features)])
+    inputs = np.column_stack([np.ones(300), np.sign(features) * np.log1p(np.abs(features))])
     models = fit_per_group(frame, ["site"], 2).frame.collect()
     assert len(models) == 2
     for model in models:
@@ -158,9 +190,15 @@ def test_empty_tables(spark, empty_dir, job, rows):
 
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_single_class(spark, awkward_dir, tmp_path, label):
-    customers = spark.read.parquet(f"{awkward_dir}/cust_features.parquet").where("cust_no % 5 IN (0, 1)")
-    customers.withColumn("is_target", F.lit(label)).write.parquet(str(tmp_path / "cust_features.parquet"))
-    assert not any(row.scored for row in training.train_save_and_score(spark, str(tmp_path)).collect())
+    customers = spark.read.parquet(
+        f"{awkward_dir}/cust_features.parquet"
+    ).where("cust_no % 5 IN (0, 1)")
+    customers.withColumn("is_target", F.lit(label)).write.parquet(
+        str(tmp_path / "cust_features.parquet")
+    )
+    assert not any(
+        row.scored for row in training.train_save_and_score(spark, str(tmp_path)).collect()
+    )
     results = training.compare_with_without(spark, str(tmp_path)).collect()
     assert len(results) == 4
     assert all(row.auc is None and row.n_added == row.fn == row.fp == 0 for row in results)
