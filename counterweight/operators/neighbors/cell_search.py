@@ -36,12 +36,15 @@ def nearest_in_cell(
     ``own`` position. Unfilled places hold the position ``len(points)``.
     """
     shortlists = _Shortlists(probes, points, min(k, len(points)), radii, own)
-    if len(points) <= LEAF_ROWS:
-        shortlists.offer(np.arange(len(probes)), np.arange(len(points)))
+    eligible = _first_copies(points, k + 1)
+    if len(eligible) <= LEAF_ROWS:
+        shortlists.offer(np.arange(len(probes)), eligible)
         return shortlists.positions, shortlists.distances
 
-    forest = Forest.of([grow_tree(points, _lots(points), max(LEAF_ROWS, 8 * k))])
-    members = dict(positions_by_value(_descent(forest, points).home()[0]))
+    candidates = points[eligible]
+    forest = Forest.of([grow_tree(candidates, _lots(candidates), max(LEAF_ROWS, 8 * k))])
+    leaf_of, _ = _descent(forest, candidates).home()
+    members = {leaf: eligible[at] for leaf, at in positions_by_value(leaf_of)}
     descent = _descent(forest, probes)
     home, _ = descent.home()
     for leaf, rows in positions_by_value(home):
@@ -113,6 +116,14 @@ class _Shortlists:
         return np.sqrt(np.cumsum(squares, axis=1)[:, -1])
 
 
+def _first_copies(points: np.ndarray, copies: int) -> np.ndarray:
+    """The positions of all points but those that have ``copies`` equal ones before them."""
+    as_bytes = np.ascontiguousarray(points).view(f"S{points[0].nbytes}").ravel()
+    order = np.argsort(as_bytes, kind="stable")
+    surplus = order[copies:][as_bytes[order[copies:]] == as_bytes[order[:-copies]]]
+    return np.delete(np.arange(len(points)), surplus)
+
+
 def _understated_squares(vectors: np.ndarray) -> np.ndarray:
     """Squared lengths, lowered by more than rounding can add; NaN where they overflow."""
     squares = np.einsum("ij,ij->i", vectors, vectors)

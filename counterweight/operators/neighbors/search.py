@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from counterweight.operators.neighbors.cell_search import nearest_in_cell
 from counterweight.operators.neighbors.cells import CELL, MARGIN, Level, cut_into_cells
-from counterweight.operators.skew import task_count
+from counterweight.operators.skew import hot_keys, task_count
 from counterweight.operators.tiles import FEWEST_ROWS_PER_TASK, Tiles, matrix, ragged
 from counterweight.workspace import checkpoint
 
@@ -64,11 +64,11 @@ class NeighborIndex:
         self.size, self._largest_group, most_k = _census(self.points, by, self._k)
 
         columns = dict.fromkeys([*by, "id", "features", *carry])
-        targets = self.points.select(*columns, self._first_cell.alias(CELL))
-        self._targets = _without_surplus_copies(targets, by, most_k + 1)
+        self._targets = self.points.select(*columns, self._first_cell.alias(CELL))
         self._levels: list[Level] = []
         if self._largest_group > CELL_ROWS:
-            self._targets, self._levels = cut_into_cells(self._targets, CELL_ROWS)
+            thinned = _without_large_clumps(self._targets, by, most_k + 1)
+            self._targets, self._levels = cut_into_cells(thinned, CELL_ROWS)
 
     def among_points(self, where: Column | None = None) -> DataFrame:
         """The points, or those that satisfy ``where``, each with its nearest other points."""
@@ -209,14 +209,23 @@ def _census(points: DataFrame, by: Sequence[str], k: Column) -> tuple[int, int,
     return size, largest_group, most_k
 
 
-def _without_surplus_copies(points: DataFrame, by: Sequence[str], copies: int) -> DataFrame:
-    """Spark applies this limit before the shuffle as well, so a huge clump never gathers."""
-    equal = Window.partitionBy(F.xxhash64("features"), *by, "features").orderBy("id")
-    return (
-        points.withColumn("_copy", F.row_number().over(equal))
-        .where(f"_copy <= {copies}")
-        .drop("_copy")
+def _without_large_clumps(points: DataFrame, by: Sequence[str], copies: int) -> DataFrame:
+    """Cut each clump of equal points that would crowd a cell down to its lowest ids.
+
+    Spark applies the limit before the shuffle as well, so a clump never gathers in one task.
+    """
+    hashed = points.withColumn("_clump", F.xxhash64(CELL, "features"))
+    clumps = hot_keys(hashed, ["_clump"], CELL_ROWS // 8)
+    if not clumps.rows:
+        return points
+    equal = Window.partitionBy("_clump", *by, "features").orderBy("id")
+    lowest = (
+        hashed.join(clumps.for_join(), "_clump", "left_semi")
+        .withColumn("_copy", F.row_number().over(equal))
+        .where(F.col("_copy") <= copies)
     )
+    scattered = hashed.join(clumps.for_join(), "_clump", "left_anti")
+    return scattered.select(*points.columns).union(lowest.select(*points.columns))
 
 
 def _lists(

@@ -6,20 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    NullType,
-    NumericType,
-    StringType,
-    StructField,
-    TimestampType,
-)
+from pyspark.sql.types import BooleanType, NullType, NumericType, StringType, TimestampType
 
 from counterweight.functions.columns import computed_once, quoted
 from counterweight.functions.numbers import parse_number, value_problem
 from counterweight.functions.vectors import all_finite, as_vector
 from counterweight.operators.balance import finite_rows, is_minority, minority_points
 from counterweight.operators.keys import key_rows
+from counterweight.workspace import checkpoint
 
 
 class TrainingTable:
@@ -54,8 +48,7 @@ class TrainingTable:
             raise ValueError("there must be features, and neither label nor id can be one of them")
 
         ids = [quoted(self.id)] if self.id else []
-        numbers = [_as_double(table.schema[name]) for name in (self.label, *self.features)]
-        self.numbers = table.select(*ids, *numbers)
+        self.numbers = table.select(*ids, *map(self._number, (self.label, *self.features)))
 
     def prepared(self) -> DataFrame:
         """The label and the features of every row."""
@@ -78,13 +71,15 @@ class TrainingTable:
             points = key_rows(points).drop("copy_no")
         return points if partitions is None else points.repartition(partitions, "id")
 
+    def minority(self) -> TrainingTable:
+        """Only the minority rows, read once, so that further steps do not scan the whole table."""
+        rows = checkpoint(self._given_minority())
+        return TrainingTable(rows, self.label, self.id, self.features, self.minority_value)
+
     def unusable(self) -> DataFrame:
         """The minority rows that cannot be points, whole and as they were given."""
-        label, *features = (
-            _as_double(self.table.schema[name]) for name in (self.label, *self.features)
-        )
-        minority = self.table.where(label == self.minority_value)
-        minority = minority.withColumn("_vector", computed_once(F.array(*features)))
+        vector = computed_once(F.array(*map(self._number, self.features)))
+        minority = self._given_minority().withColumn("_vector", vector)
         return minority.where(~all_finite("_vector")).drop("_vector")
 
     def unusable_values(self) -> DataFrame:
@@ -97,6 +92,18 @@ class TrainingTable:
             value_problem(F.col("value")).alias("problem"),
         ).where("problem IS NOT NULL")
 
+    def _given_minority(self) -> DataFrame:
+        return self.table.where(self._number(self.label) == self.minority_value)
+
+    def _number(self, name: str) -> Column:
+        """Text that is no number becomes null, true 1, false 0, a timestamp its epoch seconds."""
+        kind = self.table.schema[name].dataType
+        if isinstance(kind, StringType):
+            return parse_number(name).alias(name)
+        if isinstance(kind, (NumericType, BooleanType, TimestampType, NullType)):
+            return F.expr(f"double({quoted(name)}) AS {quoted(name)}")
+        raise ValueError(f"column {name!r} of type {kind.simpleString()} cannot become a number")
+
 
 def prepare(
     table: DataFrame,
@@ -115,14 +122,3 @@ def _find_column(table: DataFrame, name: str, role: str) -> str:
         if column.lower() == name.lower():
             return column
     raise ValueError(f"the {role} column {name!r} is not among {table.columns}")
-
-
-def _as_double(field: StructField) -> Column:
-    """Text that is no number becomes null, true 1, false 0 and a timestamp its epoch seconds."""
-    if isinstance(field.dataType, StringType):
-        return parse_number(field.name).alias(field.name)
-    if isinstance(field.dataType, (NumericType, BooleanType, TimestampType, NullType)):
-        return F.expr(f"double({quoted(field.name)}) AS {quoted(field.name)}")
-    raise ValueError(
-        f"column {field.name!r} of type {field.dataType.simpleString()} cannot become a number"
-    )

@@ -21,11 +21,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Rebalanced:
-    """The outcome of :func:`rebalance`. ``synthesis`` is None if the gate was closed."""
+    """The outcome of :func:`rebalance`. Behind a closed gate, the last two fields are None."""
 
     source: TrainingTable
     balance: Balance
-    synthesis: Synthesis | None
+    minority: TrainingTable | None = None
+    synthesis: Synthesis | None = None
 
     def table(self) -> DataFrame:
         """The label and features of the real and the added rows, unmarked."""
@@ -49,6 +50,10 @@ class Rebalanced:
         values = map(quoted, (source.label, *source.features))
         return self._append(source.numbers.select(*real, *values), added)
 
+    def unusable(self) -> DataFrame:
+        """The minority rows that cannot be points, whole and as they were given."""
+        return (self.minority or self.source).unusable()
+
     def figures(self) -> dict[str, object]:
         """The run's counts. Behind a closed gate no features are checked, so none are unusable."""
         synthesis = self.synthesis
@@ -75,9 +80,10 @@ def rebalance(source: TrainingTable, recipe: Recipe = BALANCED, strict: bool = F
     """
     balance = Balance.of(class_counts(source.rows()), recipe.threshold)
     if not balance.gate_open:
-        return Rebalanced(source, balance, None)
+        return Rebalanced(source, balance)
 
-    synthesis = synthesize(balance.attach(source.points()), len(source.features), recipe)
+    minority = source.minority()
+    synthesis = synthesize(balance.attach(minority.points()), len(source.features), recipe)
     if unusable := balance.n_minority - synthesis.n_points:
         message = f"{unusable} minority rows have a null, NaN or infinite feature"
         if strict:
@@ -85,7 +91,7 @@ def rebalance(source: TrainingTable, recipe: Recipe = BALANCED, strict: bool = F
         log.warning("%s and are left out of the neighbour search", message)
     if synthesis.n_points < 2:
         log.warning("no rows are added, because there are fewer than two usable minority rows")
-    return Rebalanced(source, balance, synthesis)
+    return Rebalanced(source, balance, minority, synthesis)
 
 
 def oversample(

@@ -65,6 +65,21 @@ def salted(
     )
 
 
+def hot_keys(frame: DataFrame, keys: Sequence[str], rows: int) -> SideTable:
+    """The keys that seem from a sample to have over ``rows`` rows, and ``_salts`` to split them by.
+
+    An estimate may decide where rows go, but never which rows come out.
+    """
+    fraction = min(1.0, SAMPLED_ROWS_PER_SALT / rows)
+    return SideTable(
+        frame.select(*keys)
+        .sample(fraction=fraction, seed=0)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / (fraction * rows)).alias("_salts"))
+        .where("_salts > 1")
+    )
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -72,18 +87,8 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """An inner, left, semi or anti join in which the hot keys of ``facts`` span several tasks.
-
-    A sample shows which keys are hot. It decides only where rows go, never which rows come out.
-    """
-    fraction = min(1.0, SAMPLED_ROWS_PER_SALT / JOIN_ROWS_PER_TASK)
-    hot = SideTable(
-        facts.select(*keys)
-        .sample(fraction=fraction, seed=0)
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (fraction * JOIN_ROWS_PER_TASK)).alias("_salts"))
-        .where("_salts > 1")
-    )
+    """An inner, left, semi or anti join in which the hot keys of ``facts`` span several tasks."""
+    hot = hot_keys(facts, keys, JOIN_ROWS_PER_TASK)
     if not hot.rows:
         return facts.join(dimension, list(keys), how)
     facts, dimension = salted(facts, dimension, keys, spread_by, hot, "left")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from counterweight.operators.skew import SALT, SideTable, salted, task_count
+from counterweight.operators.skew import MOST_TASKS, SALT, SideTable, salted, task_count
 
 FEWEST_ROWS_PER_TASK = 4_000
 
@@ -40,8 +40,10 @@ class Tiles:
         """
         counts = left.groupBy(key).agg(F.count("*").alias("_rows"))
         shares = SideTable(counts.withColumn("_salts", F.ceil(F.col("_rows") / tile_rows)))
-        rows = shares.frame.agg(F.sum("_rows")).first()[0] or 0
-        tasks = task_count(left.sparkSession, rows, FEWEST_ROWS_PER_TASK, tile_rows)
+        rows, tiles = shares.frame.selectExpr("nvl(sum(_rows), 0)", "nvl(sum(_salts), 1)").first()
+        needed = min(tiles, task_count(left.sparkSession, rows, FEWEST_ROWS_PER_TASK, tile_rows))
+        # Tiles go to tasks by hash. With spare tasks, few of them queue behind another.
+        tasks = min(3 * needed - 2, MOST_TASKS)
         return cls(*salted(left, right, [key], ["id"], shares, "inner"), [*by, key, SALT], tasks)
 
     def apply(

@@ -53,7 +53,7 @@ def oversample_table(
     result = _rebalance_customers(
         spark, data_dir, label_col, CONVERGING.but(fraction=fraction, k=k)
     )
-    write_table(result.source.unusable(), output)
+    write_table(result.unusable(), output)
     write_report(spark, output, result.figures())
     return result.traced().withColumnRenamed("neighbor_id", "neighbor_no")
 
@@ -180,7 +180,8 @@ def oversample_overdrawn_customers(spark: SparkSession, data_dir: str) -> DataFr
 
 def run_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the rebalanced contact feed, and return the row counts of what was stored."""
-    contacts = distinct_contacts(read_table(spark, data_dir, "campaign_contacts"))
+    feed = read_table(spark, data_dir, "campaign_contacts")
+    contacts = distinct_contacts(feed.select("contact_id", LABEL, *CONTACT_FEATURES))
     traced = rebalance(
         TrainingTable(contacts, LABEL, "contact_id", CONTACT_FEATURES), CONVERGING
     ).traced()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterweight.operators.balance import is_minority
@@ -19,7 +19,9 @@ from counterweight.sources.tables import (
     LABEL,
     read_table,
 )
-from counterweight.workspace import fresh_folder
+from counterweight.workspace import checkpoint, fresh_folder
+
+BODY_SHAPES = ("empty", "short", "long", "well_formed")
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,16 +51,23 @@ def csv_line_validation(spark: SparkSession, data_dir: str, output: str | None =
     Short and long lines are written to ``output`` as a quarantine.
     """
     lines = with_line_shape(read_table(spark, data_dir, "cust_csv_lines"), EXPORT_COLUMNS)
-    malformed = lines.where(F.col("shape").isin("short", "long"))
+    malformed = F.when(
+        F.col("shape").isin("short", "long"), F.struct("line_id", "line_no", "line_text")
+    )
+    # Sound lines shrink to a count while each malformed one stays a row, so one pass serves both.
+    tallies = checkpoint(lines.groupBy("file_name", "shape", malformed.alias("line")).count())
     write_table(
-        malformed.selectExpr("file_name", "line_no", "shape AS reason", "line_id", "line_text"),
+        tallies.where("line IS NOT NULL").selectExpr("file_name", "line.*", "shape AS reason"),
         output or fresh_folder(spark, "malformed-lines"),
     )
-    shapes = ("empty", "short", "long", "well_formed")
-    return lines.groupBy("file_name").agg(
-        F.expr("count_if(shape = 'header') > 0 AS header_ok"),
-        F.expr("count_if(line_no > 1) AS n_lines"),
-        *(F.count_if(F.col("shape") == shape).alias(f"n_{shape}") for shape in shapes),
+
+    def lines_of(*shapes: str) -> Column:
+        return F.sum(F.when(F.col("shape").isin(*shapes), F.col("count")).otherwise(0))
+
+    return tallies.groupBy("file_name").agg(
+        (lines_of("header") > 0).alias("header_ok"),
+        lines_of(*BODY_SHAPES).alias("n_lines"),
+        *(lines_of(shape).alias(f"n_{shape}") for shape in BODY_SHAPES),
     )
 
 
@@ -86,11 +95,13 @@ def validate_minority_features(
     The affected rows are written whole to ``output``. If ``strict``, any such row fails the run.
     """
     output = output or fresh_folder(spark, "unusable-customers")
-    source = TrainingTable(read_table(spark, data_dir, "cust_features"), LABEL, "cust_no")
+    customers = read_table(spark, data_dir, "cust_features")
+    source = TrainingTable(customers, LABEL, "cust_no", CUSTOMER_FEATURES)
     quarantined = write_table(source.unusable(), output)
     if strict and (count := quarantined.count()):
         raise ValueError(f"{count} minority rows have unusable features; they are in {output}")
-    return source.unusable_values().withColumnRenamed("id", "cust_no")
+    values = TrainingTable(quarantined, LABEL, "cust_no", CUSTOMER_FEATURES).unusable_values()
+    return values.withColumnRenamed("id", "cust_no")
 
 
 def key_keyless_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,9 +58,8 @@ def rebalance_csv(
     recipe = recipe.but(fraction=fraction, k=k)
     require_apart(spark, input_path, output, quarantine)
     records = checkpoint(with_inferred_types(read_records(spark, input_path, delimiter, columns)))
-    source = _training_table(records, label_col, drop_cols)
-    result = rebalance(source, recipe)
-    _set_aside(source.unusable(), quarantine, "unusable minority records")
+    result = rebalance(_training_table(records, label_col, drop_cols), recipe)
+    _set_aside(result.unusable(), quarantine, "unusable minority records")
     written = write_csv(result.table(), output, delimiter, single_file)
     write_report(
         spark, output, {**result.figures(), "seconds": round(time.monotonic() - started, 1)}
@@ -84,11 +83,10 @@ def read_csv_points(
     Those with a feature that is no number go to ``quarantine`` instead.
     """
     require_apart(spark, input_path, quarantine)
-    source = _training_table(
-        read_records(spark, input_path, delimiter, columns), label_col, drop_cols
-    )
-    _set_aside(source.unusable(), quarantine, "unusable minority records")
-    return source.points(partitions)
+    records = read_records(spark, input_path, delimiter, columns)
+    minority = _training_table(records, label_col, drop_cols).minority()
+    _set_aside(minority.unusable(), quarantine, "unusable minority records")
+    return minority.points(partitions)
 
 
 def rebalance_delimited(

@@ -12,6 +12,7 @@ from counterweight.operators.neighbors import (
     cell_search,
     nearest_neighbors,
     neighbor_pairs,
+    search,
 )
 from counterweight.operators.neighbors.cells import CELL, cut_into_cells
 from tests import brute_force
@@ -134,8 +135,16 @@ def test_stretch_bounds_every_distance(spark, tiny_cells):
         assert all(near[0] <= 2 * true[0] for near, true in zip(found[key], exact, strict=True))
 
 
-def test_plan_limits_copies_before_the_shuffle_and_pairs_nothing(spark, capsys):
-    nearest_neighbors(frame(spark, awkward_points(30))).explain()
+def test_clumps_are_limited_before_the_shuffle_and_nothing_is_paired(
+    spark, tiny_cells, monkeypatch, capsys
+):
+    def explain_and_cut(points, cell_rows):
+        points.explain()
+        assert points.groupBy("features").count().agg(F.max("count")).first()[0] <= cell_rows // 8
+        return cut_into_cells(points, cell_rows)
+
+    monkeypatch.setattr(search, "cut_into_cells", explain_and_cut)
+    nearest_neighbors(frame(spark, awkward_points(120))).explain()
     plan = capsys.readouterr().out
     assert "row_number(), 4, Partial" in plan
     assert "NestedLoop" not in plan and "Cartesian" not in plan
