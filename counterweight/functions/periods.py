@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, date, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,13 @@ def utc_month(time: Column | str) -> Column:
     return F.trunc(utc_day(time), "month")
 
 
+def in_utc_months(time: str, first: date, last: date) -> Column:
+    """Whether ``time`` lies in the months from ``first`` to ``last``, as bounds a scan can use."""
+    after = (last.replace(day=1) + timedelta(days=31)).replace(day=1)
+    start, end = (datetime(day.year, day.month, 1, tzinfo=UTC) for day in (first, after))
+    return (F.col(time) >= start) & (F.col(time) < end)
+
+
 def within_hours(earlier: Column | str, later: Column | str, hours: int) -> Column:
     """Whether ``later`` comes at most ``hours`` after ``earlier``."""
     return F.unix_micros(later) - F.unix_micros(earlier) <= hours * MICROS_PER_HOUR

@@ -20,3 +20,8 @@ def key_rows(rows: DataFrame) -> DataFrame:
     return repeat_rows(placed, "copies", "copy_no", rows.count()).selectExpr(
         "copies_so_far - copies + copy_no AS id", *rows.columns, "copy_no"
     )
+
+
+def with_ids(rows: DataFrame) -> DataFrame:
+    """``rows`` with the ``id`` they have, or else with one from :func:`key_rows`."""
+    return rows if "id" in rows.columns else key_rows(rows).drop("copy_no")

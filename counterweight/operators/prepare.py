@@ -12,7 +12,7 @@ from counterweight.functions.columns import computed_once, quoted
 from counterweight.functions.numbers import parse_number, value_problem
 from counterweight.functions.vectors import all_finite, as_vector
 from counterweight.operators.balance import finite_rows, is_minority, minority_points
-from counterweight.operators.keys import key_rows
+from counterweight.operators.keys import with_ids
 from counterweight.workspace import checkpoint
 
 
@@ -66,9 +66,7 @@ class TrainingTable:
 
     def points(self, partitions: int | None = None) -> DataFrame:
         """The minority rows with finite features, keyed by their content if they have no id."""
-        points = minority_points(self.rows())
-        if not self.id:
-            points = key_rows(points).drop("copy_no")
+        points = with_ids(minority_points(self.rows()))
         return points if partitions is None else points.repartition(partitions, "id")
 
     def minority(self) -> TrainingTable:

@@ -53,9 +53,9 @@ def repair_synthetic_rows(
 
     seeds = _share_out(missing, index.points, kept, fair_share=-(-wanted // index.size))
     added = grow_rows(
-        index.search(seeds, skip_own_id=True), width, recipe, missing, by=["last_round"]
+        index.search(seeds, skip_own_id=True), width, recipe, missing, by=["last_no"]
     )
-    added = added.withColumn("round_no", F.col("last_round") + F.col("round_no"))
+    added = added.withColumn("round_no", F.col("last_no") + F.col("round_no"))
     return Repair(kept, deleted, added.select(*synthetic.columns))
 
 
@@ -72,16 +72,16 @@ def _with_reason(synthetic: DataFrame, points: DataFrame) -> DataFrame:
 
 def _share_out(missing: int, points: DataFrame, kept: DataFrame, fair_share: int) -> DataFrame:
     """Divide ``missing`` rows among the points, by how much each lacks of a fair share."""
-    held = kept.groupBy("id").agg(F.count("*").alias("held"), F.max("round_no").alias("last_round"))
+    held = kept.groupBy("id").agg(F.count("*").alias("held"), F.max("round_no").alias("last_no"))
     lacking = (
         points.join(held, "id", "left")
-        .fillna(0, ["held", "last_round"])
+        .fillna(0, ["held", "last_no"])
         .withColumn("lack", F.greatest(fair_share - F.col("held"), F.lit(0)))
     )
     # Rounding the running share, not each point's own, makes the shares add up exactly.
     share = f"* {missing}BD div lack_total"
-    rounds = f"lack_so_far {share} - (lack_so_far - lack) {share}"
+    quota = f"lack_so_far {share} - (lack_so_far - lack) {share}"
     shared = running_sums(lacking, (), ["id"], "lack")
     return shared.selectExpr(
-        *points.columns, "last_round", f"{rounds} AS rounds"
-    ).where("rounds > 0")
+        *points.columns, "last_no", f"{quota} AS quota"
+    ).where("quota > 0")

@@ -47,20 +47,20 @@ def synthetic_rows(
 def synthesize(points: DataFrame, width: int, recipe: Recipe, by: Sequence[str] = ()) -> Synthesis:
     """Synthetic rows from ``points`` that carry their group's deficit and creation factor."""
     index = NeighborIndex(
-        with_rounds(points, recipe, by), recipe.k, by, ["features"], recipe.stretch
+        with_quotas(points, recipe, by), recipe.k, by, ["features"], recipe.stretch
     )
     n_seeds, n_added = (
         index.points.groupBy(*by)
         .agg(
             F.count("*").alias("n"),
-            F.expr("count_if(rounds > 0) seeds"),
-            F.expr("sum(rounds) added"),
+            F.expr("count_if(quota > 0) seeds"),
+            F.expr("sum(quota) added"),
         )
         .where("n > 1")
         .selectExpr("coalesce(sum(seeds), 0)", "coalesce(sum(added), 0)")
         .first()
     )
-    seeds = index.among_points(F.col("rounds") > 0)
+    seeds = index.among_points(F.col("quota") > 0)
     return Synthesis(grow_rows(seeds, width, recipe, n_added, by), index.size, n_seeds, n_added)
 
 
@@ -73,8 +73,8 @@ def synthesize_each(rows: DataFrame, width: int, recipes: Sequence[Recipe]) -> l
 
     def follow(recipe: Recipe) -> Synthesis:
         points = lists.withColumn("neighbors", F.slice("neighbors", 1, recipe.k))
-        seeds = with_rounds(with_amounts(points, counts, (), recipe.threshold), recipe)
-        n_seeds, n_added = seeds.selectExpr("count_if(rounds > 0)", "nvl(sum(rounds), 0)").first()
+        seeds = with_quotas(with_amounts(points, counts, (), recipe.threshold), recipe)
+        n_seeds, n_added = seeds.selectExpr("count_if(quota > 0)", "nvl(sum(quota), 0)").first()
         return Synthesis(grow_rows(seeds, width, recipe, n_added), index.size, n_seeds, n_added)
 
     return [follow(recipe) for recipe in recipes]
@@ -85,10 +85,10 @@ def is_seed(fraction: Column | float, seed: int, by: Sequence[str] = ()) -> Colu
     return uniform(seed, "seed", *by, "id") < fraction
 
 
-def with_rounds(
+def with_quotas(
     points: DataFrame, recipe: Recipe, by: Sequence[str] = (), order: Order = ("id",)
 ) -> DataFrame:
-    """Replace each point's amounts by ``rounds``, the number of rows it adds: 0 unless a seed.
+    """Replace each point's amounts by ``quota``, the number of rows it adds: 0 unless a seed.
 
     Under exact sizing, the rows left over go one each to the seeds that come first in ``order``.
     """
@@ -96,10 +96,10 @@ def with_rounds(
     points = points.withColumn("seeds", is_seed(recipe.fraction, recipe.seed, by).cast("int"))
     if recipe.sizing == "exact":
         points = running_sums(points, by, order, "seeds")
-        rounds = "deficit div seeds_total + int(seeds_so_far <= deficit % seeds_total)"
+        quota = "deficit div seeds_total + int(seeds_so_far <= deficit % seeds_total)"
     else:
-        rounds = "creation_factor + 1" if recipe.sizing == "inclusive" else "creation_factor"
-    return points.selectExpr(*kept, f"if(seeds = 1, {rounds}, 0) AS rounds")
+        quota = "creation_factor + 1" if recipe.sizing == "inclusive" else "creation_factor"
+    return points.selectExpr(*kept, f"if(seeds = 1, {quota}, 0) AS quota")
 
 
 def drawn_rank(seed: int, *keys: Column | str) -> Column:
@@ -110,9 +110,9 @@ def drawn_rank(seed: int, *keys: Column | str) -> Column:
 def grow_rows(
     seeds: DataFrame, width: int, recipe: Recipe, expected_rows: int, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Expand seeds that have ``rounds`` and ``neighbors`` with features into synthetic rows."""
+    """Expand seeds that have ``quota`` and ``neighbors`` with features into synthetic rows."""
     keys = [*by, "id"]
-    kept = [name for name in seeds.columns if name not in ("features", "rounds", "neighbors")]
+    kept = [name for name in seeds.columns if name not in ("features", "quota", "neighbors")]
     seeds = seeds.where(F.size("neighbors") > 0)
     if recipe.neighbor_draw == "per_seed":
         seeds = seeds.withColumn(
@@ -127,7 +127,7 @@ def grow_rows(
 
     neighbor = F.element_at("neighbors", drawn_rank(recipe.seed, *keys, "round_no"))
     return (
-        repeat_rows(seeds, "rounds", "round_no", expected_rows)
+        repeat_rows(seeds, "quota", "round_no", expected_rows)
         .withColumns({"_neighbor": neighbor, "along": along})
         .select(
             *kept,
@@ -151,5 +151,5 @@ def _way_left(seed: int, keys: Sequence[str]) -> Column:
         share = uniform(seed, "along", *keys, round_no)
         return F.array_append(left, F.element_at(left, -1) * (1 - share))
 
-    steps = F.expr(f"sequence(1L, least(rounds, {STEPS_TO_ARRIVE}))")
+    steps = F.expr(f"sequence(1L, least(quota, {STEPS_TO_ARRIVE}))")
     return F.aggregate(steps, F.array(F.lit(1.0)), step)

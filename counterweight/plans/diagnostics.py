@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterweight.operators import diagnostics
-from counterweight.operators.balance import minority_points
+from counterweight.operators.balance import class_counts, minority_points, with_amounts
 from counterweight.operators.distances import distance_profile, distance_quantiles
 from counterweight.operators.frames import stacked
-from counterweight.operators.synthesis import synthesize_each, synthetic_rows
+from counterweight.operators.synthesis import synthesize, synthesize_each
 from counterweight.plans.inputs import (
     NEIGHBORS,
     read_contact_points,
@@ -18,6 +18,7 @@ from counterweight.plans.inputs import (
 )
 from counterweight.recipe import BALANCED, CONVERGING, EVEN, Recipe
 from counterweight.sources.tables import CUSTOMER_FEATURES, CUSTOMER_WIDTH
+from counterweight.workspace import checkpoint
 
 QUANTILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
@@ -78,8 +79,10 @@ def synthetic_feature_profile(
 ) -> DataFrame:
     """Level and spread of each feature in the synthetic customers, beside the real minority's."""
     rows = read_customer_rows(spark, data_dir)
-    added = synthetic_rows(rows, CUSTOMER_WIDTH, recipe)
-    return diagnostics.feature_profile(minority_points(rows), added, CUSTOMER_FEATURES)
+    real = checkpoint(minority_points(rows))
+    points = with_amounts(real, class_counts(rows), threshold=recipe.threshold)
+    added = synthesize(points, CUSTOMER_WIDTH, recipe).rows
+    return diagnostics.feature_profile(real, added, CUSTOMER_FEATURES)
 
 
 def synthetic_novelty_report(spark: SparkSession, data_dir: str, decimals: int = 2) -> DataFrame:

@@ -14,7 +14,7 @@ from itertools import batched, count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterweight.functions.periods import utc_month
+from counterweight.functions.periods import in_utc_months, utc_month
 from counterweight.operators.balance import Balance, class_counts, count_points, minority_points
 from counterweight.operators.frames import few_rows, stacked
 from counterweight.operators.neighbors import nearest_neighbors
@@ -22,8 +22,8 @@ from counterweight.operators.synthesis import (
     grow_rows,
     synthesize,
     synthetic_rows,
+    with_quotas,
     with_real_rows,
-    with_rounds,
 )
 from counterweight.plans.inputs import (
     ADDED_CONTACT,
@@ -71,7 +71,8 @@ def oversample_monthly_backfill(
     table = PeriodTable(spark, output or fresh_folder(spark, "monthly-sets"), "month_start")
     pending = sorted({*table.outdated(stamps), *(stamps.keys() & redo)})
     for due in batched(pending, months_per_commit):
-        rows = checkpoint(contact_rows(contacts.where(among("month_start", due)), "month_start"))
+        span = contacts.where(in_utc_months("contacted_at", due[0], due[-1]))
+        rows = checkpoint(contact_rows(span.where(among("month_start", due)), "month_start"))
         added = synthetic_rows(rows, CONTACT_WIDTH, recipe, ["month_start"])
         table.replace(with_real_rows(added, rows), {month: stamps[month] for month in due})
     added = table.read(MONTHLY_SCHEMA, stamps).where("round_no > 0")
@@ -96,7 +97,7 @@ def oversample_replicates(
         lists.write(nearest_neighbors(points, recipe.k, carry=["features"], stretch=recipe.stretch))
 
     balance = Balance.of(class_counts(rows), recipe.threshold)
-    seeds = with_rounds(balance.attach(lists.read()), recipe)
+    seeds = with_quotas(balance.attach(lists.read()), recipe)
     stamp = {**search, "balance": asdict(balance), "recipe": asdict(recipe)}
     sets = []
     for replicate_no in range(1, replicates + 1):

@@ -10,6 +10,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from counterweight.operators.balance import Balance, class_counts, minority_points
+from counterweight.operators.keys import with_ids
 from counterweight.operators.prepare import TrainingTable
 from counterweight.operators.rebalance import rebalance
 from counterweight.operators.synthesis import synthesize, with_real_rows
@@ -109,7 +110,7 @@ def rebalance_delimited(
     n_invalid = _set_aside(invalid_lines(parsed), quarantine, "invalid lines")
     rows = valid_rows(parsed)
     balance = Balance.of(class_counts(rows), recipe.threshold)
-    synthesis = synthesize(balance.attach(minority_points(rows)), width, recipe)
+    synthesis = synthesize(balance.attach(with_ids(minority_points(rows))), width, recipe)
     rebalanced = with_real_rows(checkpoint(synthesis.rows), rows)
     write_lines(rebalanced, output, delimiter, single_file)
     counts = {"n_invalid": n_invalid, "n_seeds": synthesis.n_seeds, "n_added": synthesis.n_added}
@@ -132,7 +133,7 @@ def read_delimited_points(
     parsed = parse_lines(read_lines(spark, input_path), width, delimiter)
     parsed = checkpoint(parsed.where("values[0] = 1 OR reason IS NOT NULL"))
     _set_aside(invalid_lines(parsed), quarantine, "invalid lines")
-    return valid_rows(parsed)
+    return with_ids(valid_rows(parsed))
 
 
 def oversample_csv_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from counterweight.functions.columns import computed_once, quoted
 from counterweight.functions.delimited import split_fields
-from counterweight.sources.files import require_replaceable
+from counterweight.sources.files import is_parquet, require_replaceable
 
 IS_RECORD = "line_no > 1 AND line_text != ''"
 
@@ -22,7 +22,7 @@ def read_records(
     A path ending in ``.parquet`` is a table of lines, whose records also keep their ``line_id``.
     ``columns`` names the fields by position, in place of the header.
     """
-    if path.rstrip("/").endswith(".parquet"):
+    if is_parquet(path):
         lines = spark.read.parquet(path)
         columns = columns or header_names(lines, delimiter)
         return split_records(lines, columns, delimiter).select("line_id", *map(quoted, columns))

@@ -10,22 +10,18 @@ from pyspark.sql import functions as F
 from counterweight.functions.columns import computed_once
 from counterweight.functions.numbers import DECIMAL_PATTERN
 from counterweight.functions.vectors import all_finite
-from counterweight.operators.keys import key_rows
-from counterweight.sources.files import require_replaceable
+from counterweight.sources.files import is_parquet, require_replaceable
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_id`` and ``line_text`` from a Parquet table of lines, or from text files.
-
-    Text files have no ids, so their lines are numbered in the order of their text.
-    """
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path)
-    return key_rows(spark.read.text(path)).selectExpr("id AS line_id", "value AS line_text")
+    """Each ``line_text``: with its ``line_id`` from a table of lines, or with its ``file_name``."""
+    if is_parquet(path):
+        return spark.read.parquet(path).select("line_id", "line_text")
+    return spark.read.text(path).selectExpr("_metadata.file_name", "value AS line_text")
 
 
 def parse_lines(lines: DataFrame, width: int, delimiter: str = " ") -> DataFrame:
-    """Every line as ``line_id`` with either its ``values``, or its text and a ``reason``.
+    """Add each line's ``values``. Only an invalid line keeps its text, and gets a ``reason``.
 
     A line is valid if it holds exactly ``width`` + 1 finite decimals. Extra spaces are ignored.
     """
@@ -43,23 +39,21 @@ def parse_lines(lines: DataFrame, width: int, delimiter: str = " ") -> DataFrame
         .otherwise("not_a_number")
     )
     values = computed_once(F.when(is_decimals, tokens.cast("array<double>")))
-    return lines.withColumn("values", values).select(
-        "line_id",
-        "values",
-        F.when(is_invalid, reason).alias("reason"),
-        F.when(is_invalid, F.col("line_text")).alias("line_text"),
+    return lines.withColumn("values", values).withColumns(
+        {"reason": F.when(is_invalid, reason), "line_text": F.when(is_invalid, F.col("line_text"))}
     )
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
-    """The valid lines of :func:`parse_lines` as ``id``, ``label`` and ``features``."""
+    """The valid lines of :func:`parse_lines` as labelled rows, with any ``line_id`` as ``id``."""
+    ids = ["line_id AS id"] if "line_id" in parsed.columns else []
     return parsed.where(all_finite("values")).selectExpr(
-        "line_id AS id", "values[0] AS label", "slice(values, 2, size(values)) AS features"
+        *ids, "values[0] AS label", "slice(values, 2, size(values)) AS features"
     )
 
 
 def invalid_lines(parsed: DataFrame) -> DataFrame:
-    """The other lines of :func:`parse_lines`: ``line_id``, ``reason`` and ``line_text``."""
+    """The other lines of :func:`parse_lines`, each with its ``reason`` and ``line_text``."""
     return parsed.where(~all_finite("values")).drop("values")
 
 

@@ -15,6 +15,11 @@ log = logging.getLogger(__name__)
 FOREIGN_NAMES = "{[^p_.]*,p[^a]*,pa[^r]*,par[^t]*,part[^-]*,p,pa,par,part}"
 
 
+def is_parquet(path: str) -> bool:
+    """Whether ``path`` is named like a Parquet file or folder."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def literal_glob(path: str) -> str:
     """A glob pattern that matches only ``path``."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))

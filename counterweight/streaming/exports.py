@@ -10,7 +10,7 @@ from counterweight.functions.vectors import all_finite, as_vector
 from counterweight.operators.balance import Balance, class_counts, is_minority, minority_points
 from counterweight.operators.neighbors import NeighborIndex
 from counterweight.operators.prepare import TrainingTable
-from counterweight.operators.synthesis import grow_rows, with_rounds
+from counterweight.operators.synthesis import grow_rows, with_quotas
 from counterweight.plans.inputs import ADDED_CUSTOMER, read_customer_rows
 from counterweight.recipe import EVEN, Recipe
 from counterweight.sources.csv_files import split_records
@@ -72,18 +72,18 @@ class ArrivalOversampling(StreamJob):
             minority_points(training), recipe.k, (), ["features"], recipe.stretch
         )
         self._added = BatchTable(self.spark, f"{folder}/added", self.SCHEMA)
-        self._seeds = with_rounds(self._balance.attach(_training_table(lines).points()), recipe)
+        self._seeds = with_quotas(self._balance.attach(_training_table(lines).points()), recipe)
         self._arrived = BatchTable(self.spark, f"{folder}/seeds", self._seeds.schema)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"added": self._seeds.where("rounds > 0").writeStream.foreachBatch(self._add_rows)}
+        return {"added": self._seeds.where("quota > 0").writeStream.foreachBatch(self._add_rows)}
 
     def result(self) -> DataFrame:
         return self._added.rows().selectExpr("id AS line_id", "round_no", *ADDED_CUSTOMER)
 
     def _add_rows(self, batch: DataFrame, batch_no: int) -> None:
         seeds = self._arrived.write(batch, batch_no)
-        n_added = seeds.agg(F.sum("rounds")).first()[0] or 0
+        n_added = seeds.agg(F.sum("quota")).first()[0] or 0
         self._added.write(
             grow_rows(self._index.search(seeds), CUSTOMER_WIDTH, self._recipe, n_added), batch_no
         )

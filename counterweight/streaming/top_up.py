@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from counterweight.functions.draws import uniform
 from counterweight.operators.balance import Balance, class_counts, minority_points
 from counterweight.operators.neighbors import NeighborIndex
-from counterweight.operators.synthesis import grow_rows, with_real_rows, with_rounds
+from counterweight.operators.synthesis import grow_rows, with_quotas, with_real_rows
 from counterweight.plans.inputs import contact_rows
 from counterweight.recipe import BALANCED
 from counterweight.sources.stored import BatchTable
@@ -80,7 +80,7 @@ class RunningTopUp(StreamJob):
         enough = new_points.count() * missing.creation_factor * HEAVIEST_LOAD >= missing.deficit
         seeds = (new_points if enough else index.points).withColumn("batch_no", F.lit(batch_no))
         turn = uniform(BALANCED.seed, "turn", "batch_no", "id")
-        seeds = with_rounds(missing.attach(seeds), BALANCED, order=[turn, "id"]).where("rounds > 0")
+        seeds = with_quotas(missing.attach(seeds), BALANCED, order=[turn, "id"]).where("quota > 0")
         seeds = index.search(seeds, skip_own_id=True)
         self._added.write(
             grow_rows(seeds, CONTACT_WIDTH, BALANCED, missing.deficit, ["batch_no"]), batch_no

@@ -1,11 +1,15 @@
 import contextlib
+import functools
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from counterweight.operators import skew
 from counterweight.operators.neighbors import cells, search
 from counterweight.session import build_session
+from counterweight.workspace import checkpoint
 from tests import awkward_tables
 
 SETTINGS = {
@@ -49,6 +53,38 @@ def any_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def runs_of(spark, data_dir, awkward_dir, empty_dir, tmp_path_factory):
+    """Runs a job once, on all three data folders at the same time."""
+
+    def run(job, folder, output):
+        stores = "output" in inspect.signature(job).parameters
+        result = job(spark, folder, str(output)) if stores else job(spark, folder)
+        return checkpoint(result), output
+
+    @functools.cache
+    def runs(job):
+        with ThreadPoolExecutor() as pool:
+            return {
+                folder: pool.submit(run, job, folder, tmp_path_factory.mktemp("output"))
+                for folder in (data_dir, awkward_dir, empty_dir)
+            }
+
+    return runs
+
+
+@pytest.fixture
+def result_of(runs_of, any_dir):
+    """What a job returned for ``any_dir``."""
+    return lambda job: runs_of(job)[any_dir].result()[0]
+
+
+@pytest.fixture
+def output_of(runs_of, any_dir):
+    """The folder with what a job stored for ``any_dir``."""
+    return lambda job: runs_of(job)[any_dir].result()[1]
+
+
 @pytest.fixture
 def tiny_cells(monkeypatch):
     """Limits so low that a few hundred points need several levels of cells and salted tiles."""

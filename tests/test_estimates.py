@@ -13,14 +13,14 @@ from tests.sql import records
 from tests.synthetic_rules import as_added, assert_on_segments
 
 
-def test_near_vectors_of_each_class(spark, any_dir):
+def test_near_vectors_of_each_class(any_dir, result_of):
     vectors = records(
         f"""SELECT cust_no, class_code, embedding::DOUBLE[] AS features FROM cust_vectors
             WHERE class_code <> 0 AND len(features) = 32 AND {FINITE}""",
         any_dir,
     )
     found = brute_force.grouped(
-        neighbors.approx_knn_vectors(spark, any_dir).collect(), "class_code"
+        result_of(neighbors.approx_knn_vectors).collect(), "class_code"
     )
     for code, members in brute_force.grouped(vectors, "class_code").items():
         points = {row["cust_no"]: row["features"] for row in members}
@@ -56,10 +56,10 @@ def test_stretch_of_two_finds_nine_in_ten_true_neighbors(spark, monkeypatch, dim
     assert len(hits) == 1_200 and np.mean(hits) >= 0.9
 
 
-def test_wide_rows_towards_near_neighbors(spark, any_dir):
+def test_wide_rows_towards_near_neighbors(any_dir, result_of):
     rows = records(f"FROM {WIDE_ROWS}", any_dir)
     points = brute_force.points_of(rows)
-    added = as_added(oversampling.approx_oversample_wide(spark, any_dir), "line_id")
+    added = as_added(result_of(oversampling.approx_oversample_wide), "line_id")
     amounts = {seed: len(own) for seed, own in brute_force.grouped(added, "id").items()}
     assert amounts == brute_force.rows_per_point(rows)
     assert_on_segments(added, points)
@@ -70,9 +70,9 @@ def test_wide_rows_towards_near_neighbors(spark, any_dir):
         )[0] <= 2 * exact[row["id"]][-1][0]
 
 
-def test_distance_quantiles(spark, any_dir):
+def test_distance_quantiles(any_dir, result_of):
     vectors = [row["features"] for row in records(f"FROM {CONTACT_POINTS}", any_dir)]
-    estimates = sorted(diagnostics.approx_distance_quantiles(spark, any_dir).collect())
+    estimates = sorted(result_of(diagnostics.approx_distance_quantiles).collect())
     assert [row.quantile_pct for row in estimates] == (
         [1, 5, 25, 50, 75, 95, 99] if vectors else []
     )
@@ -100,14 +100,14 @@ def test_distance_quantiles_of_one_and_two_points(spark):
     assert distance_quantiles(points.where("id = 1"), [1, 99], 0.05).isEmpty()
 
 
-def test_area_over_the_whole_log(spark, any_dir):
+def test_area_over_the_whole_log(any_dir, result_of):
     scores = records(
         """FROM model_scores JOIN cust_features USING (cust_no)
            WHERE isfinite(score) AND is_target IS NOT NULL""",
         any_dir,
     )
     arms = brute_force.grouped(scores, "arm")
-    estimates = evaluation.approx_roc_auc(spark, any_dir).collect()
+    estimates = result_of(evaluation.approx_roc_auc).collect()
     assert sorted(row.arm for row in estimates) == sorted(arms)
     for row in estimates:
         is_positive = [each["is_target"] == 1 for each in arms[row.arm]]

@@ -62,5 +62,5 @@ JOBS = {
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_job_equals_its_sql(spark, any_dir, job):
-    assert_equals_sql(job(spark, any_dir), JOBS[job], any_dir)
+def test_job_equals_its_sql(any_dir, result_of, job):
+    assert_equals_sql(result_of(job), JOBS[job], any_dir)

@@ -46,6 +46,7 @@ def awkward_points(count=600):
 
 
 def test_known_distances_and_order(spark):
+    # Four setosa flowers of Fisher's iris data, and their distances to the last digit.
     flowers = {
         0: [5.1, 3.8, 1.6, 0.2],
         1: [4.6, 3.2, 1.4, 0.2],

@@ -68,47 +68,49 @@ def assert_unmarked_rows_follow_recipe(found, rows):
         (oversampling.oversample_passthrough, "is_target_broad"),
     ],
 )
-def test_traced_table(spark, any_dir, tmp_path, job, label):
+def test_traced_table(spark, any_dir, result_of, output_of, job, label):
+    output = output_of(job)
     rows = records(
         f"""SELECT cust_no AS id, {label} AS label, {vector(CUSTOMER_FEATURES)} AS features
             FROM cust_features""",
         any_dir,
     )
-    table = job(spark, any_dir, str(tmp_path)).withColumn("features", as_vector(CUSTOMER_FEATURES))
+    table = result_of(job).withColumn("features", as_vector(CUSTOMER_FEATURES))
     added = as_added(table, "cust_no", "neighbor_no")
     assert_follow_recipe(added, rows, CONVERGING)
     assert all(row[label] == 1 for row in added)
     assert_real_rows_kept(table, rows, "cust_no", label)
 
-    report = json.loads((tmp_path / "_REPORT.json").read_text())
+    report = json.loads((output / "_REPORT.json").read_text())
     assert (report["n_minority"], report["n_other"]) == brute_force.class_sizes(rows)
     assert report["n_added"] == len(added)
-    assert spark.read.parquet(str(tmp_path)).count() == report["n_minority"] - len(
+    assert spark.read.parquet(str(output)).count() == report["n_minority"] - len(
         brute_force.points_of(rows)
     )
 
 
-def test_sampled_seeds(spark, any_dir, tmp_path):
+def test_sampled_seeds(spark, any_dir, result_of, output_of):
+    output = output_of(oversampling.oversample_sampled_seeds)
     rows = records(f"FROM {CUSTOMER_ROWS}", any_dir)
     added = as_added(
-        oversampling.oversample_sampled_seeds(spark, any_dir, str(tmp_path)),
+        result_of(oversampling.oversample_sampled_seeds),
         "cust_no",
         "neighbor_no",
     )
     assert_follow_recipe(added, rows, CONVERGING.but(fraction=0.25))
     assert_binomial(len({row["id"] for row in added}), len(brute_force.points_of(rows)), 0.25)
-    assert spark.read.parquet(str(tmp_path)).count() == len(rows) + len(added)
+    assert spark.read.parquet(str(output)).count() == len(rows) + len(added)
 
 
-def test_even_rows(spark, any_dir):
+def test_even_rows(any_dir, result_of):
     added = as_added(
-        oversampling.oversample_documented_rounds(spark, any_dir), "cust_no", "neighbor_no"
+        result_of(oversampling.oversample_documented_rounds), "cust_no", "neighbor_no"
     )
     assert_follow_recipe(added, records(f"FROM {CUSTOMER_ROWS}", any_dir))
 
 
-def test_exact_balance(spark, any_dir):
-    added = as_added(oversampling.oversample_exact_balance(spark, any_dir), "contact_id")
+def test_exact_balance(any_dir, result_of):
+    added = as_added(result_of(oversampling.oversample_exact_balance), "contact_id")
     assert_follow_recipe(added, records(f"FROM {CONTACT_ROWS}", any_dir), BALANCED)
 
 
@@ -128,18 +130,18 @@ def test_cumulative_steps_are_uniform_shares_of_the_way_left(spark, data_dir):
     assert_uniform([way / left.get((seed, step - 1), 1) for (seed, step), way in left.items()])
 
 
-def test_joined_contacts(spark, any_dir):
+def test_joined_contacts(any_dir, result_of):
     rows = records(
         f"""SELECT a.id, a.label, a.features || b.features AS features
             FROM {CONTACT_ROWS} a JOIN {CUSTOMER_ROWS} b ON a.cust_no = b.id""",
         any_dir,
     )
     assert_follow_recipe(
-        as_added(oversampling.oversample_joined_contacts(spark, any_dir), "contact_id"), rows
+        as_added(result_of(oversampling.oversample_joined_contacts), "contact_id"), rows
     )
 
 
-def test_overdrawn_customers(spark, any_dir):
+def test_overdrawn_customers(any_dir, result_of):
     rows = records(
         """SELECT c_custkey AS id, if(c_acctbal < 0, 1, 0) AS label,
                   [c_acctbal, count(o_orderkey),
@@ -147,15 +149,16 @@ def test_overdrawn_customers(spark, any_dir):
            FROM customer LEFT JOIN orders ON o_custkey = c_custkey GROUP BY c_custkey, c_acctbal""",
         any_dir,
     )
-    table = oversampling.oversample_overdrawn_customers(spark, any_dir)
+    table = result_of(oversampling.oversample_overdrawn_customers)
     assert_follow_recipe(as_added(table, "c_custkey", "neighbor_key"), rows)
     assert_real_rows_kept(table, rows, "c_custkey", "is_target")
 
 
-def test_run_summary_describes_the_stored_table(spark, any_dir, tmp_path):
+def test_run_summary_describes_the_stored_table(spark, any_dir, result_of, output_of):
+    output = output_of(oversampling.run_summary)
     rows = records(f"FROM {CONTACT_ROWS}", any_dir)
-    (summary,) = oversampling.run_summary(spark, any_dir, str(tmp_path)).collect()
-    stored = spark.read.parquet(str(tmp_path)).withColumn("features", as_vector(CONTACT_FEATURES))
+    (summary,) = result_of(oversampling.run_summary).collect()
+    stored = spark.read.parquet(str(output)).withColumn("features", as_vector(CONTACT_FEATURES))
     assert stored.columns[0] == "is_target"
     assert_follow_recipe(as_added(stored, "contact_id"), rows, CONVERGING)
     assert_real_rows_kept(stored, rows, "contact_id", "is_target")
@@ -168,20 +171,20 @@ def test_run_summary_describes_the_stored_table(spark, any_dir, tmp_path):
     assert summary == (minority, other, unusable, len(amounts), added, len(rows) + added, ratio)
 
 
-def test_per_campaign(spark, any_dir):
+def test_per_campaign(any_dir, result_of):
     ks = {
         row["campaign_id"]: row["knn"] for row in records("FROM campaigns WHERE knn >= 1", any_dir)
     }
-    added = as_added(grouped_oversampling.oversample_per_campaign(spark, any_dir), "contact_id")
+    added = as_added(result_of(grouped_oversampling.oversample_per_campaign), "contact_id")
     rows = records(f"FROM {CONTACT_ROWS}", any_dir)
     assert_groups_follow_recipe(
         added, rows, "campaign_id", lambda campaign: EVEN.but(k=ks.get(campaign, 3))
     )
 
 
-def test_each_class(spark, any_dir):
+def test_each_class(any_dir, result_of):
     added = as_added(
-        grouped_oversampling.oversample_each_class(spark, any_dir), "cust_no", "neighbor_no"
+        result_of(grouped_oversampling.oversample_each_class), "cust_no", "neighbor_no"
     )
     rows = records(
         """SELECT classes.class_code, cust_no AS id,
@@ -193,9 +196,9 @@ def test_each_class(spark, any_dir):
     assert_groups_follow_recipe(added, rows, "class_code")
 
 
-def test_within_folds(spark, any_dir):
+def test_within_folds(any_dir, result_of):
     added = as_added(
-        grouped_oversampling.oversample_within_folds(spark, any_dir), "cust_no", "neighbor_no"
+        result_of(grouped_oversampling.oversample_within_folds), "cust_no", "neighbor_no"
     )
     rows = records(
         f"FROM {CUSTOMER_ROWS}, range(5) AS f(held_out_fold) WHERE (id - held_out_fold) % 5 <> 0",
@@ -204,44 +207,45 @@ def test_within_folds(spark, any_dir):
     assert_groups_follow_recipe(added, rows, "held_out_fold")
 
 
-def test_keyless_rows(spark, any_dir):
+def test_keyless_rows(any_dir, result_of):
     rows = records(
         f"""SELECT row_number() OVER () AS id, is_target AS label,
                    {vector(FLOWER_MEASURES)} AS features
             FROM flower_measures""",
         any_dir,
     )
-    found = oversampling.oversample_keyless_rows(spark, any_dir).collect()
+    found = result_of(oversampling.oversample_keyless_rows).collect()
     assert_unmarked_rows_follow_recipe([row[:-1] for row in found], rows)
     real = [row[:-1] for row in found if not row.is_synthetic]
     assert multiset(real) == multiset((row["label"], *row["features"]) for row in rows)
 
 
-def test_csv_exports(spark, any_dir):
+def test_csv_exports(any_dir, result_of):
     rows = records(
         f"""SELECT line_id AS id, is_target AS label, {vector(CUSTOMER_FEATURES)} AS features
             FROM {EXPORT_NUMBERS}""",
         any_dir,
     )
-    found = text_files.oversample_csv_job(spark, any_dir)
+    found = result_of(text_files.oversample_csv_job)
     assert found.dtypes == [(name, "double") for name in ("is_target", *CUSTOMER_FEATURES)]
     assert_unmarked_rows_follow_recipe(found.collect(), rows)
 
 
-def test_delimited_text(spark, any_dir, tmp_path):
+def test_delimited_text(any_dir, result_of, output_of):
+    output = output_of(text_files.oversample_delimited_text)
     rows = records(f"FROM {WIDE_ROWS}", any_dir)
-    table = text_files.oversample_delimited_text(spark, any_dir, str(tmp_path))
+    table = result_of(text_files.oversample_delimited_text)
     assert_follow_recipe(as_added(table, "line_id"), rows, CONVERGING)
     assert_real_rows_kept(table, rows, "line_id", "label")
-    lines = [line for path in tmp_path.glob("part-*") for line in path.read_text().splitlines()]
+    lines = [line for path in output.glob("part-*") for line in path.read_text().splitlines()]
     written = [[float(token) for token in line.split(" ")] for line in lines]
     assert multiset(written) == multiset([row.label, *row.features] for row in table.collect())
 
 
-def test_seed_neighbor_pairs(spark, any_dir):
+def test_seed_neighbor_pairs(any_dir, result_of):
     points = brute_force.points_of(records(f"FROM {CUSTOMER_ROWS}", any_dir))
     lists = brute_force.nearest(points, 3)
-    pairs = neighbors.seed_neighbor_pairs(spark, any_dir).collect()
+    pairs = result_of(neighbors.seed_neighbor_pairs).collect()
     assert sorted(pair.cust_no for pair in pairs) == sorted(points)
     for pair in pairs:
         assert (pair.distance, pair.neighbor_no) == lists[pair.cust_no][pair.neighbor_rank - 1]
@@ -253,28 +257,28 @@ def test_seed_neighbor_pairs(spark, any_dir):
         assert_binomial(sum(pair.neighbor_rank == rank for pair in pairs), len(pairs), 1 / 3)
 
 
-def test_seed_sample(spark, any_dir):
+def test_seed_sample(spark, any_dir, result_of):
     points = records(
         f"""SELECT id, campaign_id,
                    if(sample_fraction BETWEEN 0 AND 1, sample_fraction, 1) AS fraction
             FROM {CONTACT_POINTS} LEFT JOIN campaigns USING (campaign_id)""",
         any_dir,
     )
-    kept = balance.seed_sample(spark, any_dir).collect()
+    kept = result_of(balance.seed_sample).collect()
     assert Counter(map(tuple, kept)) <= Counter(tuple(point.values()) for point in points)
     for fraction, members in brute_force.grouped(points, "fraction").items():
         assert_binomial(sum(row.fraction == fraction for row in kept), len(members), fraction)
     assert not points or set(kept) != set(balance.seed_sample(spark, any_dir, seed=2).collect())
 
 
-def test_feature_profile(spark, any_dir):
+def test_feature_profile(any_dir, result_of):
     real = list(brute_force.points_of(records(f"FROM {CUSTOMER_ROWS}", any_dir)).values())
     added = [
-        row.features for row in oversampling.oversample_documented_rounds(spark, any_dir).collect()
+        row.features for row in result_of(oversampling.oversample_documented_rounds).collect()
     ]
     profile = {
         row.feature: row[1:]
-        for row in diagnostics.synthetic_feature_profile(spark, any_dir).collect()
+        for row in result_of(diagnostics.synthetic_feature_profile).collect()
     }
     assert len(profile) == 12
     for at, name in enumerate(CUSTOMER_FEATURES):
@@ -288,7 +292,7 @@ def test_feature_profile(spark, any_dir):
                 assert found == (0, None, None, None, None)
 
 
-def test_novelty_report(spark, any_dir):
+def test_novelty_report(spark, any_dir, result_of):
     def rounded(vectors):
         return [tuple(np.rint(np.array(each) * 100)) for each in vectors]
 
@@ -299,4 +303,4 @@ def test_novelty_report(spark, any_dir):
         unknown = [each for each in rounded(row.features for row in added) if each not in real]
         new = len(set(unknown))
         expected.append((name, len(added), len(added) - len(unknown), len(unknown) - new, new))
-    assert sorted(diagnostics.synthetic_novelty_report(spark, any_dir).collect()) == expected
+    assert sorted(result_of(diagnostics.synthetic_novelty_report).collect()) == expected

@@ -45,8 +45,8 @@ def keep_rows(folder, table, condition):
     pq.write_table(pq.read_table(path).filter(condition), path)
 
 
-def test_monthly_sets(spark, any_dir):
-    added = as_added(restartable.oversample_monthly_backfill(spark, any_dir), "contact_id")
+def test_monthly_sets(any_dir, result_of):
+    added = as_added(result_of(restartable.oversample_monthly_backfill), "contact_id")
     assert_groups_follow_recipe(added, records(MONTHLY_ROWS, any_dir), "month_start")
 
 
@@ -74,8 +74,8 @@ def test_backfill_builds_only_unfinished_and_changed_months(spark, own_dir, tmp_
     assert files_in(january) != finished and files_in(february) == after_change
 
 
-def test_replicates(spark, any_dir):
-    added = as_added(restartable.oversample_replicates(spark, any_dir), "cust_no", "neighbor_no")
+def test_replicates(any_dir, result_of):
+    added = as_added(result_of(restartable.oversample_replicates), "cust_no", "neighbor_no")
     rows = records(f"FROM {CUSTOMER_ROWS}, range(1, 6) AS r(replicate_no)", any_dir)
     assert_groups_follow_recipe(added, rows, "replicate_no")
     assert len({row["along"] for row in added}) == len(added)
@@ -99,13 +99,14 @@ def test_replicates_reuse_only_what_fits(spark, own_dir, tmp_path):
     assert_follow_recipe(added, records(f"FROM {CUSTOMER_ROWS}", own_dir))
 
 
-def test_passes_go_on_until_the_gate_closes(spark, any_dir, tmp_path):
+def test_passes_go_on_until_the_gate_closes(spark, any_dir, result_of, output_of):
+    output = output_of(restartable.oversample_until_gate_closes)
     rows = records(f"FROM {CUSTOMER_ROWS}", any_dir)
     (minority, other), points = brute_force.class_sizes(rows), len(brute_force.points_of(rows))
     passes = sorted(
-        restartable.oversample_until_gate_closes(spark, any_dir, str(tmp_path)).collect()
+        result_of(restartable.oversample_until_gate_closes).collect()
     )
-    table = [row.asDict() for row in spark.read.parquet(str(tmp_path / "table")).collect()]
+    table = [row.asDict() for row in spark.read.parquet(str(output / "table")).collect()]
     assert len({row["id"] for row in table}) == len(table) == len(rows) + sum(
         each.n_added for each in passes
     )
@@ -121,7 +122,7 @@ def test_passes_go_on_until_the_gate_closes(spark, any_dir, tmp_path):
             (minority + added) / other,
         )
         assert (each.ratio_after >= 0.3) == (pass_no == len(passes))
-        made = as_added(spark.read.parquet(str(tmp_path / f"pass_{pass_no}")), "id")
+        made = as_added(spark.read.parquet(str(output / f"pass_{pass_no}")), "id")
         made = [{**row, "id": row["id"].rsplit("/", 2)[0]} for row in made]
         assert_follow_recipe(
             made, [row for row in table if row["pass_no"] < pass_no], restartable.GENTLE
@@ -193,10 +194,11 @@ def test_neighbor_table_follows_points_that_move_vanish_and_return(spark, tmp_pa
         assert stored == brute_force.nearest(points, 2)
 
 
-def test_repaired_table_keeps_valid_rows_and_is_balanced(spark, any_dir, tmp_path):
+def test_repaired_table_keeps_valid_rows_and_is_balanced(spark, any_dir, result_of, output_of):
+    output = output_of(relabeling.synthetic_refresh_after_relabel)
     rows = records(RELABELLED_ROWS, any_dir)
     points = brute_force.points_of(rows)
-    repaired = relabeling.synthetic_refresh_after_relabel(spark, any_dir, str(tmp_path))
+    repaired = result_of(relabeling.synthetic_refresh_after_relabel)
     real = repaired.where("origin = 'real'").select("cust_no", "is_target", "features")
     assert multiset(real.collect()) == multiset(list(row.values()) for row in rows)
 
@@ -211,14 +213,14 @@ def test_repaired_table_keeps_valid_rows_and_is_balanced(spark, any_dir, tmp_pat
         row["neighbor_id"] in [key for _, key in lists[row["id"]]] for row in by_origin["added"]
     )
 
-    before = as_added(spark.read.parquet(str(tmp_path / "table" / "batch_no=0")), "id")
+    before = as_added(spark.read.parquet(str(output / "table" / "batch_no=0")), "id")
     valid = [row for row in before if row["id"] in points and row["neighbor_id"] in points]
     assert sorted(row["along"] for row in by_origin["kept"]) == sorted(
         row["along"] for row in valid
     )
-    assert spark.read.parquet(str(tmp_path / "deleted")).count() == len(before) - len(valid)
+    assert spark.read.parquet(str(output / "deleted")).count() == len(before) - len(valid)
 
-    again = relabeling.synthetic_refresh_after_relabel(spark, any_dir, str(tmp_path))
+    again = relabeling.synthetic_refresh_after_relabel(spark, any_dir, str(output))
     assert multiset(again.drop("origin").collect()) == multiset(repaired.drop("origin").collect())
 
 

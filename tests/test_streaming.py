@@ -60,7 +60,12 @@ class Feeds:
 
 @pytest.fixture
 def feeds(spark, tmp_path):
-    return Feeds(spark, tmp_path)
+    """Every batch commits one state store per shuffle partition, so these tests use few."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, 3)
+    yield Feeds(spark, tmp_path)
+    spark.conf.set(setting, usual)
 
 
 def stop_after_write(job, call):
@@ -121,13 +126,13 @@ def test_outcomes_may_arrive_before_or_long_after_their_scores(feeds):
     assert_equals_sql(job().catch_up(), final_results_sql.OUTCOME_COUNTS, feeds.data_dir)
 
 
-def test_rows_for_arriving_seeds(spark, any_dir):
+def test_rows_for_arriving_seeds(any_dir, result_of):
     training = records(f"FROM {CUSTOMER_ROWS}", any_dir)
     points, amounts = brute_force.points_of(training), set(
         brute_force.rows_per_point(training).values()
     )
     seeds = {row["line_id"]: row["features"] for row in records(EXPORTED_POINTS, any_dir)}
-    added = as_added(streaming.stream_oversample_new_rows(spark, any_dir), "line_id", "neighbor_no")
+    added = as_added(result_of(streaming.stream_oversample_new_rows), "line_id", "neighbor_no")
     assert_on_segments(added, points, seeds)
     by_seed, lists = brute_force.grouped(added, "id"), brute_force.nearest(points, 3, seeds)
     assert by_seed.keys() == seeds.keys()
@@ -148,8 +153,8 @@ def test_rows_for_arriving_seeds_ignore_batches(spark, feeds, awkward_dir):
     assert multiset(job().catch_up().collect()) == multiset(at_once.collect())
 
 
-def test_weekly_rows(spark, any_dir):
-    added = as_added(streaming.stream_weekly_oversample(spark, any_dir), "contact_id")
+def test_weekly_rows(any_dir, result_of):
+    added = as_added(result_of(streaming.stream_weekly_oversample), "contact_id")
     assert_groups_follow_recipe(added, records(WEEKLY_ROWS, any_dir), "week_start")
 
 
