@@ -40,9 +40,8 @@ def distances_of_distinct_points(points: DataFrame, k: int) -> DataFrame:
 
 def distances_by_rank(points: DataFrame, largest_k: int) -> DataFrame:
     """Per ``k``: how many points have a k-th neighbour, and how far away those neighbours are."""
-    pairs = neighbor_pairs(
-        nearest_neighbors(points, largest_k)
-    ).withColumnRenamed("neighbor_rank", "k")
+    lists = nearest_neighbors(points, largest_k)
+    pairs = neighbor_pairs(lists).withColumnRenamed("neighbor_rank", "k")
     lower_middle = value_at_rank("distance", F.expr("(n_total + 1) div 2"))
     upper_middle = value_at_rank("distance", F.expr("n_total div 2 + 1"))
     return (
@@ -97,14 +96,11 @@ def feature_shares(points: DataFrame, k: int, names: Sequence[str]) -> DataFrame
     ``n_largest`` counts the pairs in which it is the first of the features that differ most.
     """
     width = len(names)
+    terms = squared_differences("features", "neighbor_features", width)
     pairs = (
         neighbor_pairs(nearest_neighbors(points, k, carry=["features"]))
         .where("distance > 0")
-        .select(
-            computed_once(
-                squared_differences("features", "neighbor_features", width)
-            ).alias("terms")
-        )
+        .select(computed_once(terms).alias("terms"))
         .select(
             "terms",
             total("terms", width).alias("total"),

@@ -7,17 +7,16 @@ all cells are small enough; each multiplies the number of cells by up to about a
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from counterweight.functions.draws import uniform
-from counterweight.operators.neighbors.split_tree import Descent, Forest, grow_tree
+from counterweight.operators.neighbors.split_tree import Descent, Forest, SplitTree, grow_tree
 from counterweight.operators.skew import SideTable
 from counterweight.operators.tiles import Tiles, matrix, ragged
 from counterweight.workspace import checkpoint
@@ -25,57 +24,62 @@ from counterweight.workspace import checkpoint
 CELL = "_cell"
 MARGIN = "_margin"
 
-LEAVES_PER_TREE = 1_024
 SAMPLED_ROWS_PER_LEAF = 200
+# A tree's sample is at most this many cells large, which limits its number of leaves.
+SAMPLED_CELLS = 3
+FEWEST_LEAVES = 4
 # Leaves are planned below the limit so that sampling error seldom calls for another level.
 PLANNED_FILL = 0.75
 BROADCAST_BYTES = 64 * 1024 * 1024
-ROUTED_ROWS_PER_TASK = 200_000
+
+# The sorted cells that have a tree, followed by the fields of their forest. They stay plain arrays
+# because a broadcast, unlike a function, does not bring its classes along.
+Trees = tuple[np.ndarray, ...]
 
 
 class Level:
-    """The trees that cut the cells which were still too large, as a table of (cell, tree).
+    """The trees that cut the cells which were still too large, as a table with one row for each.
 
     A level of at most ``BROADCAST_BYTES`` is sent to the rows. For a larger one, the rows are
-    shuffled to their trees instead.
+    shuffled to their trees instead, ``tile_rows`` at a time.
     """
 
-    def __init__(self, trees: DataFrame):
-        self._trees = checkpoint(trees)
+    def __init__(self, trees: DataFrame, tile_rows: int):
+        self._trees, self._tile_rows = checkpoint(trees), tile_rows
         self._broadcast = None
-        if self._trees.agg(F.sum(F.length("tree"))).first()[0] <= BROADCAST_BYTES:
-            arrays = _unpack(self._trees.toArrow())
-            self._broadcast = trees.sparkSession.sparkContext.broadcast(arrays)
+        size = F.sum(sum(map(F.length, SplitTree._fields)))
+        if self._trees.agg(size).first()[0] <= BROADCAST_BYTES:
+            context = trees.sparkSession.sparkContext
+            self._broadcast = context.broadcast(_unpack(self._trees.toArrow()))
 
     def locate(self, rows: DataFrame) -> DataFrame:
-        """Move each row to the smaller cell it lies in, and lower its margin to the cell's edge."""
-        return self._route(rows.withColumn("_lot", uniform(0, "lot", "id"))).drop("_lot")
+        """Move each row to the smaller cell it lies in; lower any ``MARGIN`` to its edge."""
+        located = self._route(rows, _find_homes, "_leaf int, _gap double")
+        if MARGIN in rows.columns:
+            located = located.withColumn(MARGIN, F.least(MARGIN, "_gap"))
+        return _in_leaf_cells(located).select(*rows.columns)
 
-    def reach(self, rows: DataFrame, radius: str) -> DataFrame:
+    def reach(self, rows: DataFrame, radius: Column) -> DataFrame:
         """Repeat each row for every smaller cell within ``radius`` of it."""
-        return self._route(rows.withColumn("_reach", F.expr(radius))).drop("_reach")
-
-    def _route(self, rows: DataFrame) -> DataFrame:
-        schema = StructType([*rows.schema, StructField("_leaves", ArrayType(IntegerType()))])
+        reached = self._route(rows.withColumn("_reach", radius), _find_reach, "_leaf array<int>")
+        return _in_leaf_cells(reached.withColumn("_leaf", F.explode("_leaf"))).select(*rows.columns)
+
+    def _route(
+        self, rows: DataFrame, find: Callable[[pa.Table, Trees], pa.Table], added: str
+    ) -> DataFrame:
+        """Bring rows and trees together for ``find``, which appends the ``added`` columns."""
+        rows = rows.withColumn("_lot", _lot())
+        schema = StructType([*rows.schema, *StructType.fromDDL(added)])
         broadcast = self._broadcast
 
         def route_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from _with_leaves(pa.table(batch), *broadcast.value).to_batches()
-
-        def route_tile(tile: pa.Table, trees: pa.Table) -> pa.Table:
-            return _with_leaves(tile, *_unpack(trees))
+                yield from find(pa.table(batch), broadcast.value).to_batches()
 
         if broadcast:
-            routed = rows.mapInArrow(route_batches, schema)
-        else:
-            tiles = Tiles.cut(checkpoint(rows), self._trees, CELL, ROUTED_ROWS_PER_TASK)
-            routed = tiles.apply(route_tile, schema)
-        return (
-            routed.withColumn("_leaf", F.explode("_leaves"))
-            .withColumn(CELL, F.xxhash64(CELL, "_leaf"))
-            .drop("_leaves", "_leaf")
-        )
+            return rows.mapInArrow(route_batches, schema)
+        tiles = Tiles.cut(checkpoint(rows), self._trees, CELL, self._tile_rows)
+        return tiles.apply(lambda tile, trees: find(tile, _unpack(trees)), schema)
 
 
 def cut_into_cells(points: DataFrame, cell_rows: int) -> tuple[DataFrame, list[Level]]:
@@ -87,63 +91,70 @@ def cut_into_cells(points: DataFrame, cell_rows: int) -> tuple[DataFrame, list[L
         crowded = SideTable(sizes.where(F.col("_rows") > cell_rows))
         if not crowded.rows:
             return points, levels
-        levels.append(Level(_grow_trees(points, crowded, cell_rows * PLANNED_FILL, len(levels))))
+        levels.append(Level(_grow_trees(points, crowded, cell_rows), cell_rows))
         points = levels[-1].locate(points)
 
 
-def _grow_trees(
-    points: DataFrame, crowded: SideTable, leaf_rows: float, level_no: int
-) -> DataFrame:
+def _grow_trees(points: DataFrame, crowded: SideTable, cell_rows: int) -> DataFrame:
     def grow(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by("_lot")
         per_leaf = sample.num_rows / sample["_leaves"][0].as_py()
         tree = grow_tree(matrix(sample["features"]), sample["_lot"].to_numpy(), per_leaf)
-        return pa.table({CELL: sample[CELL][:1], "tree": [pickle.dumps(tuple(tree))]})
+        return pa.Table.from_pylist([{CELL: sample[CELL][0].as_py(), **tree.to_bytes()}])
 
+    most_leaves = max(FEWEST_LEAVES, SAMPLED_CELLS * cell_rows // SAMPLED_ROWS_PER_LEAF)
+    leaves = F.least(F.col("_rows") / (PLANNED_FILL * cell_rows), F.lit(most_leaves))
+    sampled_share = leaves * SAMPLED_ROWS_PER_LEAF / F.col("_rows")
     return (
         points.join(crowded.for_join(), CELL)
-        .withColumn("_leaves", F.least(F.col("_rows") / leaf_rows, F.lit(LEAVES_PER_TREE)))
-        .where(
-            uniform(level_no, "cell sample", CELL, "id") * F.col("_rows")
-            < F.col("_leaves") * SAMPLED_ROWS_PER_LEAF
-        )
-        .select(CELL, "features", "_leaves", uniform(0, "lot", "id").alias("_lot"))
+        .where(uniform(0, "cell sample", CELL, "id") < sampled_share)
+        .select(CELL, "features", leaves.alias("_leaves"), _lot().alias("_lot"))
         .groupBy(CELL)
-        .applyInArrow(grow, f"{CELL} long, tree binary")
+        .applyInArrow(grow, f"{CELL} long, center binary, basis binary, nodes binary")
     )
 
 
-def _unpack(trees: pa.Table) -> tuple[np.ndarray, ...]:
-    """The sorted cells and their forest, as plain arrays that any worker can unpickle."""
+def _lot() -> Column:
+    return uniform(0, "lot", "id")
+
+
+def _in_leaf_cells(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(CELL, F.xxhash64(CELL, "_leaf"))
+
+
+def _unpack(trees: pa.Table) -> Trees:
     trees = trees.sort_by(CELL)
-    unpickled = [pickle.loads(tree) for tree in trees["tree"].to_pylist()]
-    return trees[CELL].to_numpy(), *(Forest.of(unpickled) if unpickled else ())
+    decoded = [SplitTree.from_bytes(**row) for row in trees.select(SplitTree._fields).to_pylist()]
+    return trees[CELL].to_numpy(), *(Forest.of(decoded) if decoded else ())
 
 
-def _with_leaves(rows: pa.Table, cut_cells: np.ndarray, *forest: np.ndarray) -> pa.Table:
-    """Add the leaves that each row goes to. A row whose cell has no tree stays in leaf 0."""
+def _start(rows: pa.Table, trees: Trees) -> tuple[np.ndarray, Descent | None]:
+    """Which rows lie in a cell that has a tree, and their descent. The others stay in leaf 0."""
+    cut_cells, *forest = trees
     cells = rows[CELL].to_numpy()
     is_cut = np.isin(cells, cut_cells)
-    cut, owners = np.flatnonzero(is_cut), np.flatnonzero(~is_cut)
+    if not is_cut.any():
+        return is_cut, None
+    tree_of = np.searchsorted(cut_cells, cells[is_cut])
+    vectors, lots = matrix(rows["features"])[is_cut], rows["_lot"].to_numpy()[is_cut]
+    return is_cut, Descent(Forest(*forest), tree_of, vectors, lots)
+
+
+def _find_homes(rows: pa.Table, trees: Trees) -> pa.Table:
+    is_cut, descent = _start(rows, trees)
+    leaves, gaps = np.zeros(rows.num_rows, dtype=np.int32), np.full(rows.num_rows, np.inf)
+    if descent:
+        leaves[is_cut], gaps[is_cut] = descent.home()
+    return rows.append_column("_leaf", pa.array(leaves)).append_column("_gap", pa.array(gaps))
+
+
+def _find_reach(rows: pa.Table, trees: Trees) -> pa.Table:
+    is_cut, descent = _start(rows, trees)
+    owners = np.flatnonzero(~is_cut)
     leaves = np.zeros(len(owners), dtype=np.int32)
-    if len(cut):
-        start = Forest(*forest), np.searchsorted(
-            cut_cells, cells[cut]
-        ), matrix(rows["features"])[cut]
-        if "_reach" in rows.column_names:
-            visitors, found = Descent(*start, lots=0.0).reach(rows["_reach"].to_numpy()[cut])
-            cut = cut[visitors]
-        else:
-            found, margins = Descent(*start, lots=rows["_lot"].to_numpy()[cut]).home()
-            rows = _with_lower_margins(rows, cut, margins)
-        owners, leaves = np.concatenate([owners, cut]), np.concatenate([leaves, found])
-    leaves = pa.array(leaves[np.argsort(owners, kind="stable")], pa.int32())
-    return rows.append_column("_leaves", ragged(np.bincount(owners), leaves))
-
-
-def _with_lower_margins(rows: pa.Table, positions: np.ndarray, margins: np.ndarray) -> pa.Table:
-    if MARGIN not in rows.column_names:
-        return rows
-    lowered = rows[MARGIN].to_numpy().copy()
-    lowered[positions] = np.minimum(lowered[positions], margins)
-    return rows.set_column(rows.column_names.index(MARGIN), MARGIN, pa.array(lowered))
+    if descent:
+        visitors, found = descent.reach(rows["_reach"].to_numpy()[is_cut])
+        owners = np.concatenate([owners, np.flatnonzero(is_cut)[visitors]])
+        leaves = np.concatenate([leaves, found])
+    by_owner = pa.array(leaves[np.argsort(owners, kind="stable")], pa.int32())
+    return rows.append_column("_leaf", ragged(np.bincount(owners), by_owner))

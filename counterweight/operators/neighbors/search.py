@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from counterweight.functions.vectors import all_finite
 from counterweight.operators.neighbors.cell_search import nearest_in_cell
 from counterweight.operators.neighbors.cells import CELL, MARGIN, Level, cut_into_cells
 from counterweight.operators.skew import hot_keys, task_count
@@ -29,15 +31,51 @@ from counterweight.workspace import checkpoint
 
 CELL_ROWS = 65_536
 TILE_ROWS = 10_000
+# Long vectors or long neighbour lists shrink cells and tiles, to keep each within 128 MB.
+VALUES_PER_TASK = 16_000_000
+
+
+@dataclass(frozen=True)
+class _Census:
+    """The figures that decide how a table of points is divided among tasks."""
+
+    size: int
+    largest_group: int
+    largest_k: int
+    width: int
+
+    @classmethod
+    def of(cls, points: DataFrame, by: Sequence[str], k: Column) -> _Census:
+        groups = points.groupBy(*by).agg(
+            F.count_distinct(F.when(all_finite("features"), F.col("id"))).alias("sound"),
+            F.count("*").alias("n"),
+            F.max(k).alias("k"),
+            F.max(F.size("features")).alias("width"),
+        )
+        totals = groups.selectExpr(
+            "sum(sound)", "sum(n)", "max(n)", "max(least(k, n))", "max(width)"
+        )
+        sound, size, *rest = (total or 0 for total in totals.first())
+        if sound != size:
+            raise ValueError(f"{size - sound} points lack a unique id or finite features")
+        return cls(size, *rest)
+
+    def cell_rows(self) -> int:
+        return min(CELL_ROWS, VALUES_PER_TASK // (self.width + 1))
+
+    def tile_rows(self, cores: int) -> int:
+        """Each tile gets a copy of its cell, so tiles are smaller only to keep all cores busy."""
+        fitting = VALUES_PER_TASK // ((self.largest_k + 1) * (self.width + 2)) + 1
+        return min(max(self.size // cores, TILE_ROWS), CELL_ROWS, fitting)
 
 
 class NeighborIndex:
     """Points arranged for any number of searches.
 
-    ``points`` has a non-null ``id`` that is unique within its group, finite ``features`` and
-    non-null ``by`` columns. ``k`` is a number, or the name of a column that is constant within
-    each group. The point columns named in ``carry`` are returned with every neighbour, which
-    saves a join whose keys would be as skewed as the points are repeated.
+    ``points`` has finite ``features`` and a non-null ``id`` that is unique within its group. ``k``
+    is a number, or the name of a column that is constant within each group. The point columns
+    named in ``carry`` are returned with every neighbour, which saves a join whose keys would be as
+    skewed as the points are repeated.
 
     With a ``stretch`` above 1 the search is approximate: it skips the regions that could shorten
     the k-th distance only by less than that factor. No neighbour is then farther away than
@@ -61,20 +99,23 @@ class NeighborIndex:
         self._first_cell = F.xxhash64(F.lit("cell"), *by)
 
         self.points = checkpoint(points)
-        self.size, self._largest_group, most_k = _census(self.points, by, self._k)
+        census = _Census.of(self.points, by, self._k)
+        self.size = census.size
+        self._tile_rows = census.tile_rows(points.sparkSession.sparkContext.defaultParallelism)
+        self._groups_fit_tiles = census.largest_group <= self._tile_rows
 
         columns = dict.fromkeys([*by, "id", "features", *carry])
         self._targets = self.points.select(*columns, self._first_cell.alias(CELL))
         self._levels: list[Level] = []
-        if self._largest_group > CELL_ROWS:
-            thinned = _without_large_clumps(self._targets, by, most_k + 1)
-            self._targets, self._levels = cut_into_cells(thinned, CELL_ROWS)
+        if census.largest_group > census.cell_rows():
+            thinned = _without_large_clumps(self._targets, by, census)
+            self._targets, self._levels = cut_into_cells(thinned, census.cell_rows())
 
     def among_points(self, where: Column | None = None) -> DataFrame:
         """The points, or those that satisfy ``where``, each with its nearest other points."""
         probes = self.points if where is None else self.points.where(where)
-        few = self._largest_group <= TILE_ROWS
-        return self._search(probes, F.lit(math.inf), skip_own_id=True, few_probes=few)
+        radius = F.lit(math.inf)
+        return self._search(probes, radius, skip_own_id=True, few_probes=self._groups_fit_tiles)
 
     def search(
         self, probes: DataFrame, within: Column | None = None, skip_own_id: bool = False
@@ -107,16 +148,16 @@ class NeighborIndex:
         is_settled = F.col("_radius") / self._stretch < F.col(MARGIN)
         near_edge = at_home.where(~is_settled)
         finds = self._search_other_cells(near_edge, skip_own_id)
-        completed = near_edge.join(finds, [*self._by, "id"], "left").withColumn(
+        completed = near_edge.join(finds, [CELL, "id"], "left").withColumn(
             "neighbors", merge_lists("neighbors", "_finds", F.col("_k"))
         )
         return at_home.where(is_settled).select(*result).unionByName(completed.select(*result))
 
     def _search_other_cells(self, probes: DataFrame, skip_own_id: bool) -> DataFrame:
         """Per probe, the best ``_finds`` within its radius outside its own cell, if any."""
-        keys = [*self._by, "id"]
         visits = probes.select(
-            *keys,
+            *self._by,
+            "id",
             "features",
             "_k",
             "_radius",
@@ -124,15 +165,15 @@ class NeighborIndex:
             self._first_cell.alias(CELL),
         )
         for level in self._levels:
-            visits = level.reach(visits, f"_radius / {self._stretch}D")
-        visits = visits.where(F.col(CELL) != F.col("_home")).drop("_home")
-        nearest_first = Window.partitionBy(*keys).orderBy("_find.distance", "_find.id")
+            visits = level.reach(visits, F.col("_radius") / self._stretch)
+        visits = visits.where(F.col(CELL) != F.col("_home"))
+        nearest_first = Window.partitionBy("_home", "id").orderBy("_find.distance", "_find.id")
         return (
             self._scan(visits, skip_own_id)
-            .select(*keys, "_k", F.explode("neighbors").alias("_find"))
+            .select("_home", "id", "_k", F.explode("neighbors").alias("_find"))
             .withColumn("_rank", F.row_number().over(nearest_first))
             .where("_rank <= _k")
-            .groupBy(*keys)
+            .groupBy(F.col("_home").alias(CELL), "id")
             .agg(F.collect_list("_find").alias("_finds"))
         )
 
@@ -146,21 +187,15 @@ class NeighborIndex:
         carry, stretch = self._carry, self._stretch
 
         def scan_tile(tile: pa.Table, points: pa.Table) -> pa.Table:
-            return tile.append_column(
-                "neighbors", _lists(tile, points, carry, skip_own_id, stretch)
-            )
+            lists = _lists(tile, points, carry, skip_own_id, stretch)
+            return tile.append_column("neighbors", lists)
 
-        return self._tiles(probes, few_probes).apply(scan_tile, schema)
-
-    def _tiles(self, probes: DataFrame, few_probes: bool) -> Tiles:
-        spark = probes.sparkSession
         if few_probes:
-            tasks = task_count(spark, self.size, FEWEST_ROWS_PER_TASK, CELL_ROWS)
-            return Tiles(probes, self._targets, [*self._by, CELL], tasks)
-        # Each tile gets a copy of its cell, so tiles are small only to keep every core busy.
-        per_core = self.size // spark.sparkContext.defaultParallelism
-        tile_rows = min(max(per_core, TILE_ROWS), CELL_ROWS)
-        return Tiles.cut(probes, self._targets, CELL, tile_rows, self._by)
+            tasks = task_count(probes.sparkSession, self.size, FEWEST_ROWS_PER_TASK, CELL_ROWS)
+            tiles = Tiles(probes, self._targets, [*self._by, CELL], tasks)
+        else:
+            tiles = Tiles.cut(probes, self._targets, CELL, self._tile_rows, self._by)
+        return tiles.apply(scan_tile, schema)
 
 
 def nearest_neighbors(
@@ -197,32 +232,20 @@ def merge_lists(neighbors: str, more: str, k: Column | int) -> Column:
     return F.coalesce(merged, F.col(neighbors))
 
 
-def _census(points: DataFrame, by: Sequence[str], k: Column) -> tuple[int, int, int]:
-    """The number of points, the size of the largest group and the largest k."""
-    groups = points.groupBy(*by).agg(
-        F.count("*").alias("n"), F.count_distinct("id").alias("ids"), F.max(k).alias("k")
-    )
-    totals = groups.selectExpr("sum(ids)", "sum(n)", "max(n)", "max(k)").first()
-    ids, size, largest_group, most_k = (total or 0 for total in totals)
-    if ids != size:
-        raise ValueError(f"ids must be unique and not null, but {size} points have {ids} ids")
-    return size, largest_group, most_k
-
-
-def _without_large_clumps(points: DataFrame, by: Sequence[str], copies: int) -> DataFrame:
-    """Cut each clump of equal points that would crowd a cell down to its lowest ids.
+def _without_large_clumps(points: DataFrame, by: Sequence[str], census: _Census) -> DataFrame:
+    """Cut each clump of equal points that would crowd a cell down to its k + 1 lowest ids.
 
     Spark applies the limit before the shuffle as well, so a clump never gathers in one task.
     """
     hashed = points.withColumn("_clump", F.xxhash64(CELL, "features"))
-    clumps = hot_keys(hashed, ["_clump"], CELL_ROWS // 8)
+    clumps = hot_keys(hashed, ["_clump"], census.cell_rows() // 8)
     if not clumps.rows:
         return points
     equal = Window.partitionBy("_clump", *by, "features").orderBy("id")
     lowest = (
         hashed.join(clumps.for_join(), "_clump", "left_semi")
         .withColumn("_copy", F.row_number().over(equal))
-        .where(F.col("_copy") <= copies)
+        .where(F.col("_copy") <= census.largest_k + 1)
     )
     scattered = hashed.join(clumps.for_join(), "_clump", "left_anti")
     return scattered.select(*points.columns).union(lowest.select(*points.columns))
@@ -250,6 +273,5 @@ def _lists(
     filled = positions < points.num_rows
     found = points.select(["id", *carry]).take(positions[filled])
     fields = [pa.array(distances[filled]), *(column.combine_chunks() for column in found.columns)]
-    return ragged(
-        filled.sum(axis=1), pa.StructArray.from_arrays(fields, ["distance", "id", *carry])
-    )
+    neighbors = pa.StructArray.from_arrays(fields, ["distance", "id", *carry])
+    return ragged(filled.sum(axis=1), neighbors)

@@ -14,6 +14,10 @@ from typing import NamedTuple
 import numpy as np
 
 MAX_DIRECTIONS = 24
+ROWS_PER_BASIS = 1_024
+ROWS_PER_MEDIAN = 256
+
+# Bounds are widened by this share of the vectors' size, and by what squaring may round to zero.
 ROUNDING = 1e-10
 UNDERFLOW = 1e-150
 
@@ -44,11 +48,22 @@ class SplitTree(NamedTuple):
     basis: np.ndarray
     nodes: np.ndarray
 
+    def to_bytes(self) -> dict[str, bytes]:
+        """The fields as the values of binary columns."""
+        return {name: values.tobytes() for name, values in self._asdict().items()}
+
+    @classmethod
+    def from_bytes(cls, center: bytes, basis: bytes, nodes: bytes) -> SplitTree:
+        """The tree that :meth:`to_bytes` stored."""
+        origin = np.frombuffer(center)
+        directions = np.frombuffer(basis).reshape(len(origin), -1)
+        return cls(origin, directions, np.frombuffer(nodes, NODE))
+
 
 @tolerates_overflow
 def grow_tree(vectors: np.ndarray, lots: np.ndarray, leaf_rows: float) -> SplitTree:
     """Split ``vectors`` until no leaf holds more than ``leaf_rows`` of them."""
-    center, basis = _principal_directions(_spaced(vectors, 1024))
+    center, basis = _principal_directions(_spaced(vectors, ROWS_PER_BASIS))
     coordinates = np.column_stack([np.nan_to_num((vectors - center) @ basis), lots])
     unbounded = np.full(coordinates.shape[1], np.inf)
     leaf = (0, 0, 0.0, 0.0, 0.0)
@@ -56,9 +71,8 @@ def grow_tree(vectors: np.ndarray, lots: np.ndarray, leaf_rows: float) -> SplitT
     pending = [(0, np.arange(len(vectors)), -unbounded, unbounded)]
     while pending:
         node, members, low, high = pending.pop()
-        split = _median_split(
-            coordinates[_spaced(members, 256)]
-        ) if len(members) > leaf_rows else None
+        is_small = len(members) <= leaf_rows
+        split = None if is_small else _median_split(coordinates[_spaced(members, ROWS_PER_MEDIAN)])
         if split is None:
             continue
         axis, cut = split

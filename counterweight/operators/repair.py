@@ -44,9 +44,8 @@ def repair_synthetic_rows(
     if missing < 0:
         placed = numbered(kept, ["round_no", "id"], "place")
         surplus = placed.where(F.col("place") > wanted).withColumn("reason", F.lit("surplus"))
-        kept, deleted = placed.where(
-            F.col("place") <= wanted
-        ), deleted.unionByName(surplus.drop("place"))
+        kept = placed.where(F.col("place") <= wanted)
+        deleted = deleted.unionByName(surplus.drop("place"))
     kept = kept.select(*synthetic.columns)
     if missing <= 0:
         return Repair(kept, deleted, kept.limit(0))
@@ -82,6 +81,4 @@ def _share_out(missing: int, points: DataFrame, kept: DataFrame, fair_share: int
     share = f"* {missing}BD div lack_total"
     quota = f"lack_so_far {share} - (lack_so_far - lack) {share}"
     shared = running_sums(lacking, (), ["id"], "lack")
-    return shared.selectExpr(
-        *points.columns, "last_no", f"{quota} AS quota"
-    ).where("quota > 0")
+    return shared.selectExpr(*points.columns, "last_no", f"{quota} AS quota").where("quota > 0")

@@ -56,9 +56,8 @@ def coercion_losses(records: DataFrame, label: str, features: Sequence[str]) ->
     A value is lost if it is there but becomes null as a number. ``top_lost`` is the most frequent
     lost text, the lowest of them in a tie.
     """
-    values = records.select(
-        parse_number(label).eqNullSafe(1).alias("is_minority"), *map(quoted, features)
-    ).unpivot("is_minority", [*map(quoted, features)], "feature", "text")
+    classed = records.withColumn("is_minority", parse_number(label).eqNullSafe(1))
+    values = classed.unpivot("is_minority", [*map(quoted, features)], "feature", "text")
     by_lost_text = values.groupBy(
         "feature",
         "is_minority",

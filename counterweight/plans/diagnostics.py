@@ -25,9 +25,8 @@ QUANTILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 def minority_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minority customer's distances to all the others, which show the outliers."""
-    return distance_profile(
-        read_customer_points(spark, data_dir)
-    ).withColumnRenamed("id", "cust_no")
+    profile = distance_profile(read_customer_points(spark, data_dir))
+    return profile.withColumnRenamed("id", "cust_no")
 
 
 def approx_distance_quantiles(
@@ -50,9 +49,8 @@ def neighbor_usage(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> Da
 
 def neighbor_graph_components(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> DataFrame:
     """The islands of minority customers, between which no synthetic row is ever made."""
-    return diagnostics.islands(
-        read_customer_points(spark, data_dir), k
-    ).withColumnRenamed("id", "cust_no")
+    islands = diagnostics.islands(read_customer_points(spark, data_dir), k)
+    return islands.withColumnRenamed("id", "cust_no")
 
 
 def feature_distance_share(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterweight.functions.numbers import is_finite
@@ -47,8 +47,8 @@ def approx_roc_auc(spark: SparkSession, data_dir: str, relative_error: float = 0
 def arm_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sample, the hits and false alarms that oversampling gains and loses on the same rows."""
     positive = F.col("is_positive")
-    gained = metrics.is_flagged("oversampled") & ~metrics.is_flagged("plain")
-    lost = metrics.is_flagged("plain") & ~metrics.is_flagged("oversampled")
+    gained = _flagged_only_by("oversampled", "plain")
+    lost = _flagged_only_by("plain", "oversampled")
     counts = (
         _paired_scores(spark, data_dir)
         .groupBy("sample_no")
@@ -70,9 +70,7 @@ def arm_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newly_flagged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The negative customers whom only the oversampled model flags, ranked by their best score."""
-    is_new = ~F.col(
-        "is_positive"
-    ) & metrics.is_flagged("oversampled") & ~metrics.is_flagged("plain")
+    is_new = ~F.col("is_positive") & _flagged_only_by("oversampled", "plain")
     candidates = (
         _paired_scores(spark, data_dir)
         .where(is_new)
@@ -82,6 +80,10 @@ def newly_flagged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered(candidates, [F.desc("best_score"), "cust_no"], "candidate_rank")
 
 
+def _flagged_only_by(arm: str, other_arm: str) -> Column:
+    return metrics.is_flagged(arm) & ~metrics.is_flagged(other_arm)
+
+
 def _known_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = read_table(spark, data_dir, "cust_features").where(F.col(LABEL).isNotNull())
     return labelled.select("cust_no", is_minority(LABEL).alias("is_positive"))

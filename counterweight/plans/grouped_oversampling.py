@@ -25,9 +25,7 @@ def oversample_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     by = ["campaign_id"]
     rows = read_contact_rows(spark, data_dir, *by)
     points = with_amounts(minority_points(rows), class_counts(rows, by), by)
-    points = with_campaign_settings(
-        points, read_table(spark, data_dir, "campaigns")
-    ).drop("fraction")
+    points = with_campaign_settings(points, read_table(spark, data_dir, "campaigns"))
     added = synthesize(points, CONTACT_WIDTH, EVEN.but(k="k"), by).rows
     return added.selectExpr("id AS contact_id", "round_no", "campaign_id", *ADDED_CONTACT)
 
@@ -39,9 +37,8 @@ def oversample_each_class(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = vectors.groupBy(*by).agg(
         F.count("*").alias("n_minority"), (vectors.count() - F.count("*")).alias("n_other")
     )
-    added = synthesize(
-        with_amounts(vector_points(vectors), counts, by), EMBEDDING_WIDTH, EVEN, by
-    ).rows
+    points = with_amounts(vector_points(vectors), counts, by)
+    added = synthesize(points, EMBEDDING_WIDTH, EVEN, by).rows
     return added.selectExpr("id AS cust_no", "round_no", "class_code", *ADDED_CUSTOMER)
 
 

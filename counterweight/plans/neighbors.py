@@ -41,9 +41,7 @@ def knn_lookalikes(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> Da
 def knn_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minority contact's exact neighbours within its campaign, as many as that asks for."""
     points = read_contact_points(spark, data_dir, "campaign_id").where("campaign_id IS NOT NULL")
-    points = with_campaign_settings(
-        points, read_table(spark, data_dir, "campaigns")
-    ).drop("fraction")
+    points = with_campaign_settings(points, read_table(spark, data_dir, "campaigns"))
     return neighbor_pairs(nearest_neighbors(points, "k", by=["campaign_id"])).selectExpr(
         "id AS contact_id", "neighbor_rank", "campaign_id", "neighbor_id", "distance"
     )

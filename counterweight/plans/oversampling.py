@@ -47,7 +47,8 @@ def oversample_table(
 ) -> DataFrame:
     """The customers and their synthetic rows, each traceable to the two real rows it lies between.
 
-    ``output`` receives the minority rows that cannot be points and a report of the counts.
+    ``output`` receives the minority rows that cannot be points and a report of the counts. For
+    any other table, use :func:`counterweight.oversample` with ``lineage=True``.
     """
     output = output or fresh_folder(spark, "customer-run")
     result = _rebalance_customers(
@@ -113,11 +114,9 @@ def oversample_exact_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_oversample_wide(spark: SparkSession, data_dir: str, stretch: float = 2.0) -> DataFrame:
     """Synthetic wide lines towards neighbours at most ``stretch`` times as far as the nearest."""
-    rows = checkpoint(
-        read_wide_rows(spark, data_dir).withColumn(
-            "features", F.when(is_minority(), F.col("features"))
-        )
-    )
+    # The text is parsed once. Of the other rows, only the labels are kept, to be counted.
+    minority_features = F.when(is_minority(), F.col("features"))
+    rows = checkpoint(read_wide_rows(spark, data_dir).withColumn("features", minority_features))
     added = synthetic_rows(rows, WIDE_LINE_WIDTH, EVEN.but(stretch=stretch))
     return added.selectExpr("id AS line_id", "round_no", "neighbor_id", "along", "features")
 
@@ -147,6 +146,7 @@ def oversample_joined_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oversample_overdrawn_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers described by balance and orders, rebalanced for the rare overdrawn accounts."""
+    features = ["c_acctbal", "n_orders", "top_price"]
     price = F.col("o_totalprice")
     orders = (
         read_table(spark, data_dir, "orders")
@@ -162,13 +162,9 @@ def oversample_overdrawn_customers(spark: SparkSession, data_dir: str) -> DataFr
     rows = checkpoint(
         customers.join(orders, "c_custkey", "left")
         .fillna(0, ["n_orders", "top_price"])
-        .select(
-            F.col("c_custkey").alias("id"),
-            "label",
-            as_vector(["c_acctbal", "n_orders", "top_price"]).alias("features"),
-        )
+        .select(F.col("c_custkey").alias("id"), "label", as_vector(features).alias("features"))
     )
-    return with_real_rows(synthetic_rows(rows, 3, EVEN), rows).selectExpr(
+    return with_real_rows(synthetic_rows(rows, len(features), EVEN), rows).selectExpr(
         "id AS c_custkey",
         "round_no",
         "neighbor_id AS neighbor_key",
@@ -182,9 +178,8 @@ def run_summary(spark: SparkSession, data_dir: str, output: str | None = None) -
     """Store the rebalanced contact feed, and return the row counts of what was stored."""
     feed = read_table(spark, data_dir, "campaign_contacts")
     contacts = distinct_contacts(feed.select("contact_id", LABEL, *CONTACT_FEATURES))
-    traced = rebalance(
-        TrainingTable(contacts, LABEL, "contact_id", CONTACT_FEATURES), CONVERGING
-    ).traced()
+    source = TrainingTable(contacts, LABEL, "contact_id", CONTACT_FEATURES)
+    traced = rebalance(source, CONVERGING).traced()
     stored = write_table(
         traced.select(LABEL, *CONTACT_FEATURES, "contact_id", "round_no", "neighbor_id", "along"),
         output or fresh_folder(spark, "rebalanced-contacts"),

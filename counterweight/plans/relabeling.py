@@ -43,8 +43,9 @@ def merge_label_updates(spark: SparkSession, data_dir: str, output: str | None =
     before = versions.latest() if versions.batch_numbers() else versions.append(customers)
     after = versions.append(apply_updates(before, updates))
 
-    unlisted = lookup(updates, before.select("cust_no"), ["cust_no"], ["update_id"], "left_anti")
-    BatchTable(spark, f"{output}/unlisted", updates.schema).append(unlisted.distinct())
+    once = checkpoint(updates.distinct())
+    unlisted = lookup(once, before.select("cust_no"), ["cust_no"], ["update_id"], "left_anti")
+    BatchTable(spark, f"{output}/unlisted", updates.schema).append(unlisted)
     ratios = {
         name: Balance.of(class_counts(customer_rows(version))).ratio
         for name, version in (("ratio_before", before), ("ratio_after", after))

@@ -99,12 +99,9 @@ def stream_oversample_new_rows(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Synthetic rows between newly exported minority customers and those of the training table."""
-    lines, training = read_feed(
-        spark, data_dir, "cust_csv_lines"
-    ), read_customer_rows(spark, data_dir)
-    return ArrivalOversampling(
-        lines, training, output or fresh_folder(spark, "arrival-rows")
-    ).catch_up()
+    lines = read_feed(spark, data_dir, "cust_csv_lines")
+    output = output or fresh_folder(spark, "arrival-rows")
+    return ArrivalOversampling(lines, read_customer_rows(spark, data_dir), output).catch_up()
 
 
 def _training_table(lines: DataFrame) -> TrainingTable:

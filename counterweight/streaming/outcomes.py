@@ -44,7 +44,7 @@ class OutcomeConfusion(StreamJob):
         return self._counts.latest()
 
     def _recount(self, batch: DataFrame, batch_no: int) -> None:
-        touched = self._events.write(batch, batch_no).select("cust_no").distinct()
+        touched = self._events.write(batch.distinct(), batch_no).select("cust_no").distinct()
         events = self._events.rows(before=batch_no + 1).withColumn(
             "is_new", F.col("batch_no") == batch_no
         )
@@ -83,9 +83,8 @@ def count_changes(events: DataFrame) -> DataFrame:
     )
     events = events.withColumns({"now": outcome, "earlier": F.when(~F.col("is_new"), outcome)})
     backwards = [F.desc("at"), F.col("positive").isNull(), "event_id"]
-    predictions = running_minima(
-        events, ["cust_no"], backwards, "now", "earlier"
-    ).where("flagged IS NOT NULL")
+    judged = running_minima(events, ["cust_no"], backwards, "now", "earlier")
+    predictions = judged.where("flagged IS NOT NULL")
     verdicts = predictions.select(
         *MODEL,
         _verdict("now").alias("now"),
@@ -102,9 +101,8 @@ def stream_outcome_confusion(
     scores, updates = read_feed(spark, data_dir, "model_scores"), read_feed(
         spark, data_dir, "label_updates"
     )
-    return OutcomeConfusion(
-        scores, updates, output or fresh_folder(spark, "outcome-confusion")
-    ).catch_up()
+    output = output or fresh_folder(spark, "outcome-confusion")
+    return OutcomeConfusion(scores, updates, output).catch_up()
 
 
 def _verdict(outcome: str) -> Column:
@@ -112,6 +110,5 @@ def _verdict(outcome: str) -> Column:
     judged = (
         F.when(positive & flagged, "tp").when(positive, "fn").when(flagged, "fp").otherwise("tn")
     )
-    return F.when(
-        within_hours("at", f"{outcome}.at", OUTCOME_HOURS), judged
-    ).otherwise("n_unjudged")
+    in_time = within_hours("at", f"{outcome}.at", OUTCOME_HOURS)
+    return F.when(in_time, judged).otherwise("n_unjudged")

@@ -48,10 +48,9 @@ class WeeklyOversampling(StreamJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         on_time = self.feed.where(is_on_time()).withColumn(WEEK, utc_week("contacted_at"))
+        rows = contact_rows(on_time, WEEK, "logged_at")
         return {
-            "weeks": contact_rows(
-                on_time, WEEK, "logged_at"
-            ).writeStream.foreachBatch(self._take_in),
+            "weeks": rows.writeStream.foreachBatch(self._take_in),
             "late": self.appending(late_contacts(self.feed), "late"),
         }
 

@@ -232,9 +232,8 @@ def campaigns(draw):
 
 def label_updates(draw):
     def update():
-        observed = MONDAY + timedelta(
-            days=10 * draw.randrange(8)
-        ) + draw.choice([0, 0, 1]) * INSTANT
+        day = MONDAY + timedelta(days=10 * draw.randrange(8))
+        observed = day + draw.choice([0, 0, 1]) * INSTANT
         return some_customer(draw), draw.choice([0, 0, 0, 1, 2, None]), observed, MONDAY
 
     rows = redelivered(draw, [(at - 9, *update()) for at in range(300)])

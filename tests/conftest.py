@@ -90,7 +90,6 @@ def tiny_cells(monkeypatch):
     """Limits so low that a few hundred points need several levels of cells and salted tiles."""
     monkeypatch.setattr(search, "CELL_ROWS", 40)
     monkeypatch.setattr(search, "TILE_ROWS", 20)
-    monkeypatch.setattr(cells, "LEAVES_PER_TREE", 4)
 
 
 @pytest.fixture
@@ -99,4 +98,3 @@ def no_broadcasts(monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(skew, "JOIN_ROWS_PER_TASK", 5)
     monkeypatch.setattr(cells, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(cells, "ROUTED_ROWS_PER_TASK", 100)

@@ -37,13 +37,11 @@ def test_running_aggregates_equal_plain_windows(spark, many_ranges):
     rows = skewed(spark)
     so_far = "OVER (PARTITION BY key ORDER BY id DESC)"
     sums = rows.fillna(0, "n").selectExpr("*", f"sum(n) {so_far}", "sum(n) OVER (PARTITION BY key)")
-    assert multiset(
-        running_sums(rows.fillna(0, "n"), ["key"], [F.desc("id")], "n").collect()
-    ) == multiset(sums.collect())
+    found = running_sums(rows.fillna(0, "n"), ["key"], [F.desc("id")], "n")
+    assert multiset(found.collect()) == multiset(sums.collect())
     minima = rows.selectExpr("id", "key", f"min(n) {so_far}")
-    assert multiset(
-        running_minima(rows, ["key"], [F.desc("id")], "n").collect()
-    ) == multiset(minima.collect())
+    found = running_minima(rows, ["key"], [F.desc("id")], "n")
+    assert multiset(found.collect()) == multiset(minima.collect())
 
 
 def test_numbering_spans_ranges(spark, many_ranges):

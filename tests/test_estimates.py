@@ -25,16 +25,14 @@ def test_near_vectors_of_each_class(any_dir, result_of):
     for code, members in brute_force.grouped(vectors, "class_code").items():
         points = {row["cust_no"]: row["features"] for row in members}
         exact, pairs = brute_force.nearest(points, 3), found.pop(code, [])
-        assert len(
-            {(pair.cust_no, pair.neighbor_no) for pair in pairs}
-        ) == sum(map(len, exact.values()))
+        different = {(pair.cust_no, pair.neighbor_no) for pair in pairs}
+        assert len(pairs) == len(different) == sum(map(len, exact.values()))
         for pair in pairs:
             assert pair.distance == brute_force.distances(
                 points[pair.cust_no], [points[pair.neighbor_no]]
             )[0]
-        assert sum(
-            pair.distance <= exact[pair.cust_no][-1][0] for pair in pairs
-        ) >= 0.9 * len(pairs)
+        hits = sum(pair.distance <= exact[pair.cust_no][-1][0] for pair in pairs)
+        assert hits >= 0.9 * len(pairs)
     assert not found
 
 
@@ -42,13 +40,8 @@ def test_near_vectors_of_each_class(any_dir, result_of):
 def test_stretch_of_two_finds_nine_in_ten_true_neighbors(spark, monkeypatch, dimensions):
     monkeypatch.setattr(search, "CELL_ROWS", 2_000)
     random = np.random.default_rng(dimensions)
-    points = dict(
-        enumerate(
-            (
-                random.normal(size=(8_000, dimensions)) @ random.normal(size=(dimensions, 20))
-            ).tolist()
-        )
-    )
+    vectors = random.normal(size=(8_000, dimensions)) @ random.normal(size=(dimensions, 20))
+    points = dict(enumerate(vectors.tolist()))
     frame = spark.createDataFrame(points.items(), "id long, features array<double>")
     found = nearest_neighbors(frame, stretch=2).where("id < 400").collect()
     exact = brute_force.nearest(points, 4, {row.id: points[row.id] for row in found})

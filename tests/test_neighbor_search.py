@@ -95,9 +95,13 @@ def test_cells_are_bounded_even_if_nothing_tells_points_apart(spark):
 
 
 def test_groups_have_their_own_points_and_neighbor_count(spark, tiny_cells):
+    """The largest group, with seven in ten points, is that of the null key."""
     points = awkward_points()
     group_of = {key: max(0, key % 10 - 6) for key in points}
-    rows = [(key, each.tolist(), group_of[key], group_of[key] + 2) for key, each in points.items()]
+    rows = [
+        (key, each.tolist(), group_of[key] or None, group_of[key] + 2)
+        for key, each in points.items()
+    ]
     grouped = spark.createDataFrame(rows, f"{POINTS}, site int, wanted int")
     expected = {}
     for group in range(4):
@@ -157,10 +161,10 @@ def test_bad_arguments_are_refused(spark, arguments):
         nearest_neighbors(frame(spark, {}), **arguments)
 
 
-@pytest.mark.parametrize("second_id", [1, None])
-def test_repeated_and_missing_ids_are_refused(spark, second_id):
-    with pytest.raises(ValueError, match="unique"):
-        nearest_neighbors(spark.createDataFrame([(1, [0.0]), (second_id, [1.0])], POINTS))
+@pytest.mark.parametrize("second", [(1, [1.0]), (None, [1.0]), (2, [math.nan]), (2, None)])
+def test_repeated_ids_and_unusable_points_are_refused(spark, second):
+    with pytest.raises(ValueError, match="1 points lack"):
+        nearest_neighbors(spark.createDataFrame([(1, [0.0]), second], POINTS))
 
 
 VALUES = st.one_of(

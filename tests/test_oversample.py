@@ -79,9 +79,8 @@ def test_layout_and_order_change_nothing(spark, id_col):
 
 
 def test_exact_sizing_shares_the_deficit_among_the_sampled_seeds(spark):
-    assert oversample(
-        table(spark, 20, 100), id_col="id", fraction=0.5
-    ).where("IS_TARGET = 1").count() == 100
+    from_half = oversample(table(spark, 20, 100), id_col="id", fraction=0.5)
+    assert from_half.where("IS_TARGET = 1").count() == 100
     assert oversample(table(spark, 20, 100), id_col="id", fraction=0).count() == 120
 
 

@@ -56,9 +56,8 @@ def assert_unmarked_rows_follow_recipe(found, rows):
     starts, ends = np.array(segments).transpose(1, 0, 2) if segments else ((), ())
     for label, *features in (row for row in found if sort_key(row) not in real):
         via = brute_force.distances(features, starts) + brute_force.distances(features, ends)
-        assert label == 1 and np.isclose(
-            via, np.linalg.norm(ends - starts, axis=1), rtol=1e-9, atol=0
-        ).any()
+        assert np.isclose(via, np.linalg.norm(ends - starts, axis=1), rtol=1e-9, atol=0).any()
+        assert label == 1
 
 
 @pytest.mark.parametrize(

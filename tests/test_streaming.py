@@ -106,9 +106,8 @@ def test_export_ingestion(spark, feeds):
         for row in feeds.tables["cust_csv_lines"].to_pylist()
         if row["line_id"] in unusable
     ]
-    assert lines and multiset(
-        spark.read.parquet(f"{feeds.output}/quarantine").collect()
-    ) == multiset(lines)
+    quarantined = spark.read.parquet(f"{feeds.output}/quarantine").collect()
+    assert lines and multiset(quarantined) == multiset(lines)
 
 
 def test_outcomes_may_arrive_before_or_long_after_their_scores(feeds):

@@ -129,9 +129,8 @@ def test_file_without_header(spark, tmp_path):
     ]
     main(["oversample", str(source), str(tmp_path / "out"), *options])
     rows = [tuple(map(float, line.split("|"))) for line in lines_in(tmp_path / "out")]
-    assert rows.count((0, 5, 5)) == sum(
-        label == 1 and 0 <= x == y <= 2 for label, x, y in rows
-    ) == 10
+    assert rows.count((0, 5, 5)) == 10
+    assert sum(label == 1 and 0 <= x == y <= 2 for label, x, y in rows) == 10
     reasons = dict(
         spark.read.parquet(str(tmp_path / "aside")).select("line_text", "reason").collect()
     )

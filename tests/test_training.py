@@ -106,9 +106,8 @@ def test_saved_model_scores_every_usable_customer(spark, data_dir, tmp_path):
         .where(F.col("id") == judged[0].cust_no)
         .select("features")
     )
-    assert score_rows(
-        PipelineModel.load(str(tmp_path / "model_1")), one
-    ).first().score == judged[0].score
+    saved = PipelineModel.load(str(tmp_path / "model_1"))
+    assert score_rows(saved, one).first().score == judged[0].score
 
 
 def test_tuning(spark, data_dir, tmp_path):
@@ -190,9 +189,8 @@ def test_empty_tables(spark, empty_dir, job, rows):
 
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_single_class(spark, awkward_dir, tmp_path, label):
-    customers = spark.read.parquet(
-        f"{awkward_dir}/cust_features.parquet"
-    ).where("cust_no % 5 IN (0, 1)")
+    customers = spark.read.parquet(f"{awkward_dir}/cust_features.parquet")
+    customers = customers.where("cust_no % 5 IN (0, 1)")
     customers.withColumn("is_target", F.lit(label)).write.parquet(
         str(tmp_path / "cust_features.parquet")
     )
