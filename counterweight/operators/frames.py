@@ -16,8 +16,10 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)
 
 
-def few_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
+def few_rows(
+    spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType | str
+) -> DataFrame:
     """A handful of ``rows`` as a table. Going through Arrow spares it any Python worker."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, fields))

@@ -83,16 +83,15 @@ class Level:
 
 
 def cut_into_cells(points: DataFrame, cell_rows: int) -> tuple[DataFrame, list[Level]]:
-    """``points`` in cells of at most ``cell_rows``, and the levels that lead to those cells."""
+    """Checkpointed ``points`` in cells of at most ``cell_rows``, and the levels that lead there."""
     levels: list[Level] = []
     while True:
-        points = checkpoint(points)
         sizes = points.groupBy(CELL).agg(F.count("*").alias("_rows"))
         crowded = SideTable(sizes.where(F.col("_rows") > cell_rows))
         if not crowded.rows:
             return points, levels
         levels.append(Level(_grow_trees(points, crowded, cell_rows), cell_rows))
-        points = levels[-1].locate(points)
+        points = checkpoint(levels[-1].locate(points))
 
 
 def _grow_trees(points: DataFrame, crowded: SideTable, cell_rows: int) -> DataFrame:

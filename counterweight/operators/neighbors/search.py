@@ -98,14 +98,15 @@ class NeighborIndex:
         self._by, self._carry, self._stretch = list(by), list(carry), float(stretch)
         self._first_cell = F.xxhash64(F.lit("cell"), *by)
 
-        self.points = checkpoint(points)
+        self._own_probes = self._in_first_cells(points)
+        self.points = self._own_probes.drop(CELL)
         census = _Census.of(self.points, by, self._k)
         self.size = census.size
         self._tile_rows = census.tile_rows(points.sparkSession.sparkContext.defaultParallelism)
         self._groups_fit_tiles = census.largest_group <= self._tile_rows
 
         columns = dict.fromkeys([*by, "id", "features", *carry])
-        self._targets = self.points.select(*columns, self._first_cell.alias(CELL))
+        self._targets = self._own_probes.select(*columns, CELL)
         self._levels: list[Level] = []
         if census.largest_group > census.cell_rows():
             thinned = _without_large_clumps(self._targets, by, census)
@@ -113,7 +114,7 @@ class NeighborIndex:
 
     def among_points(self, where: Column | None = None) -> DataFrame:
         """The points, or those that satisfy ``where``, each with its nearest other points."""
-        probes = self.points if where is None else self.points.where(where)
+        probes = self._own_probes if where is None else self._own_probes.where(where)
         radius = F.lit(math.inf)
         return self._search(probes, radius, skip_own_id=True, few_probes=self._groups_fit_tiles)
 
@@ -126,15 +127,17 @@ class NeighborIndex:
         ``struct<distance, id, ...>``, nearest first, and is shorter than k if points are lacking.
         """
         radius = F.coalesce(F.lit(within), F.lit(math.inf))
-        return self._search(checkpoint(probes), radius, skip_own_id, few_probes=False)
+        return self._search(self._in_first_cells(probes), radius, skip_own_id, few_probes=False)
+
+    def _in_first_cells(self, rows: DataFrame) -> DataFrame:
+        """The cell is stored, since a constant one would turn the joins on it into cross joins."""
+        return checkpoint(rows.withColumn(CELL, self._first_cell))
 
     def _search(
         self, probes: DataFrame, radius: Column, skip_own_id: bool, few_probes: bool
     ) -> DataFrame:
-        result = [*probes.columns, "neighbors"]
-        probes = probes.withColumns(
-            {CELL: self._first_cell, MARGIN: F.lit(math.inf), "_k": self._k, "_radius": radius}
-        )
+        result = [*(name for name in probes.columns if name != CELL), "neighbors"]
+        probes = probes.withColumns({MARGIN: F.lit(math.inf), "_k": self._k, "_radius": radius})
         if not self._levels:
             return self._scan(probes, skip_own_id, few_probes).select(*result)
 
@@ -248,7 +251,7 @@ def _without_large_clumps(points: DataFrame, by: Sequence[str], census: _Census)
         .where(F.col("_copy") <= census.largest_k + 1)
     )
     scattered = hashed.join(clumps.for_join(), "_clump", "left_anti")
-    return scattered.select(*points.columns).union(lowest.select(*points.columns))
+    return checkpoint(scattered.select(*points.columns).union(lowest.select(*points.columns)))
 
 
 def _lists(

@@ -39,6 +39,11 @@ def task_count(spark: SparkSession, rows: int, fewest: int, most: int) -> int:
     return min(max(math.ceil(rows / most), busy_cores), MOST_TASKS)
 
 
+def spread(frame: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """``frame`` in ``tasks`` partitions, or as it is if it is too small to be worth a shuffle."""
+    return frame.repartition(tasks, *keys) if tasks > 1 else frame
+
+
 def salted(
     heavy: DataFrame,
     light: DataFrame,
@@ -106,10 +111,5 @@ def repeat_rows(frame: DataFrame, times: str, counter: str, expected_rows: int)
     # Spark evaluates a constant sequence while planning, even one that the filter would prevent.
     slices = f"sequence(1L, greatest({times}, 1), {COPIES_PER_SLICE}L)"
     copies = f"sequence(_first, least({times}, _first + {COPIES_PER_SLICE - 1}))"
-    return (
-        frame.where(f"{times} > 0")
-        .selectExpr("*", f"explode({slices}) AS _first")
-        .repartition(tasks)
-        .selectExpr("*", f"explode({copies}) AS {counter}")
-        .drop("_first")
-    )
+    sliced = frame.where(f"{times} > 0").selectExpr("*", f"explode({slices}) AS _first")
+    return spread(sliced, tasks).selectExpr("*", f"explode({copies}) AS {counter}").drop("_first")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from counterweight.operators.skew import MOST_TASKS, SALT, SideTable, salted, task_count
+from counterweight.operators.skew import MOST_TASKS, SALT, SideTable, salted, spread, task_count
 
 FEWEST_ROWS_PER_TASK = 4_000
 
@@ -59,7 +59,7 @@ class Tiles:
 
         # Fresh aliases keep the two sides apart when both derive from one table.
         left, right = (
-            side.toDF(*side.columns).repartition(self.tasks, *self.keys).groupBy(*self.keys)
+            spread(side.toDF(*side.columns), self.tasks, *self.keys).groupBy(*self.keys)
             for side in (self.left, self.right)
         )
         return left.cogroup(right).applyInArrow(apply_to_tile, schema)

@@ -48,9 +48,11 @@ def distinct_contacts(contacts: DataFrame) -> DataFrame:
     """The contact feed, as a table or a stream, without repeated deliveries.
 
     Rows with one ``contact_id`` are exact copies. The label is part of the key only so that
-    Spark may move a filter on it below the shuffle and into the scan.
+    Spark may move a filter on it below the shuffle and into the scan. A stream's key also has
+    ``logged_at``, so that a watermark on that column, if one is set, lets old ids be forgotten.
     """
-    return contacts.dropDuplicates(["contact_id", LABEL])
+    expiry = ["logged_at"] if contacts.isStreaming else []
+    return contacts.dropDuplicates(["contact_id", LABEL, *expiry])
 
 
 def contact_rows(contacts: DataFrame, *carried: str) -> DataFrame:

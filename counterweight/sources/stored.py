@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from counterweight.operators.frames import few_rows
 from counterweight.sources.files import find, read_json, require_replaceable, write_json
 
 # Finished batches are known by their _SUCCESS file, which some clusters turn off.
@@ -113,9 +114,10 @@ class BatchTable:
         return f"{self._path}/batch_no={batch_no}"
 
     def _read(self, numbers: Sequence[int]) -> DataFrame:
-        reader = self._spark.read.schema(StructType([*self._schema]).add("batch_no", "long"))
-        if numbers:
-            reader = reader.option("basePath", self._path)
+        schema = StructType([*self._schema]).add("batch_no", "long")
+        if not numbers:
+            return few_rows(self._spark, [], schema)
+        reader = self._spark.read.schema(schema).option("basePath", self._path)
         return reader.parquet(*map(self._folder, numbers))
 
 
@@ -166,7 +168,7 @@ class PeriodTable:
     def read(self, schema: str, periods: Collection[date]) -> DataFrame:
         """The stored rows of ``periods``."""
         if not periods:
-            return self._spark.read.schema(schema).parquet()
+            return few_rows(self._spark, [], schema)
         return (
             self._spark.read.schema(schema).parquet(self._path).where(among(self._period, periods))
         )

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep training data and its measures current.
 
-Their results must not depend on the order in which rows arrive, so they use no watermark, which
+Their results must not depend on the order in which rows arrive, so they set no watermark, which
 would drop rows by arrival time. Lateness is judged from each row's own two timestamps instead.
 """
 

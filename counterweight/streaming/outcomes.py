@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from counterweight.functions.numbers import is_finite
-from counterweight.functions.periods import within_hours
+from counterweight.functions.periods import MICROS_PER_HOUR, within_hours
 from counterweight.operators.balance import is_minority
 from counterweight.operators.metrics import is_flagged
 from counterweight.operators.ordered import running_minima
@@ -44,16 +44,25 @@ class OutcomeConfusion(StreamJob):
         return self._counts.latest()
 
     def _recount(self, batch: DataFrame, batch_no: int) -> None:
-        touched = self._events.write(batch.distinct(), batch_no).select("cust_no").distinct()
-        events = self._events.rows(before=batch_no + 1).withColumn(
-            "is_new", F.col("batch_no") == batch_no
-        )
+        new = self._events.write(batch.distinct(), batch_no)
+        events = new.withColumn("is_new", F.lit(True))
         if batch_no > 0:
-            events = lookup(events, touched, ["cust_no"], ["event_id"], "left_semi")
-        counts = count_changes(events).unionByName(self._counts.latest(before=batch_no))
-        self._counts.write(
-            counts.groupBy(*MODEL).agg(*(F.sum(name).alias(name) for name in VERDICTS)), batch_no
-        )
+            events = events.unionByName(
+                self._history(new, batch_no).withColumn("is_new", F.lit(False))
+            )
+        changes = count_changes(events).unionByName(self._counts.latest(before=batch_no))
+        counts = changes.groupBy(*MODEL).agg(*(F.sum(name).alias(name) for name in VERDICTS))
+        self._counts.write(counts, batch_no)
+
+    def _history(self, new: DataFrame, batch_no: int) -> DataFrame:
+        """The earlier events of the same customers that are near enough in time to matter."""
+        first, last = new.selectExpr("unix_micros(min(at))", "unix_micros(max(at))").first()
+        reach = OUTCOME_HOURS * MICROS_PER_HOUR
+        bounds = F.lit(first).cast("long") - reach, F.lit(last).cast("long") + reach
+        earlier = self._events.rows(before=batch_no).drop("batch_no")
+        nearby = earlier.where(F.col("at").between(*map(F.timestamp_micros, bounds)))
+        touched = new.select("cust_no").distinct()
+        return lookup(nearby, touched, ["cust_no"], ["event_id"], "left_semi")
 
 
 def timeline(scores: DataFrame, updates: DataFrame) -> DataFrame:

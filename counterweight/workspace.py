@@ -34,4 +34,5 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives the loss of any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Fresh aliases let the result be joined to the tables that it was derived from.
+    return frame.toDF(*frame.columns).checkpoint()

@@ -67,7 +67,7 @@ def test_distance_quantiles(any_dir, result_of):
     vectors = [row["features"] for row in records(f"FROM {CONTACT_POINTS}", any_dir)]
     estimates = sorted(result_of(diagnostics.approx_distance_quantiles).collect())
     assert [row.quantile_pct for row in estimates] == (
-        [1, 5, 25, 50, 75, 95, 99] if vectors else []
+        [1, 5, 25, 50, 75, 95, 99] if len(vectors) > 1 else []
     )
     pairs = np.array(
         [

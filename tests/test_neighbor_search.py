@@ -15,6 +15,7 @@ from counterweight.operators.neighbors import (
     search,
 )
 from counterweight.operators.neighbors.cells import CELL, cut_into_cells
+from counterweight.workspace import checkpoint
 from tests import brute_force
 
 POINTS = "id long, features array<double>"
@@ -143,16 +144,23 @@ def test_stretch_bounds_every_distance(spark, tiny_cells):
 def test_clumps_are_limited_before_the_shuffle_and_nothing_is_paired(
     spark, tiny_cells, monkeypatch, capsys
 ):
-    def explain_and_cut(points, cell_rows):
-        points.explain()
+    def explain_and_checkpoint(rows):
+        rows.explain()
+        return checkpoint(rows)
+
+    def check_and_cut(points, cell_rows):
         assert points.groupBy("features").count().agg(F.max("count")).first()[0] <= cell_rows // 8
         return cut_into_cells(points, cell_rows)
 
-    monkeypatch.setattr(search, "cut_into_cells", explain_and_cut)
+    monkeypatch.setattr(search, "checkpoint", explain_and_checkpoint)
+    monkeypatch.setattr(search, "cut_into_cells", check_and_cut)
     nearest_neighbors(frame(spark, awkward_points(120))).explain()
-    plan = capsys.readouterr().out
-    assert "row_number(), 4, Partial" in plan
-    assert "NestedLoop" not in plan and "Cartesian" not in plan
+    in_one_cell = frame(spark, awkward_points(30))
+    nearest_neighbors(in_one_cell).explain()
+    NeighborIndex(in_one_cell).search(in_one_cell).explain()
+    plans = capsys.readouterr().out
+    assert "row_number(), 4, Partial" in plans
+    assert "NestedLoop" not in plans and "Cartesian" not in plans
 
 
 @pytest.mark.parametrize("arguments", [{"k": 0}, {"stretch": 0.5}, {"stretch": math.nan}])

@@ -51,7 +51,7 @@ def assert_unmarked_rows_follow_recipe(found, rows):
         (points[seed], end)
         for seed, nearest in brute_force.nearest(points, 3).items()
         for end in points.values()
-        if brute_force.distances(points[seed], [end])[0] <= nearest[-1][0]
+        if nearest and brute_force.distances(points[seed], [end])[0] <= nearest[-1][0]
     ]
     starts, ends = np.array(segments).transpose(1, 0, 2) if segments else ((), ())
     for label, *features in (row for row in found if sort_key(row) not in real):
@@ -303,3 +303,13 @@ def test_novelty_report(spark, any_dir, result_of):
         new = len(set(unknown))
         expected.append((name, len(added), len(added) - len(unknown), len(unknown) - new, new))
     assert sorted(result_of(diagnostics.synthetic_novelty_report).collect()) == expected
+
+
+def test_session_settings_change_no_row(spark, runs_of, awkward_dir):
+    other = spark.newSession()
+    other.conf.set("spark.sql.ansi.enabled", False)
+    other.conf.set("spark.sql.adaptive.enabled", False)
+    other.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    job = grouped_oversampling.oversample_per_campaign
+    usual, _ = runs_of(job)[awkward_dir].result()
+    assert multiset(job(other, awkward_dir).collect()) == multiset(usual.collect())

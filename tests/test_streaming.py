@@ -125,6 +125,16 @@ def test_outcomes_may_arrive_before_or_long_after_their_scores(feeds):
     assert_equals_sql(job().catch_up(), final_results_sql.OUTCOME_COUNTS, feeds.data_dir)
 
 
+def test_outcomes_in_batches_that_each_cover_a_short_time(feeds):
+    feeds.tables["model_scores"] = feeds.tables["model_scores"].sort_by("scored_at")
+    feeds.tables["label_updates"] = feeds.tables["label_updates"].sort_by("observed_at")
+    feeds.deliver("model_scores", 0, 2, 1)
+    feeds.deliver("label_updates", 1, 2, 0)
+    streams = feeds.stream("model_scores"), feeds.stream("label_updates")
+    counts = streaming.OutcomeConfusion(*streams, feeds.output).catch_up()
+    assert_equals_sql(counts, final_results_sql.OUTCOME_COUNTS, feeds.data_dir)
+
+
 def test_rows_for_arriving_seeds(any_dir, result_of):
     training = records(f"FROM {CUSTOMER_ROWS}", any_dir)
     points, amounts = brute_force.points_of(training), set(
@@ -171,6 +181,7 @@ def test_weekly_rows_ignore_batches(spark, feeds, awkward_dir):
 def contacts(feeds, first_id, labels, day=0):
     at = awkward_tables.MONDAY + timedelta(days=day)
     common = {
+        "campaign_id": 1,
         "discount_pct": 0,
         "talk_seconds": 0,
         "prior_contacts": 0,
@@ -209,6 +220,24 @@ def test_a_week_waits_for_late_contacts_and_is_emptied_if_its_gate_closes(feeds)
     assert rows_while_running() == 0
 
 
+@pytest.mark.parametrize("job_class", [streaming.CampaignBalance, streaming.SlidingImbalance])
+def test_a_watermark_on_the_feed_bounds_the_remembered_ids(feeds, job_class):
+    contacts(feeds, 0, [0] * 10)
+    contacts(feeds, 10, [0] * 3, day=100)
+    contacts(feeds, 10, [0] * 3, day=100)
+    feed = feeds.stream("campaign_contacts").withWatermark("logged_at", "45 days")
+    job = job_class(feed, feeds.output)
+    queries = job.start(availableNow=True)
+    for query in queries:
+        query.awaitTermination()
+    state = {
+        each.operatorName: each.numRowsTotal for each in queries[0].lastProgress.stateOperators
+    }
+    assert state["dedupe"] == 3
+    windows = 7 if job_class is streaming.SlidingImbalance else 1
+    assert sum(row.n_other for row in job.result().collect()) == 13 * windows
+
+
 def test_top_up_balances_the_table_after_every_batch(feeds):
     feeds.deliver("campaign_contacts", 0)
     first = feeds.contact_job(streaming.RunningTopUp).catch_up().collect()

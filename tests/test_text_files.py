@@ -93,6 +93,14 @@ def test_csv_is_rebalanced_alike_for_any_delimiter(spark, tmp_path):
     assert sorted(line.replace(";", ",") for line in lines_in(output)[1:]) == sorted(with_commas)
 
 
+def test_a_rerun_replaces_what_a_stopped_write_left(spark, tmp_path):
+    output = tmp_path / "out"
+    (output / "_temporary" / "0").mkdir(parents=True)
+    (output / "part-00007.csv").write_text("IS_TARGET,length,width\n1.0,4.")
+    main(["oversample", write_flowers(tmp_path / "a.csv"), str(output), "--single-file"])
+    assert len(lines_in(output)) == 107 and not (output / "_temporary").exists()
+
+
 def test_points_of_a_csv_file(spark, tmp_path):
     source = tmp_path / "a.csv"
     source.write_text("x;is_target;y\n1;1;2\n1;1.0;2\nn/a;1;3\n4;0;5\n")
