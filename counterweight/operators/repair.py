@@ -51,6 +51,7 @@ def repair_synthetic_rows(
         return Repair(kept, deleted, kept.limit(0))
 
     seeds = _share_out(missing, index.points, kept, fair_share=-(-wanted // index.size))
+    # Keying the draws by a seed's last row number keeps its new rows from repeating its kept ones.
     added = grow_rows(
         index.search(seeds, skip_own_id=True), width, recipe, missing, by=["last_no"]
     )

@@ -31,7 +31,8 @@ class StreamJob(ABC):
         """The stored result of everything processed so far."""
 
     def start(self, **trigger: object) -> list[StreamingQuery]:
-        """Start the queries with a trigger such as ``processingTime="5 minutes"``."""
+        """Start the queries, with a trigger such as ``processingTime="5 minutes"`` or no pause."""
+        trigger = trigger or {"processingTime": "0 seconds"}
         return [
             writer.option("checkpointLocation", f"{self.folder}/progress/{name}")
             .trigger(**trigger)

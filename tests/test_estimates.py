@@ -82,6 +82,14 @@ def test_distance_quantiles(any_dir, result_of):
         assert 100 * np.mean(pairs <= row.distance) >= row.quantile_pct - 0.5
 
 
+@pytest.mark.parametrize(
+    "job", [diagnostics.approx_distance_quantiles, neighbors.approx_knn_vectors]
+)
+def test_estimates_are_the_same_on_a_rerun(spark, runs_of, data_dir, job):
+    first, _ = runs_of(job)[data_dir].result()
+    assert sorted(job(spark, data_dir).collect()) == sorted(first.collect())
+
+
 def test_distance_quantiles_of_one_and_two_points(spark):
     points = spark.createDataFrame(
         [(1, [0.0, 0.0]), (2, [3.0, 4.0])], "id long, features array<double>"

@@ -42,7 +42,10 @@ class Feeds:
     def deliver_rows(self, name, rows):
         folder = Path(self.data_dir, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+        file_name = f"{len(list(folder.iterdir()))}.parquet"
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        pq.write_table(rows, folder / f".{file_name}")
+        (folder / f".{file_name}").rename(folder / file_name)
 
     def stream(self, name):
         return read_feed(self.spark, self.data_dir, name, files_per_batch=1)
@@ -93,6 +96,21 @@ def test_contact_jobs_are_right_after_every_run(feeds, job_class, sql, writes):
         feeds.assert_late_contacts_set_aside()
 
 
+def test_a_running_job_picks_up_new_files(feeds):
+    feeds.deliver("campaign_contacts", 0)
+    job = feeds.contact_job(streaming.CampaignBalance)
+    (query,) = job.start()
+    try:
+        query.processAllAvailable()
+        feeds.deliver("campaign_contacts", 1)
+        # The first wait may end on a listing that was made just before the file arrived.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_equals_sql(job.result(), final_results_sql.CAMPAIGN_BALANCE, feeds.data_dir)
+
+
 def test_export_ingestion(spark, feeds):
     for thirds in ([1], [2, 0], []):
         feeds.deliver("cust_csv_lines", *thirds)
