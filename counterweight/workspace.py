@@ -36,3 +36,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     shared_folder(frame.sparkSession)
     # Fresh aliases let the result be joined to the tables that it was derived from.
     return frame.toDF(*frame.columns).checkpoint()
+
+
+def stage(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, so that readers skip the columns they do not use."""
+    spark = frame.sparkSession
+    folder = fresh_folder(spark, purpose)
+    frame.write.parquet(folder, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(folder)
