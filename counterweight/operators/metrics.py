@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterweight.operators.ordered import running_sums
-from counterweight.operators.skew import SideTable
+from counterweight.operators.skew import SideTable, lookup
 from counterweight.workspace import checkpoint
 
 DECISION_THRESHOLD = 0.5
 BINS_PER_LOGIT = 256
 LARGEST_LOGIT = 40.0
+# Standard errors beyond which a difference arises by chance one time in twenty.
+CRITICAL_VALUE = 1.96
 
 
 def is_flagged(score: str = "score") -> Column:
@@ -95,12 +97,59 @@ def recall_at_fpr(scored: DataFrame, by: Sequence[str], percents: Sequence[int])
     )
 
 
+def compare_areas(
+    paired: DataFrame, by: Sequence[str], id_col: str, baseline: str, rival: str
+) -> DataFrame:
+    """Whether two score columns rank the same rows differently (DeLong and others, 1988).
+
+    Per group with two rows of each class: ``positives``, ``negatives``, ``auc_<column>`` for both,
+    the ``std_error`` of their difference, and a ``verdict`` on the ``rival``: 'better', 'worse' or
+    'undecided'. A row's pairs with the other class are counted from running sums, never made.
+    """
+    arms = [baseline, rival]
+    scored = checkpoint(paired.unpivot([*by, id_col, "is_positive"], arms, "arm", "score"))
+    # Twice the pairs that the positive wins, plus those that are tied, is a whole number.
+    steps = _steps(scored, [*by, "arm"]).selectExpr(
+        *by,
+        "arm",
+        "threshold AS score",
+        "2 * (negatives - fp) + alarms AS of_positive",
+        "2 * tp - hits AS of_negative",
+    )
+    placed = lookup(scored, steps, [*by, "arm", "score"], [id_col])
+    wins = F.expr("if(is_positive, of_positive, of_negative)")
+    rows = placed.groupBy(*by, id_col, "is_positive").agg(
+        *(F.max(F.when(F.col("arm") == arm, wins)).alias(arm) for arm in arms)
+    )
+    positive, gain = F.col("is_positive"), F.col(rival) - F.col(baseline)
+    sums = rows.groupBy(*by).agg(
+        F.count_if(positive).alias("positives"),
+        F.count_if(~positive).alias("negatives"),
+        *(F.sum(F.when(positive, F.col(arm)).cast("decimal(19)")).alias(arm) for arm in arms),
+        F.var_samp(F.when(positive, gain)).alias("of_positives"),
+        F.var_samp(F.when(~positive, gain)).alias("of_negatives"),
+    )
+    p, n = F.col("positives").cast("double"), F.col("negatives").cast("double")
+    error = F.sqrt(p * F.col("of_positives") + n * F.col("of_negatives"))
+    verdict = F.when(gain > CRITICAL_VALUE * error, "better").when(
+        gain < -CRITICAL_VALUE * error, "worse"
+    )
+    return sums.where((p > 1) & (n > 1)).select(
+        *by,
+        "positives",
+        "negatives",
+        *((F.col(arm) / (2 * p * n)).alias(f"auc_{arm}") for arm in arms),
+        (error / (2 * p * n)).alias("std_error"),
+        verdict.otherwise("undecided").alias("verdict"),
+    )
+
+
 def _steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per distinct score: the ``hits`` and ``alarms`` at it, down to it and in all."""
     counts = scored.groupBy(*by, F.col("score").alias("threshold")).agg(
         F.expr("count_if(is_positive) AS hits"), F.expr("count_if(NOT is_positive) AS alarms")
     )
-    return running_sums(counts, by, [F.desc("threshold")], "hits", "alarms").withColumnsRenamed(
+    return running_sums(counts, by, [-F.col("threshold")], "hits", "alarms").withColumnsRenamed(
         {
             "hits_so_far": "tp",
             "alarms_so_far": "fp",

@@ -1,7 +1,8 @@
 """Running aggregates, ranks and order statistics over groups of any size.
 
 A plain window sends each group to one task. Here the rows are cut into sorted ranges; a window
-runs inside each range, and a second one carries one summary row per range across them.
+runs inside each range, and a second one carries one summary row per range across them. The bounds
+of the ranges are fixed first, so the rows are shuffled only once.
 """
 
 from __future__ import annotations
@@ -10,11 +11,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from counterweight.operators.skew import task_count
 from counterweight.workspace import checkpoint
 
+# Always ascending, with nulls first. Negate a number to go down.
 Order = Sequence[Column | str]
 
+FEWEST_ROWS_PER_RANGE = 100_000
+MOST_ROWS_PER_RANGE = 4_000_000
+MOST_RANGES = 20_000
+SAMPLED_ROWS_PER_RANGE = 50
+
 
 def running_sums(frame: DataFrame, by: Sequence[str], order: Order, *names: str) -> DataFrame:
     """Add ``<name>_so_far``, the sum up to and including each row, and ``<name>_total``."""
@@ -56,28 +65,71 @@ def _scan(
     aggregate: Callable[[str], Column],
 ) -> DataFrame:
     """Add each aggregate ``_inside`` the row's range so far, ``_before`` it and in ``_total``."""
-    # Range bounds come from a sample, so the checkpoint is what makes both readers agree on them.
-    ranged = checkpoint(
-        frame.repartitionByRange(*by, *order).withColumns(
-            {"_group": F.struct(*by) if by else F.lit(0), "_range": F.spark_partition_id()}
-        )
-    )
+    places = (F.col(each) if isinstance(each, str) else each for each in order)
+    place = F.struct(*(each.alias(f"_{at}") for at, each in enumerate(places)))
+    rows = checkpoint(frame.withColumn("_group", F.struct(*by) if by else F.lit(0)))
+    key = F.struct("_group", place.alias("_place"))
+    bounds, n_ranges = _range_bounds(rows.select(key.alias("key")))
+    ranged = rows.withColumn("_range", _bounds_up_to(key, bounds, n_ranges - 1))
+
+    whole_range = Window.partitionBy("_group", "_range").orderBy(*order)
+    so_far = whole_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_range = whole_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    inside = {f"{name}_inside": aggregate(name).over(so_far) for name in names}
+    totals = {f"{name}_total": aggregate(name).over(whole_range) for name in names}
+    if n_ranges == 1:
+        return ranged.withColumns(inside | totals | {f"{n}_before": F.lit(None) for n in names})
+
+    # Only a group that a bound cuts through has anything to carry: at most two in each range.
+    beside = (F.get(bounds, F.col("_range") + side)["_group"] for side in (-1, 0))
     group = Window.partitionBy("_group")
     earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        ranged.groupBy("_group", "_range")
+        ranged.where(F.col("_group").isin(*beside))
+        .groupBy("_group", "_range")
         .agg(*(aggregate(name).alias(name) for name in names))
         .select(
             "_group",
             "_range",
             *(aggregate(name).over(earlier_ranges).alias(f"{name}_before") for name in names),
-            *(aggregate(name).over(group).alias(f"{name}_total") for name in names),
+            *(aggregate(name).over(group).alias(f"{name}_across") for name in names),
         )
     )
-    range_so_far = (
-        Window.partitionBy("_group", "_range")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        ranged.repartitionById(n_ranges, "_range")
+        .withColumns(inside | totals)
+        .join(F.broadcast(carried), ["_group", "_range"], "left")
+        .withColumns({f"{n}_total": F.coalesce(f"{n}_across", f"{n}_total") for n in names})
     )
-    inside = {f"{name}_inside": aggregate(name).over(range_so_far) for name in names}
-    return ranged.withColumns(inside).join(carried, ["_group", "_range"])
+
+
+def _range_bounds(keys: DataFrame) -> tuple[Column, int]:
+    """A constant array of sorted values of ``key`` from a bounded sample, and its length plus 1."""
+    kind, count = ArrayType(keys.schema["key"].dataType), keys.count()
+    wanted = task_count(keys.sparkSession, count, FEWEST_ROWS_PER_RANGE, MOST_ROWS_PER_RANGE)
+    text, n_bounds = "[]", 0
+    if wanted > 1:
+        wanted = min(wanted, MOST_RANGES)
+        text, n_bounds = (
+            keys.sample(fraction=min(1.0, wanted * SAMPLED_ROWS_PER_RANGE / count), seed=0)
+            .selectExpr("sort_array(collect_list(key)) AS keys")
+            .selectExpr(
+                f"array_compact(transform(sequence(1L, {wanted - 1}),"
+                f" at -> get(keys, int(at * size(keys) div {wanted})))) AS bounds"
+            )
+            .selectExpr("to_json(bounds)", "size(bounds)")
+            .first()
+        )
+    return F.from_json(F.lit(text), kind), n_bounds + 1
+
+
+def _bounds_up_to(key: Column, bounds: Column, n_bounds: int) -> Column:
+    """How many of the sorted ``bounds`` are at most ``key``, by binary search."""
+    if not n_bounds:
+        return F.lit(0)
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    steps = [1 << bit for bit in reversed(range(n_bounds.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from counterweight.functions.numbers import is_finite
 from counterweight.operators import metrics
 from counterweight.operators.balance import is_minority
+from counterweight.operators.calibration import apply_correction, fit_correction
 from counterweight.operators.ordered import numbered
 from counterweight.operators.skew import lookup
+from counterweight.sources.files import write_report
+from counterweight.sources.stored import write_table
 from counterweight.sources.tables import LABEL, read_table
+from counterweight.workspace import fresh_folder, stage
 
 MODEL = ("sample_no", "arm")
 ARMS = ("plain", "oversampled")
@@ -19,22 +23,22 @@ FPR_PERCENTS = (1, 5, 10, 20)
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion counts, recall and false-positive rate per model and sample."""
-    return metrics.confusion_matrix(_latest_scores(spark, data_dir), MODEL)
+    return metrics.confusion_matrix(_labelled_scores(spark, data_dir), MODEL)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve per model and sample."""
-    return metrics.area_under_roc(_latest_scores(spark, data_dir), MODEL)
+    return metrics.area_under_roc(_labelled_scores(spark, data_dir), MODEL)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall and false-positive rate at every score threshold, per model and sample."""
-    return metrics.roc_points(_latest_scores(spark, data_dir), MODEL)
+    return metrics.roc_points(_labelled_scores(spark, data_dir), MODEL)
 
 
 def recall_at_equal_fpr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall at fixed false-positive rates, which tells a better model from a shifted threshold."""
-    return metrics.recall_at_fpr(_latest_scores(spark, data_dir), MODEL, FPR_PERCENTS)
+    return metrics.recall_at_fpr(_labelled_scores(spark, data_dir), MODEL, FPR_PERCENTS)
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str, relative_error: float = 0.005) -> DataFrame:
@@ -77,7 +81,38 @@ def newly_flagged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("cust_no")
         .agg(F.count("*").alias("n_samples"), F.max("oversampled").alias("best_score"))
     )
-    return numbered(candidates, [F.desc("best_score"), "cust_no"], "candidate_rank")
+    return numbered(candidates, [-F.col("best_score"), "cust_no"], "candidate_rank")
+
+
+def oversampling_gain_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sample, whether the two models' areas under the ROC curve differ by more than chance."""
+    return metrics.compare_areas(_paired_scores(spark, data_dir), ["sample_no"], "cust_no", *ARMS)
+
+
+def recalibrate_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Turn each model's scores, which oversampling inflates, back into probabilities.
+
+    A fifth of the customers is held out of the fit. ``output`` receives the corrections, the
+    corrected scores, and each model's squared error on those customers before and after.
+    """
+    output = output or fresh_folder(spark, "recalibration")
+    is_labelled, is_held_out = F.col("is_positive").isNotNull(), F.col("cust_no") % 5 == 0
+    scores = _last_scores(spark, data_dir).join(_known_labels(spark, data_dir), "cust_no", "left")
+    scores = stage(scores.withColumn("is_fitting", is_labelled & ~is_held_out), "scores")
+    saved = write_table(fit_correction(scores.where("is_fitting"), ["arm"]), f"{output}/corrections")
+    corrected = apply_correction(scores, saved, ["arm"], ["cust_no"])
+    corrected = write_table(corrected, f"{output}/scores")
+    errors = (
+        corrected.where(is_labelled & is_held_out)
+        .groupBy("arm")
+        .agg(
+            F.count("*").alias("n_held_out"),
+            F.expr("avg(pow(score - int(is_positive), 2)) AS error_before"),
+            F.expr("avg(pow(probability - int(is_positive), 2)) AS error_after"),
+        )
+    )
+    write_report(spark, output, {"arms": [row.asDict() for row in errors.orderBy("arm").collect()]})
+    return corrected.select(*MODEL, "cust_no", "score", "is_fitting", "probability")
 
 
 def _flagged_only_by(arm: str, other_arm: str) -> Column:
@@ -89,14 +124,19 @@ def _known_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("cust_no", is_minority(LABEL).alias("is_positive"))
 
 
-def _latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each labelled customer's last score per model and sample, unless that one is unusable."""
-    latest = (
+def _last_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's last score per model and sample, unless that one is unusable."""
+    return (
         read_table(spark, data_dir, "model_scores")
         .groupBy(*MODEL, "cust_no")
         .agg(F.max_by("score", "score_id").alias("score"))
+        .where(is_finite(F.col("score")))
     )
-    return latest.where(is_finite(F.col("score"))).join(_known_labels(spark, data_dir), "cust_no")
+
+
+def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last scores of the customers whose label is known."""
+    return _last_scores(spark, data_dir).join(_known_labels(spark, data_dir), "cust_no")
 
 
 def _paired_scores(spark: SparkSession, data_dir: str) -> DataFrame:

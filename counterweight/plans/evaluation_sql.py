@@ -97,3 +97,31 @@ FROM {_PAIRED}
 WHERE gained AND NOT positive
 GROUP BY cust_no
 """
+
+SIGNIFICANCE_OF_GAIN = f"""
+WITH scores AS (
+    SELECT sample_no, cust_no, positive, plain.score AS plain, oversampled.score AS oversampled
+    FROM {_SCORED} plain JOIN {_SCORED} oversampled USING (sample_no, cust_no, positive)
+    WHERE plain.arm = 'plain' AND oversampled.arm = 'oversampled'
+), placements AS (
+    SELECT own.sample_no, own.positive,
+           avg((1 + sign(own.plain - other.plain) * if(own.positive, 1, -1)) / 2) AS before,
+           avg((1 + sign(own.oversampled - other.oversampled) * if(own.positive, 1, -1)) / 2) AS after
+    FROM scores own JOIN scores other
+        ON own.sample_no = other.sample_no AND own.positive <> other.positive
+    GROUP BY own.sample_no, own.cust_no, own.positive
+)
+SELECT sample_no,
+       count(*) FILTER (positive) AS positives,
+       count(*) FILTER (NOT positive) AS negatives,
+       avg(before) FILTER (positive) AS auc_plain,
+       avg(after) FILTER (positive) AS auc_oversampled,
+       sqrt(var_samp(after - before) FILTER (positive) / positives
+            + var_samp(after - before) FILTER (NOT positive) / negatives) AS std_error,
+       CASE WHEN auc_oversampled - auc_plain > 1.96 * std_error THEN 'better'
+            WHEN auc_plain - auc_oversampled > 1.96 * std_error THEN 'worse'
+            ELSE 'undecided' END AS verdict
+FROM placements
+GROUP BY sample_no
+HAVING positives > 1 AND negatives > 1
+"""

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from counterweight.operators import skew
+from counterweight.operators import ordered, skew
 from counterweight.operators.neighbors import cells, search
 from counterweight.session import build_session
 from counterweight.workspace import checkpoint
@@ -92,6 +92,12 @@ def tiny_cells(monkeypatch):
     monkeypatch.setattr(search, "TILE_ROWS", 20)
 
 
+@pytest.fixture
+def many_ranges(monkeypatch):
+    """A limit under which the running aggregates of a few hundred rows span a dozen ranges."""
+    monkeypatch.setattr(ordered, "MOST_ROWS_PER_RANGE", 70)
+
+
 @pytest.fixture
 def no_broadcasts(monkeypatch):
     """Limits under which no side table counts as small and every repeated key counts as hot."""

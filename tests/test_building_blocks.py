@@ -18,15 +18,6 @@ from tests import brute_force
 from tests.sql import multiset
 
 
-@pytest.fixture
-def many_ranges(spark):
-    """Keep Spark from merging the ranges of a tiny table into one."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
-
-
 def skewed(spark):
     return spark.range(900).selectExpr(
         "id", "if(id % 3 = 0, 0, nullif(id % 7, 6)) AS key", "nullif(id * 37 % 101, 5) AS n"
@@ -37,17 +28,26 @@ def test_running_aggregates_equal_plain_windows(spark, many_ranges):
     rows = skewed(spark)
     so_far = "OVER (PARTITION BY key ORDER BY id DESC)"
     sums = rows.fillna(0, "n").selectExpr("*", f"sum(n) {so_far}", "sum(n) OVER (PARTITION BY key)")
-    found = running_sums(rows.fillna(0, "n"), ["key"], [F.desc("id")], "n")
+    found = running_sums(rows.fillna(0, "n"), ["key"], [-F.col("id")], "n")
     assert multiset(found.collect()) == multiset(sums.collect())
     minima = rows.selectExpr("id", "key", f"min(n) {so_far}")
-    found = running_minima(rows, ["key"], [F.desc("id")], "n")
+    found = running_minima(rows, ["key"], [-F.col("id")], "n")
     assert multiset(found.collect()) == multiset(minima.collect())
 
 
+def test_a_running_sum_shuffles_its_rows_once_and_splits_a_hot_group(spark, many_ranges, capsys):
+    found = running_sums(skewed(spark), ["key"], ["id"], "n")
+    found.explain()
+    of_rows, _, of_summaries = capsys.readouterr().out.partition("BroadcastExchange")
+    assert of_rows.count("Exchange") == 1 and "partial_sum" in of_summaries
+    sizes = found.groupBy(F.spark_partition_id()).agg(F.count("n_so_far")).collect()
+    assert len(sizes) > 10 and max(size for _, size in sizes) < 150
+
+
 def test_numbering_spans_ranges(spark, many_ranges):
     assert all(
         row.place == 900 - row.id
-        for row in numbered(skewed(spark), [F.desc("id")], "place").collect()
+        for row in numbered(skewed(spark), [-F.col("id")], "place").collect()
     )
 
 

@@ -38,6 +38,7 @@ JOBS = {
     evaluation.recall_at_equal_fpr: evaluation_sql.RECALL_AT_FPR,
     evaluation.arm_comparison: evaluation_sql.GAINS_AND_LOSSES,
     evaluation.newly_flagged_customers: evaluation_sql.NEWLY_FLAGGED,
+    evaluation.oversampling_gain_significance: evaluation_sql.SIGNIFICANCE_OF_GAIN,
     neighbors.minority_knn: neighbors_sql.MINORITY_NEIGHBORS,
     neighbors.knn_lookalikes: neighbors_sql.LOOKALIKES,
     neighbors.knn_per_campaign: neighbors_sql.NEIGHBORS_PER_CAMPAIGN,
