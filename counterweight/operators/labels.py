@@ -46,6 +46,13 @@ def apply_updates(customers: DataFrame, updates: DataFrame) -> DataFrame:
     return customers.join(winners, "cust_no", "left").withColumns(merged).drop("winner")
 
 
+def applied_updates(customers: DataFrame) -> DataFrame:
+    """The updates behind the labels of ``customers``, which has a label history."""
+    return customers.where("label_update_id IS NOT NULL").selectExpr(
+        "label_update_id AS update_id", "cust_no", "is_target", "label_observed_at AS observed_at"
+    )
+
+
 def label_movements(customers: DataFrame) -> DataFrame:
     """Per customer: both labels, the deciding update, and any move into or out of the minority."""
     was, now = is_minority("original_label"), is_minority("is_target")

@@ -45,12 +45,12 @@ class Level:
     """
 
     def __init__(self, trees: DataFrame, tile_rows: int):
-        self._trees, self._tile_rows = checkpoint(trees), tile_rows
+        self.trees, self._tile_rows = checkpoint(trees), tile_rows
         self._broadcast = None
         size = F.sum(sum(map(F.length, SplitTree._fields)))
-        if self._trees.agg(size).first()[0] <= BROADCAST_BYTES:
+        if self.trees.agg(size).first()[0] <= BROADCAST_BYTES:
             context = trees.sparkSession.sparkContext
-            self._broadcast = context.broadcast(_unpack(self._trees.toArrow()))
+            self._broadcast = context.broadcast(_unpack(self.trees.toArrow()))
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Move each row to the smaller cell it lies in; lower any ``MARGIN`` to its edge."""
@@ -78,7 +78,7 @@ class Level:
 
         if broadcast:
             return rows.mapInArrow(route_batches, schema)
-        tiles = Tiles.cut(checkpoint(rows), self._trees, CELL, self._tile_rows)
+        tiles = Tiles.cut(checkpoint(rows), self.trees, CELL, self._tile_rows)
         return tiles.apply(lambda tile, trees: find(tile, _unpack(trees)), schema)
 
 

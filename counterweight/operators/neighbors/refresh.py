@@ -10,9 +10,7 @@ from counterweight.operators.skew import lookup
 from counterweight.workspace import checkpoint
 
 
-def changed_lists(
-    lists: DataFrame, joined: DataFrame, k: int, left: DataFrame | None = None
-) -> DataFrame:
+def changed_lists(lists: DataFrame, joined: DataFrame, left: DataFrame, k: int) -> DataFrame:
     """The neighbour lists that are new or different after some points ``joined`` and ``left``.
 
     ``lists`` has ``id``, ``features`` and ``neighbors`` for all earlier points. ``joined`` has the
@@ -21,26 +19,24 @@ def changed_lists(
     Only a new point, or one that lost a neighbour, searches all points. Any other list can change
     only through a new point that lies within its k-th distance.
     """
-    lists, joined = lists.select("id", "features", "neighbors"), joined.select("id", "features")
-    newcomers = NeighborIndex(joined, k)
-    lists = checkpoint(lists if left is None else lists.join(left, "id", "left_anti"))
-    intact, searchers = lists, newcomers.points
-    if left is not None:
-        listed = lists.select("id", F.explode("neighbors.id").alias("listed"))
-        bereft = checkpoint(lookup(listed, left.selectExpr("id AS listed"), ["listed"], ["id"]))
-        intact = lists.join(bereft, "id", "left_anti")
-        searchers = searchers.unionByName(lists.join(bereft, "id", "left_semi").drop("neighbors"))
+    newcomers = NeighborIndex(joined.select("id", "features"), k)
+    lists = checkpoint(lists.select("id", "features", "neighbors").join(left, "id", "left_anti"))
+    listed = lists.select("id", F.explode("neighbors.id").alias("listed"))
+    bereft = checkpoint(lookup(listed, left.selectExpr("id AS listed"), ["listed"], ["id"]))
+    stayed = lists.drop("neighbors")
+    searchers = newcomers.points.unionByName(stayed.join(bereft, "id", "left_semi"))
+    everyone = NeighborIndex(stayed.unionByName(newcomers.points), k)
+    improved = improved_lists(lists.join(bereft, "id", "left_anti"), newcomers, k)
+    return everyone.search(searchers, skip_own_id=True).unionByName(improved)
+
 
-    everyone = NeighborIndex(lists.drop("neighbors").unionByName(newcomers.points), k)
+def improved_lists(lists: DataFrame, newcomers: NeighborIndex, k: int) -> DataFrame:
+    """The rows of ``lists`` whose ``neighbors`` a newcomer enters, as they are afterwards."""
     approached = newcomers.search(
-        intact.withColumnRenamed("neighbors", "before"), within=kth_distance("before", k)
+        lists.withColumnRenamed("neighbors", "before"), within=kth_distance("before", k)
     )
-    improved = (
-        approached.withColumn("neighbors", merge_lists("before", "neighbors", k))
-        .where("neighbors != before")
-        .drop("before")
-    )
-    return everyone.search(searchers, skip_own_id=True).unionByName(improved)
+    merged = approached.withColumn("neighbors", merge_lists("before", "neighbors", k))
+    return merged.where("neighbors != before").drop("before")
 
 
 def entry_changes(before: DataFrame, after: DataFrame) -> DataFrame:

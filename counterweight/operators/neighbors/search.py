@@ -12,6 +12,7 @@ A task sees one cell and one bounded tile of probes, however the rows are distri
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -60,35 +61,17 @@ class _Census:
             raise ValueError(f"{size - sound} points lack a unique id or finite features")
         return cls(size, *rest)
 
-    def cell_rows(self) -> int:
-        return min(CELL_ROWS, VALUES_PER_TASK // (self.width + 1))
-
     def tile_rows(self, cores: int) -> int:
         """Each tile gets a copy of its cell, so tiles are smaller only to keep all cores busy."""
         fitting = VALUES_PER_TASK // ((self.largest_k + 1) * (self.width + 2)) + 1
         return min(max(self.size // cores, TILE_ROWS), CELL_ROWS, fitting)
 
 
-class NeighborIndex:
-    """Points arranged for any number of searches.
-
-    ``points`` has finite ``features`` and a non-null ``id`` that is unique within its group. ``k``
-    is a number, or the name of a column that is constant within each group. The point columns
-    named in ``carry`` are returned with every neighbour, which saves a join whose keys would be as
-    skewed as the points are repeated.
-
-    With a ``stretch`` above 1 the search is approximate: it skips the regions that could shorten
-    the k-th distance only by less than that factor. No neighbour is then farther away than
-    ``stretch`` times the true one of its rank.
-    """
+class CellIndex(ABC):
+    """The search from cell to cell. A subclass sets the levels and supplies the cells' points."""
 
     def __init__(
-        self,
-        points: DataFrame,
-        k: int | str = 3,
-        by: Sequence[str] = (),
-        carry: Sequence[str] = (),
-        stretch: float = 1.0,
+        self, k: int | str, by: Sequence[str] = (), carry: Sequence[str] = (), stretch: float = 1.0
     ):
         if isinstance(k, int) and k < 1:
             raise ValueError(f"the neighbour count must be at least 1, not {k}")
@@ -96,27 +79,9 @@ class NeighborIndex:
             raise ValueError(f"the stretch must be at least 1, not {stretch}")
         self._k = (F.col(k) if isinstance(k, str) else F.lit(k)).cast("int")
         self._by, self._carry, self._stretch = list(by), list(carry), float(stretch)
-        self._first_cell = F.xxhash64(F.lit("cell"), *by)
-
-        self._own_probes = self._in_first_cells(points)
-        self.points = self._own_probes.drop(CELL)
-        census = _Census.of(self.points, by, self._k)
-        self.size = census.size
-        self._tile_rows = census.tile_rows(points.sparkSession.sparkContext.defaultParallelism)
-        self._groups_fit_tiles = census.largest_group <= self._tile_rows
-
-        columns = dict.fromkeys([*by, "id", "features", *carry])
-        self._targets = self._own_probes.select(*columns, CELL)
+        self._first_cell = first_cell(by)
         self._levels: list[Level] = []
-        if census.largest_group > census.cell_rows():
-            thinned = _without_large_clumps(self._targets, by, census)
-            self._targets, self._levels = cut_into_cells(thinned, census.cell_rows())
-
-    def among_points(self, where: Column | None = None) -> DataFrame:
-        """The points, or those that satisfy ``where``, each with its nearest other points."""
-        probes = self._own_probes if where is None else self._own_probes.where(where)
-        radius = F.lit(math.inf)
-        return self._search(probes, radius, skip_own_id=True, few_probes=self._groups_fit_tiles)
+        self._tile_rows = TILE_ROWS
 
     def search(
         self, probes: DataFrame, within: Column | None = None, skip_own_id: bool = False
@@ -129,6 +94,10 @@ class NeighborIndex:
         radius = F.coalesce(F.lit(within), F.lit(math.inf))
         return self._search(self._in_first_cells(probes), radius, skip_own_id, few_probes=False)
 
+    @abstractmethod
+    def _tiles(self, probes: DataFrame, few_probes: bool) -> Tiles:
+        """``probes`` in bounded tiles, each with the points of the cell that its rows name."""
+
     def _in_first_cells(self, rows: DataFrame) -> DataFrame:
         """The cell is stored, since a constant one would turn the joins on it into cross joins."""
         return checkpoint(rows.withColumn(CELL, self._first_cell))
@@ -182,8 +151,9 @@ class NeighborIndex:
 
     def _scan(self, probes: DataFrame, skip_own_id: bool, few_probes: bool = False) -> DataFrame:
         """Add to each probe its ``neighbors`` in the one cell that the row names."""
+        tiles = self._tiles(probes, few_probes)
         fields = [
-            StructField(name, self._targets.schema[name].dataType) for name in ["id", *self._carry]
+            StructField(name, tiles.right.schema[name].dataType) for name in ["id", *self._carry]
         ]
         neighbor = StructType([StructField("distance", DoubleType()), *fields])
         schema = StructType([*probes.schema, StructField("neighbors", ArrayType(neighbor))])
@@ -193,12 +163,65 @@ class NeighborIndex:
             lists = _lists(tile, points, carry, skip_own_id, stretch)
             return tile.append_column("neighbors", lists)
 
+        return tiles.apply(scan_tile, schema)
+
+
+class NeighborIndex(CellIndex):
+    """Points arranged for any number of searches.
+
+    ``points`` has finite ``features`` and a non-null ``id`` that is unique within its group. ``k``
+    is a number, or the name of a column that is constant within each group. The point columns
+    named in ``carry`` are returned with every neighbour, which saves a join whose keys would be as
+    skewed as the points are repeated.
+
+    With a ``stretch`` above 1 the search is approximate: it skips the regions that could shorten
+    the k-th distance only by less than that factor. No neighbour is then farther away than
+    ``stretch`` times the true one of its rank.
+    """
+
+    def __init__(
+        self,
+        points: DataFrame,
+        k: int | str = 3,
+        by: Sequence[str] = (),
+        carry: Sequence[str] = (),
+        stretch: float = 1.0,
+    ):
+        super().__init__(k, by, carry, stretch)
+        self._own_probes = self._in_first_cells(points)
+        self.points = self._own_probes.drop(CELL)
+        census = _Census.of(self.points, by, self._k)
+        self.size = census.size
+        self._tile_rows = census.tile_rows(points.sparkSession.sparkContext.defaultParallelism)
+        self._groups_fit_tiles = census.largest_group <= self._tile_rows
+
+        columns = dict.fromkeys([*by, "id", "features", *carry])
+        self._targets = self._own_probes.select(*columns, CELL)
+        if census.largest_group > cell_rows(census.width):
+            thinned = _without_large_clumps(self._targets, by, census)
+            self._targets, self._levels = cut_into_cells(thinned, cell_rows(census.width))
+
+    def among_points(self, where: Column | None = None) -> DataFrame:
+        """The points, or those that satisfy ``where``, each with its nearest other points."""
+        probes = self._own_probes if where is None else self._own_probes.where(where)
+        radius = F.lit(math.inf)
+        return self._search(probes, radius, skip_own_id=True, few_probes=self._groups_fit_tiles)
+
+    def _tiles(self, probes: DataFrame, few_probes: bool) -> Tiles:
         if few_probes:
             tasks = task_count(probes.sparkSession, self.size, FEWEST_ROWS_PER_TASK, CELL_ROWS)
-            tiles = Tiles(probes, self._targets, [*self._by, CELL], tasks)
-        else:
-            tiles = Tiles.cut(probes, self._targets, CELL, self._tile_rows, self._by)
-        return tiles.apply(scan_tile, schema)
+            return Tiles(probes, self._targets, [*self._by, CELL], tasks)
+        return Tiles.cut(probes, self._targets, CELL, self._tile_rows, self._by)
+
+
+def first_cell(by: Sequence[str] = ()) -> Column:
+    """The cell that holds a row's whole group before any is cut."""
+    return F.xxhash64(F.lit("cell"), *by)
+
+
+def cell_rows(width: int) -> int:
+    """How many points of ``width`` features a cell may hold."""
+    return min(CELL_ROWS, VALUES_PER_TASK // (width + 1))
 
 
 def nearest_neighbors(
@@ -241,7 +264,7 @@ def _without_large_clumps(points: DataFrame, by: Sequence[str], census: _Census)
     Spark applies the limit before the shuffle as well, so a clump never gathers in one task.
     """
     hashed = points.withColumn("_clump", F.xxhash64(CELL, "features"))
-    clumps = hot_keys(hashed, ["_clump"], census.cell_rows() // 8)
+    clumps = hot_keys(hashed, ["_clump"], cell_rows(census.width) // 8, drawn_by=[CELL, "id"])
     if not clumps.rows:
         return points
     equal = Window.partitionBy("_clump", *by, "features").orderBy("id")

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from counterweight.functions.vectors import interpolate
 from counterweight.operators.balance import Balance, class_counts, minority_points
 from counterweight.operators.neighbors import NeighborIndex
 from counterweight.operators.ordered import numbered, running_sums
@@ -30,15 +31,16 @@ def repair_synthetic_rows(
 ) -> Repair:
     """Change as few ``synthetic`` rows as it takes to make the classes of ``rows`` equal again.
 
-    A row is stale if its seed or its neighbour is no longer a minority point. Valid rows go only
-    if there are more than the deficit, the last rows of the busiest seeds first.
+    A row is stale if its seed or its neighbour is no longer a minority point, or if either has
+    moved and left it off their segment. Valid rows go only if there are more than the deficit, the
+    last rows of the busiest seeds first.
     """
     index = NeighborIndex(
         minority_points(rows), recipe.k, carry=["features"], stretch=recipe.stretch
     )
     wanted = Balance.of(class_counts(rows), recipe.threshold).deficit if index.size > 1 else 0
 
-    judged = checkpoint(_with_reason(synthetic, index.points))
+    judged = checkpoint(_with_reason(synthetic, index.points, width))
     kept, deleted = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
     missing = wanted - kept.count()
     if missing < 0:
@@ -59,13 +61,15 @@ def repair_synthetic_rows(
     return Repair(kept, deleted, added.select(*synthetic.columns))
 
 
-def _with_reason(synthetic: DataFrame, points: DataFrame) -> DataFrame:
+def _with_reason(synthetic: DataFrame, points: DataFrame, width: int) -> DataFrame:
     judged = synthetic
-    for end in ("id", "neighbor_id"):
-        present = points.selectExpr(f"id AS {end}", f"true AS _has_{end}")
+    for end, vector in (("id", "_seed"), ("neighbor_id", "_neighbor")):
+        present = points.selectExpr(f"id AS {end}", f"features AS {vector}")
         judged = lookup(judged, present, [end], ["id", "round_no"], "left")
-    reason = F.when(F.isnull("_has_id"), "seed_left").when(
-        F.isnull("_has_neighbor_id"), "neighbor_left"
+    reason = (
+        F.when(F.isnull("_seed"), "seed_left")
+        .when(F.isnull("_neighbor"), "neighbor_left")
+        .when(F.col("features") != interpolate("_seed", "_neighbor", "along", width), "end_moved")
     )
     return judged.select(*synthetic.columns, reason.alias("reason"))
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from counterweight.functions.draws import uniform
 from counterweight.workspace import checkpoint
 
 SALT = "_salt"
@@ -70,19 +71,21 @@ def salted(
     )
 
 
-def hot_keys(frame: DataFrame, keys: Sequence[str], rows: int) -> SideTable:
+def hot_keys(
+    frame: DataFrame, keys: Sequence[str], rows: int, drawn_by: Sequence[str] = ()
+) -> SideTable:
     """The keys that seem from a sample to have over ``rows`` rows, and ``_salts`` to split them by.
 
-    An estimate may decide where rows go, but never which rows come out.
+    The sample follows the layout of ``frame``, which will do for deciding where rows go. If it may
+    affect which rows come out, name the columns that identify a row in ``drawn_by``.
     """
     fraction = min(1.0, SAMPLED_ROWS_PER_SALT / rows)
-    return SideTable(
-        frame.select(*keys)
-        .sample(fraction=fraction, seed=0)
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (fraction * rows)).alias("_salts"))
-        .where("_salts > 1")
-    )
+    if drawn_by:
+        sample = frame.where(uniform(0, "hot keys", *drawn_by) < fraction)
+    else:
+        sample = frame.select(*keys).sample(fraction=fraction, seed=0)
+    salts = F.ceil(F.count("*") / (fraction * rows))
+    return SideTable(sample.groupBy(*keys).agg(salts.alias("_salts")).where("_salts > 1"))
 
 
 def lookup(

@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterweight.operators.balance import Balance, class_counts, minority_points
-from counterweight.operators.labels import apply_updates, label_movements, with_label_history
+from counterweight.operators.labels import (
+    applied_updates,
+    apply_updates,
+    label_movements,
+    with_label_history,
+)
 from counterweight.operators.neighbors.refresh import entry_changes
 from counterweight.operators.repair import repair_synthetic_rows
 from counterweight.operators.skew import lookup
@@ -22,12 +27,13 @@ from counterweight.plans.inputs import (
     read_customer_rows,
 )
 from counterweight.recipe import BALANCED
-from counterweight.sources.files import write_report
+from counterweight.sources.files import read_json, write_json, write_report
 from counterweight.sources.neighbor_table import NeighborTable
-from counterweight.sources.stored import BatchTable
+from counterweight.sources.stored import BatchTable, checksum
 from counterweight.sources.tables import CUSTOMER_WIDTH, LABEL, read_table
 from counterweight.workspace import checkpoint, fresh_folder
 
+BASELINE = "_BASELINE.json"
 REBALANCED_SCHEMA = """
     id long, round_no int, neighbor_id long, along double, label int, features array<double>,
     origin string
@@ -35,34 +41,51 @@ REBALANCED_SCHEMA = """
 
 
 def merge_label_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the label updates into a stored copy of the customers; show who changes class."""
+    """Merge the label updates into a stored copy of the customers; show who changes class.
+
+    The customers are always the current ones. Only the updates are carried over from earlier runs,
+    those set aside for unlisted customers included, so the feed may hold just the new ones.
+    """
     output = output or fresh_folder(spark, "merged-labels")
     customers = with_label_history(read_table(spark, data_dir, "cust_features"))
-    updates = read_table(spark, data_dir, "label_updates")
+    feed = read_table(spark, data_dir, "label_updates")
     versions = BatchTable(spark, f"{output}/customers", customers.schema)
-    before = versions.latest() if versions.batch_numbers() else versions.append(customers)
-    after = versions.append(apply_updates(before, updates))
-
-    once = checkpoint(updates.distinct())
-    unlisted = lookup(once, before.select("cust_no"), ["cust_no"], ["update_id"], "left_anti")
-    BatchTable(spark, f"{output}/unlisted", updates.schema).append(unlisted)
+    set_aside = BatchTable(spark, f"{output}/unlisted", feed.schema)
+    waiting = set_aside.rows().drop("batch_no")
+    updates = feed.unionByName(applied_updates(versions.latest()), allowMissingColumns=True)
+
+    values = (F.max(name).alias(name) for name in feed.columns if name != "update_id")
+    once = checkpoint(updates.groupBy("update_id").agg(*values))
+    unlisted = lookup(once, customers.select("cust_no"), ["cust_no"], ["update_id"], "left_anti")
+    set_aside.append(unlisted.join(waiting, "update_id", "left_anti"))
+    merged = versions.append(apply_updates(customers, once.unionByName(waiting)))
     ratios = {
-        name: Balance.of(class_counts(customer_rows(version))).ratio
-        for name, version in (("ratio_before", before), ("ratio_after", after))
+        name: Balance.of(class_counts(merged.select(F.col(label).alias("label")))).ratio
+        for name, label in (("ratio_before", "original_label"), ("ratio_after", LABEL))
     }
     write_report(spark, output, ratios)
-    return label_movements(after)
+    return label_movements(merged)
 
 
 def knn_refresh_after_relabel(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = NEIGHBORS
 ) -> DataFrame:
-    """Update the stored neighbour table for the new labels, and return the entries that changed."""
-    table = NeighborTable(spark, output or fresh_folder(spark, "neighbor-table"), NEIGHBORS)
-    if not table.log.batch_numbers():
-        table.add(read_customer_points(spark, data_dir), batch_no=0)
+    """Update the stored neighbour table for the new labels, and return the entries that changed.
+
+    The table for the original labels is searched anew if those points or ``k`` have changed.
+    """
+    output = output or fresh_folder(spark, "neighbor-table")
+    table, original = NeighborTable(spark, output, k), read_customer_points(spark, data_dir)
+    stamp = {"k": k, **original.withColumn("label", F.lit(1)).agg(checksum()).first().asDict()}
+    baseline = read_json(spark, f"{output}/{BASELINE}")
+    if baseline is None or baseline["stamp"] != stamp:
+        write_json(spark, f"{output}/{BASELINE}", {"stamp": None})
+        table.rebuild(original)
+        baseline = {"stamp": stamp, "batch_no": table.log.batch_numbers()[-1]}
+        write_json(spark, f"{output}/{BASELINE}", baseline)
     table.refresh(minority_points(_relabelled_rows(spark, data_dir)))
-    return entry_changes(table.lists(before=1), table.log.current(["id"])).withColumnsRenamed(
+    before = table.lists(before=baseline["batch_no"] + 1)
+    return entry_changes(before, table.log.current(["id"])).withColumnsRenamed(
         {
             "id": "cust_no",
             "old_neighbor_id": "old_neighbor_no",
@@ -77,7 +100,8 @@ def synthetic_refresh_after_relabel(
     """Repair the stored, exactly balanced customer table for the new labels, and return it.
 
     ``origin`` says whether a row is 'real', was 'kept' or has just been 'added'. The synthetic
-    rows that were deleted are stored beside the table with their reason.
+    rows that were deleted are stored beside the table with their reason. Each stored row is judged
+    against the current customers, so these may come, go and change between two runs.
     """
     output = output or fresh_folder(spark, "repaired-table")
     versions = BatchTable(spark, f"{output}/table", REBALANCED_SCHEMA)

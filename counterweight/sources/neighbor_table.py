@@ -24,17 +24,16 @@ class NeighborTable:
         """The list of every current point. A point that left is logged with a null list."""
         return self.log.current(["id"], before).where("neighbors IS NOT NULL")
 
-    def add(self, points: DataFrame, batch_no: int) -> None:
-        """Take in new ``points`` as batch ``batch_no``. Repeating the call changes nothing."""
-        if not self.log.batch_numbers(before=batch_no):
-            self.log.write(nearest_neighbors(points, self._k), batch_no)
-        elif not points.isEmpty():
-            self.log.write(changed_lists(self.lists(before=batch_no), points, self._k), batch_no)
+    def rebuild(self, points: DataFrame) -> None:
+        """Put a fresh search among ``points`` in the place of whatever the table holds."""
+        lists = nearest_neighbors(points.select(*POINT), self._k)
+        gone = self.lists().select("id").join(points, "id", "left_anti")
+        self.log.append(lists.unionByName(gone, allowMissingColumns=True))
 
     def refresh(self, points: DataFrame) -> None:
         """Make the table right for exactly ``points``. One that moved leaves and joins again."""
         lists, points = checkpoint(self.lists()), checkpoint(points.select(*POINT))
         left = checkpoint(lists.join(points, POINT, "left_anti").select("id"))
-        changed = changed_lists(lists, points.join(lists, POINT, "left_anti"), self._k, left)
+        changed = changed_lists(lists, points.join(lists, POINT, "left_anti"), left, self._k)
         gone = left.join(points, "id", "left_anti")
         self.log.append(changed.unionByName(gone, allowMissingColumns=True))

@@ -94,7 +94,9 @@ class BatchTable:
         return self._read(self.batch_numbers(before))
 
     def latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the last batch."""
+        """The rows of the last batch. If that is the one just ``before``, nothing is listed."""
+        if before and find(self._spark, self._folder(before - 1), "_SUCCESS"):
+            return self._read([before - 1]).drop("batch_no")
         return self._read(self.batch_numbers(before)[-1:]).drop("batch_no")
 
     def current(self, keys: Sequence[str], before: int | None = None) -> DataFrame:

@@ -9,10 +9,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from counterweight.functions.periods import utc_day
 from counterweight.operators.balance import class_counts, with_gate
 from counterweight.plans.inputs import contact_rows
+from counterweight.sources.parted_log import PART, PartedLog, parts_of
 from counterweight.sources.stored import BatchTable
 from counterweight.sources.tables import read_feed
 from counterweight.streaming.job import StreamJob, is_on_time, late_contacts
-from counterweight.workspace import fresh_folder
+from counterweight.workspace import checkpoint, fresh_folder
+
+WINDOW_DAYS = 7
+DAYS_PER_PART = 14
+WINDOW = ["campaign_id", "window_start"]
+WINDOW_SCHEMA = """
+    campaign_id long, window_start date, n_minority long, n_other long, ratio double,
+    gate_open boolean
+"""
 
 
 class CampaignBalance(StreamJob):
@@ -38,34 +47,39 @@ class CampaignBalance(StreamJob):
 class SlidingImbalance(StreamJob):
     """Keeps each campaign's class counts and gate for the seven days from every UTC midnight.
 
-    A batch stores only the windows that it changed. Contacts logged too late are set aside.
+    The counts are a stored table and not streaming state, so old windows cost nothing until a
+    batch changes them. Contacts logged too late are set aside.
     """
 
     def __init__(self, contacts: DataFrame, folder: str):
         super().__init__(contacts, folder)
-        counted = contacts.where(is_on_time() & F.col("campaign_id").isNotNull())
-        rows = contact_rows(counted, "campaign_id", "contacted_at")
-        windows = rows.withColumn("window", F.window("contacted_at", "7 days", "1 day"))
-        self._balance = with_gate(class_counts(windows, ["campaign_id", "window"])).select(
-            "campaign_id",
-            utc_day("window.start").alias("window_start"),
-            "n_minority",
-            "n_other",
-            "ratio",
-            "gate_open",
-        )
-        self._changes = BatchTable(self.spark, f"{folder}/windows", self._balance.schema)
+        self._windows = PartedLog(self.spark, f"{folder}/windows", WINDOW_SCHEMA, keys=WINDOW)
 
     def writers(self) -> dict[str, DataStreamWriter]:
+        counted = self.feed.where(is_on_time() & F.col("campaign_id").isNotNull())
+        rows = contact_rows(counted, "campaign_id", "contacted_at")
         return {
-            "windows": self._balance.writeStream.outputMode("update").foreachBatch(
-                self._changes.write
-            ),
+            "windows": rows.writeStream.foreachBatch(self._count),
             "late": self.appending(late_contacts(self.feed), "late"),
         }
 
     def result(self) -> DataFrame:
-        return self._changes.current(["campaign_id", "window_start"])
+        return self._windows.read().drop(PART)
+
+    def _count(self, batch: DataFrame, batch_no: int) -> None:
+        daily = class_counts(batch.withColumn("day", utc_day("contacted_at")), ["campaign_id", "day"])
+        added = checkpoint(
+            daily.withColumn("age", F.explode(F.lit(list(range(WINDOW_DAYS)))))
+            .withColumn("window_start", F.date_sub("day", "age"))
+            .withColumn(PART, F.floor(F.unix_date("window_start") / DAYS_PER_PART))
+        )
+        stored = self._windows.read(parts_of(added), batch_no).join(added, WINDOW, "left_semi")
+        counts = (
+            added.unionByName(stored, allowMissingColumns=True)
+            .groupBy(PART, *WINDOW)
+            .agg(*(F.sum(name).alias(name) for name in ("n_minority", "n_other")))
+        )
+        self._windows.write(with_gate(counts), batch_no)
 
 
 def stream_class_balance(

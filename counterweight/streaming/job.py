@@ -11,6 +11,9 @@ from counterweight.functions.periods import within_hours
 from counterweight.plans.inputs import distinct_contacts
 
 ALLOWED_LATENESS_HOURS = 72
+STATE_STORE = "spark.sql.streaming.stateStore"
+ON_HEAP = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class StreamJob(ABC):
@@ -31,7 +34,14 @@ class StreamJob(ABC):
         """The stored result of everything processed so far."""
 
     def start(self, **trigger: object) -> list[StreamingQuery]:
-        """Start the queries, with a trigger such as ``processingTime="5 minutes"`` or no pause."""
+        """Start the queries, with a trigger such as ``processingTime="5 minutes"`` or no pause.
+
+        The ids of all contacts so far are streaming state, which must not live on the heap. So a
+        session that would keep it there is switched to RocksDB.
+        """
+        if self.spark.conf.get(f"{STATE_STORE}.providerClass") == ON_HEAP:
+            self.spark.conf.set(f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled", True)
+            self.spark.conf.set(f"{STATE_STORE}.providerClass", ON_DISK)
         trigger = trigger or {"processingTime": "0 seconds"}
         return [
             writer.option("checkpointLocation", f"{self.folder}/progress/{name}")

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from counterweight.operators.balance import is_minority, minority_points
-from counterweight.operators.neighbors import neighbor_pairs
+from counterweight.operators.neighbors import NeighborIndex, kth_distance, neighbor_pairs
+from counterweight.operators.neighbors.refresh import improved_lists
+from counterweight.operators.neighbors.search import merge_lists
 from counterweight.plans.inputs import NEIGHBORS, contact_rows
-from counterweight.sources.neighbor_table import NeighborTable
-from counterweight.sources.stored import BatchTable
-from counterweight.sources.tables import LABEL, read_feed
+from counterweight.sources.cell_store import CellStore
+from counterweight.sources.neighbor_table import SCHEMA
+from counterweight.sources.tables import CONTACT_WIDTH, LABEL, read_feed
 from counterweight.streaming.job import StreamJob
 from counterweight.workspace import fresh_folder
 
@@ -18,26 +20,39 @@ from counterweight.workspace import fresh_folder
 class LiveNeighbors(StreamJob):
     """After each batch, the stored lists are those of a fresh search over all points so far.
 
-    A batch writes only the lists of its new points and the older lists that these have entered.
+    A batch reads only the cells that its points can reach, or that can reach them. It writes the
+    lists of its own points and the older lists that these have entered.
     """
 
     def __init__(self, contacts: DataFrame, folder: str, k: int = NEIGHBORS):
         super().__init__(contacts, folder)
-        self._arrived = BatchTable(
-            self.spark, f"{folder}/points", "id long, features array<double>"
+        self._k = k
+        self._lists = CellStore(
+            self.spark, f"{folder}/neighbors", SCHEMA, CONTACT_WIDTH, kth_distance("neighbors", k)
         )
-        self._table = NeighborTable(self.spark, f"{folder}/neighbors", k)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        points = minority_points(contact_rows(self.feed.where(is_minority(LABEL))))
+        points = minority_points(contact_rows(self.feed.where(is_minority(LABEL)))).drop("label")
         return {"neighbors": points.writeStream.foreachBatch(self._admit)}
 
     def result(self) -> DataFrame:
-        pairs = neighbor_pairs(self._table.lists())
+        pairs = neighbor_pairs(self._lists.log.read())
         return pairs.selectExpr("id AS contact_id", "neighbor_rank", "neighbor_id", "distance")
 
     def _admit(self, batch: DataFrame, batch_no: int) -> None:
-        self._table.add(self._arrived.write(batch, batch_no), batch_no)
+        k, store = self._k, self._lists
+        newcomers = NeighborIndex(batch, k)
+        if not newcomers.size:
+            return
+        lists, revised = newcomers.among_points(), None
+        if store.log.parts(before=batch_no):
+            lists = (
+                store.search(lists.withColumnRenamed("neighbors", "new"), k, before=batch_no)
+                .withColumn("neighbors", merge_lists("neighbors", "new", k))
+                .drop("new")
+            )
+            revised = improved_lists(store.near(newcomers, before=batch_no), newcomers, k)
+        store.write(lists, batch_no, revised)
 
 
 def stream_minority_knn(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

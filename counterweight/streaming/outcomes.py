@@ -3,7 +3,8 @@
 A stream-to-stream interval join would pair every score of a customer with every update in its
 window, and could not take back a verdict when an earlier outcome arrives late. Instead, both
 streams are logged as one timeline per customer. A batch judges the timelines it touches twice,
-without and with its own events, and adds the difference to the running counts.
+without and with its own events, and adds the difference to the running counts. The log is parted
+by period, customer and kind of event, so that a batch opens only what its events can affect.
 """
 
 from __future__ import annotations
@@ -13,20 +14,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from counterweight.functions.numbers import is_finite
-from counterweight.functions.periods import MICROS_PER_HOUR, within_hours
+from counterweight.functions.periods import MICROS_PER_DAY, MICROS_PER_HOUR, within_hours
 from counterweight.operators.balance import is_minority
 from counterweight.operators.metrics import is_flagged
 from counterweight.operators.ordered import running_minima
 from counterweight.operators.skew import lookup
+from counterweight.sources.parted_log import PART, PartedLog, parts_of
 from counterweight.sources.stored import BatchTable
 from counterweight.sources.tables import LABEL, read_feed
 from counterweight.streaming.job import StreamJob
-from counterweight.workspace import fresh_folder
+from counterweight.workspace import checkpoint, fresh_folder
 
 OUTCOME_HOURS = 30 * 24
 MODEL = ("sample_no", "arm")
 VERDICTS = ("tp", "fn", "fp", "tn", "n_unjudged")
 COUNTS_SCHEMA = "sample_no int, arm string, tp long, fn long, fp long, tn long, n_unjudged long"
+EVENTS_SCHEMA = """
+    cust_no long, at timestamp_ltz, event_id long, sample_no int, arm string, flagged boolean,
+    positive boolean
+"""
+# These two fix where an event is stored, and so cannot change for a folder that is in use.
+DAYS_PER_PERIOD = 10
+CUSTOMER_BUCKETS = 4
 
 
 class OutcomeConfusion(StreamJob):
@@ -34,7 +43,7 @@ class OutcomeConfusion(StreamJob):
 
     def __init__(self, scores: DataFrame, updates: DataFrame, folder: str):
         super().__init__(timeline(scores, updates), folder)
-        self._events = BatchTable(self.spark, f"{folder}/events", self.feed.schema)
+        self._events = PartedLog(self.spark, f"{folder}/events", EVENTS_SCHEMA)
         self._counts = BatchTable(self.spark, f"{folder}/counts", COUNTS_SCHEMA)
 
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -44,7 +53,9 @@ class OutcomeConfusion(StreamJob):
         return self._counts.latest()
 
     def _recount(self, batch: DataFrame, batch_no: int) -> None:
-        new = self._events.write(batch.distinct(), batch_no)
+        own_part = _part(_period(hours_later=0), F.col("positive").isNotNull())
+        new = checkpoint(batch.distinct().withColumn(PART, own_part))
+        self._events.write(new, batch_no)
         events = new.withColumn("is_new", F.lit(True))
         if batch_no > 0:
             events = events.unionByName(
@@ -55,14 +66,23 @@ class OutcomeConfusion(StreamJob):
         self._counts.write(counts, batch_no)
 
     def _history(self, new: DataFrame, batch_no: int) -> DataFrame:
-        """The earlier events of the same customers that are near enough in time to matter."""
-        first, last = new.selectExpr("unix_micros(min(at))", "unix_micros(max(at))").first()
-        reach = OUTCOME_HOURS * MICROS_PER_HOUR
-        bounds = F.lit(first).cast("long") - reach, F.lit(last).cast("long") + reach
-        earlier = self._events.rows(before=batch_no).drop("batch_no")
-        nearby = earlier.where(F.col("at").between(*map(F.timestamp_micros, bounds)))
-        touched = new.select("cust_no").distinct()
-        return lookup(nearby, touched, ["cust_no"], ["event_id"], "left_semi")
+        """The earlier events that bear on each new one.
+
+        For a score, those are the outcomes in its window. For an outcome, they are the scores that
+        it may judge, and the outcomes by which these were judged until now.
+        """
+
+        def parts(from_hours: int, to_hours: int, is_outcome: bool) -> Column:
+            periods = F.sequence(_period(from_hours), _period(to_hours))
+            return F.transform(periods, lambda period: _part(period, is_outcome))
+
+        reach = OUTCOME_HOURS
+        needed = F.when(F.col("positive").isNull(), parts(0, reach, True)).otherwise(
+            F.concat(parts(-reach, 0, False), parts(-reach, reach, True))
+        )
+        touched = checkpoint(new.select("cust_no", F.explode(needed).alias(PART)).distinct())
+        nearby = self._events.read(parts_of(touched), before=batch_no)
+        return lookup(nearby, touched, ["cust_no", PART], ["event_id"], "left_semi")
 
 
 def timeline(scores: DataFrame, updates: DataFrame) -> DataFrame:
@@ -91,7 +111,7 @@ def count_changes(events: DataFrame) -> DataFrame:
         F.struct("at", F.bitwise_not("event_id").alias("tie"), "positive"),
     )
     events = events.withColumns({"now": outcome, "earlier": F.when(~F.col("is_new"), outcome)})
-    backwards = [F.desc("at"), F.col("positive").isNull(), "event_id"]
+    backwards = [-F.unix_micros("at"), F.col("positive").isNull(), "event_id"]
     judged = running_minima(events, ["cust_no"], backwards, "now", "earlier")
     predictions = judged.where("flagged IS NOT NULL")
     verdicts = predictions.select(
@@ -114,6 +134,16 @@ def stream_outcome_confusion(
     return OutcomeConfusion(scores, updates, output).catch_up()
 
 
+def _period(hours_later: int) -> Column:
+    micros = F.unix_micros("at") + hours_later * MICROS_PER_HOUR
+    return F.floor(micros / (DAYS_PER_PERIOD * MICROS_PER_DAY))
+
+
+def _part(period: Column, is_outcome: Column | bool) -> Column:
+    bucket = F.pmod(F.xxhash64("cust_no"), F.lit(CUSTOMER_BUCKETS))
+    return (period * CUSTOMER_BUCKETS + bucket) * 2 + F.lit(is_outcome).cast("int")
+
+
 def _verdict(outcome: str) -> Column:
     flagged, positive = F.col("flagged"), F.col(f"{outcome}.positive")
     judged = (

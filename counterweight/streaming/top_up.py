@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from bisect import bisect_right
+from collections.abc import Sequence
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +13,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from counterweight.functions.draws import uniform
 from counterweight.operators.balance import Balance, class_counts, minority_points
-from counterweight.operators.neighbors import NeighborIndex
-from counterweight.operators.synthesis import grow_rows, with_quotas, with_real_rows
+from counterweight.operators.frames import few_rows
+from counterweight.operators.ordered import numbered
+from counterweight.operators.synthesis import grow_rows, with_real_rows
 from counterweight.plans.inputs import contact_rows
 from counterweight.recipe import BALANCED
+from counterweight.sources.cell_store import CellStore
+from counterweight.sources.parted_log import PART, PartedLog
 from counterweight.sources.stored import BatchTable
 from counterweight.sources.tables import CONTACT_WIDTH, LABEL, read_feed
 from counterweight.streaming.job import StreamJob
@@ -21,25 +27,33 @@ from counterweight.workspace import checkpoint, fresh_folder
 
 CONTACTS_SCHEMA = "id long, label int, features array<double>"
 ADDED_SCHEMA = f"{CONTACTS_SCHEMA}, round_no int, neighbor_id long, along double"
-TOTALS_SCHEMA = "n_minority long, n_other long, n_added long"
+TOTALS_SCHEMA = "n_minority long, n_other long, loads array<array<long>>"
+PLACES_PER_PART = 1_000_000
 
-# New points take on at most this many times the table's usual number of rows per point.
-HEAVIEST_LOAD = 2
+
+class Load(NamedTuple):
+    """A run of points in the queue, and how many synthetic rows each of them has so far."""
+
+    points: int
+    rows: int
 
 
 class RunningTopUp(StreamJob):
     """Appends each batch of contacts, and then the synthetic rows that the classes still differ by.
 
     The gate looks at the real contacts only. Nothing is ever taken back: after a batch rich in
-    minority contacts, no rows are added until the others have caught up. A batch's own points are
-    its seeds, so that old points are not used over and over, unless they are too few for that.
-    Neighbours come from all points so far.
+    minority contacts, no rows are added until the others have caught up.
+
+    The points queue in order of arrival, and every missing row goes to the first of those that
+    have the fewest. The loads therefore fall along the queue, so a few runs describe them all, and
+    a batch reads only its seeds and the cells around them. Neighbours come from all points so far.
     """
 
     def __init__(self, contacts: DataFrame, folder: str):
         super().__init__(contacts, folder)
         self._contacts = BatchTable(self.spark, f"{folder}/contacts", CONTACTS_SCHEMA)
-        self._points = BatchTable(self.spark, f"{folder}/points", CONTACTS_SCHEMA)
+        self._queue = PartedLog(self.spark, f"{folder}/queue", f"{CONTACTS_SCHEMA}, place long")
+        self._index = CellStore(self.spark, f"{folder}/index", CONTACTS_SCHEMA, CONTACT_WIDTH)
         self._added = BatchTable(self.spark, f"{folder}/added", ADDED_SCHEMA)
         self._totals = BatchTable(self.spark, f"{folder}/totals", TOTALS_SCHEMA)
 
@@ -59,33 +73,71 @@ class RunningTopUp(StreamJob):
 
     def _append(self, batch: DataFrame, batch_no: int) -> None:
         contacts = self._contacts.write(batch, batch_no)
-        new_points = self._points.write(minority_points(contacts), batch_no)
-        totals = (
-            class_counts(contacts, (), F.lit(0).alias("n_added"))
-            .unionByName(self._totals.latest(before=batch_no))
-            .selectExpr(
-                "sum(n_minority) n_minority", "sum(n_other) n_other", "sum(n_added) n_added"
+        n_minority, n_other, runs = self._totals.latest(before=batch_no).first() or (0, 0, [])
+        balance = Balance.of(
+            class_counts(contacts).selectExpr(
+                f"n_minority + {n_minority} AS n_minority", f"n_other + {n_other} AS n_other"
             )
         )
-        totals = checkpoint(totals)
-        balance = Balance.of(totals)
-        missing = replace(balance, deficit=balance.deficit - totals.first().n_added)
-        n_added = self._add_rows(missing, new_points, batch_no) if missing.deficit > 0 else 0
-        self._totals.write(totals.withColumn("n_added", F.col("n_added") + n_added), batch_no)
-
-    def _add_rows(self, missing: Balance, new_points: DataFrame, batch_no: int) -> int:
-        index = NeighborIndex(self._points.rows().drop("batch_no"), BALANCED.k, carry=["features"])
-        if index.size < 2:
-            return 0
-        enough = new_points.count() * missing.creation_factor * HEAVIEST_LOAD >= missing.deficit
-        seeds = (new_points if enough else index.points).withColumn("batch_no", F.lit(batch_no))
-        turn = uniform(BALANCED.seed, "turn", "batch_no", "id")
-        seeds = with_quotas(missing.attach(seeds), BALANCED, order=[turn, "id"]).where("quota > 0")
-        seeds = index.search(seeds, skip_own_id=True)
-        self._added.write(
-            grow_rows(seeds, CONTACT_WIDTH, BALANCED, missing.deficit, ["batch_no"]), batch_no
+        loads = self._enqueue(minority_points(contacts), [Load(*run) for run in runs], batch_no)
+        missing = balance.deficit - sum(load.points * load.rows for load in loads)
+        if missing > 0 and sum(load.points for load in loads) > 1:
+            before, loads = loads, levelled(loads, missing)
+            self._add_rows(quotas(before, loads), missing, batch_no)
+        totals = [(balance.n_minority, balance.n_other, loads)]
+        self._totals.write(few_rows(self.spark, totals, TOTALS_SCHEMA), batch_no)
+
+    def _enqueue(self, points: DataFrame, loads: list[Load], batch_no: int) -> list[Load]:
+        """Store the batch's points, which join the queue in random order and without any rows."""
+        points = checkpoint(points)
+        count = points.count()
+        if not count:
+            return loads
+        queued = (
+            numbered(points, [uniform(BALANCED.seed, "turn", "id"), "id"], "place")
+            .withColumn("place", F.col("place") - 1 + sum(load.points for load in loads))
+            .withColumn(PART, F.expr(f"place div {PLACES_PER_PART}"))
         )
-        return missing.deficit
+        self._queue.write(queued, batch_no)
+        self._index.write(points, batch_no)
+        idle = count + sum(load.points for load in loads if not load.rows)
+        return [*(load for load in loads if load.rows), Load(idle, 0)]
+
+    def _add_rows(self, shares: dict[range, int], missing: int, batch_no: int) -> None:
+        first, last = min(run[0] for run in shares), max(run[-1] for run in shares)
+        parts = range(first // PLACES_PER_PART, last // PLACES_PER_PART + 1)
+        cases = (f"WHEN place BETWEEN {run[0]} AND {run[-1]} THEN {n}L" for run, n in shares.items())
+        seeds = (
+            self._queue.read(parts, before=batch_no + 1)
+            .withColumn("quota", F.expr(f"CASE {' '.join(cases)} END"))
+            .where("quota > 0")
+            .select("id", "label", "features", "quota", F.lit(batch_no).alias("batch_no"))
+        )
+        seeds = self._index.search(seeds, BALANCED.k, batch_no + 1, carry=["features"])
+        self._added.write(grow_rows(seeds, CONTACT_WIDTH, BALANCED, missing, ["batch_no"]), batch_no)
+
+
+def levelled(loads: Sequence[Load], rows: int) -> list[Load]:
+    """The falling ``loads`` after so many ``rows`` each went to the first point with the fewest."""
+    higher, points = list(loads), 0
+    # A run one above the level is taken in too. It gets its rows back, and merges with the raised.
+    while higher and (higher[-1].rows - 1) * points <= rows:
+        run = higher.pop()
+        points, rows = points + run.points, rows + run.points * run.rows
+    level, extra = divmod(rows, points)
+    filled = Load(extra, level + 1), Load(points - extra, level)
+    return [*higher, *(run for run in filled if run.points)]
+
+
+def quotas(before: Sequence[Load], after: Sequence[Load]) -> dict[range, int]:
+    """The runs of places in the queue whose load has grown, and by how many rows."""
+    old_ends, new_ends = (list(accumulate(run.points for run in runs)) for runs in (before, after))
+
+    def growth(place: int) -> int:
+        return after[bisect_right(new_ends, place)].rows - before[bisect_right(old_ends, place)].rows
+
+    runs = (range(*ends) for ends in pairwise(sorted({0, *old_ends, *new_ends})))
+    return {run: growth(run.start) for run in runs if growth(run.start)}
 
 
 def stream_running_top_up(

@@ -20,12 +20,14 @@ from counterweight.operators.balance import (
 from counterweight.operators.synthesis import synthesize
 from counterweight.plans.inputs import ADDED_CONTACT, contact_rows
 from counterweight.recipe import EVEN
-from counterweight.sources.stored import BatchTable, PeriodTable, among
+from counterweight.sources.parted_log import PART, PartedLog
+from counterweight.sources.stored import BatchTable, PeriodTable
 from counterweight.sources.tables import CONTACT_WIDTH, read_feed
 from counterweight.streaming.job import ALLOWED_LATENESS_HOURS, StreamJob, is_on_time, late_contacts
 from counterweight.workspace import checkpoint, fresh_folder
 
 WEEK = "week_start"
+EPOCH = date(1970, 1, 1)
 POINTS_SCHEMA = "id long, label int, features array<double>, week_start date"
 TALLY_SCHEMA = "week_start date, n_minority long, n_other long, n_points long, last_logged date"
 ADDED_SCHEMA = f"{POINTS_SCHEMA}, round_no int, neighbor_id long, along double"
@@ -36,13 +38,13 @@ class WeeklyOversampling(StreamJob):
 
     A week is delivered once the feed's logging times have passed its end and the allowed lateness,
     and again should one of its contacts still turn up. :meth:`catch_up` delivers the weeks that
-    are still open as well. Of the majority, only counts are stored.
+    are still open as well. The points are stored by week, and of the majority only the counts.
     """
 
     def __init__(self, contacts: DataFrame, folder: str, k: int = EVEN.k):
         super().__init__(contacts, folder)
         self._recipe = EVEN.but(k=k)
-        self._points = BatchTable(self.spark, f"{folder}/points", POINTS_SCHEMA)
+        self._points = PartedLog(self.spark, f"{folder}/points", POINTS_SCHEMA)
         self._tallies = BatchTable(self.spark, f"{folder}/tallies", TALLY_SCHEMA)
         self._weeks = PeriodTable(self.spark, f"{folder}/weeks", WEEK)
 
@@ -65,16 +67,20 @@ class WeeklyOversampling(StreamJob):
 
     def _take_in(self, batch: DataFrame, batch_no: int) -> None:
         batch = checkpoint(batch)
-        self._points.write(minority_points(batch), batch_no)
+        self._points.write(minority_points(batch).withColumn(PART, F.unix_date(WEEK)), batch_no)
         figures = count_points(), F.max(utc_day("logged_at")).alias("last_logged")
-        self._tallies.write(class_counts(batch, [WEEK], *figures), batch_no)
-        self._deliver(open_weeks_too=False)
-
-    def _deliver(self, open_weeks_too: bool) -> None:
         sums = (F.sum(name).alias(name) for name in ("n_minority", "n_other", "n_points"))
-        counts = (
-            self._tallies.rows().groupBy(WEEK).agg(*sums, F.max("last_logged").alias("last_logged"))
+        tallies = (
+            class_counts(batch, [WEEK], *figures)
+            .unionByName(self._tallies.latest(before=batch_no))
+            .groupBy(WEEK)
+            .agg(*sums, F.max("last_logged").alias("last_logged"))
         )
+        self._tallies.write(tallies, batch_no)
+        self._deliver(open_weeks_too=False, before=batch_no + 1)
+
+    def _deliver(self, open_weeks_too: bool, before: int | None = None) -> None:
+        counts = self._tallies.latest(before)
         weeks = {row[WEEK]: row for row in with_gate(counts).collect()}
         stamps = {
             week: {"contacts": row.n_minority + row.n_other, "recipe": asdict(self._recipe)}
@@ -82,9 +88,8 @@ class WeeklyOversampling(StreamJob):
         }
         due = self._weeks.outdated(stamps)
         if due:
-            points = with_amounts(
-                self._points.rows().drop("batch_no").where(among(WEEK, due)), counts, [WEEK]
-            )
+            stored = self._points.read([(week - EPOCH).days for week in due], before)
+            points = with_amounts(stored.drop(PART), counts, [WEEK])
             self._weeks.replace(
                 synthesize(points, CONTACT_WIDTH, self._recipe, [WEEK]).rows,
                 {week: stamps[week] for week in due},

@@ -145,28 +145,82 @@ def test_passes_resume(spark, awkward_dir, tmp_path):
     assert finished < files_in(tmp_path)
 
 
+def other_customers(folder):
+    """Leave some customers out, and return a step that brings them in, drops and alters others."""
+    path = f"{folder}/cust_features.parquet"
+    everyone = pq.read_table(path)
+    pq.write_table(everyone.slice(0, len(everyone) * 4 // 5), path)
+    later = everyone.slice(len(everyone) // 10)
+    aged = pc.add(later["age"], pc.bit_wise_and(later["cust_no"], 1).cast("int32"))
+    return lambda: pq.write_table(later.set_column(1, "age", aged), path)
+
+
+def assert_merged(spark, folder, output, result):
+    assert_equals_sql(result, LABEL_MOVEMENTS, folder)
+    report = json.loads((output / "_REPORT.json").read_text())
+    for name, sql in (("ratio_before", f"FROM {CUSTOMER_ROWS}"), ("ratio_after", RELABELLED_ROWS)):
+        minority, other = brute_force.class_sizes(records(sql, folder))
+        assert report[name] == minority / other
+    assert report["ratio_after"] != report["ratio_before"]
+
+
+def assert_unlisted_set_aside_once(spark, folder, output):
+    unlisted = records("FROM label_updates ANTI JOIN cust_features USING (cust_no)", folder)
+    stored = [row.update_id for row in spark.read.parquet(str(output / "unlisted")).collect()]
+    assert len(stored) == len(set(stored)) and {row["update_id"] for row in unlisted} <= set(stored)
+
+
 def test_label_merge_can_stop_and_be_repeated(spark, awkward_dir, tmp_path):
-    relabeling.merge_label_updates(spark, awkward_dir, str(tmp_path))
-    report = json.loads((tmp_path / "_REPORT.json").read_text())
-    minority, other = brute_force.class_sizes(records(RELABELLED_ROWS, awkward_dir))
-    assert report["ratio_after"] == minority / other != report["ratio_before"]
-    assert {
-        row.cust_no for row in spark.read.parquet(str(tmp_path / "unlisted")).collect()
-    } == {9_999}
+    def merge():
+        result = relabeling.merge_label_updates(spark, awkward_dir, str(tmp_path))
+        assert_merged(spark, awkward_dir, tmp_path, result)
+        assert_unlisted_set_aside_once(spark, awkward_dir, tmp_path)
+        return spark.read.parquet(str(tmp_path / "unlisted")).collect()
+
+    unlisted = merge()
+    assert {row.cust_no for row in unlisted} == {9_999}
 
     # Made up for the test: what a write that was cut off leaves behind.
-    (tmp_path / "customers" / "batch_no=2").mkdir()
-    (tmp_path / "customers" / "batch_no=2" / "part-00000.parquet").write_text("cut off")
-    assert_equals_sql(
-        relabeling.merge_label_updates(spark, awkward_dir, str(tmp_path)),
-        LABEL_MOVEMENTS,
-        awkward_dir,
-    )
+    (tmp_path / "customers" / "batch_no=1").mkdir()
+    (tmp_path / "customers" / "batch_no=1" / "part-00000.parquet").write_text("cut off")
+    assert multiset(merge()) == multiset(unlisted)
     original = spark.read.parquet(f"{awkward_dir}/cust_features.parquet").drop("is_target")
-    merged = spark.read.parquet(str(tmp_path / "customers" / "batch_no=2")).select(original.columns)
+    merged = spark.read.parquet(str(tmp_path / "customers" / "batch_no=1")).select(original.columns)
     assert multiset(merged.collect()) == multiset(original.collect())
 
 
+def test_label_merge_follows_the_customers_and_remembers_updates(spark, own_dir, tmp_path):
+    change_customers = other_customers(own_dir)
+    relabeling.merge_label_updates(spark, own_dir, str(tmp_path))
+    change_customers()
+    all_updates = pq.read_table(f"{own_dir}/label_updates.parquet")
+    keep_rows(own_dir, "label_updates", pc.field("update_id") < 20)
+    result = relabeling.merge_label_updates(spark, own_dir, str(tmp_path))
+    assert_unlisted_set_aside_once(spark, own_dir, tmp_path)
+    pq.write_table(all_updates, f"{own_dir}/label_updates.parquet")
+    assert_merged(spark, own_dir, tmp_path, result)
+
+
+def test_neighbor_changes_are_those_of_the_current_customers(spark, own_dir, tmp_path):
+    change_customers = other_customers(own_dir)
+    relabeling.knn_refresh_after_relabel(spark, own_dir, str(tmp_path))
+    change_customers()
+    changes = relabeling.knn_refresh_after_relabel(spark, own_dir, str(tmp_path))
+    assert_equals_sql(changes, CHANGED_NEIGHBORS, own_dir)
+
+
+def test_repaired_rows_lie_between_the_current_customers(spark, own_dir, tmp_path):
+    change_customers = other_customers(own_dir)
+    relabeling.synthetic_refresh_after_relabel(spark, own_dir, str(tmp_path))
+    change_customers()
+    repaired = relabeling.synthetic_refresh_after_relabel(spark, own_dir, str(tmp_path))
+    rows, synthetic = records(RELABELLED_ROWS, own_dir), as_added(repaired, "cust_no", "neighbor_no")
+    assert repaired.where("origin = 'real'").count() == len(rows)
+    assert len(synthetic) == sum(brute_force.rows_per_point(rows, "exact").values())
+    assert_on_segments(synthetic, brute_force.points_of(rows))
+    assert spark.read.parquet(str(tmp_path / "deleted")).where("reason = 'end_moved'").count()
+
+
 def test_updates_may_come_in_any_batches(spark, awkward_dir):
     customers = with_label_history(spark.read.parquet(f"{awkward_dir}/cust_features.parquet"))
     updates = spark.read.parquet(f"{awkward_dir}/label_updates.parquet")

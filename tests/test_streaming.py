@@ -1,20 +1,26 @@
 """Streams give the same results in many batches, in shuffled order and across stops."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 
 from counterweight import streaming
 from counterweight.plans.inputs import read_customer_rows
 from counterweight.plans.inputs_sql import CONTACT_ROWS, CUSTOMER_ROWS
 from counterweight.plans.text_files_sql import EXPORTED_POINTS
+from counterweight.sources import cell_store, parted_log
+from counterweight.sources.parted_log import PART, PartedLog
 from counterweight.sources.stored import BatchTable
 from counterweight.sources.tables import read_feed
 from counterweight.streaming import final_results_sql
+from counterweight.streaming.job import ON_HEAP, STATE_STORE
+from counterweight.streaming.top_up import Load, levelled, quotas
 from tests import awkward_tables, brute_force
 from tests.sql import assert_equals_sql, multiset, records
 from tests.stopping import stop_at
@@ -71,26 +77,47 @@ def feeds(spark, tmp_path):
     spark.conf.set(setting, usual)
 
 
-def stop_after_write(job, call):
+@pytest.fixture
+def parts_read(monkeypatch):
+    """Fills with the parts whose files any read of a log opens."""
+    seen, read = set(), PartedLog.read
+
+    def record(log, *args, **kwargs):
+        rows = read(log, *args, **kwargs)
+        seen.update(int(Path(file).parent.name.partition("=")[2]) for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(PartedLog, "read", record)
+    return seen
+
+
+def run_without_reading_the_result(job):
+    queries = job.start(availableNow=True)
+    for query in queries:
+        query.awaitTermination()
+    return queries
+
+
+def stop_after_write(job, call, table=BatchTable):
     """Let the job store part or all of a batch and stop before Spark records it as done."""
-    with stop_at(BatchTable, "write", call, after=True), pytest.raises(StreamingQueryException):
+    with stop_at(table, "write", call, after=True), pytest.raises(StreamingQueryException):
         job.catch_up()
 
 
 @pytest.mark.parametrize(
-    ("job_class", "sql", "writes"),
+    ("job_class", "sql", "table"),
     [
-        (streaming.CampaignBalance, final_results_sql.CAMPAIGN_BALANCE, 1),
-        (streaming.SlidingImbalance, final_results_sql.SEVEN_DAY_BALANCE, 1),
-        (streaming.LiveNeighbors, final_results_sql.CONTACT_NEIGHBORS, 2),
+        (streaming.CampaignBalance, final_results_sql.CAMPAIGN_BALANCE, BatchTable),
+        (streaming.SlidingImbalance, final_results_sql.SEVEN_DAY_BALANCE, PartedLog),
+        (streaming.LiveNeighbors, final_results_sql.CONTACT_NEIGHBORS, PartedLog),
     ],
     ids=["balance", "sliding", "neighbors"],
 )
-def test_contact_jobs_are_right_after_every_run(feeds, job_class, sql, writes):
+def test_contact_jobs_are_right_after_every_run(feeds, job_class, sql, table):
     feeds.deliver("campaign_contacts", 2)
     assert_equals_sql(feeds.contact_job(job_class).catch_up(), sql, feeds.data_dir)
     feeds.deliver("campaign_contacts", 0, 2, 1)
-    stop_after_write(feeds.contact_job(job_class), writes)
+    stop_after_write(feeds.contact_job(job_class), 1, table)
     assert_equals_sql(feeds.contact_job(job_class).catch_up(), sql, feeds.data_dir)
     if job_class is streaming.SlidingImbalance:
         feeds.assert_late_contacts_set_aside()
@@ -225,8 +252,7 @@ def contacts(feeds, first_id, labels, day=0):
 def test_a_week_waits_for_late_contacts_and_is_emptied_if_its_gate_closes(feeds):
     def rows_while_running():
         job = feeds.contact_job(streaming.WeeklyOversampling)
-        for query in job.start(availableNow=True):
-            query.awaitTermination()
+        run_without_reading_the_result(job)
         return job.result().count()
 
     contacts(feeds, 0, [1] * 2 + [0] * 10)
@@ -245,9 +271,7 @@ def test_a_watermark_on_the_feed_bounds_the_remembered_ids(feeds, job_class):
     contacts(feeds, 10, [0] * 3, day=100)
     feed = feeds.stream("campaign_contacts").withWatermark("logged_at", "45 days")
     job = job_class(feed, feeds.output)
-    queries = job.start(availableNow=True)
-    for query in queries:
-        query.awaitTermination()
+    queries = run_without_reading_the_result(job)
     state = {
         each.operatorName: each.numRowsTotal for each in queries[0].lastProgress.stateOperators
     }
@@ -290,3 +314,104 @@ def test_top_up_waits_for_points_and_for_the_majority_to_catch_up(feeds):
         contacts(feeds, 100 * at, labels)
         table = feeds.contact_job(streaming.RunningTopUp).catch_up()
     assert dict(table.where("round_no > 0").groupBy("batch_no").count().collect()) == {1: 18, 3: 7}
+
+
+@pytest.mark.parametrize("others", [23, 24])
+def test_top_up_shares_rows_evenly_at_any_batch_size(feeds, others):
+    contacts(feeds, 0, [1] * 10 + [0] * 100)
+    feeds.contact_job(streaming.RunningTopUp).catch_up()
+    contacts(feeds, 200, [1] + [0] * others)
+    added = feeds.contact_job(streaming.RunningTopUp).catch_up().where("round_no > 0")
+    loads = sorted(count for _, count in added.groupBy("contact_id").count().collect())
+    assert loads == [10] * (32 - others) + [11] * (others - 21)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 6), st.integers(1, 40)), max_size=8))
+def test_levelling_equals_dealing_rows_one_by_one(batches):
+    loads, held = [Load(2, 0)], [0, 0]
+    for points, rows in batches:
+        before, held = loads + [Load(points, 0)] * bool(points), held + [0] * points
+        loads, dealt = levelled(before, rows), [0] * len(held)
+        for _ in range(rows):
+            place = held.index(min(held))
+            held[place], dealt[place] = held[place] + 1, dealt[place] + 1
+        assert [load.rows for load in loads for _ in range(load.points)] == held
+        assert len(loads) == len(set(held))
+        found = {place: quota for run, quota in quotas(before, loads).items() for place in run}
+        assert found == {place: quota for place, quota in enumerate(dealt) if quota}
+
+
+def test_stored_cells_stay_exact_and_a_small_batch_leaves_distant_ones_unread(
+    feeds, tiny_cells, parts_read, monkeypatch
+):
+    """The batches cut the first cell, cut one of its parts, and then cut all points afresh."""
+    monkeypatch.setattr(cell_store, "MOST_LEVELS", 2)
+    monkeypatch.setattr(parted_log, "MOST_PIECES", 2)
+    for first_id, count in ((0, 3), (100, 42), (150, 30), (180, 60)):
+        contacts(feeds, first_id, [1] * count)
+    stop_after_write(feeds.contact_job(streaming.LiveNeighbors), 4)
+    run_without_reading_the_result(feeds.contact_job(streaming.LiveNeighbors))
+    parts_read.clear()
+    contacts(feeds, 50, [1] * 2)
+    run_without_reading_the_result(feeds.contact_job(streaming.LiveNeighbors))
+    near = len(parts_read)
+    result = feeds.contact_job(streaming.LiveNeighbors).result()
+    assert 0 < 3 * near <= len(parts_read)
+    assert_equals_sql(result, final_results_sql.CONTACT_NEIGHBORS, feeds.data_dir)
+
+
+def test_stored_cells_find_the_lowest_ids_in_a_clump_that_spans_them(spark, tiny_cells, tmp_path):
+    points = {key: [float(key % 7 * (key % 3 == 0)), 1e9 * (key == 5)] for key in range(90)}
+    schema = "id long, features array<double>"
+    frame = spark.createDataFrame(points.items(), schema)
+    store = cell_store.CellStore(spark, str(tmp_path), schema, width=2)
+    store.write(frame.where("id >= 10"), batch_no=0)
+    store.write(frame.where("id < 10"), batch_no=1)
+    found = store.search(frame, 3, before=2).collect()
+    assert {row.id: row.neighbors for row in found} == brute_force.nearest(points, 3)
+
+
+def test_a_log_is_compacted_and_can_be_replayed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parted_log, "MOST_PIECES", 3)
+    log = PartedLog(spark, str(tmp_path), "key long, value long", keys=["key"])
+    for batch_no in (0, 1, 2, 3, 3, 4, 6):
+        rows = [(0, batch_no, -1), (batch_no + 1, 0, -1), (0, 0, batch_no)]
+        log.write(spark.createDataFrame(rows, f"key long, value long, {PART} long"), batch_no)
+    assert log.parts()[-1] == [3, 4, 6] and len(log.read([-1]).inputFiles()) == 3
+    assert dict(log.read([-1]).drop(PART).collect()) == {0: 6, 1: 0, 2: 0, 3: 0, 4: 0, 5: 0, 7: 0}
+    assert log.read(before=2).count() == 5 and log.read([5]).isEmpty()
+
+
+def test_a_session_with_default_settings_keeps_ids_off_the_heap(spark, feeds):
+    feeds.spark = spark.newSession()
+    assert feeds.spark.conf.get(f"{STATE_STORE}.providerClass") == ON_HEAP
+    contacts(feeds, 0, [0, 1])
+    (query,) = run_without_reading_the_result(feeds.contact_job(streaming.CampaignBalance))
+    assert all("rocksdbSstFileSize" in each.customMetrics for each in query.lastProgress.stateOperators)
+
+
+def test_a_week_is_delivered_from_its_own_points(feeds, parts_read):
+    for week in range(2):
+        parts_read.clear()
+        contacts(feeds, 100 * week, [1] * 2 + [0] * 10, day=7 * week)
+        assert feeds.contact_job(streaming.WeeklyOversampling).catch_up().count() == 8 * (week + 1)
+    assert parts_read == {(awkward_tables.MONDAY.date() - date(1970, 1, 1)).days + 7}
+
+
+def test_an_outcome_reads_only_its_customers_bucket_around_its_time(feeds, parts_read):
+    def deliver(name, rows):
+        schema = feeds.tables[name].schema
+        feeds.deliver_rows(name, pa.table(list(zip(*rows)), schema=schema))
+
+    def catch_up():
+        streams = feeds.stream("model_scores"), feeds.stream("label_updates")
+        return streaming.OutcomeConfusion(*streams, feeds.output).catch_up().collect()
+
+    days = [awkward_tables.MONDAY + timedelta(days=100 * step) for step in range(3)]
+    deliver("model_scores", [(at, 1, "plain", at // 3, 0.9, days[at % 3]) for at in range(60)])
+    deliver("label_updates", [(0, 0, 0, days[1], days[1])])
+    assert catch_up() == [(1, "plain", 0, 0, 1, 0, 59)]
+    deliver("label_updates", [(1, 7, 1, days[0], days[2]), (2, 7, 1, days[2], days[2])])
+    assert catch_up() == [(1, "plain", 2, 0, 1, 0, 57)]
+    assert len(parts_read) == 2
