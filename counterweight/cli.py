@@ -60,6 +60,7 @@ def _oversample(spark: SparkSession, options: argparse.Namespace) -> None:
             options.delimiter or " ",
             recipe=recipe,
             single_file=options.single_file,
+            partitions=options.partitions,
             quarantine=options.quarantine,
         )
     else:
@@ -74,6 +75,7 @@ def _oversample(spark: SparkSession, options: argparse.Namespace) -> None:
             drop_cols=options.drop,
             recipe=recipe,
             single_file=options.single_file,
+            partitions=options.partitions,
             quarantine=options.quarantine,
         )
 
@@ -82,7 +84,12 @@ def _load_points(spark: SparkSession, options: argparse.Namespace) -> None:
     require_apart(spark, options.input, options.output, options.quarantine)
     if options.features is not None:
         points = text_files.read_delimited_points(
-            spark, options.input, options.features, options.delimiter or " ", options.quarantine
+            spark,
+            options.input,
+            options.features,
+            options.delimiter or " ",
+            partitions=options.partitions,
+            quarantine=options.quarantine,
         )
     else:
         points = text_files.read_csv_points(
@@ -91,6 +98,7 @@ def _load_points(spark: SparkSession, options: argparse.Namespace) -> None:
             options.delimiter or ",",
             label_col=options.label,
             drop_cols=options.drop,
+            partitions=options.partitions,
             quarantine=options.quarantine,
         )
     write_table(points, options.output).show(truncate=80)
@@ -99,10 +107,9 @@ def _load_points(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     require_apart(spark, options.data_dir, options.output)
     job = jobs()[options.job]
-    stores = "output" in inspect.signature(job).parameters
-    result = job(
-        spark, options.data_dir, **({"output": f"{options.output}/stored"} if stores else {})
-    )
+    folders = {"output": f"{options.output}/stored", "quarantine": f"{options.output}/quarantine"}
+    taken = folders.keys() & inspect.signature(job).parameters
+    result = job(spark, options.data_dir, **{name: folders[name] for name in taken})
     write_table(result, f"{options.output}/result").show(truncate=40)
 
 
@@ -118,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     text.add_argument(
         "--features", type=int, help="read lines of a label and this many features, with no header"
     )
+    text.add_argument("--partitions", type=int, help="spread the minority over so many partitions")
     text.add_argument("--quarantine", help="a folder for the records that cannot be used")
 
     parser = argparse.ArgumentParser(prog="counterweight", description=__doc__)

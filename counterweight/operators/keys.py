@@ -22,6 +22,7 @@ def key_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_ids(rows: DataFrame) -> DataFrame:
-    """``rows`` with the ``id`` they have, or else with one from :func:`key_rows`."""
-    return rows if "id" in rows.columns else key_rows(rows).drop("copy_no")
+def with_ids(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``rows`` with their own ``id`` or one from :func:`key_rows`, in any ``partitions`` by it."""
+    keyed = rows if "id" in rows.columns else key_rows(rows).drop("copy_no")
+    return keyed if partitions is None else keyed.repartition(partitions, "id")

@@ -66,8 +66,7 @@ class TrainingTable:
 
     def points(self, partitions: int | None = None) -> DataFrame:
         """The minority rows with finite features, keyed by their content if they have no id."""
-        points = with_ids(minority_points(self.rows()))
-        return points if partitions is None else points.repartition(partitions, "id")
+        return with_ids(minority_points(self.rows()), partitions)
 
     def minority(self) -> TrainingTable:
         """Only the minority rows, read once, so that further steps do not scan the whole table."""

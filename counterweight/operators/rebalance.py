@@ -54,12 +54,12 @@ class Rebalanced:
         """The minority rows that cannot be points, whole and as they were given."""
         return (self.minority or self.source).unusable()
 
-    def figures(self) -> dict[str, object]:
-        """The run's counts. Behind a closed gate no features are checked, so none are unusable."""
+    def figures(self, n_unusable: int | None = None) -> dict[str, object]:
+        """The run's counts. Pass ``n_unusable`` if :meth:`unusable` has been counted already."""
         synthesis = self.synthesis
         return {
             **asdict(self.balance),
-            "n_unusable": self.balance.n_minority - synthesis.n_points if synthesis else 0,
+            "n_unusable": self.unusable().count() if n_unusable is None else n_unusable,
             "n_seeds": synthesis.n_seeds if synthesis else 0,
             "n_added": synthesis.n_added if synthesis else 0,
         }
@@ -72,18 +72,25 @@ class Rebalanced:
         return real.union(self.synthesis.rows.select(*lineage, label, *features))
 
 
-def rebalance(source: TrainingTable, recipe: Recipe = BALANCED, strict: bool = False) -> Rebalanced:
+def rebalance(
+    source: TrainingTable,
+    recipe: Recipe = BALANCED,
+    strict: bool = False,
+    partitions: int | None = None,
+) -> Rebalanced:
     """Measure the class balance of ``source`` and, if the gate is open, plan its synthetic rows.
 
     A minority row with a null, NaN or infinite feature stays in the table and counts towards its
     class, but is neither seed nor neighbour. Such rows are logged, or refused if ``strict``.
+    The points are spread over ``partitions`` if that is given, which never changes the result.
     """
     balance = Balance.of(class_counts(source.rows()), recipe.threshold)
     if not balance.gate_open:
         return Rebalanced(source, balance)
 
     minority = source.minority()
-    synthesis = synthesize(balance.attach(minority.points()), len(source.features), recipe)
+    points = balance.attach(minority.points(partitions))
+    synthesis = synthesize(points, len(source.features), recipe)
     if unusable := balance.n_minority - synthesis.n_points:
         message = f"{unusable} minority rows have a null, NaN or infinite feature"
         if strict:
@@ -104,6 +111,7 @@ def oversample(
     recipe: Recipe = BALANCED,
     lineage: bool = False,
     strict: bool = False,
+    partitions: int | None = None,
     **settings: object,
 ) -> DataFrame:
     """``table`` in training form, with synthetic minority rows appended if the class is rare.
@@ -112,5 +120,5 @@ def oversample(
     added row names the two real rows it lies between. See :class:`TrainingTable` for the columns.
     """
     source = TrainingTable(table, label_col, id_col, feature_cols, minority_value)
-    result = rebalance(source, recipe.but(**settings), strict)
+    result = rebalance(source, recipe.but(**settings), strict, partitions)
     return result.traced() if lineage else result.table()

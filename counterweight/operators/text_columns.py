@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterweight.functions.columns import quoted
@@ -21,23 +22,26 @@ def infer_types(records: DataFrame) -> DataFrame:
     All rows are read, and "NaN" or non-ASCII digits, which Spark's own inference takes for
     numbers, count as text.
     """
-    width = (
-        F.when(F.col("text").isNull(), None)
-        .when(F.col("integer").between(-(2**31), 2**31 - 1), TYPES.index("int"))
-        .when(F.col("integer").isNotNull(), TYPES.index("bigint"))
-        .when(parse_number("text").isNotNull(), TYPES.index("double"))
-        .otherwise(TYPES.index("string"))
-    )
-    widest = F.coalesce(F.max(width), F.lit(TYPES.index("string")))
-    return (
-        records.select(F.posexplode(F.array(*map(quoted, records.columns))).alias("at", "text"))
-        .withColumn("integer", parse_integer("text"))
-        .groupBy((F.col("at") + 1).alias("column_no"))
-        .agg(
-            F.count_if(F.col("text").isNull()).alias("n_null"),
+
+    def summary(column_no: int, name: str) -> Column:
+        text, integer = F.col(quoted(name)), F.col(f"_integer_{column_no}")
+        width = (
+            F.when(text.isNull(), None)
+            .when(integer.between(-(2**31), 2**31 - 1), TYPES.index("int"))
+            .when(integer.isNotNull(), TYPES.index("bigint"))
+            .when(parse_number(name).isNotNull(), TYPES.index("double"))
+            .otherwise(TYPES.index("string"))
+        )
+        widest = F.coalesce(F.max(width), F.lit(TYPES.index("string")))
+        return F.struct(
+            F.lit(column_no).alias("column_no"),
+            F.count_if(text.isNull()).alias("n_null"),
             F.lit(list(TYPES))[widest].alias("inferred_type"),
         )
-    )
+
+    numbered = list(enumerate(records.columns, start=1))
+    parsed = records.withColumns({f"_integer_{no}": parse_integer(name) for no, name in numbered})
+    return parsed.agg(F.array(*starmap(summary, numbered)).alias("all")).select(F.inline("all"))
 
 
 def with_inferred_types(records: DataFrame) -> DataFrame:

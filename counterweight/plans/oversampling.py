@@ -54,8 +54,7 @@ def oversample_table(
     result = _rebalance_customers(
         spark, data_dir, label_col, CONVERGING.but(fraction=fraction, k=k)
     )
-    write_table(result.unusable(), output)
-    write_report(spark, output, result.figures())
+    write_report(spark, output, result.figures(write_table(result.unusable(), output).count()))
     return result.traced().withColumnRenamed("neighbor_id", "neighbor_no")
 
 

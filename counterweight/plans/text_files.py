@@ -16,7 +16,7 @@ from counterweight.operators.rebalance import rebalance
 from counterweight.operators.synthesis import synthesize, with_real_rows
 from counterweight.operators.text_columns import with_inferred_types
 from counterweight.recipe import CONVERGING, Recipe
-from counterweight.sources.csv_files import read_records, write_csv
+from counterweight.sources.csv_files import naming_wrong_headers, read_records, write_csv
 from counterweight.sources.delimited_text import (
     invalid_lines,
     parse_lines,
@@ -27,7 +27,7 @@ from counterweight.sources.delimited_text import (
 from counterweight.sources.files import require_apart, write_report
 from counterweight.sources.stored import write_table
 from counterweight.sources.tables import EXPORT_COLUMNS, LABEL, WIDE_LINE_WIDTH, table_path
-from counterweight.workspace import checkpoint, fresh_folder
+from counterweight.workspace import checkpoint, fresh_folder, stage
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +47,7 @@ def rebalance_csv(
     columns: Sequence[str] | None = None,
     recipe: Recipe = CONVERGING,
     single_file: bool = False,
+    partitions: int | None = None,
     quarantine: str | None = None,
 ) -> DataFrame:
     """Rebalance CSV with a header into all-numeric CSV at ``output``, and return the written rows.
@@ -58,13 +59,13 @@ def rebalance_csv(
     started = time.monotonic()
     recipe = recipe.but(fraction=fraction, k=k)
     require_apart(spark, input_path, output, quarantine)
-    records = checkpoint(with_inferred_types(read_records(spark, input_path, delimiter, columns)))
-    result = rebalance(_training_table(records, label_col, drop_cols), recipe)
-    _set_aside(result.unusable(), quarantine, "unusable minority records")
+    with naming_wrong_headers():
+        texts = stage(read_records(spark, input_path, delimiter, columns), "records")
+    source = _training_table(with_inferred_types(texts), label_col, drop_cols)
+    result = rebalance(source, recipe, partitions=partitions)
+    figures = result.figures(_set_aside(result.unusable(), quarantine, "unusable minority records"))
     written = write_csv(result.table(), output, delimiter, single_file)
-    write_report(
-        spark, output, {**result.figures(), "seconds": round(time.monotonic() - started, 1)}
-    )
+    write_report(spark, output, {**figures, "seconds": round(time.monotonic() - started, 1)})
     return written
 
 
@@ -85,7 +86,8 @@ def read_csv_points(
     """
     require_apart(spark, input_path, quarantine)
     records = read_records(spark, input_path, delimiter, columns)
-    minority = _training_table(records, label_col, drop_cols).minority()
+    with naming_wrong_headers():
+        minority = _training_table(records, label_col, drop_cols).minority()
     _set_aside(minority.unusable(), quarantine, "unusable minority records")
     return minority.points(partitions)
 
@@ -99,6 +101,7 @@ def rebalance_delimited(
     *,
     recipe: Recipe = CONVERGING,
     single_file: bool = False,
+    partitions: int | None = None,
     quarantine: str | None = None,
 ) -> DataFrame:
     """Rebalance a file of lines with a label and ``width`` features into one of the same form.
@@ -106,11 +109,12 @@ def rebalance_delimited(
     Returns the written rows with their lineage. Invalid lines go to ``quarantine``.
     """
     require_apart(spark, input_path, output, quarantine)
-    parsed = checkpoint(parse_lines(read_lines(spark, input_path), width, delimiter))
+    parsed = stage(parse_lines(read_lines(spark, input_path), width, delimiter), "parsed-lines")
     n_invalid = _set_aside(invalid_lines(parsed), quarantine, "invalid lines")
     rows = valid_rows(parsed)
     balance = Balance.of(class_counts(rows), recipe.threshold)
-    synthesis = synthesize(balance.attach(with_ids(minority_points(rows))), width, recipe)
+    points = with_ids(minority_points(rows), partitions)
+    synthesis = synthesize(balance.attach(points), width, recipe)
     rebalanced = with_real_rows(checkpoint(synthesis.rows), rows)
     write_lines(rebalanced, output, delimiter, single_file)
     counts = {"n_invalid": n_invalid, "n_seeds": synthesis.n_seeds, "n_added": synthesis.n_added}
@@ -124,6 +128,7 @@ def read_delimited_points(
     width: int,
     delimiter: str = " ",
     quarantine: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """The minority lines of a file without a header, as ``id``, ``label`` and ``features``.
 
@@ -131,36 +136,45 @@ def read_delimited_points(
     """
     require_apart(spark, input_path, quarantine)
     parsed = parse_lines(read_lines(spark, input_path), width, delimiter)
-    parsed = checkpoint(parsed.where("values[0] = 1 OR reason IS NOT NULL"))
+    parsed = checkpoint(parsed.where("label = 1 OR reason IS NOT NULL"))
     _set_aside(invalid_lines(parsed), quarantine, "invalid lines")
-    return with_ids(valid_rows(parsed))
+    return with_ids(valid_rows(parsed), partitions)
 
 
-def oversample_csv_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def oversample_csv_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, quarantine: str | None = None
+) -> DataFrame:
     """Turn the customer exports into a rebalanced, all-numeric CSV training set."""
     exports = table_path(data_dir, "cust_csv_lines")
     output = output or fresh_folder(spark, "rebalanced-exports")
-    return rebalance_csv(spark, exports, output, columns=EXPORT_COLUMNS)
+    return rebalance_csv(spark, exports, output, columns=EXPORT_COLUMNS, quarantine=quarantine)
 
 
-def load_minority_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_minority_points(
+    spark: SparkSession, data_dir: str, quarantine: str | None = None
+) -> DataFrame:
     """The minority records of the customer exports as labelled vectors."""
-    points = read_csv_points(spark, table_path(data_dir, "cust_csv_lines"), columns=EXPORT_COLUMNS)
+    exports = table_path(data_dir, "cust_csv_lines")
+    points = read_csv_points(spark, exports, columns=EXPORT_COLUMNS, quarantine=quarantine)
     return points.withColumnRenamed("id", "line_id")
 
 
 def oversample_delimited_text(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, quarantine: str | None = None
 ) -> DataFrame:
     """Rebalance the wide, space-separated training file."""
+    lines = table_path(data_dir, "wide_lines")
     output = output or fresh_folder(spark, "rebalanced-lines")
-    rows = rebalance_delimited(spark, table_path(data_dir, "wide_lines"), output, WIDE_LINE_WIDTH)
+    rows = rebalance_delimited(spark, lines, output, WIDE_LINE_WIDTH, quarantine=quarantine)
     return rows.selectExpr("id AS line_id", "round_no", "neighbor_id", "along", "label", "features")
 
 
-def load_delimited_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_delimited_points(
+    spark: SparkSession, data_dir: str, quarantine: str | None = None
+) -> DataFrame:
     """The minority lines of the wide training file as labelled vectors."""
-    points = read_delimited_points(spark, table_path(data_dir, "wide_lines"), WIDE_LINE_WIDTH)
+    lines = table_path(data_dir, "wide_lines")
+    points = read_delimited_points(spark, lines, WIDE_LINE_WIDTH, quarantine=quarantine)
     return points.withColumnRenamed("id", "line_id")
 
 

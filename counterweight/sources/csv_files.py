@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +16,7 @@ from counterweight.functions.delimited import split_fields
 from counterweight.sources.files import is_parquet, require_replaceable
 
 IS_RECORD = "line_no > 1 AND line_text != ''"
+WRONG_HEADER = "all files must have the same header, with a name for each column, but {} differs"
 
 
 def read_records(
@@ -20,20 +25,39 @@ def read_records(
     """The records at ``path`` as text columns, trimmed of spaces and null where empty or absent.
 
     A path ending in ``.parquet`` is a table of lines, whose records also keep their ``line_id``.
-    ``columns`` names the fields by position, in place of the header.
+    ``columns`` names the fields by position, in place of the header. Without it, a file whose
+    header differs from the first one's is refused, since its columns would be mixed up.
     """
     if is_parquet(path):
         lines = spark.read.parquet(path)
-        columns = columns or header_names(lines, delimiter)
+        columns = columns or _common_header(lines, delimiter)
         return split_records(lines, columns, delimiter).select("line_id", *map(quoted, columns))
 
     schema = columns and ", ".join(f"{quoted(name)} string" for name in columns)
     records = spark.read.csv(
-        path, schema, sep=delimiter, header=True, escape='"', ignoreLeadingWhiteSpace=True
+        path,
+        schema,
+        sep=delimiter,
+        header=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=True,
+        enforceSchema=bool(columns) or len(spark.read.text(path).inputFiles()) == 1,
     )
     return records.selectExpr(*(_trimmed(quoted(name), name) for name in records.columns))
 
 
+@contextmanager
+def naming_wrong_headers() -> Iterator[None]:
+    """Turn the failure of a task on a file with another header into a ValueError that names it."""
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as failure:
+        found = re.search(r"CSV file: (\S+)", str(failure))
+        if not found:
+            raise
+        raise ValueError(WRONG_HEADER.format(found[1])) from failure
+
+
 def header_names(lines: DataFrame, delimiter: str = ",") -> list[str]:
     """The field names in the earliest header of a table of lines; none if it has no header."""
     header = lines.where("line_no = 1").agg(F.min_by("line_text", "line_id").alias("text"))
@@ -74,5 +98,14 @@ def write_csv(
     return frame.sparkSession.read.csv(path, frame.schema, **options)
 
 
+def _common_header(lines: DataFrame, delimiter: str) -> list[str]:
+    names = header_names(lines, delimiter)
+    own = F.transform(split_fields(F.col("line_text"), delimiter), lambda name: F.trim(name))
+    others = lines.where((F.col("line_no") == 1) & (own != F.lit(names).cast("array<string>")))
+    if other := others.agg(F.min("file_name")).first()[0]:
+        raise ValueError(WRONG_HEADER.format(other))
+    return names
+
+
 def _trimmed(text: str, name: str) -> str:
     return f"nullif(trim({text}), '') AS {quoted(name)}"

@@ -21,7 +21,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, width: int, delimiter: str = " ") -> DataFrame:
-    """Add each line's ``values``. Only an invalid line keeps its text, and gets a ``reason``.
+    """Add ``label`` and ``features``. Only an invalid line keeps its text, and gets a ``reason``.
 
     A line is valid if it holds exactly ``width`` + 1 finite decimals. Extra spaces are ignored.
     """
@@ -31,7 +31,7 @@ def parse_lines(lines: DataFrame, width: int, delimiter: str = " ") -> DataFrame
     text = F.trim("line_text")
     tokens = F.split(text, separator)
     is_decimals = text.rlike(rf"\A{DECIMAL_PATTERN}(?:{separator}{DECIMAL_PATTERN}){{{width}}}+\z")
-    is_invalid = ~all_finite("values")
+    is_valid = all_finite("values")
     reason = (
         F.when(text == "", "empty")
         .when(F.size(tokens) <= width, "short")
@@ -39,22 +39,24 @@ def parse_lines(lines: DataFrame, width: int, delimiter: str = " ") -> DataFrame
         .otherwise("not_a_number")
     )
     values = computed_once(F.when(is_decimals, tokens.cast("array<double>")))
-    return lines.withColumn("values", values).withColumns(
-        {"reason": F.when(is_invalid, reason), "line_text": F.when(is_invalid, F.col("line_text"))}
-    )
+    parts = {
+        "label": F.when(is_valid, F.col("values")[0]),
+        "features": F.when(is_valid, F.slice("values", 2, width)),
+        "reason": F.when(~is_valid, reason),
+        "line_text": F.when(~is_valid, F.col("line_text")),
+    }
+    return lines.withColumn("values", values).withColumns(parts).drop("values")
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
     """The valid lines of :func:`parse_lines` as labelled rows, with any ``line_id`` as ``id``."""
     ids = ["line_id AS id"] if "line_id" in parsed.columns else []
-    return parsed.where(all_finite("values")).selectExpr(
-        *ids, "values[0] AS label", "slice(values, 2, size(values)) AS features"
-    )
+    return parsed.where("label IS NOT NULL").selectExpr(*ids, "label", "features")
 
 
 def invalid_lines(parsed: DataFrame) -> DataFrame:
     """The other lines of :func:`parse_lines`, each with its ``reason`` and ``line_text``."""
-    return parsed.where(~all_finite("values")).drop("values")
+    return parsed.where("label IS NULL").drop("label", "features")
 
 
 def write_lines(

@@ -38,9 +38,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.toDF(*frame.columns).checkpoint()
 
 
-def stage(frame: DataFrame, purpose: str) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, so that readers skip the columns they do not use."""
+def stage(frame: DataFrame, purpose: str, parted_by: str | None = None) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, so that readers skip the columns they do not use.
+
+    A reader that filters on the column ``parted_by`` opens only the matching files.
+    """
     spark = frame.sparkSession
     folder = fresh_folder(spark, purpose)
-    frame.write.parquet(folder, compression="zstd")
+    frame.write.parquet(folder, partitionBy=parted_by, compression="zstd")
     return spark.read.schema(frame.schema).parquet(folder)

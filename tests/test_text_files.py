@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from counterweight.cli import jobs, main
 from counterweight.functions.delimited import split_fields
 from counterweight.operators.text_columns import with_inferred_types
-from counterweight.plans import preparation
+from counterweight.plans import oversampling, preparation, text_files
 from counterweight.sources.csv_files import read_records
 from tests.sql import multiset
 
@@ -86,6 +86,8 @@ def test_csv_is_rebalanced_alike_for_any_delimiter(spark, tmp_path):
             write_flowers(tmp_path / "b.csv", ";"),
             str(output),
             "--single-file",
+            "--partitions",
+            "3",
             "--delimiter",
             ";",
         ]
@@ -122,6 +124,49 @@ def test_points_of_a_csv_file(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "aside")).collect() == [("n/a", "1", "3")]
 
 
+@pytest.mark.parametrize("command", ["oversample", "points"])
+def test_a_file_with_another_header_is_refused_by_name(spark, tmp_path, capsys, command):
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    for name in ("a.csv", "b.csv"):
+        (exports / name).write_text("x, y,is_target\n" + "1,2,1\n" * 9)
+    main([command, str(exports), str(tmp_path / "out")])
+    (exports / "reordered.csv").write_text("is_target,x,y\n1,50,51\n")
+    with pytest.raises(SystemExit):
+        main([command, str(exports), str(tmp_path / "out")])
+    assert "reordered.csv differs" in capsys.readouterr().err
+
+
+def test_a_table_of_lines_with_another_header_is_refused_by_name(spark, tmp_path):
+    lines = [(0, "a.csv", 1, "x,y"), (1, "b.csv", 1, "x, y"), (2, "c.csv", 1, "y,x")]
+    path = str(tmp_path / "lines.parquet")
+    schema = "line_id long, file_name string, line_no int, line_text string"
+    spark.createDataFrame(lines, schema).write.parquet(path)
+    with pytest.raises(ValueError, match="c.csv differs"):
+        read_records(spark, path)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        text_files.oversample_csv_job,
+        text_files.load_minority_points,
+        text_files.oversample_delimited_text,
+        text_files.load_delimited_points,
+    ],
+)
+def test_text_jobs_set_rows_aside_where_they_are_told(spark, awkward_dir, tmp_path, job):
+    job(spark, awkward_dir, quarantine=str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count()
+
+
+def test_a_closed_gate_reports_the_rows_it_quarantines(spark, data_dir, tmp_path):
+    oversampling.oversample_passthrough(spark, data_dir, str(tmp_path))
+    report = json.loads((tmp_path / "_REPORT.json").read_text())
+    assert not report["gate_open"]
+    assert report["n_unusable"] == spark.read.parquet(str(tmp_path)).count() > 0
+
+
 def test_file_without_header(spark, tmp_path):
     source = tmp_path / "a.txt"
     source.write_text("1|0|0\n 1 | 2|2\n" + "0|5|5\n" * 10 + "\n1|2\n1|2|3|4\n1|?|3\n")
