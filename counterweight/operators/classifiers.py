@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from counterweight.functions.vectors import signed_log_sql
 
-CONCURRENT_FITS = 10
 ROWS_PER_TASK = 100_000
 
 
@@ -24,10 +23,12 @@ class Learner:
     """A kind of probabilistic classifier, by default logistic regression, for ``width`` features.
 
     It sees only the signed logarithm of each feature, which :meth:`encode` works out once for any
-    number of fits.
+    number of fits. MLlib caches each training set while it fits, so ``concurrent_fits`` bounds the
+    memory that they take together.
     """
 
-    def __init__(self, width: int, classifier: Estimator | None = None):
+    def __init__(self, width: int, classifier: Estimator | None = None, concurrent_fits: int = 10):
+        self._concurrent_fits = concurrent_fits
         classifier = classifier or LogisticRegression(family="binomial", regParam=1e-4, tol=1e-5)
         self._classifier = classifier.copy().setFeaturesCol("inputs").setLabelCol("label")
         names = [f"_x{at}" for at in range(width)]
@@ -44,20 +45,22 @@ class Learner:
         encoded = PipelineModel(self._encoders).transform(rows)
         return encoded.select(*rows.columns, "inputs").drop("features")
 
-    def fit(self, encoded: DataFrame) -> Transformer | None:
-        """A model of the encoded rows, or None if there are none."""
+    def fit(self, encoded: DataFrame, size: int | None = None) -> Transformer | None:
+        """A model of the encoded rows, or None if there are none. A known ``size`` saves a pass."""
         # Every iteration is a Spark job, so tasks that hold few rows would mostly be overhead.
-        tasks = math.ceil(encoded.count() / ROWS_PER_TASK)
+        tasks = math.ceil((encoded.count() if size is None else size) / ROWS_PER_TASK)
         if not tasks:
             return None
         examples = encoded.selectExpr("inputs", "double(is_positive) AS label")
         return self._classifier.copy().fit(examples.coalesce(tasks))
 
-    def fit_all(self, training_sets: Sequence[DataFrame]) -> list[Transformer | None]:
+    def fit_all(
+        self, training_sets: Sequence[DataFrame], sizes: Sequence[int]
+    ) -> list[Transformer | None]:
         """One model for each set of encoded rows, several of them fitted at a time."""
         fit = inheritable_thread_target(training_sets[0].sparkSession)(self.fit)
-        with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-            return list(pool.map(fit, training_sets))
+        with ThreadPoolExecutor(self._concurrent_fits) as pool:
+            return list(pool.map(fit, training_sets, sizes))
 
     def with_encoding(self, model: Transformer) -> PipelineModel:
         """``model`` as a pipeline that takes plain ``features``, and so can be used on its own."""
@@ -65,11 +68,15 @@ class Learner:
 
 
 def score_rows(model: Transformer | None, rows: DataFrame) -> DataFrame:
-    """``rows`` with ``score``, the probability of the positive class, in place of their vectors.
+    """``rows`` with ``score`` in place of their vectors."""
+    return with_score(model, rows, "score").drop("features", "inputs")
+
+
+def with_score(model: Transformer | None, rows: DataFrame, name: str) -> DataFrame:
+    """Add the probability of the positive class as the column ``name``.
 
     Without a model nothing speaks for the positive class, and every score is 0.
     """
-    kept = [name for name in rows.columns if name not in ("features", "inputs")]
     if model is None:
-        return rows.select(*kept, F.lit(0.0).alias("score"))
-    return model.transform(rows).select(*kept, vector_to_array("probability")[1].alias("score"))
+        return rows.withColumn(name, F.lit(0.0))
+    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))

@@ -67,6 +67,7 @@ def distance_quantiles(
 
     Pairs are drawn independently and uniformly. By the Dvoretzky-Kiefer-Wolfowitz inequality, how
     many it takes to stay within ``rank_error`` does not depend on how many points there are.
+    ``n_pairs`` is a decimal, since it outgrows 64 bits at about 4.3 billion points.
     """
     placed = checkpoint(numbered(points.select("id", "features"), ["id"], "place").drop("id"))
     count = placed.count()
@@ -86,7 +87,7 @@ def distance_quantiles(
         .withColumn("quantile_pct", F.explode(F.lit(list(percents))))
         .groupBy("quantile_pct")
         .agg(
-            F.expr(f"try_cast({math.comb(count, 2)} AS BIGINT) AS n_pairs"),
+            F.expr(f"cast({math.comb(count, 2)} AS DECIMAL(38)) AS n_pairs"),
             value_at_rank("distance", rank).alias("distance"),
         )
     )

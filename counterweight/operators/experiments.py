@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,14 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterweight.operators.balance import finite_rows, is_minority
-from counterweight.operators.classifiers import Learner, score_rows
-from counterweight.operators.frames import stacked
+from counterweight.operators.classifiers import Learner, with_score
+from counterweight.operators.frames import few_rows, stacked
 from counterweight.operators.metrics import area_under_roc, confusion_matrix
 from counterweight.operators.synthesis import synthesize_each, synthetic_rows
 from counterweight.recipe import Recipe
-from counterweight.workspace import checkpoint
+from counterweight.workspace import checkpoint, stage
 
 FOLDS = 5
+ARMS = ("plain", "oversampled")
 
 
 @dataclass(frozen=True)
@@ -62,26 +64,34 @@ def cross_validate(
     Returns each trainable row's ``score`` per arm, and ``n_added`` for the arms that added rows.
     """
     rows = trainable(rows).withColumn("fold", fold_of(folds))
-    added = checkpoint(learner.encode(synthetic_rows_per_fold(rows, width, recipe, folds)))
-    rows = checkpoint(learner.encode(rows))
-    training_sets = {}
-    for fold in range(folds):
-        real = rows.where(F.col("fold") != fold)
-        training_sets[fold, "plain"] = real
-        training_sets[fold, "oversampled"] = with_added(
-            real, added.where(F.col("held_out_fold") == fold)
-        )
-
-    models = learner.fit_all(list(training_sets.values()))
-    unlabelled = rows.select("id", "inputs")
-    scores = stacked(
-        score_rows(model, unlabelled.where(fold_of(folds) == fold)).withColumn("arm", F.lit(arm))
-        for (fold, arm), model in zip(training_sets, models)
+    added = learner.encode(synthetic_rows_per_fold(rows, width, recipe, folds))
+    added = checkpoint(added.select("held_out_fold", "is_positive", "inputs"))
+    rows = stage(learner.encode(rows), "encoded-rows", parted_by="fold")
+    origins = rows.selectExpr("fold", "'real' AS origin").union(
+        added.selectExpr("held_out_fold", "'added'")
     )
-    amounts = added.groupBy(F.col("held_out_fold").alias("fold")).agg(
-        F.lit("oversampled").alias("arm"), F.count("*").alias("n_added")
+    counts = Counter({row[:2]: row[2] for row in origins.groupBy("fold", "origin").count().collect()})
+
+    training_sets, sizes = [], []
+    for fold in range(folds):
+        real = rows.where(F.col("fold") != fold).select("is_positive", "inputs")
+        n_real = sum(counts[other, "real"] for other in range(folds) if other != fold)
+        training_sets += [real, with_added(real, added.where(F.col("held_out_fold") == fold))]
+        sizes += [n_real, n_real + counts[fold, "added"]]
+    models = learner.fit_all(training_sets, sizes)
+
+    def scored(fold: int) -> DataFrame:
+        held_out = rows.where(F.col("fold") == fold)
+        for arm, model in zip(ARMS, models[len(ARMS) * fold :]):
+            held_out = with_score(model, held_out, arm)
+        return held_out
+
+    scores = stacked(map(scored, range(folds)))
+    amounts = [(fold, "oversampled", counts[fold, "added"]) for fold in range(folds)]
+    return (
+        scores.unpivot(["id", "fold", "is_positive"], list(ARMS), "arm", "score"),
+        few_rows(rows.sparkSession, amounts, "fold int, arm string, n_added long"),
     )
-    return rows.select("id", "fold", "is_positive").join(scores, "id"), amounts
 
 
 def run_trials(
@@ -90,7 +100,11 @@ def run_trials(
     """Train one model per recipe, on ``training`` and the rows that the recipe adds to it."""
     syntheses = synthesize_each(training, width, recipes)
     real = checkpoint(learner.encode(training))
-    models = learner.fit_all([with_added(real, learner.encode(each.rows)) for each in syntheses])
+    n_real = real.count()
+    models = learner.fit_all(
+        [with_added(real, learner.encode(each.rows)) for each in syntheses],
+        [n_real + each.n_added for each in syntheses],
+    )
     return [
         Trial(recipe, synthesis.n_seeds, synthesis.n_added, model)
         for recipe, synthesis, model in zip(recipes, syntheses, models)

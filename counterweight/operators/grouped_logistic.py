@@ -7,7 +7,6 @@ curvature before the shuffle, and only those few numbers per group reach the sol
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
@@ -20,17 +19,23 @@ from counterweight.functions.vectors import signed_log_sql
 from counterweight.operators.skew import SideTable
 from counterweight.workspace import checkpoint
 
-log = logging.getLogger(__name__)
-
 # Keeps the steps finite where a group's classes can be separated or a feature is constant.
 RIDGE = 1.0
 INTERCEPT_RIDGE = 1e-6
 TOLERANCE = 1e-3
-MAX_STEPS = 30
+# A loss counts as higher only beyond what the order of its terms can change.
+LOSS_ROUNDING = 1e-9
+
 
+def fit_per_group(rows: DataFrame, by: Sequence[str], width: int, max_passes: int = 200) -> SideTable:
+    """Each group's ``weights``, the intercept first, from its ``features`` and ``is_positive``.
 
-def fit_per_group(rows: DataFrame, by: Sequence[str], width: int) -> SideTable:
-    """Each group's ``weights``, the intercept first, from its ``features`` and ``is_positive``."""
+    A step that raises a group's loss is halved until it does not, so every group converges. One
+    that has done so drops out of the further passes.
+
+    Raises:
+        RuntimeError: if some group has not converged after ``max_passes`` over the rows.
+    """
     inputs = _input_names(width)
     rows = checkpoint(
         _with_inputs(rows, width).selectExpr(*by, *inputs, "double(is_positive) AS y")
@@ -39,28 +44,26 @@ def fit_per_group(rows: DataFrame, by: Sequence[str], width: int) -> SideTable:
     curvature = ", ".join(
         f"sum(score * (1 - score) * {a} * {b})" for a, b in combinations_with_replacement(inputs, 2)
     )
-    newton_step = F.pandas_udf(_newton_step, "array<double>")
-
-    zeros = F.array_repeat(F.lit(0.0), width + 1).alias("weights")
-    models = SideTable(rows.select(*by).distinct().select(*by, zeros))
-    for _ in range(MAX_STEPS):
-        sums = (
-            _with_score(rows.join(models.for_join(), list(by)), width)
-            .groupBy(*by)
-            .agg(F.expr(f"array({gradient}) gradient"), F.expr(f"array({curvature}) curvature"))
-            .join(models.for_join(), list(by))
-        )
-        models = SideTable(
-            sums.withColumn("step", newton_step("weights", "gradient", "curvature")).selectExpr(
-                *by,
-                "zip_with(weights, step, (weight, change) -> weight + change) AS weights",
-                f"exists(step, change -> abs(change) > {TOLERANCE}) AS moving",
-            )
-        )
-        if models.frame.where("moving").isEmpty():
+    sums = (
+        F.expr("sum(greatest(logit, 0) + log1p(exp(-abs(logit))) - y * logit) AS misfit"),
+        F.expr(f"array({gradient}) AS gradient"),
+        F.expr(f"array({curvature}) AS curvature"),
+    )
+    advance = F.pandas_udf(_advance, "weights array<double>, step array<double>, loss double")
+    moved = advance("weights", "step", "loss", "misfit", "gradient", "curvature")
+
+    zeros = F.array_repeat(F.lit(0.0), width + 1)
+    start = {"weights": zeros, "step": zeros, "loss": F.lit(np.inf)}
+    models = SideTable(rows.select(*by).distinct().withColumns(start))
+    for _ in range(max_passes):
+        unfinished = models.for_join().where("step IS NOT NULL")
+        measured = _with_score(rows.join(unfinished, list(by)), width).groupBy(*by).agg(*sums)
+        advanced = measured.join(unfinished, list(by)).select(*by, moved.alias("moved"))
+        finished = models.frame.where("step IS NULL")
+        models = SideTable(advanced.select(*by, "moved.*").unionByName(finished))
+        if models.frame.where("step IS NOT NULL").isEmpty():
             return models
-    log.warning("some models were still changing after %d steps", MAX_STEPS)
-    return models
+    raise RuntimeError(f"some groups' models have not converged after {max_passes} passes")
 
 
 def score_per_group(models: SideTable, rows: DataFrame, by: Sequence[str], width: int) -> DataFrame:
@@ -84,15 +87,38 @@ def _with_inputs(rows: DataFrame, width: int) -> DataFrame:
 
 def _with_score(rows: DataFrame, width: int) -> DataFrame:
     logit = " + ".join(f"weights[{at}] * {x}" for at, x in enumerate(_input_names(width)))
-    return rows.withColumn("score", F.expr(f"1 / (1 + exp(-({logit})))"))
-
-
-def _newton_step(weights: pd.Series, gradients: pd.Series, curvatures: pd.Series) -> pd.Series:
-    current = np.stack(weights)
+    return rows.selectExpr("*", f"{logit} AS logit", "1 / (1 + exp(-logit)) AS score")
+
+
+def _advance(
+    weights: pd.Series,
+    steps: pd.Series,
+    losses: pd.Series,
+    misfits: pd.Series,
+    gradients: pd.Series,
+    curvatures: pd.Series,
+) -> pd.DataFrame:
+    """Judge the ``steps`` that led to ``weights``: go on from there, or take half of each back.
+
+    ``losses`` are those before the steps. A group that has converged gets no further step.
+    """
+    current, taken = np.stack(weights), np.stack(steps)
     groups, size = current.shape
     ridge = np.array([INTERCEPT_RIDGE] + [RIDGE] * (size - 1))
+    reached = misfits.to_numpy() + np.square(current) @ ridge / 2
+    accepted = reached <= losses.to_numpy() * (1 + LOSS_ROUNDING)
+
     rows, columns = np.triu_indices(size)
     hessians = np.zeros((groups, size, size))
     hessians[:, rows, columns] = hessians[:, columns, rows] = np.stack(curvatures)
     pulls = np.stack(gradients) - ridge * current
-    return pd.Series(list(np.linalg.solve(hessians + np.diag(ridge), pulls[..., None])[..., 0]))
+    newton = np.linalg.solve(hessians + np.diag(ridge), pulls[..., None])[..., 0]
+    converged = accepted & (np.abs(newton).max(axis=1) <= TOLERANCE)
+    following = np.where(accepted[:, None], newton, taken / 2)
+    return pd.DataFrame(
+        {
+            "weights": list(np.where(accepted[:, None], current, current - taken) + following),
+            "step": [None if done else step for step, done in zip(following, converged)],
+            "loss": np.where(accepted, reached, losses),
+        }
+    )

@@ -30,10 +30,16 @@ def minority_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distance_quantiles(
-    spark: SparkSession, data_dir: str, rank_error: float = 0.005
+    spark: SparkSession, data_dir: str, rank_error: float = 0.005, count_type: str = "bigint"
 ) -> DataFrame:
-    """How far apart minority contacts typically lie, as a yardstick for neighbour distances."""
-    return distance_quantiles(read_contact_points(spark, data_dir), QUANTILE_PERCENTS, rank_error)
+    """How far apart minority contacts typically lie, as a yardstick for neighbour distances.
+
+    The job fails if ``n_pairs`` does not fit ``count_type``, as beyond 4.3 billion points.
+    """
+    estimates = distance_quantiles(read_contact_points(spark, data_dir), QUANTILE_PERCENTS, rank_error)
+    advice = f" pairs do not fit a {count_type}; pass count_type='decimal(38)'"
+    overflow = F.raise_error(F.concat(F.col("n_pairs").cast("string"), F.lit(advice)))
+    return estimates.withColumn("n_pairs", F.coalesce(F.col("n_pairs").try_cast(count_type), overflow))
 
 
 def neighbor_count_sweep(spark: SparkSession, data_dir: str, largest_k: int = 10) -> DataFrame:

@@ -1,8 +1,11 @@
 """The approximate jobs keep their promised accuracy against exact answers."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from counterweight.operators import skew
 from counterweight.operators.distances import distance_quantiles
 from counterweight.operators.metrics import estimated_area_under_roc
 from counterweight.operators.neighbors import nearest_neighbors, search
@@ -63,6 +66,70 @@ def test_wide_rows_towards_near_neighbors(any_dir, result_of):
         )[0] <= 2 * exact[row["id"]][-1][0]
 
 
+def clustered(count, width):
+    """So many points that the search prunes, in clusters that spread in eight directions."""
+    random = np.random.default_rng(width)
+    centres = random.normal(size=(12, width))[random.integers(0, 12, count)]
+    vectors = 4 * centres + random.normal(size=(count, 8)) @ random.normal(size=(8, width))
+    return dict(enumerate(vectors.astype(np.float32).tolist()))
+
+
+def third_distances(points, probes):
+    lists = brute_force.nearest(points, 4, {key: points[key] for key in range(probes)})
+    return {key: found[-1][0] for key, found in lists.items()}
+
+
+def test_vector_job_keeps_its_share_of_hits_where_it_prunes(spark, tmp_path):
+    points = clustered(20_000, 32)
+    columns = {
+        "cust_no": list(points),
+        "class_code": pa.array([1] * len(points), pa.int32()),
+        "embedding": pa.array(points.values(), pa.list_(pa.float32())),
+    }
+    pq.write_table(pa.table(columns), tmp_path / "cust_vectors.parquet")
+    pairs = neighbors.approx_knn_vectors(spark, str(tmp_path)).where("cust_no < 400").collect()
+    third = third_distances(points, 400)
+    hits = [pair.distance <= third[pair.cust_no] for pair in pairs]
+    assert len(hits) == 1_200 and 0.9 <= np.mean(hits) < 1
+
+
+def test_wide_job_keeps_both_of_its_shares_where_it_prunes(spark, tmp_path):
+    points = clustered(12_000, 54)
+    lines = [" ".join(map(repr, [1, *each])) for each in points.values()] + ["0" + " 0" * 54] * 41_000
+    pq.write_table(
+        pa.table({"line_id": range(len(lines)), "line_text": lines}), tmp_path / "wide_lines.parquet"
+    )
+    added = oversampling.approx_oversample_wide(spark, str(tmp_path))
+    drawn = added.where("line_id < 400 AND round_no = 3").collect()
+    third = third_distances(points, 400)
+    ratios = np.array(
+        [
+            brute_force.distances(points[row.line_id], [points[row.neighbor_id]]) / third[row.line_id]
+            for row in drawn
+        ]
+    )
+    assert len(drawn) == 400 and 0.9 <= np.mean(ratios <= 1) < 1 and ratios.max() <= 2
+
+
+def test_approximate_neighbors_ignore_the_layout_with_clumps_at_the_limit(spark, monkeypatch):
+    """Whether a clump is thinned changes the trees. Each of these is as large as the limit."""
+    monkeypatch.setattr(search, "CELL_ROWS", 800)
+    monkeypatch.setattr(skew, "SAMPLED_ROWS_PER_SALT", 20)
+    vectors = np.random.default_rng(4).normal(size=(1_600, 6))
+    vectors = np.concatenate([vectors, np.repeat(vectors[:8], 99, axis=0)])
+    points = spark.createDataFrame(enumerate(vectors.tolist()), "id long, features array<double>")
+    first, *others = (
+        sorted(nearest_neighbors(points.repartition(count), stretch=2).collect())
+        for count in (1, 2, 7)
+    )
+    assert others == [first, first]
+
+
+def test_a_pair_count_that_does_not_fit_fails_the_job(spark, data_dir):
+    with pytest.raises(Exception, match="pairs do not fit a smallint"):
+        diagnostics.approx_distance_quantiles(spark, data_dir, 0.1, count_type="smallint").collect()
+
+
 def test_distance_quantiles(any_dir, result_of):
     vectors = [row["features"] for row in records(f"FROM {CONTACT_POINTS}", any_dir)]
     estimates = sorted(result_of(diagnostics.approx_distance_quantiles).collect())

@@ -1,11 +1,12 @@
 import json
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from counterweight.operators import experiments
+from counterweight.operators import experiments, grouped_logistic
 from counterweight.operators.classifiers import Learner, score_rows
 from counterweight.operators.grouped_logistic import RIDGE, fit_per_group
 from counterweight.plans import training
@@ -66,26 +67,53 @@ def test_comparison_with_and_without(spark, data_dir, tmp_path):
     assert (means["oversampled"][1:] > means["plain"][1:]).all()
 
 
-def test_no_held_out_row_reaches_a_training_set(spark, monkeypatch):
-    """Each fold has a feature of its own, which any row made from one of its rows would show."""
+@pytest.fixture
+def fitted_inputs(monkeypatch):
+    """Fills with the inputs of every training set, and fits nothing."""
     seen = []
 
-    def record(learner, training_sets):
+    def record(learner, training_sets, sizes):
         seen.extend(
             np.array([row.inputs.toArray() for row in rows.collect()]) for rows in training_sets
         )
+        assert list(map(len, seen)) == sizes
         return [None] * len(training_sets)
 
     monkeypatch.setattr(Learner, "fit_all", record)
-    rows = [(key, int(key < 10), np.eye(5)[key % 5].tolist()) for key in range(100)]
-    experiments.cross_validate(
-        spark.createDataFrame(rows, "id long, label int, features array<double>"),
-        5,
-        EVEN,
-        Learner(5),
-    )
-    assert [len(features) for features in seen] == [80, 144] * 5
-    assert not any(features[:, at // 2].any() for at, features in enumerate(seen))
+    return seen
+
+
+def marked_rows(spark, width, count=100):
+    """Each fold has a feature of its own, which any row made from one of its rows would show."""
+    rows = [(key, int(10 * key < count), np.eye(width)[key % 5].tolist()) for key in range(count)]
+    return spark.createDataFrame(rows, "id long, label int, features array<double>")
+
+
+def test_no_held_out_row_reaches_a_training_set(spark, fitted_inputs):
+    experiments.cross_validate(marked_rows(spark, 5), 5, EVEN, Learner(5))
+    assert [len(features) for features in fitted_inputs] == [80, 144] * 5
+    assert not any(features[:, at // 2].any() for at, features in enumerate(fitted_inputs))
+
+
+def test_no_held_out_row_reaches_a_tuned_model(spark, fitted_inputs, monkeypatch):
+    monkeypatch.setattr(training, "read_customer_rows", lambda *_: marked_rows(spark, 12))
+    training.tune_neighbors_and_fraction(spark, "unused", ks=(1, 5), fractions=(1,))
+    assert [len(features) for features in fitted_inputs] == [144, 144]
+    assert not any(features[:, 0].any() for features in fitted_inputs)
+
+
+def test_no_held_out_contact_reaches_a_campaign_model(spark, monkeypatch):
+    contacts = marked_rows(spark, 6, count=600).withColumn("campaign_id", F.col("id") % 2)
+    seen = []
+
+    def record(rows, by, width):
+        seen.extend(rows.collect())
+        return fit_per_group(rows, by, width)
+
+    monkeypatch.setattr(training, "read_contact_rows", lambda *_: contacts)
+    monkeypatch.setattr(training, "fit_per_group", record)
+    assert training.per_campaign_models(spark, "unused").where("modelled").count() == 120
+    assert len(seen) == 2 * 432 and not any(row.features[0] for row in seen)
 
 
 def test_saved_model_scores_every_usable_customer(spark, data_dir, tmp_path):
@@ -174,6 +202,19 @@ def test_grouped_models_are_at_their_own_optimum_even_if_separable(spark):
         assert slope == pytest.approx([0, *(RIDGE * weights[1:])], abs=1e-3)
 
 
+def test_an_unfinished_fit_is_refused(spark):
+    rows = spark.range(50).selectExpr("id % 2 site", "array(double(id)) features", "id > 9 is_positive")
+    with pytest.raises(RuntimeError, match="not converged after 2 passes"):
+        fit_per_group(rows, ["site"], 1, max_passes=2)
+
+
+def test_a_step_that_raises_the_loss_is_halved():
+    weights, step, loss, misfit = [1.0, 8.0], [0.0, 6.0], 5.0, 9.0
+    state = weights, step, loss, misfit, [0.0, 0.0], [1.0, 0.0, 1.0]
+    (moved,) = grouped_logistic._advance(*(pd.Series([each]) for each in state)).itertuples()
+    assert (list(moved.weights), list(moved.step), moved.loss) == ([1, 5], [0, 3], loss)
+
+
 @pytest.mark.parametrize(
     ("job", "rows"),
     [
