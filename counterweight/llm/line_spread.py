@@ -1,24 +1,34 @@
-"""Removal of lines that appear on many different sites, in DataFrame operations only.
+"""Removal of lines that appear on many different sites.
 
 A line that one site repeats a million times is that site's business; one that many sites carry
 is boilerplate. The sites of each line are estimated with HyperLogLog sketches, which merge before
 the shuffle and stay small for the most common lines. Only the lines whose estimate is too near the
 threshold to trust are counted exactly.
+
+The hashes of the boilerplate are then sent to the texts, which are not shuffled. Only if they prove
+too many for that do the lines meet them in a join, and the texts the places of their lines.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counterweight.llm.frames import Lookup, keyed_rows, row_key
+from counterweight.llm.arrays import owners
+from counterweight.llm.frames import Lookup, keyed_rows
+from counterweight.operators.skew import lookup
 from counterweight.workspace import stage
 
 LINE_PADDING = " \t\v\f\r"
 # An estimate decides alone only if it lies so many standard errors from the threshold.
 TRUSTED_ERRORS = 6
+# 64 MB of hashes.
+BROADCAST_LINES = 8_000_000
 
 
 def remove_spread_lines(
@@ -37,21 +47,24 @@ def remove_spread_lines(
     that name. A null site counts as no site, but its documents are cleaned too. An empty table
     stays empty.
     """
-    lines = stage(_lines(docs, id_col, text_col, site_col), "lines").where("line IS NOT NULL")
-    spread = Lookup(spread_lines(lines, min_sites, sketch_bits), ["line"])
-    removals = Lookup(
-        spread.onto(lines.drop("site"), ["key", "place"], "left_semi")
-        .groupBy("key")
-        .agg(F.collect_set("place").alias("places")),
-        ["key"],
-        entries=F.size("places"),
+    rows = keyed_rows(docs, id_col, text_col)
+    text, site, places = F.col("row")[text_col], F.col("row")[site_col], F.col("places")
+    lines = _line_hashes(text)
+    sightings = stage(
+        rows.where(site.isNotNull())
+        # In a single step, every line would get a copy of the whole row to take its site from.
+        .select(F.xxhash64(site).alias("site"), lines.alias("lines"))
+        .select("site", F.explode_outer("lines").alias("line"))
+        .where("line IS NOT NULL"),
+        "lines",
     )
-    rows = removals.onto(keyed_rows(docs, id_col, text_col), ["row"], "left")
-    text, places = F.col("row")[text_col], F.col("places")
+    spread = stage(spread_lines(sightings, min_sites, sketch_bits), "spread-lines")
+    with_places = _places_by_search if spread.count() <= BROADCAST_LINES else _places_by_join
+    rows = with_places(rows, lines, spread)
     cleaned = (
         F.col("row")
-        .withField(text_col, F.when(places.isNull(), text).otherwise(_without(text, places)))
-        .withField("n_removed_lines", F.coalesce(F.array_size(places), F.lit(0)).cast("long"))
+        .withField(text_col, F.when(F.size(places) == 0, text).otherwise(_without(text, places)))
+        .withField("n_removed_lines", F.size(places).cast("long"))
     )
     return rows.select(cleaned.alias("row")).select("row.*")
 
@@ -81,12 +94,11 @@ def drop_boilerplate(
     )
 
 
-def spread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
+def spread_lines(sightings: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
     """Each ``line`` that occurs with at least ``min_sites`` values of ``site``."""
     if min_sites < 2:
         raise ValueError("min_sites must be at least 2")
     margin = max(1.0, TRUSTED_ERRORS * 1.04 / math.sqrt(2**sketch_bits) * min_sites)
-    sightings = lines.select("line", "site").where("site IS NOT NULL")
     sites = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits))
     estimates = sightings.groupBy("line").agg(sites.alias("sites"))
     candidates = stage(estimates.where(F.col("sites") >= min_sites - margin), "line-estimates")
@@ -101,17 +113,41 @@ def spread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFram
     return candidates.where(certain).unionByName(confirmed).select("line")
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str, site_col: str) -> DataFrame:
-    """Per line: the document's ``key``, its ``place``, and hashes of ``site`` and ``line``."""
-    site = F.when(F.col(site_col).isNotNull(), F.xxhash64(site_col))
-    line = F.xxhash64(F.btrim("content", F.lit(LINE_PADDING)))
-    return (
-        docs.select(
-            row_key(id_col, text_col).alias("key"), site.alias("site"), F.col(text_col).alias("text")
-        )
-        .select("key", "site", F.posexplode(F.split("text", "\n")).alias("place", "content"))
-        .select("key", "place", "site", F.nullif(line, F.xxhash64(F.lit(""))).alias("line"))
-    )
+def _line_hashes(text: Column) -> Column:
+    """The hash of each line, or null for a blank one."""
+
+    def hashed(line: Column) -> Column:
+        return F.xxhash64(F.btrim(line, F.lit(LINE_PADDING)))
+
+    hashes = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), hashed)
+    return F.transform(hashes, lambda each: F.when(each != hashed(F.lit("")), each))
+
+
+def _places_by_search(rows: DataFrame, lines: Column, spread: DataFrame) -> DataFrame:
+    """Add the ``places`` of the ``spread`` lines. Only hashes go to Python, and no text."""
+    known = rows.sparkSession.sparkContext.broadcast(np.sort(spread.toArrow()["line"].to_numpy()))
+
+    @F.arrow_udf("array<int>")
+    def find_places(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            hashes, offsets = column.flatten(), column.offsets.to_numpy()
+            values = hashes.fill_null(0).to_numpy()
+            found = known.value.searchsorted(values) < known.value.searchsorted(values, "right")
+            hits = np.flatnonzero(found & hashes.is_valid().to_numpy(zero_copy_only=False))
+            places = (hits - offsets[owners(offsets)[hits]]).astype(np.int32)
+            yield pa.ListArray.from_arrays(np.searchsorted(hits, offsets), places)
+
+    return rows.withColumn("places", find_places(lines))
+
+
+def _places_by_join(rows: DataFrame, lines: Column, spread: DataFrame) -> DataFrame:
+    """Add the ``places`` of the ``spread`` lines, however many these are."""
+    placed = rows.select("key", F.posexplode_outer(lines).alias("place", "line"))
+    placed = stage(placed.where("line IS NOT NULL"), "placed-lines")
+    hits = lookup(placed, spread, ["line"], ["key", "place"], "left_semi")
+    places = hits.groupBy("key").agg(F.collect_set("place").alias("places"))
+    joined = lookup(rows, places, ["key"], ["row"], "left")
+    return joined.withColumn("places", F.coalesce("places", F.array()))
 
 
 def _without(text: Column, places: Column) -> Column:
