@@ -77,5 +77,6 @@ def apply_correction(
     low, high, score = F.col("_segment.low"), F.col("_segment.high"), F.col("score")
     rise = high["probability"] - low["probability"]
     between = low["probability"] + rise * (score - low["score"]) / (high["score"] - low["score"])
-    probability = F.when((rise > 0) & (score < high["score"]), between).otherwise(high["probability"])
+    on_slope = (rise > 0) & (score < high["score"])
+    probability = F.when(on_slope, between).otherwise(high["probability"])
     return placed.where("_is_row").select(*scored.columns, probability.alias("probability"))

@@ -79,4 +79,5 @@ def with_score(model: Transformer | None, rows: DataFrame, name: str) -> DataFra
     """
     if model is None:
         return rows.withColumn(name, F.lit(0.0))
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    score = vector_to_array("probability")[1]
+    return model.transform(rows).select(*rows.columns, score.alias(name))

@@ -70,7 +70,8 @@ def cross_validate(
     origins = rows.selectExpr("fold", "'real' AS origin").union(
         added.selectExpr("held_out_fold", "'added'")
     )
-    counts = Counter({row[:2]: row[2] for row in origins.groupBy("fold", "origin").count().collect()})
+    tallies = origins.groupBy("fold", "origin").count().collect()
+    counts = Counter({(fold, origin): count for fold, origin, count in tallies})
 
     training_sets, sizes = [], []
     for fold in range(folds):

@@ -27,7 +27,9 @@ TOLERANCE = 1e-3
 LOSS_ROUNDING = 1e-9
 
 
-def fit_per_group(rows: DataFrame, by: Sequence[str], width: int, max_passes: int = 200) -> SideTable:
+def fit_per_group(
+    rows: DataFrame, by: Sequence[str], width: int, max_passes: int = 200
+) -> SideTable:
     """Each group's ``weights``, the intercept first, from its ``features`` and ``is_positive``.
 
     A step that raises a group's loss is halved until it does not, so every group converges. One

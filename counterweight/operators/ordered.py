@@ -120,7 +120,8 @@ def _range_bounds(keys: DataFrame) -> tuple[Column, int]:
             .selectExpr("to_json(bounds)", "size(bounds)")
             .first()
         )
-    return F.from_json(F.lit(text), kind), n_bounds + 1
+    # Any bounds will do as long as they are sorted, which JSON's rounding of times might undo.
+    return F.sort_array(F.from_json(F.lit(text), kind)), n_bounds + 1
 
 
 def _bounds_up_to(key: Column, bounds: Column, n_bounds: int) -> Column:

@@ -36,10 +36,11 @@ def approx_distance_quantiles(
 
     The job fails if ``n_pairs`` does not fit ``count_type``, as beyond 4.3 billion points.
     """
-    estimates = distance_quantiles(read_contact_points(spark, data_dir), QUANTILE_PERCENTS, rank_error)
+    points = read_contact_points(spark, data_dir)
     advice = f" pairs do not fit a {count_type}; pass count_type='decimal(38)'"
     overflow = F.raise_error(F.concat(F.col("n_pairs").cast("string"), F.lit(advice)))
-    return estimates.withColumn("n_pairs", F.coalesce(F.col("n_pairs").try_cast(count_type), overflow))
+    n_pairs = F.coalesce(F.col("n_pairs").try_cast(count_type), overflow)
+    return distance_quantiles(points, QUANTILE_PERCENTS, rank_error).withColumn("n_pairs", n_pairs)
 
 
 def neighbor_count_sweep(spark: SparkSession, data_dir: str, largest_k: int = 10) -> DataFrame:

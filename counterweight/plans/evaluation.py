@@ -99,7 +99,8 @@ def recalibrate_scores(spark: SparkSession, data_dir: str, output: str | None =
     is_labelled, is_held_out = F.col("is_positive").isNotNull(), F.col("cust_no") % 5 == 0
     scores = _last_scores(spark, data_dir).join(_known_labels(spark, data_dir), "cust_no", "left")
     scores = stage(scores.withColumn("is_fitting", is_labelled & ~is_held_out), "scores")
-    saved = write_table(fit_correction(scores.where("is_fitting"), ["arm"]), f"{output}/corrections")
+    knots = fit_correction(scores.where("is_fitting"), ["arm"])
+    saved = write_table(knots, f"{output}/corrections")
     corrected = apply_correction(scores, saved, ["arm"], ["cust_no"])
     corrected = write_table(corrected, f"{output}/scores")
     errors = (

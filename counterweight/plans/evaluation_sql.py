@@ -106,7 +106,8 @@ WITH scores AS (
 ), placements AS (
     SELECT own.sample_no, own.positive,
            avg((1 + sign(own.plain - other.plain) * if(own.positive, 1, -1)) / 2) AS before,
-           avg((1 + sign(own.oversampled - other.oversampled) * if(own.positive, 1, -1)) / 2) AS after
+           avg((1 + sign(own.oversampled - other.oversampled) * if(own.positive, 1, -1)) / 2)
+               AS after
     FROM scores own JOIN scores other
         ON own.sample_no = other.sample_no AND own.positive <> other.positive
     GROUP BY own.sample_no, own.cust_no, own.positive

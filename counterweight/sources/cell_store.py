@@ -64,7 +64,7 @@ class CellStore:
         """The rows, with their ``PART``, of the cells in which some may reach a newcomer."""
         centre = F.zip_with("low", "high", lambda low, high: low / 2 + high / 2)
         farthest = F.expr(
-            "transform(features, (mid, at) -> if(mid - low[at] > high[at] - mid, low[at], high[at]))"
+            "transform(features, (x, at) -> if(x - low[at] > high[at] - x, low[at], high[at]))"
         )
         balls = (
             self._summaries.latest(before)
@@ -76,7 +76,7 @@ class CellStore:
         return self.log.read(parts_of(touched), before)
 
     def write(self, points: DataFrame, batch_no: int, revised: DataFrame | None = None) -> None:
-        """Add new ``points``, and put rows from :meth:`near` that were ``revised`` in their place."""
+        """Add new ``points``, and store the rows from :meth:`near` that were ``revised``."""
         levels = self._levels(batch_no)
         points = points.withColumn(CELL, search.first_cell())
         for level in levels:

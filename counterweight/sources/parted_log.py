@@ -51,11 +51,11 @@ class PartedLog:
         return self._current(rows) if is_revised else rows.drop("batch_no")
 
     def write(self, frame: DataFrame, batch_no: int, emptied: Collection[int] = ()) -> None:
-        """Add ``frame`` as batch ``batch_no``, after forgetting the rows of the ``emptied`` parts."""
+        """Add ``frame`` as batch ``batch_no``, and forget what the ``emptied`` parts held."""
         ledger, folder = self.parts(before=batch_no), self._folder(batch_no)
         for part in emptied:
             ledger.pop(part, None)
-        scattered = {part: batches for part, batches in ledger.items() if len(batches) >= MOST_PIECES}
+        scattered = {part: ledger[part] for part in ledger if len(ledger[part]) >= MOST_PIECES}
         rows = frame.withColumn("batch_no", F.lit(batch_no)).select(*self._schema.names)
         if scattered:
             rows = self._current(rows.unionByName(self._pieces(scattered)))

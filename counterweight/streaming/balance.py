@@ -67,9 +67,9 @@ class SlidingImbalance(StreamJob):
         return self._windows.read().drop(PART)
 
     def _count(self, batch: DataFrame, batch_no: int) -> None:
-        daily = class_counts(batch.withColumn("day", utc_day("contacted_at")), ["campaign_id", "day"])
         added = checkpoint(
-            daily.withColumn("age", F.explode(F.lit(list(range(WINDOW_DAYS)))))
+            class_counts(batch.withColumn("day", utc_day("contacted_at")), ["campaign_id", "day"])
+            .withColumn("age", F.explode(F.lit(list(range(WINDOW_DAYS)))))
             .withColumn("window_start", F.date_sub("day", "age"))
             .withColumn(PART, F.floor(F.unix_date("window_start") / DAYS_PER_PART))
         )

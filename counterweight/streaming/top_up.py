@@ -106,7 +106,7 @@ class RunningTopUp(StreamJob):
     def _add_rows(self, shares: dict[range, int], missing: int, batch_no: int) -> None:
         first, last = min(run[0] for run in shares), max(run[-1] for run in shares)
         parts = range(first // PLACES_PER_PART, last // PLACES_PER_PART + 1)
-        cases = (f"WHEN place BETWEEN {run[0]} AND {run[-1]} THEN {n}L" for run, n in shares.items())
+        cases = (f"WHEN place BETWEEN {run[0]} AND {run[-1]} THEN {shares[run]}L" for run in shares)
         seeds = (
             self._queue.read(parts, before=batch_no + 1)
             .withColumn("quota", F.expr(f"CASE {' '.join(cases)} END"))
@@ -114,7 +114,8 @@ class RunningTopUp(StreamJob):
             .select("id", "label", "features", "quota", F.lit(batch_no).alias("batch_no"))
         )
         seeds = self._index.search(seeds, BALANCED.k, batch_no + 1, carry=["features"])
-        self._added.write(grow_rows(seeds, CONTACT_WIDTH, BALANCED, missing, ["batch_no"]), batch_no)
+        added = grow_rows(seeds, CONTACT_WIDTH, BALANCED, missing, ["batch_no"])
+        self._added.write(added, batch_no)
 
 
 def levelled(loads: Sequence[Load], rows: int) -> list[Load]:
@@ -134,7 +135,8 @@ def quotas(before: Sequence[Load], after: Sequence[Load]) -> dict[range, int]:
     old_ends, new_ends = (list(accumulate(run.points for run in runs)) for runs in (before, after))
 
     def growth(place: int) -> int:
-        return after[bisect_right(new_ends, place)].rows - before[bisect_right(old_ends, place)].rows
+        old, new = before[bisect_right(old_ends, place)], after[bisect_right(new_ends, place)]
+        return new.rows - old.rows
 
     runs = (range(*ends) for ends in pairwise(sorted({0, *old_ends, *new_ends})))
     return {run: growth(run.start) for run in runs if growth(run.start)}

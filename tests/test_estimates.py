@@ -95,19 +95,15 @@ def test_vector_job_keeps_its_share_of_hits_where_it_prunes(spark, tmp_path):
 
 def test_wide_job_keeps_both_of_its_shares_where_it_prunes(spark, tmp_path):
     points = clustered(12_000, 54)
-    lines = [" ".join(map(repr, [1, *each])) for each in points.values()] + ["0" + " 0" * 54] * 41_000
-    pq.write_table(
-        pa.table({"line_id": range(len(lines)), "line_text": lines}), tmp_path / "wide_lines.parquet"
-    )
+    lines = [" ".join(map(repr, [1, *each])) for each in points.values()]
+    lines += ["0" + " 0" * 54] * 41_000
+    table = pa.table({"line_id": range(len(lines)), "line_text": lines})
+    pq.write_table(table, tmp_path / "wide_lines.parquet")
     added = oversampling.approx_oversample_wide(spark, str(tmp_path))
     drawn = added.where("line_id < 400 AND round_no = 3").collect()
     third = third_distances(points, 400)
-    ratios = np.array(
-        [
-            brute_force.distances(points[row.line_id], [points[row.neighbor_id]]) / third[row.line_id]
-            for row in drawn
-        ]
-    )
+    found = [brute_force.distances(points[row.line_id], [points[row.neighbor_id]]) for row in drawn]
+    ratios = np.concatenate(found) / [third[row.line_id] for row in drawn]
     assert len(drawn) == 400 and 0.9 <= np.mean(ratios <= 1) < 1 and ratios.max() <= 2
 
 

@@ -214,7 +214,8 @@ def test_repaired_rows_lie_between_the_current_customers(spark, own_dir, tmp_pat
     relabeling.synthetic_refresh_after_relabel(spark, own_dir, str(tmp_path))
     change_customers()
     repaired = relabeling.synthetic_refresh_after_relabel(spark, own_dir, str(tmp_path))
-    rows, synthetic = records(RELABELLED_ROWS, own_dir), as_added(repaired, "cust_no", "neighbor_no")
+    rows = records(RELABELLED_ROWS, own_dir)
+    synthetic = as_added(repaired, "cust_no", "neighbor_no")
     assert repaired.where("origin = 'real'").count() == len(rows)
     assert len(synthetic) == sum(brute_force.rows_per_point(rows, "exact").values())
     assert_on_segments(synthetic, brute_force.points_of(rows))

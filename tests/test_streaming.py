@@ -388,7 +388,8 @@ def test_a_session_with_default_settings_keeps_ids_off_the_heap(spark, feeds):
     assert feeds.spark.conf.get(f"{STATE_STORE}.providerClass") == ON_HEAP
     contacts(feeds, 0, [0, 1])
     (query,) = run_without_reading_the_result(feeds.contact_job(streaming.CampaignBalance))
-    assert all("rocksdbSstFileSize" in each.customMetrics for each in query.lastProgress.stateOperators)
+    states = query.lastProgress.stateOperators
+    assert states and all("rocksdbSstFileSize" in each.customMetrics for each in states)
 
 
 def test_a_week_is_delivered_from_its_own_points(feeds, parts_read):

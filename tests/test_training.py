@@ -203,7 +203,9 @@ def test_grouped_models_are_at_their_own_optimum_even_if_separable(spark):
 
 
 def test_an_unfinished_fit_is_refused(spark):
-    rows = spark.range(50).selectExpr("id % 2 site", "array(double(id)) features", "id > 9 is_positive")
+    rows = spark.range(50).selectExpr(
+        "id % 2 AS site", "array(double(id)) AS features", "id > 9 AS is_positive"
+    )
     with pytest.raises(RuntimeError, match="not converged after 2 passes"):
         fit_per_group(rows, ["site"], 1, max_passes=2)
 
