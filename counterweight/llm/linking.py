@@ -2,7 +2,7 @@
 
 A group is compared in *tiles* of bounded size. A tile returns only a spanning forest, and never
 compares members that it has already connected. Most groups are one tile. A larger one is cut into
-blocks, and a few *anchors* go to every block, which joins a group of near copies in linear work.
+blocks, and two *anchors* go to every block, which joins a group of near copies in linear work.
 Whatever is then left outside the group's largest component is compared with every block. So the
 components are those of all pairs, and only groups of dissimilar members cost quadratic work.
 """
@@ -21,9 +21,13 @@ from counterweight.llm.arrays import rows_of
 from counterweight.llm.frames import Lookup
 from counterweight.llm.minhash import Comparer
 from counterweight.llm.star_components import star_components
+from counterweight.operators.skew import lookup
 from counterweight.workspace import stage
 
-BLOCK_ROWS = 256
+# Small blocks make the first pass cheap. In the second, each block is sent to many tiles, so there
+# they are large.
+BLOCK_ROWS = 64
+WIDE_BLOCK_ROWS = 4_096
 BLOCK_BYTES = 8 << 20
 TILE = ("group", "probe_block", "block")
 
@@ -34,19 +38,16 @@ def linked_components(members: DataFrame, payloads: DataFrame, comparer: Compare
     ``members`` has ``group``, ``node`` and the ``n_bytes`` of the node's ``payload`` in
     ``payloads``. A component is named after its smallest node.
     """
-    draw = F.xxhash64("node")
-    anchors = F.array(F.min("node"), F.min_by("node", draw), F.max_by("node", draw))
+    anchors = F.array(F.min("node"), F.max("node"))
     shared = (
         members.groupBy("group")
         .agg(F.count("*").alias("n"), F.sum("n_bytes").alias("n_bytes"), anchors.alias("anchors"))
         .where("n > 1")
-        .withColumn("blocks", _blocks(F.col("n"), F.col("n_bytes")))
+        .withColumn("blocks", _blocks(F.col("n"), F.col("n_bytes"), BLOCK_ROWS))
         .selectExpr("group", "blocks", "if(blocks > 1, anchors, array()) AS anchors")
     )
     placed = stage(
-        Lookup(shared, ["group"])
-        .onto(members, ["node"])
-        .selectExpr(
+        lookup(members, stage(shared, "shared-groups"), ["group"], ["node"]).selectExpr(
             *members.columns,
             "blocks",
             "pmod(xxhash64(node), blocks) AS home",
@@ -95,16 +96,20 @@ def spanning_links(
 
 def _remaining_tiles(members: DataFrame, payloads: DataFrame, known: Lookup) -> DataFrame | None:
     """Tiles in which those outside their group's largest component, if any, meet all members."""
-    labelled = known.onto(members, ["group"], "left").withColumn(
-        "component", F.coalesce("component", "node")
+    labelled = known.onto(members, ["group"], "left").selectExpr(
+        "group", "node", "n_bytes", "coalesce(component, node) AS component"
     )
-    largest = F.struct("n", "component")
-    outside = {name: F.sum(name) - F.max_by(name, largest) for name in ("n", "n_bytes")}
+    largest, sizes = F.struct("n", "component"), ("n", "n_bytes")
+    outside = (F.sum(size) - F.max_by(size, largest) for size in sizes)
     divided = Lookup(
         labelled.groupBy("group", "component")
         .agg(F.count("*").alias("n"), F.sum("n_bytes").alias("n_bytes"))
         .groupBy("group")
-        .agg(F.max_by("component", largest).alias("core"), _blocks(**outside).alias("probe_blocks"))
+        .agg(
+            F.max_by("component", largest).alias("core"),
+            _blocks(*map(F.sum, sizes), WIDE_BLOCK_ROWS).alias("blocks"),
+            _blocks(*outside, WIDE_BLOCK_ROWS).alias("probe_blocks"),
+        )
         .where("probe_blocks > 0"),
         ["group"],
     )
@@ -120,14 +125,14 @@ def _remaining_tiles(members: DataFrame, payloads: DataFrame, known: Lookup) ->
     targets = loaded.selectExpr(
         "*",
         "explode(sequence(0L, probe_blocks - 1)) AS probe_block",
-        "home AS block",
+        "pmod(xxhash64(node), blocks) AS block",
         "false AS is_probe",
     )
     return probes.unionByName(targets)
 
 
-def _blocks(n: Column, n_bytes: Column) -> Column:
-    return F.least(n, F.greatest(F.ceil(n / BLOCK_ROWS), F.ceil(n_bytes / BLOCK_BYTES)))
+def _blocks(n: Column, n_bytes: Column, block_rows: int) -> Column:
+    return F.least(n, F.greatest(F.ceil(n / block_rows), F.ceil(n_bytes / BLOCK_BYTES)))
 
 
 def _tile_links(tiles: DataFrame, comparer: Comparer) -> DataFrame:

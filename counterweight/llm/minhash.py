@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from counterweight.llm.arrays import Ragged, in_batches, offsets_of, row_sums, split_words, struct_of
+from counterweight.llm.arrays import in_batches, offsets_of, owners, split_words, struct_of
 
 # Given a tile's payloads, makes the test of one of them against some others, all by position.
 Comparer = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
@@ -120,17 +120,29 @@ class MinHash:
         return lambda probe, others: (minima[others] == minima[probe]).sum(axis=1) >= needed
 
     def compare_sets(self, payloads: Sequence[bytes]):
-        """The :data:`Comparer` that passes the pairs which are linked, in whole numbers."""
+        """The :data:`Comparer` that passes the pairs which are linked, in whole numbers.
+
+        Two sets differ exactly where their *deviations* from the tile's usual shingles do. Near
+        copies have few of those, and an inverted index counts the shared ones for all at once.
+        """
         sets = [np.frombuffer(payload, SHINGLE) for payload in payloads]
+        shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+        usual = shingles[2 * counts > len(sets)]
+        deviations = [np.setxor1d(own, usual, assume_unique=True) for own in sets]
+        sizes, n_deviations = (np.array(list(map(len, each))) for each in (sets, deviations))
+        index = np.concatenate(deviations)
+        order = np.argsort(index)
+        index, holders = index[order], owners(offsets_of(n_deviations))[order]
         needed = Fraction(str(self.threshold)).limit_denominator()
 
         def linked(probe: int, others: np.ndarray) -> np.ndarray:
-            own, theirs = sets[probe], [sets[other] for other in others]
-            pool = Ragged(np.concatenate(theirs), offsets_of(list(map(len, theirs))))
-            found = own.take(np.searchsorted(own, pool.values), mode="clip") == pool.values
-            common = row_sums(found, pool.offsets)
-            union = len(own) + pool.lengths - common
-            return common * needed.denominator >= union * needed.numerator
+            starts = index.searchsorted(deviations[probe])
+            runs = offsets_of(index.searchsorted(deviations[probe], "right") - starts)
+            entries = (starts - runs[:-1])[owners(runs)] + np.arange(runs[-1])
+            shared = np.bincount(holders[entries], minlength=len(sets))[others]
+            in_only_one = n_deviations[probe] + n_deviations[others] - 2 * shared
+            common = (sizes[probe] + sizes[others] - in_only_one) // 2
+            return common * needed.denominator >= (common + in_only_one) * needed.numerator
 
         return linked
 
