@@ -19,7 +19,7 @@ from counterweight.llm.site_templates import extract_main_text
 from counterweight.llm.token_counts import count_tokens
 from counterweight.llm.token_store import write_token_store
 from counterweight.llm.top_k import InnerProductIndex, quantized
-from counterweight.llm.tree_encoding import decoded, tree_encode
+from counterweight.llm.tree_encoding import tree_encode
 from counterweight.llm.warc import read_warc, write_warc
 from counterweight.sources.tables import read_table
 from counterweight.workspace import fresh_folder
@@ -55,12 +55,12 @@ def repetition_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give the SHA-256 of both results."""
-    tokenizer = tokenizer_path(WORD_TOKENIZER)
-    return tree_encode(read_table(spark, data_dir, "documents"), tokenizer).select(
+    documents = read_table(spark, data_dir, "documents")
+    return tree_encode(documents, tokenizer_path(WORD_TOKENIZER), round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decoded("token_ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
 
 

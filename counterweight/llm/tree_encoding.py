@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counterweight.llm.arrays import TOKEN_ID, Ragged, in_batches
+from counterweight.llm.arrays import TOKEN_ID, Ragged, in_batches, offsets_of, struct_of
 from counterweight.llm.bpe import Encoder
 from counterweight.llm.frames import text_of
 
@@ -38,6 +38,7 @@ def tree_encode(
     id_col: str = "doc_id",
     text_col: str = "text",
     leaf_chars: int = 32_768,
+    round_trip: bool = False,
 ) -> DataFrame:
     """``id_col``, ``token_ids`` and ``n_tokens`` for every row; no special tokens are added.
 
@@ -45,39 +46,49 @@ def tree_encode(
     characters are shuffled, and the result does not depend on that size. A null or empty text has
     no ids. Rows with a null or repeated id are encoded like any other, an empty table gives an
     empty one, and other columns are ignored.
+
+    ``round_trip`` adds ``decoded_text``, as :func:`decoded` would but in the same Python worker.
     """
     if leaf_chars < 1:
         raise ValueError("leaf_chars must be at least 1")
     encoder = Encoder(tokenizer_file)
+    results = "token_ids binary" + ", decoded_text string" * round_trip
+
+    def result(ids: Ragged) -> pa.Array:
+        more = {"decoded_text": encoder.decode(ids)} if round_trip else {}
+        return struct_of(token_ids=ids.to_binary(), **more)
+
+    def encode_whole(texts: pa.Array) -> pa.Array:
+        return result(encoder.encode(texts))
 
     def encode_leaves(texts: pa.Array) -> pa.Array:
         return encoder.encode(texts).to_binary()
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf(results)
     def join_leaves(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for leaves in (row.as_py() for column in columns for row in column):
             parts = [Part(leaf["text"], np.frombuffer(leaf["ids"], TOKEN_ID)) for leaf in leaves]
-            yield pa.array([concatenate(encoder, parts).ids.tobytes()])
+            ids = concatenate(encoder, parts).ids
+            yield result(Ragged(ids, offsets_of([len(ids)])))
 
-    encode = in_batches(encode_leaves, "binary")
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
-    whole = texts.where(~is_long).select("id", encode("text").alias("token_ids"))
+    whole = texts.where(~is_long).select("id", in_batches(encode_whole, results)("text").alias("out"))
     joined = (
         _leaves(texts.where(is_long), leaf_chars)
-        .withColumn("ids", encode("text"))
+        .withColumn("ids", in_batches(encode_leaves, "binary")("text"))
         .groupBy("id", "digest")
         .agg(
             F.array_sort(F.collect_set(F.struct("place", "text", "ids"))).alias("leaves"),
             F.count_if(F.col("place") == 0).alias("copies"),
         )
-        .select("id", "copies", join_leaves("leaves").alias("token_ids"))
-        .select("id", "token_ids", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("id", "copies", join_leaves("leaves").alias("out"))
+        .select("id", "out", F.explode(F.sequence(F.lit(1), "copies")))
     )
     return whole.unionByName(joined.select(*whole.columns)).select(
         F.col("id").alias(id_col),
-        "token_ids",
-        F.expr(f"octet_length(token_ids) DIV {TOKEN_ID.itemsize}").alias("n_tokens"),
+        "out.*",
+        F.expr(f"octet_length(out.token_ids) DIV {TOKEN_ID.itemsize}").alias("n_tokens"),
     )
 
 
