@@ -9,6 +9,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,28 +21,35 @@ from counterweight.sources.files import require_apart
 from counterweight.sources.stored import write_table
 from counterweight.sources.tables import LABEL
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments``, or else the process's own, describe."""
-    parser = _parser()
-    options = parser.parse_args(arguments)
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("counterweight").setLevel(logging.INFO)
-    try:
-        options.command(SparkSession.getActiveSession() or build_session(), options)
-    except (ValueError, FileExistsError) as problem:
-        parser.exit(2, f"{parser.prog}: error: {problem}\n")
+    _execute(_parser(), arguments)
+
+
+def run_one_of(offered: Jobs, arguments: Sequence[str] | None = None) -> None:
+    """The command ``run`` on its own, for other jobs than :func:`jobs`."""
+    parser = argparse.ArgumentParser()
+    _offer(parser, offered)
+    _execute(parser, arguments)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The batch and streaming jobs by name: the public functions of ``(spark, data_dir)``."""
+def jobs() -> Jobs:
+    """The batch and streaming jobs over the modelling tables."""
     names = [
         module.name for module in pkgutil.iter_modules(plans.__path__) if module.name != "inputs"
     ]
     modules = [importlib.import_module(f"{plans.__name__}.{name}") for name in names]
+    return jobs_in(*modules, streaming)
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """By name, the public functions of ``(spark, data_dir)`` that ``modules`` define."""
     return {
         name: function
-        for module in (*modules, streaming)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_")
         and function.__module__.startswith(module.__name__)
@@ -49,6 +57,16 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _execute(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> None:
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("counterweight").setLevel(logging.INFO)
+    try:
+        options.command(SparkSession.getActiveSession() or build_session(), options)
+    except (ValueError, FileExistsError) as problem:
+        parser.exit(2, f"{parser.prog}: error: {problem}\n")
+
+
 def _oversample(spark: SparkSession, options: argparse.Namespace) -> None:
     recipe = Recipe(**{field.name: getattr(options, field.name) for field in fields(Recipe)})
     if options.features is not None:
@@ -106,7 +124,7 @@ def _load_points(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     require_apart(spark, options.data_dir, options.output)
-    job = jobs()[options.job]
+    job = options.offered[options.job]
     folders = {"output": f"{options.output}/stored", "quarantine": f"{options.output}/quarantine"}
     taken = folders.keys() & inspect.signature(job).parameters
     result = job(spark, options.data_dir, **{name: folders[name] for name in taken})
@@ -155,16 +173,16 @@ def _parser() -> argparse.ArgumentParser:
     )
     points.set_defaults(command=_load_points)
 
-    run = commands.add_parser(
-        "run",
-        help="run a job over the modelling tables",
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-        epilog="\n".join(
-            f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs().items()
-        ),
-    )
-    run.set_defaults(command=_run_job)
-    run.add_argument("job", choices=jobs(), metavar="job", help="one of those listed below")
-    run.add_argument("data_dir", help="the folder that holds the tables")
-    run.add_argument("output", help="a folder for the result and for what the job stores")
+    _offer(commands.add_parser("run", help="run a job over the modelling tables"), jobs())
     return parser
+
+
+def _offer(parser: argparse.ArgumentParser, offered: Jobs) -> None:
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(
+        f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in offered.items()
+    )
+    parser.set_defaults(command=_run_job, offered=offered)
+    parser.add_argument("job", choices=offered, metavar="job", help="one of those listed below")
+    parser.add_argument("data_dir", help="the folder that holds the tables")
+    parser.add_argument("output", help="a folder for the result and for what the job stores")

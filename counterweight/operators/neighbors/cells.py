@@ -62,6 +62,8 @@ class Level:
     def reach(self, rows: DataFrame, radius: Column) -> DataFrame:
         """Repeat each row for every smaller cell within ``radius`` of it."""
         reached = self._route(rows.withColumn("_reach", radius), _find_reach, "_leaf array<int>")
+        # The repeated rows are counted before they are shuffled. This way they descend only once.
+        reached = checkpoint(reached)
         return _in_leaf_cells(reached.withColumn("_leaf", F.explode("_leaf"))).select(*rows.columns)
 
     def _route(
