@@ -27,8 +27,13 @@ def new_folder(spark: SparkSession, folder: str) -> str:
 
 
 def task_file_name(prefix: str, number: int) -> str:
-    """The name of this task's ``number``-th file. Another attempt at the task gets the same."""
-    return f"{prefix}-{TaskContext.get().partitionId():06d}-{number:05d}"
+    """The name of this task's ``number``-th file. Names sort by task and then by number.
+
+    No two attempts at a task share a name, so a lost or speculative one cannot overwrite the files
+    of the attempt that counts. Only those enter the manifest.
+    """
+    task = TaskContext.get()
+    return f"{prefix}-{task.partitionId():06d}-{number:05d}-{task.taskAttemptId()}"
 
 
 @contextmanager

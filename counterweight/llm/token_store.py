@@ -65,9 +65,10 @@ def write_token_store(
     def serialize(batch: pa.Array) -> pa.Array:
         return encoder.encode(batch, end_id).to_binary(encoder.narrowest_id)
 
-    sample = bounded_sample(texts, "id", F.substring(text_of("text"), 1, SAMPLED_CHARS), sample_docs)
-    serialized = sample.select(in_batches(serialize, "binary")("value")).collect()
-    dictionary = shared_files.train_dictionary([bytes(ids) for ids, in serialized], dictionary_bytes)
+    opening = F.substring(text_of("text"), 1, SAMPLED_CHARS)
+    sample = bounded_sample(texts, "id", opening, sample_docs)
+    serialized = sample.select(in_batches(serialize, "binary")("value")).toArrow()[0]
+    dictionary = shared_files.train_dictionary(serialized.to_pylist(), dictionary_bytes)
     digest = hashlib.sha256(dictionary)
     index_header = INDEX_MAGIC + digest.digest()
     with shared_files.published(f"{uri}/{DICTIONARY_FILE}") as stream:

@@ -31,7 +31,9 @@ from counterweight.sources.files import full_uri
 # The magic number of the skippable frame in which a .warc.zst file keeps its dictionary.
 DICTIONARY_MAGIC = struct.pack("<I", 0x184D2A5D)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 BLANK_LINE = b"\r\n\r\n"
 URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 SAMPLED_BYTES = 8_192
@@ -102,7 +104,7 @@ def write_warc(
     )
     records = Lookup(originals, ["digest"]).onto(captures, ["id", "url"], "left")
     files = records.select(*captures.columns, "original").mapInArrow(write_files, "name string")
-    shared_files.write_manifest(spark, folder, {"files": sorted(n for n, in files.collect())})
+    shared_files.write_manifest(spark, folder, {"files": sorted(f.name for f in files.collect())})
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,7 +43,7 @@ def test_the_dictionary_halves_short_documents(folder):
     assert 2 * sum(path.stat().st_size for path in folder.glob("*.zst")) < alone
 
 
-@pytest.mark.parametrize("pattern", ["*.zdict", "*-00000.idx"])
+@pytest.mark.parametrize("pattern", ["*.zdict", "*.idx"])
 def test_a_file_of_another_dictionary_is_refused(spark, folder, tmp_path, pattern):
     copy = shutil.copytree(folder, tmp_path / "copy")
     for path in copy.glob(pattern):
