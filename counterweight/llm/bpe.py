@@ -43,6 +43,8 @@ WORD_SPLITTERS = [
 # but ' and <, and the Latin, Greek and Cyrillic letters whose lower case is one letter.
 ORDINARY_WORD = r"^[!-&(-;=-~À-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
 LONGEST_ORDINARY_WORD = 48
+# Merging takes about a hundred bytes of memory for each byte of the words.
+WORDS_PER_MERGE = 16_384
 
 
 def tokenizer_path(name: str) -> str:
@@ -100,10 +102,12 @@ class Encoder:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         ordinary = pc.match_substring_regex(words, ORDINARY_WORD).to_numpy(zero_copy_only=False)
         ordinary &= pc.binary_length(words).to_numpy() <= LONGEST_ORDINARY_WORD
-        merged = self.merger.encode(words.filter(ordinary))
+        plain = words.filter(ordinary)
+        starts = range(0, len(plain), WORDS_PER_MERGE)
+        merged = [self.merger.encode(plain.slice(start, WORDS_PER_MERGE)) for start in starts]
         others = self._encode_in_library(words.filter(~ordinary))
-        places = np.where(ordinary, np.cumsum(ordinary), len(merged) + np.cumsum(~ordinary)) - 1
-        return pa.concat_arrays([merged, others]).take(places)
+        places = np.where(ordinary, np.cumsum(ordinary), len(plain) + np.cumsum(~ordinary)) - 1
+        return pa.concat_arrays([*merged, others]).take(places)
 
     def _encode_in_library(self, texts: pa.Array) -> pa.Array:
         # One text at a time, because the batch calls start a thread on every core of the machine.

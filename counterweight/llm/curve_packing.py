@@ -96,7 +96,7 @@ def pack_along_curve(
 def padded_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 4_096) -> DataFrame:
     """``sequence_id``, ``n_tokens`` and ``token_ids`` filled up with ``pad_id``, per sequence."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "token_ids")))
-    ids = F.aggregate(in_order["token_ids"], F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    ids = F.aggregate(in_order["token_ids"], F.lit(b""), lambda left, right: F.concat(left, right))
     padding = F.lit(np.array(pad_id, TOKEN_ID).tobytes())
     return pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),
@@ -111,7 +111,8 @@ def grid_cells(ids: Ragged, directions: np.ndarray, bits: int) -> np.ndarray:
     counts = np.bincount(owners(ids.offsets) << FEATURE_BITS | features, minlength=n_slots)
     # A count weighs as much as it has binary digits. That damps frequent tokens, and keeps all
     # sums whole and so independent of the batch.
-    weights = np.frexp(counts.astype(np.float32))[1].astype(np.float32).reshape(len(ids.lengths), -1)
+    _, digits = np.frexp(counts.astype(np.float32))
+    weights = digits.astype(np.float32).reshape(len(ids.lengths), -1)
     projected = (directions.astype(np.float32) @ weights.T).astype(np.float64)
     length = np.sqrt(np.einsum("ij,ij->i", weights, weights).astype(np.float64))
     squashed = projected / (length + np.abs(projected))

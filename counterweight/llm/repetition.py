@@ -72,7 +72,7 @@ def measure_repetition(
     columns are ignored.
     """
     measures = F.col("measures")
-    fraction = F.coalesce(F.try_divide(measures["repeat_chars"], measures["word_chars"]), F.lit(0.0))
+    fraction = measures["repeat_chars"] / F.greatest(measures["word_chars"], F.lit(1))
     measured = docs.select(F.col(id_col).alias("id"), _measures(text_col, rules).alias("measures"))
     return measured.select(
         F.col("id").alias(id_col),

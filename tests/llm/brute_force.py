@@ -92,7 +92,8 @@ def near_duplicate_components(texts, width, threshold):
         sizes_allow = min(len(a), len(b)) > 0.5 * max(len(a), len(b))
         return sizes_allow and (common := len(a & b)) >= needed * (len(a) + len(b) - common)
 
-    return components(sets, (pair for pair in combinations(sets, 2) if linked(*map(sets.get, pair))))
+    links = [(a, b) for a, b in combinations(sets, 2) if linked(sets[a], sets[b])]
+    return components(sets, links)
 
 
 def without_spread_lines(texts, sites, min_sites):

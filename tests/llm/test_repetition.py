@@ -61,6 +61,7 @@ def test_each_rule_rejects_on_its_own_and_a_value_at_the_limit_passes(spark):
 
 def test_rows_are_judged_alone_whatever_their_ids(spark):
     text = prose(30, seed=0)
-    docs = spark.createDataFrame([(None, text), (1, text), (1, text), (1, None)], SCHEMA).coalesce(1)
+    rows = [(None, text), (1, text), (1, text), (1, None)]
+    docs = spark.createDataFrame(rows, SCHEMA).coalesce(1)
     found = measure_repetition(docs).select("doc_id", "n_repeat_words", "kept").collect()
     assert found == [(None, 0, True), (1, 0, True), (1, 0, True), (1, 0, False)]
