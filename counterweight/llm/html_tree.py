@@ -28,7 +28,9 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 # The tags, roles, and words in a class or id by which a page says that something is no article.
-CHROME_TAGS = frozenset("aside button dialog footer form header menu nav select svg template".split())
+CHROME_TAGS = frozenset(
+    "aside button dialog footer form header menu nav select svg template".split()
+)
 CHROME_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
@@ -54,7 +56,7 @@ class Element:
     """An element, with totals over its subtree once it is closed."""
 
     n_chars = n_link_chars = n_links = fingerprint = 0
-    is_chrome = has_headline = False
+    is_chrome = has_headline = holds_article = False
 
     def __init__(self, tag: str, parent: Element | None):
         self.tag, self.children, self.is_block = tag, [], tag in BLOCKS
@@ -92,7 +94,7 @@ class Page:
         """The text without templates and chrome; only the declared article's, if there is one."""
 
         def dropped(element: Element) -> bool:
-            wraps_page = element.has_headline and self.is_dominant(element)
+            wraps_page = element.holds_article or element.has_headline and self.is_dominant(element)
             return is_template(element) or (element.is_chrome and not wraps_page)
 
         for declares in (lambda element: element.tag == "article", lambda element: element.is_main):
@@ -144,10 +146,13 @@ class Page:
         parent.n_chars += element.n_chars
         parent.n_links += element.n_links
         parent.n_link_chars += element.n_link_chars
-        parent.has_headline |= element.has_headline or element.is_main or element.tag == "h1"
+        parent.has_headline |= element.has_headline or element.tag == "h1"
+        is_the_article = element.is_main or (element.tag == "article" and element.has_headline)
+        parent.holds_article |= element.holds_article or is_the_article
+        element.is_chrome &= not is_the_article
         # Attributes are left out, since a menu marks the current page and links carry sessions.
-        content = [c.strip() if isinstance(c, str) else hex(c.fingerprint) for c in element.children]
-        element.fingerprint = fingerprint("\0".join([element.tag, *filter(None, content)]))
+        parts = [c.strip() if isinstance(c, str) else hex(c.fingerprint) for c in element.children]
+        element.fingerprint = fingerprint("\0".join([element.tag, *filter(None, parts)]))
         if element.is_block:
             self.blocks.append(element)
         return element

@@ -22,18 +22,19 @@ SCHEMA = "page_id long, url string, html string"
         ("<p title='1 > 0'>a</p><ul><li>b<li>c</ul><table><tr><td>d<td>e", "a b c d e"),
         ("<header>h</header><nav>n</nav>a<aside>s</aside>b<form>f</form><footer>f", "a b"),
         ('a<div class="x cookie-notice">n</div><div id=comments>c</div><p hidden>h</p>b', "a b"),
-        ('<div class="shadow header-free">h</div><div class="loading">a</div>', "a"),
+        ('<div class="shadow site-header">h</div><div class="loading">a</div>', "a"),
         ("out<article><header><h1>T</h1></header>a<footer>f</footer></article>out", "T a"),
         ("<main>a<section class=comments><article>c</article></section></main>out", "a"),
         ("<article>a</article>out<article>b</article>", "a b"),
-        ("<form><h1>Title</h1><p>The page is one form.</p><button>Go</button>", None),
+        ("<form><h1>Title</h1><p>All is one form.<button>Go</button>", "Title All is one form."),
+        ("<div class=has-sidebar><article class=tag-ads><h1>T</h1></article><nav>long menu", "T"),
         ("<ul><li><a>Home</a><li><a>News</a></ul><p><a>One</a> <a>two</a></p>", "One two"),
         ("a<script>never closed", "a"),
         ("a</div></b>b<a href='never closed", "a b"),
     ],
 )
 def test_text_of_one_page(markup, text):
-    assert Page(markup).article() == (text or "Title The page is one form.")
+    assert Page(markup).article() == text
 
 
 def test_deep_and_broken_pages_take_linear_time():
