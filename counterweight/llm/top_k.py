@@ -28,7 +28,8 @@ from counterweight.workspace import stage
 ROOT_ENTRIES = 2_048
 PAGE_ENTRIES = 128
 # A subtree and a block of queries are bounded both in rows and in components.
-SUBTREE_ROWS = 8_192
+SUBTREE_ROWS = 32_768
+FEWEST_SUBTREE_ROWS = 4_096
 QUERY_ROWS = 2_048
 MOST_COMPONENTS = 1 << 21
 RESULT_SCHEMA = "query_id long, rank int, id long, score long"
@@ -151,7 +152,9 @@ class InnerProductIndex:
 
 
 def _build(rows: DataFrame, n_rows: int, space: Space) -> tuple[Root, DataFrame]:
-    subtree_rows, capacity = _bounded(SUBTREE_ROWS, space), PAGE_ENTRIES
+    # Every visit copies a query, so subtrees are smaller only to keep all cores busy.
+    per_core = n_rows // rows.sparkSession.sparkContext.defaultParallelism
+    subtree_rows = _bounded(min(SUBTREE_ROWS, max(FEWEST_SUBTREE_ROWS, per_core)), space)
     n_pivots = min(math.ceil(2 * n_rows / subtree_rows), ROOT_ENTRIES)
     sample = bounded_sample(rows, "id", F.col("vector"), n_pivots).toArrow()["value"]
     pivots = _matrix(sample, space) if len(sample) else np.zeros((1, space.width), np.int64)
@@ -166,7 +169,7 @@ def _build(rows: DataFrame, n_rows: int, space: Space) -> tuple[Root, DataFrame]
     def load(members: pa.Table) -> pa.Table:
         members = members.sort_by("id")
         ids, vectors = members["id"].to_numpy(), _matrix(members["vector"], space)
-        pages = mtree.bulk_load(ids, vectors, space, capacity)
+        pages = mtree.bulk_load(ids, vectors, space, PAGE_ENTRIES)
         flat = [page._replace(vectors=page.vectors.ravel()) for page in pages]
         place = {"subtree": [members["subtree"][0]] * len(pages), "page": range(len(pages))}
         return pa.table(place | dict(zip(Page._fields, zip(*flat, strict=True), strict=True)))
