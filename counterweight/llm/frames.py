@@ -40,10 +40,17 @@ class Lookup:
         size = F.count("*") if entries is None else F.sum(entries)
         self.size = self.frame.agg(size).first()[0] or 0
 
-    def onto(self, facts: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join ``facts`` to it: by broadcast if it proved small, or else with hot keys salted."""
+    def onto(
+        self, facts: DataFrame, spread_by: Sequence[str] = (), how: str = "inner"
+    ) -> DataFrame:
+        """Join ``facts`` to it: by broadcast if it proved small, and else in a shuffle.
+
+        Where many facts may share a key, ``spread_by`` names the columns by which to salt it.
+        """
         if self.size <= BROADCAST_ENTRIES:
             return facts.join(F.broadcast(self.frame), self.keys, how)
+        if not spread_by:
+            return facts.join(self.frame, self.keys, how)
         return lookup(facts, self.frame, self.keys, spread_by, how)
 
 

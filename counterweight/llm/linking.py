@@ -25,9 +25,10 @@ from counterweight.operators.skew import lookup
 from counterweight.workspace import stage
 
 # Small blocks make the first pass cheap. In the second, each block is sent to many tiles, so there
-# they are large.
+# they are as large as they can be while a group still has a tile for every task.
 BLOCK_ROWS = 64
-WIDE_BLOCK_ROWS = 4_096
+FEWEST_WIDE_ROWS = 256
+MOST_WIDE_ROWS = 4_096
 BLOCK_BYTES = 8 << 20
 TILE = ("group", "probe_block", "block")
 
@@ -82,16 +83,18 @@ def spanning_links(
     components: Sequence[int], payloads: Sequence[bytes], n_probes: int, comparer: Comparer
 ) -> set[tuple[int, int]]:
     """Links that join the ``components`` of a tile as its first ``n_probes`` members' pairs do."""
-    similar, labels = comparer(payloads), np.array(components)
+    similar, names = comparer(payloads), np.sort(components)
+    labels = names.searchsorted(components)
     for probe in range(n_probes):
         apart = np.flatnonzero(labels != labels[probe])
         if not len(apart):
             break
         others = apart[apart > probe]
         if len(others) and len(hits := others[similar(probe, others)]):
-            joined = np.append(labels[hits], labels[probe])
-            labels[(labels[:, None] == joined).any(axis=1)] = joined.min()
-    return {(old, new) for old, new in zip(components, labels.tolist(), strict=True) if old != new}
+            joined = np.zeros(len(names), bool)
+            joined[labels[hits]] = joined[labels[probe]] = True
+            labels[joined[labels]] = joined.argmax()
+    return {(old, new) for old, new in zip(components, names[labels].tolist()) if old != new}
 
 
 def _remaining_tiles(members: DataFrame, payloads: DataFrame, known: Lookup) -> DataFrame | None:
@@ -100,15 +103,19 @@ def _remaining_tiles(members: DataFrame, payloads: DataFrame, known: Lookup) ->
         "group", "node", "n_bytes", "coalesce(component, node) AS component"
     )
     largest, sizes = F.struct("n", "component"), ("n", "n_bytes")
-    outside = (F.sum(size) - F.max_by(size, largest) for size in sizes)
+    whole = [F.sum(size) for size in sizes]
+    outside = [F.sum(size) - F.max_by(size, largest) for size in sizes]
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side = F.greatest(F.sqrt(whole[0] / tasks * outside[0]), F.lit(FEWEST_WIDE_ROWS))
+    side = F.least(side, F.lit(MOST_WIDE_ROWS))
     divided = Lookup(
         labelled.groupBy("group", "component")
         .agg(F.count("*").alias("n"), F.sum("n_bytes").alias("n_bytes"))
         .groupBy("group")
         .agg(
             F.max_by("component", largest).alias("core"),
-            _blocks(*map(F.sum, sizes), WIDE_BLOCK_ROWS).alias("blocks"),
-            _blocks(*outside, WIDE_BLOCK_ROWS).alias("probe_blocks"),
+            _blocks(*whole, side).alias("blocks"),
+            _blocks(*outside, side).alias("probe_blocks"),
         )
         .where("probe_blocks > 0"),
         ["group"],
@@ -131,7 +138,7 @@ def _remaining_tiles(members: DataFrame, payloads: DataFrame, known: Lookup) ->
     return probes.unionByName(targets)
 
 
-def _blocks(n: Column, n_bytes: Column, block_rows: int) -> Column:
+def _blocks(n: Column, n_bytes: Column, block_rows: Column | int) -> Column:
     return F.least(n, F.greatest(F.ceil(n / block_rows), F.ceil(n_bytes / BLOCK_BYTES)))
 
 

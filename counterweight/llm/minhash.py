@@ -78,7 +78,7 @@ class MinHash:
         """The text's whole set, as sorted hashes in a binary value."""
 
         def shingles(texts: pa.Array) -> pa.Array:
-            return pa.array([hashes.astype(SHINGLE).tobytes() for hashes in self.shingle_sets(texts)])
+            return pa.array([own.astype(SHINGLE).tobytes() for own in self.shingle_sets(texts)])
 
         return in_batches(shingles, "binary")(text)
 

@@ -54,10 +54,10 @@ def drop_near_duplicates(
         ["key"],
     )
     rows = keyed_rows(docs, id_col, text_col)
-    kept = affected.onto(rows, ["key"], "left_anti")
+    kept = affected.onto(rows, how="left_anti")
     repeated = Lookup(affected.frame.where("kept"), ["key"])
     if repeated.size:
-        kept = kept.union(repeated.onto(rows, ["key"], "left_semi").dropDuplicates(["key"]))
+        kept = kept.union(repeated.onto(rows, how="left_semi").dropDuplicates(["key"]))
     return kept.select("row.*")
 
 
@@ -81,7 +81,7 @@ def _verdicts(docs: DataFrame, minhash: MinHash, id_col: str, text_col: str) ->
     components = _confirmed(_families(nodes, minhash), nodes, texts, minhash)
 
     grouped = stage(
-        components.onto(nodes.select("node", "digest", "first", "copies"), ["node"], "left")
+        components.onto(nodes.select("node", "digest", "first", "copies"), how="left")
         .where("component IS NOT NULL OR copies > 1")
         .select("digest", "first", F.coalesce("component", "node").alias("component")),
         "grouped-sets",
@@ -112,9 +112,9 @@ def _families(nodes: DataFrame, minhash: MinHash) -> Lookup:
 
 def _confirmed(families: Lookup, nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> Lookup:
     sized = nodes.selectExpr("node", "first.key", f"n_shingles * {SHINGLE.itemsize} AS n_bytes")
-    members = Lookup(families.onto(sized, ["node"]), ["key"])
+    members = Lookup(families.onto(sized), ["key"])
     sets = stage(
-        members.onto(texts, ["key"])
+        members.onto(texts)
         .select("node", "text")
         .dropDuplicates(["node"])
         .select("node", minhash.shingles(text_of("text")).alias("payload")),

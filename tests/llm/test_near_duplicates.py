@@ -22,9 +22,9 @@ def test_stars_find_chains_hubs_and_pairs(spark):
 
 
 def test_large_groups_around_the_threshold_lose_no_link(spark, monkeypatch):
-    """Blocks are so small that every bucket and family is cut, and many members miss the anchors."""
+    """Blocks are so small that buckets and families are cut, and many members miss the anchors."""
     monkeypatch.setattr(linking, "BLOCK_ROWS", 8)
-    monkeypatch.setattr(linking, "WIDE_BLOCK_ROWS", 20)
+    monkeypatch.setattr(linking, "MOST_WIDE_ROWS", 20)
     base, drifting = prose(200, seed=1), [prose(200, seed=2)]
     for step in range(30):
         drifting.append(edited(drifting[-1], 4, seed=step))
@@ -59,8 +59,8 @@ def test_a_tile_returns_a_forest_and_compares_near_copies_once():
 
 def test_signatures_estimate_the_similarity(spark):
     texts = [text for n in range(60) for text in (prose(300, n), edited(prose(300, n), 8, n))]
-    minhash = MinHash()
-    sketched = spark.createDataFrame(zip(texts), "text string").select(minhash.sketch(F.col("text")))
+    docs = spark.createDataFrame(zip(texts), "text string")
+    sketched = docs.select(MinHash().sketch(F.col("text")))
     minima = np.array([list(row[0].signature) for row in sketched.collect()])
     sets = [brute_force.shingles(text, 5) for text in texts]
     exact = [len(a & b) / len(a | b) for a, b in zip(sets[::2], sets[1::2])]
