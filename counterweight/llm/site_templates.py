@@ -31,7 +31,8 @@ class TemplateRules:
     """
 
     min_pages: int = 3
-    min_share: float = 0.1
+    # Low enough for the menu of one section of a site, or one of the adverts that it rotates.
+    min_share: float = 0.01
     # The bar is higher for what may be prose that several articles quote: paragraphs and the
     # like, anything in a declared article, and whatever holds most of a page's text.
     min_prose_pages: int = 6
@@ -119,17 +120,18 @@ def _outline(markups: pa.Array) -> pa.Array:
 
 def _extract(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for columns in batches:
-        batch = pa.record_batch(list(columns), ["html", "recurring", "site_wide"])
-        for part in byte_batches(batch["html"]):
-            texts, counts = zip(*(_main_text(*row) for row in rows_of([batch[part]])), strict=True)
+        for part in byte_batches(columns[0]):
+            texts, counts = zip(*map(_main_text, *(column[part] for column in columns)))
             yield struct_of(text=pa.array(texts), n_templates=pa.array(counts))
 
 
-def _main_text(
-    markup: str, recurring: list[int] | None, site_wide: list[int] | None
-) -> tuple[str, int]:
-    page, deleted = Page(markup), set()
-    recurring, site_wide = set(recurring or ()), set(site_wide or ())
+def _as_set(hashes: pa.ListScalar) -> set[int]:
+    return set(hashes.values.to_numpy().tolist()) if hashes.is_valid else set()
+
+
+def _main_text(markup: pa.StringScalar, *templates: pa.ListScalar) -> tuple[str, int]:
+    page, deleted = Page(markup.as_py()), set()
+    recurring, site_wide = map(_as_set, templates)
 
     def is_template(element: Element) -> bool:
         if element.fingerprint in recurring:

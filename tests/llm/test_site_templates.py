@@ -77,3 +77,14 @@ def test_subtrees_go_where_they_recur_on_their_host(spark, request, shuffled):
     found = extract_main_text(spark.createDataFrame([row for row, *_ in cases], SCHEMA))
     expected = [(*row[:2], text, len(text), deleted) for row, text, deleted in cases]
     assert Counter(map(tuple, found.collect())) == Counter(expected)
+
+
+def test_rotating_adverts_go_while_a_paragraph_as_frequent_stays(spark):
+    def page(key):
+        advert, quote = prose(6, seed=1_000 + key % 20), prose(6, seed=2_000 + key % 20)
+        markup = f"<div>{advert}</div><div><p>{prose(40, key)}<p>{quote}</div>"
+        return (key, "https://a.example/", markup), f"{prose(40, key)} {quote}"
+
+    rows, texts = zip(*map(page, range(60)))
+    found = extract_main_text(spark.createDataFrame(rows, SCHEMA)).select("page_id", "text")
+    assert sorted(found.collect()) == list(enumerate(texts))
