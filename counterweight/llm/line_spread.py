@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from counterweight.functions.columns import computed_once
 from counterweight.llm.arrays import owners
 from counterweight.llm.frames import Lookup, keyed_rows
 from counterweight.operators.skew import lookup
@@ -66,7 +67,7 @@ def remove_spread_lines(
         .withField(text_col, F.when(F.size(places) == 0, text).otherwise(_without(text, places)))
         .withField("n_removed_lines", F.size(places).cast("long"))
     )
-    return rows.select(cleaned.alias("row")).select("row.*")
+    return rows.select(computed_once(cleaned).alias("row")).select("row.*")
 
 
 def drop_boilerplate(
@@ -146,8 +147,7 @@ def _places_by_join(rows: DataFrame, lines: Column, spread: DataFrame) -> DataFr
     placed = stage(placed.where("line IS NOT NULL"), "placed-lines")
     hits = lookup(placed, spread, ["line"], ["key", "place"], "left_semi")
     places = hits.groupBy("key").agg(F.collect_set("place").alias("places"))
-    joined = lookup(rows, places, ["key"], ["row"], "left")
-    return joined.withColumn("places", F.coalesce("places", F.array()))
+    return rows.join(places, "key", "left").withColumn("places", F.coalesce("places", F.array()))
 
 
 def _without(text: Column, places: Column) -> Column:
