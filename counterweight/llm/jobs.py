@@ -72,7 +72,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every document in bytes and tokens, and whether it exceeds the context."""
-    counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(PIECE_TOKENIZER))
+    documents = read_table(spark, data_dir, "documents")
+    counted = count_tokens(documents, tokenizer_path(PIECE_TOKENIZER))
     over_limit = F.col("n_tokens") > CONTEXT_TOKENS
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
 
@@ -96,16 +97,22 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the pieces of all documents lie in the training sequences."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    return training_pieces(read_table(spark, data_dir, "documents")).drop("token_ids")
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """The pieces of ``documents`` in sequences of ``CONTEXT_TOKENS``, each with its checksum."""
+def training_pieces(documents: DataFrame) -> DataFrame:
+    """The pieces of ``documents`` in sequences of ``CONTEXT_TOKENS``, with ids and checksum."""
     tokenizer = tokenizer_path(WORD_TOKENIZER)
-    pieces = pack_along_curve(documents, tokenizer, PACKED_END_ID, CONTEXT_TOKENS)
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key"
+    return pack_along_curve(documents, tokenizer, PACKED_END_ID, CONTEXT_TOKENS).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("token_ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "curve_key",
+        "token_ids",
     )
 
 

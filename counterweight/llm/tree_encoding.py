@@ -73,7 +73,8 @@ def tree_encode(
 
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
-    whole = texts.where(~is_long).select("id", in_batches(encode_whole, results)("text").alias("out"))
+    encoded = in_batches(encode_whole, results)("text")
+    whole = texts.where(~is_long).select("id", encoded.alias("out"))
     joined = (
         _leaves(texts.where(is_long), leaf_chars)
         .withColumn("ids", in_batches(encode_leaves, "binary")("text"))

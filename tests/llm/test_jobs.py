@@ -3,16 +3,47 @@
 import html
 import re
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 from zlib import crc32
 
 import duckdb
 import pytest
 
-from counterweight.llm import jobs, jobs_sql
+from counterweight import cli
+from counterweight.llm import jobs, jobs_sql, read_warc
+from counterweight.workspace import checkpoint
 from tests.llm import brute_force
 from tests.llm.brute_force import PIECE_BPE, WORD_BPE, library, packed, token_ids
 
+JOBS = cli.jobs_in(jobs)
+
+
+@pytest.fixture(scope="module")
+def runs(spark, data_dir, odd_corpus, empty_corpus):
+    """Every job on every corpus, several at a time."""
+
+    def run(job, folder):
+        return checkpoint(job(spark, folder))
+
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (job, folder): pool.submit(run, job, folder)
+            for job in JOBS.values()
+            for folder in (data_dir, odd_corpus, empty_corpus)
+        }
+
+
+@pytest.fixture
+def result_of(runs, corpus):
+    return lambda job: runs[job, corpus].result()
+
+
+def test_a_job_runs_by_name_and_keeps_its_files(spark, odd_corpus, tmp_path):
+    cli.run_one_of(JOBS, ["archived_pages", odd_corpus, str(tmp_path)])
+    n_records = read_warc(spark, str(tmp_path / "stored")).count()
+    assert len(JOBS) == 10 and spark.read.parquet(str(tmp_path / "result")).count() == n_records > 0
+
 
 @pytest.mark.parametrize(
     "job, sql",
@@ -23,36 +54,36 @@ from tests.llm.brute_force import PIECE_BPE, WORD_BPE, library, packed, token_id
     ],
     ids=["top_matches", "archive", "boilerplate"],
 )
-def test_job_equals_its_sql(spark, corpus, job, sql):
+def test_job_equals_its_sql(result_of, corpus, job, sql):
     with duckdb.connect() as database:
         for name in ("documents", "pages", "embeddings"):
             database.read_parquet(f"{corpus}/{name}.parquet").create_view(name)
-        expected, result = database.sql(sql), job(spark, corpus)
+        expected, result = database.sql(sql), result_of(job)
         assert result.columns == expected.columns
         assert Counter(map(tuple, result.collect())) == Counter(expected.fetchall())
 
 
-def test_main_texts_are_the_articles(spark, corpus, column_of):
+def test_main_texts_are_the_articles(result_of, column_of):
     urls, expected = column_of("pages", "url"), []
     for page_id, markup in column_of("pages", "html").items():
         article = "".join(re.findall("<article>(.*)</article>", markup or "", re.DOTALL))
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page_id, urls[page_id], text, len(text)))
-    result = jobs.page_main_texts(spark, corpus).select("page_id", "url", "text", "n_chars")
+    result = result_of(jobs.page_main_texts).select("page_id", "url", "text", "n_chars")
     assert sorted(result.collect()) == sorted(expected)
 
 
-def test_stored_ids_are_those_of_the_library_in_order(spark, corpus, column_of):
+def test_stored_ids_are_those_of_the_library_in_order(result_of, column_of):
     expected, start = [], 0
     for doc_id, text in sorted(column_of("documents", "text").items()):
         ids = [*token_ids(text), 1]
         expected.append((doc_id, start, len(ids), crc32(packed(ids))))
         start += len(ids)
-    assert sorted(jobs.stored_token_ids(spark, corpus).collect()) == expected
+    assert sorted(result_of(jobs.stored_token_ids).collect()) == expected
 
 
-def test_repetition_report_equals_counting_windows(spark, corpus, column_of):
-    texts, rows = column_of("documents", "text"), jobs.repetition_report(spark, corpus).collect()
+def test_repetition_report_equals_counting_windows(result_of, column_of):
+    texts, rows = column_of("documents", "text"), result_of(jobs.repetition_report).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     for row in rows:
         expected = brute_force.repetition(texts[row.doc_id])
@@ -61,36 +92,37 @@ def test_repetition_report_equals_counting_windows(spark, corpus, column_of):
         assert row.kept or row.base_failed or row.n_repeat_words
 
 
-def test_round_trip_equals_the_library(spark, corpus, column_of):
+def test_round_trip_equals_the_library(result_of, column_of):
     expected = []
     for doc_id, text in column_of("documents", "text").items():
         ids = token_ids(text)
         back = library(WORD_BPE).decode(ids, skip_special_tokens=False).encode()
-        expected.append((doc_id, len(ids), sha256(packed(ids)).hexdigest(), sha256(back).hexdigest()))
-    assert sorted(jobs.encoding_round_trip(spark, corpus).collect()) == sorted(expected)
+        digests = sha256(packed(ids)).hexdigest(), sha256(back).hexdigest()
+        expected.append((doc_id, len(ids), *digests))
+    assert sorted(result_of(jobs.encoding_round_trip).collect()) == sorted(expected)
 
 
-def test_groups_equal_those_of_all_pairs(spark, corpus, column_of):
+def test_groups_equal_those_of_all_pairs(result_of, column_of):
     texts = column_of("documents", "text")
     expected = [
         (doc_id, len(brute_force.shingles(texts[doc_id], 3)), first, doc_id == first)
         for doc_id, first in brute_force.near_duplicate_components(texts, 3, "0.85").items()
     ]
-    assert sorted(jobs.near_duplicate_groups(spark, corpus).collect()) == sorted(expected)
+    assert sorted(result_of(jobs.near_duplicate_groups).collect()) == sorted(expected)
 
 
-def test_token_counts_equal_the_library(spark, corpus, column_of):
+def test_token_counts_equal_the_library(result_of, column_of):
     expected = []
     for doc_id, text in column_of("documents", "text").items():
         n_tokens = len(token_ids(text, PIECE_BPE))
         expected.append((doc_id, len((text or "").encode()), n_tokens, n_tokens > 4096))
-    assert sorted(jobs.document_token_counts(spark, corpus).collect()) == sorted(expected)
+    assert sorted(result_of(jobs.document_token_counts).collect()) == sorted(expected)
 
 
-def test_pieces_hold_every_id_once_and_fill_the_sequences(spark, corpus, column_of):
+def test_pieces_hold_every_id_once_and_fill_the_sequences(result_of, column_of):
     ids = {doc_id: [*token_ids(text), 2] for doc_id, text in column_of("documents", "text").items()}
     placed, position = dict.fromkeys(ids, 0), 0
-    pieces = jobs.packed_documents(spark, corpus).collect()
+    pieces = result_of(jobs.packed_documents).collect()
     for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
         assert (piece.sequence_id, piece.offset) == divmod(position, 4096)
         assert 0 < piece.length <= 4096 - piece.offset
