@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterweight.llm import drop_boilerplate, drop_near_duplicates, drop_repetitive
-from counterweight.llm.jobs import packing_plan
+from counterweight.llm.jobs import training_pieces
 from counterweight.sources.tables import read_table
 from counterweight.workspace import stage
 
@@ -42,7 +42,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row in sequences of 4,096 tokens; a null or empty text is just its end token."""
-    return packing_plan(docs)
+    return training_pieces(docs)
 
 
 STAGES = [
