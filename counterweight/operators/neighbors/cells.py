@@ -23,6 +23,8 @@ from counterweight.workspace import checkpoint
 
 CELL = "_cell"
 MARGIN = "_margin"
+# The leaf of a row whose cell has no tree. Such a cell keeps its number, by which it may be stored.
+UNCUT = -1
 
 SAMPLED_ROWS_PER_LEAF = 200
 # A tree's sample is at most this many cells large, which limits its number of leaves.
@@ -120,7 +122,7 @@ def _lot() -> Column:
 
 
 def _in_leaf_cells(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(CELL, F.xxhash64(CELL, "_leaf"))
+    return rows.withColumn(CELL, F.expr(f"if(_leaf = {UNCUT}, {CELL}, xxhash64({CELL}, _leaf))"))
 
 
 def _unpack(trees: pa.Table) -> Trees:
@@ -130,7 +132,7 @@ def _unpack(trees: pa.Table) -> Trees:
 
 
 def _start(rows: pa.Table, trees: Trees) -> tuple[np.ndarray, Descent | None]:
-    """Which rows lie in a cell that has a tree, and their descent. The others stay in leaf 0."""
+    """Which rows lie in a cell that has a tree, and their descent."""
     cut_cells, *forest = trees
     cells = rows[CELL].to_numpy()
     is_cut = np.isin(cells, cut_cells)
@@ -143,7 +145,7 @@ def _start(rows: pa.Table, trees: Trees) -> tuple[np.ndarray, Descent | None]:
 
 def _find_homes(rows: pa.Table, trees: Trees) -> pa.Table:
     is_cut, descent = _start(rows, trees)
-    leaves, gaps = np.zeros(rows.num_rows, dtype=np.int32), np.full(rows.num_rows, np.inf)
+    leaves, gaps = np.full(rows.num_rows, UNCUT, np.int32), np.full(rows.num_rows, np.inf)
     if descent:
         leaves[is_cut], gaps[is_cut] = descent.home()
     return rows.append_column("_leaf", pa.array(leaves)).append_column("_gap", pa.array(gaps))
@@ -152,7 +154,7 @@ def _find_homes(rows: pa.Table, trees: Trees) -> pa.Table:
 def _find_reach(rows: pa.Table, trees: Trees) -> pa.Table:
     is_cut, descent = _start(rows, trees)
     owners = np.flatnonzero(~is_cut)
-    leaves = np.zeros(len(owners), dtype=np.int32)
+    leaves = np.full(len(owners), UNCUT, np.int32)
     if descent:
         visitors, found = descent.reach(rows["_reach"].to_numpy()[is_cut])
         owners = np.concatenate([owners, np.flatnonzero(is_cut)[visitors]])

@@ -345,7 +345,7 @@ def test_levelling_equals_dealing_rows_one_by_one(batches):
 def test_stored_cells_stay_exact_and_a_small_batch_leaves_distant_ones_unread(
     feeds, tiny_cells, parts_read, monkeypatch
 ):
-    """The batches cut the first cell, cut one of its parts, and then cut all points afresh."""
+    """Under these limits the batches cut cells, compact them, and cut all points afresh."""
     monkeypatch.setattr(cell_store, "MOST_LEVELS", 2)
     monkeypatch.setattr(parted_log, "MOST_PIECES", 2)
     for first_id, count in ((0, 3), (100, 42), (150, 30), (180, 60)):
@@ -372,6 +372,22 @@ def test_stored_cells_find_the_lowest_ids_in_a_clump_that_spans_them(spark, tiny
     assert {row.id: row.neighbors for row in found} == brute_force.nearest(points, 3)
 
 
+def test_cutting_one_stored_cell_leaves_the_others_in_place_and_in_reach(
+    spark, tiny_cells, tmp_path
+):
+    schema, points, ledgers = "id long, features array<double>", {}, []
+    store = cell_store.CellStore(spark, str(tmp_path), schema, width=1)
+    for batch_no, keys in enumerate([range(0, 500, 10), range(500, 535), [5, 255]]):
+        batch = {key: [float(key)] for key in keys}
+        store.write(spark.createDataFrame(batch.items(), schema), batch_no)
+        points |= batch
+        ledgers.append(store.log.parts().keys())
+    assert len(ledgers[0] - ledgers[1]) == 1 < len(ledgers[0]) and ledgers[1] == ledgers[2]
+    reopened = cell_store.CellStore(spark, str(tmp_path), schema, width=1)
+    found = reopened.search(spark.createDataFrame(points.items(), schema), 3, before=3).collect()
+    assert {row.id: row.neighbors for row in found} == brute_force.nearest(points, 3)
+
+
 def test_a_log_is_compacted_and_can_be_replayed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(parted_log, "MOST_PIECES", 3)
     log = PartedLog(spark, str(tmp_path), "key long, value long", keys=["key"])
