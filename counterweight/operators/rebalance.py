@@ -57,6 +57,8 @@ class Rebalanced:
     def figures(self, n_unusable: int | None = None) -> dict[str, object]:
         """The run's counts. Pass ``n_unusable`` if :meth:`unusable` has been counted already."""
         synthesis = self.synthesis
+        if synthesis:
+            n_unusable = self.balance.n_minority - synthesis.n_points
         return {
             **asdict(self.balance),
             "n_unusable": self.unusable().count() if n_unusable is None else n_unusable,
