@@ -17,6 +17,8 @@ import numpy as np
 NO_SCORE, NO_ID = np.iinfo(np.int64).min + 1, np.iinfo(np.int64).max
 # Added to every search radius, relative to the size of the space, to outweigh any rounding.
 SLACK = 1e-5
+# Above this share of a page's pairs, one matrix product is cheaper than picking them out.
+DENSE_SHARE = 0.125
 
 
 class Space(NamedTuple):
@@ -141,19 +143,28 @@ class BestFirstSearch:
         # By the triangle inequality, two stored distances bound the one that is not yet computed.
         at_least = np.abs(self.to_route[readers, number, None] - page.parent_distances) - page.radii
         needed = at_least <= radii[readers, None]
-        readers, entries = readers[needed.any(axis=1)], np.flatnonzero(needed.any(axis=0))
-        scores = (self.queries[readers] @ page.vectors[entries].T).astype(np.int64)
-        refs = page.refs[entries]
-        self.n_products += scores.size
-        if not page.is_leaf:
-            distances = self.space.query_distances(self.squares[readers, None], scores)
-            self.to_route[np.ix_(readers, refs)] = distances
-            self.queued[np.ix_(readers, refs)] = distances - page.radii[entries]
-            return self.found[:, :0]
-        row, column = np.nonzero(scores >= self.bar_scores[readers, None])
-        query, score, ref = readers[row], scores[row, column], refs[column]
-        beats = (score > self.bar_scores[query]) | (ref <= self.bar_ids[query])
-        return np.stack([query, score, ref])[:, beats & (ref != self.query_ids[query])]
+        readers, needed = readers[needed.any(axis=1)], needed[needed.any(axis=1)]
+        scores = self._scores(self.queries[readers], page.vectors, needed)
+        if page.is_leaf:
+            needed &= scores >= self.bar_scores[readers, None]
+        row, entry = np.nonzero(needed)
+        query, score, ref = readers[row], scores[row, entry], page.refs[entry]
+        if page.is_leaf:
+            beats = (score > self.bar_scores[query]) | (ref <= self.bar_ids[query])
+            return np.stack([query, score, ref])[:, beats & (ref != self.query_ids[query])]
+        self.to_route[query, ref] = self.space.query_distances(self.squares[query], score)
+        self.queued[query, ref] = self.to_route[query, ref] - page.radii[entry]
+        return self.found[:, :0]
+
+    def _scores(self, queries: np.ndarray, vectors: np.ndarray, needed: np.ndarray) -> np.ndarray:
+        """The inner products, of which at least the ``needed`` ones are filled in."""
+        if np.count_nonzero(needed) > DENSE_SHARE * needed.size:
+            self.n_products += needed.size
+            return (queries @ vectors.T).astype(np.int64)
+        scores, (row, entry) = np.zeros(needed.shape, np.int64), np.nonzero(needed)
+        scores[row, entry] = np.einsum("ij,ij->i", queries[row], vectors[entry])
+        self.n_products += len(row)
+        return scores
 
     def _keep_best(self, candidates: list[np.ndarray]) -> None:
         found = np.hstack([self.found, *candidates])
