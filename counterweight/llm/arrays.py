@@ -10,10 +10,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 3 << 20
+# What Spark sends to a worker at a time, which both of them hold more than once.
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 << 20
 # What a row costs besides its text, so that a batch of empty texts is bounded too.
 ROW_BYTES = 256
 # Columns named ``token_ids`` are binary, and hold little-endian unsigned 32-bit integers.
@@ -85,12 +87,20 @@ def byte_batches(values: pa.Array, limit: int = BATCH_BYTES) -> list[slice]:
 def in_batches(
     function: Callable[[pa.Array], pa.Array], return_type: str, limit: int = BATCH_BYTES
 ) -> Callable[[Column | str], Column]:
-    """An Arrow UDF over a column without nulls that gives ``function`` one byte batch at a time."""
+    """An Arrow UDF over a column without nulls that gives ``function`` one byte batch at a time.
+
+    A session that leaves ``TRANSFER_SETTING`` at Spark's large default gets ``TRANSFER_BYTES``.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(TRANSFER_SETTING, None) is None:
+        settings.set(TRANSFER_SETTING, TRANSFER_BYTES)
 
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             for part in byte_batches(column, limit):
                 yield function(column[part])
+        # The worker lives on, and its next task may need the memory for something else than Arrow.
+        pa.default_memory_pool().release_unused()
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, return_type)
