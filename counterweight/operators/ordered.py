@@ -11,8 +11,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from counterweight.functions.columns import computed_once
 from counterweight.operators.skew import task_count
 from counterweight.workspace import checkpoint
 
@@ -65,12 +65,10 @@ def _scan(
     aggregate: Callable[[str], Column],
 ) -> DataFrame:
     """Add each aggregate ``_inside`` the row's range so far, ``_before`` it and in ``_total``."""
-    places = (F.col(each) if isinstance(each, str) else each for each in order)
-    place = F.struct(*(each.alias(f"_{at}") for at, each in enumerate(places)))
     rows = checkpoint(frame.withColumn("_group", F.struct(*by) if by else F.lit(0)))
-    key = F.struct("_group", place.alias("_place"))
-    bounds, n_ranges = _range_bounds(rows.select(key.alias("key")))
-    ranged = rows.withColumn("_range", _bounds_up_to(key, bounds, n_ranges - 1))
+    count, ranged = rows.count(), rows.withColumn("_range", F.lit(0))
+    n_ranges = task_count(rows.sparkSession, count, FEWEST_ROWS_PER_RANGE, MOST_ROWS_PER_RANGE)
+    n_ranges = min(n_ranges, MOST_RANGES)
 
     whole_range = Window.partitionBy("_group", "_range").orderBy(*order)
     so_far = whole_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -80,6 +78,11 @@ def _scan(
     if n_ranges == 1:
         return ranged.withColumns(inside | totals | {f"{n}_before": F.lit(None) for n in names})
 
+    places = (F.col(each) if isinstance(each, str) else each for each in order)
+    key = F.struct("_group", *(each.alias(f"_{at}") for at, each in enumerate(places)))
+    ranged = ranged.withColumn("_key", key)
+    bounds = _range_bounds(ranged, count, n_ranges)
+    ranged = _in_ranges(ranged, bounds, n_ranges).drop("_key")
     # Only a group that a bound cuts through has anything to carry: at most two in each range.
     beside = (F.get(bounds, F.col("_range") + side)["_group"] for side in (-1, 0))
     group = Window.partitionBy("_group")
@@ -103,34 +106,20 @@ def _scan(
     )
 
 
-def _range_bounds(keys: DataFrame) -> tuple[Column, int]:
-    """A constant array of sorted values of ``key`` from a bounded sample, and its length plus 1."""
-    kind, count = ArrayType(keys.schema["key"].dataType), keys.count()
-    wanted = task_count(keys.sparkSession, count, FEWEST_ROWS_PER_RANGE, MOST_ROWS_PER_RANGE)
-    text, n_bounds = "[]", 0
-    if wanted > 1:
-        wanted = min(wanted, MOST_RANGES)
-        text, n_bounds = (
-            keys.sample(fraction=min(1.0, wanted * SAMPLED_ROWS_PER_RANGE / count), seed=0)
-            .selectExpr("sort_array(collect_list(key)) AS keys")
-            .selectExpr(
-                f"array_compact(transform(sequence(1L, {wanted - 1}),"
-                f" at -> get(keys, int(at * size(keys) div {wanted})))) AS bounds"
-            )
-            .selectExpr("to_json(bounds)", "size(bounds)")
-            .first()
-        )
-    # Any bounds will do as long as they are sorted, which JSON's rounding of times might undo.
-    return F.sort_array(F.from_json(F.lit(text), kind)), n_bounds + 1
-
-
-def _bounds_up_to(key: Column, bounds: Column, n_bounds: int) -> Column:
-    """How many of the sorted ``bounds`` are at most ``key``, by binary search."""
-    if not n_bounds:
-        return F.lit(0)
+def _range_bounds(rows: DataFrame, count: int, n_ranges: int) -> Column:
+    """The sorted values of ``_key`` at which a range begins, drawn once from a bounded sample."""
+    spaced = f"at -> get(keys, int(at * size(keys) div {n_ranges}))"
+    return checkpoint(
+        rows.sample(fraction=min(1.0, n_ranges * SAMPLED_ROWS_PER_RANGE / count), seed=0)
+        .selectExpr("sort_array(collect_list(_key)) AS keys")
+        .selectExpr(f"transform(sequence(1L, {n_ranges - 1}), {spaced}) AS bounds")
+    ).scalar()
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, passed + step - 1) <= key, passed + step).otherwise(passed)
 
-    steps = [1 << bit for bit in reversed(range(n_bounds.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+def _in_ranges(rows: DataFrame, bounds: Column, n_ranges: int) -> DataFrame:
+    """Raise ``_range`` to the number of ``bounds`` that are at most ``_key``, by binary search."""
+    passed = F.col("_range")
+    for bit in reversed(range((n_ranges - 1).bit_length())):
+        is_beyond = F.get(bounds, passed + (2**bit - 1)) <= F.col("_key")
+        rows = rows.withColumn("_range", passed + F.when(is_beyond, 2**bit).otherwise(0))
+    return rows.withColumn("_range", computed_once(passed))
