@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counterweight.llm.arrays import byte_batches, in_batches, rows_of, struct_of
+from counterweight.llm.arrays import byte_batches, in_batches, struct_of
 from counterweight.llm.frames import Lookup, text_of
 from counterweight.llm.html_tree import RUNNING_TEXT, Element, Page, fingerprint
 from counterweight.workspace import stage
