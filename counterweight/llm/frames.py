@@ -6,11 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from counterweight.operators.skew import lookup
 from counterweight.workspace import stage
 
 BROADCAST_ENTRIES = 200_000
+BROADCAST_BYTES = 16 << 20
+# What a value takes in a row, besides any content of varying length.
+SLOT_BYTES = 8
 DRAWS = 1 << 52
 
 
@@ -32,13 +36,15 @@ def keyed_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 class Lookup:
     """A table with unique ``keys`` that is computed once and measured before it is joined.
 
-    Its size is its number of rows, or the sum of ``entries`` where rows hold lists.
+    ``size`` is its number of rows. It ``is_small`` only if it has few bytes as well, because URLs,
+    ids and lists may have any length.
     """
 
-    def __init__(self, frame: DataFrame, keys: Sequence[str], entries: Column | None = None):
+    def __init__(self, frame: DataFrame, keys: Sequence[str]):
         self.frame, self.keys = stage(frame, "lookup"), list(keys)
-        size = F.count("*") if entries is None else F.sum(entries)
-        self.size = self.frame.agg(size).first()[0] or 0
+        row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in frame.schema)
+        self.size, n_bytes = self.frame.agg(F.count("*"), F.sum(row_bytes)).first()
+        self.is_small = self.size <= BROADCAST_ENTRIES and (n_bytes or 0) <= BROADCAST_BYTES
 
     def onto(
         self, facts: DataFrame, spread_by: Sequence[str] = (), how: str = "inner"
@@ -47,7 +53,7 @@ class Lookup:
 
         Where many facts may share a key, ``spread_by`` names the columns by which to salt it.
         """
-        if self.size <= BROADCAST_ENTRIES:
+        if self.is_small:
             return facts.join(F.broadcast(self.frame), self.keys, how)
         if not spread_by:
             return facts.join(self.frame, self.keys, how)
@@ -60,3 +66,15 @@ def bounded_sample(frame: DataFrame, key: str, value: Column, rows: int) -> Data
     drawn = frame.select(F.pmod(F.xxhash64(key), F.lit(DRAWS)).alias("draw"), value.alias("value"))
     # The filter spares every task from handing in ``rows`` candidates of its own.
     return drawn.where(F.col("draw") < share * DRAWS).orderBy("draw", "value").limit(rows)
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About how much memory ``value`` takes, with all that is nested in it."""
+    content = nothing = F.lit(0).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, nothing, lambda total, x: total + _bytes(x, kind.elementType))
+    elif isinstance(kind, StructType):
+        content = sum((_bytes(value[field.name], field.dataType) for field in kind), nothing)
+    return SLOT_BYTES + F.coalesce(content, nothing)

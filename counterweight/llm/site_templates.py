@@ -60,7 +60,7 @@ def extract_main_text(
         _host(url_col).alias("host"),
         text_of(html_col).alias("html"),
     )
-    templates = Lookup(host_templates(hosted, rules), ["host"], entries=F.size("recurring"))
+    templates = Lookup(host_templates(hosted, rules), ["host"])
     found = F.arrow_udf(_extract, "text string, n_templates long")("html", "recurring", "site_wide")
     return (
         templates.onto(hosted, ["id", "url"], "left")
