@@ -61,11 +61,15 @@ class Lookup:
 
 
 def bounded_sample(frame: DataFrame, key: str, value: Column, rows: int) -> DataFrame:
-    """``value`` for at most ``rows`` rows, chosen by the hash of ``key`` and so in any layout."""
+    """``value`` for at most ``rows`` rows, chosen by the hash of ``key`` and so in any layout.
+
+    Rows for which it is null are passed over.
+    """
     share = min(1.0, 2 * rows / max(frame.count(), 1))
     drawn = frame.select(F.pmod(F.xxhash64(key), F.lit(DRAWS)).alias("draw"), value.alias("value"))
     # The filter spares every task from handing in ``rows`` candidates of its own.
-    return drawn.where(F.col("draw") < share * DRAWS).orderBy("draw", "value").limit(rows)
+    candidates = drawn.where((F.col("draw") < share * DRAWS) & F.col("value").isNotNull())
+    return candidates.orderBy("draw", "value").limit(rows)
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

@@ -34,7 +34,6 @@ INDEX_ENTRY = np.dtype(
 )
 PACKED_INDEX_ENTRY = "<?qQII"
 SHARD_SCHEMA = "name string, n_docs long, n_tokens long, first_id long, last_id long"
-SAMPLED_CHARS = 4_096
 TOKENS_PER_READ = 1 << 20
 
 
@@ -46,17 +45,19 @@ def write_token_store(
     id_col: str = "doc_id",
     text_col: str = "text",
     sample_docs: int = 2_000,
+    short_bytes: int = 8 << 10,
     dictionary_bytes: int = 64 << 10,
     shard_bytes: int = 128 << 20,
     level: int = 3,
 ) -> TokenStore:
     """Encode every text, end it with ``end_id``, and store the ids in the new or empty ``folder``.
 
-    The dictionary is trained on the openings of at most ``sample_docs`` texts, which affects
-    only the size of the files. A null or empty text is stored as ``end_id`` alone, and a very
-    long one as one frame. Ids are integers; null ones come first, and rows that share one are all
-    stored, in the order of their texts' hashes. An empty table gives a store without shards.
-    Other columns are ignored.
+    A null or empty text is stored as ``end_id`` alone, and a very long one as one frame. Ids are
+    integers; null ones come first, and rows that share one are all stored, in the order of their
+    texts' hashes. An empty table gives a store without shards. Other columns are ignored.
+
+    The dictionary is trained on the documents that gain from one: at most ``sample_docs`` whole
+    texts of up to ``short_bytes`` each. Both bounds affect only the size of the files.
     """
     spark, encoder = docs.sparkSession, Encoder(tokenizer_file)
     uri = shared_files.new_folder(spark, folder)
@@ -65,8 +66,8 @@ def write_token_store(
     def serialize(batch: pa.Array) -> pa.Array:
         return encoder.encode(batch, end_id).to_binary(encoder.narrowest_id)
 
-    opening = F.substring(text_of("text"), 1, SAMPLED_CHARS)
-    sample = bounded_sample(texts, "id", opening, sample_docs)
+    short_text = F.when(F.octet_length("text") <= short_bytes, text_of("text"))
+    sample = bounded_sample(texts, "id", short_text, sample_docs)
     serialized = sample.select(in_batches(serialize, "binary")("value")).toArrow()[0]
     dictionary = shared_files.train_dictionary(serialized.to_pylist(), dictionary_bytes)
     digest = hashlib.sha256(dictionary)

@@ -36,7 +36,6 @@ HTTP_HEAD = (
 )
 BLANK_LINE = b"\r\n\r\n"
 URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
-SAMPLED_BYTES = 8_192
 RECORD_SCHEMA = """
     page_id long, url string, record_type string, record_id string, refers_to long,
     payload_bytes long, payload_digest string, payload binary, file string, offset long
@@ -52,6 +51,7 @@ def write_warc(
     min_revisit_bytes: int = 1_000,
     captured_at: datetime | None = None,
     sample_pages: int = 1_000,
+    short_bytes: int = 64 << 10,
     dictionary_bytes: int = 110 << 10,
     file_bytes: int = 256 << 20,
     level: int = 3,
@@ -64,8 +64,9 @@ def write_warc(
     record. A null or empty URL is written as ``about:blank``, and other URLs are percent-encoded
     where a header needs it. An empty table gives no files, and other columns are ignored.
 
-    The dictionary is trained on the openings of at most ``sample_pages`` records, which affects
-    only the size of the files. The pages are shuffled only if many different payloads repeat.
+    The dictionary is trained on at most ``sample_pages`` whole records whose URL and payload take
+    up to ``short_bytes``, and left out if there are none. Both bounds affect only the size of the
+    files. The pages are shuffled only if many different payloads repeat.
     """
     spark = pages.sparkSession
     uri = shared_files.new_folder(spark, folder)
@@ -76,8 +77,9 @@ def write_warc(
         F.coalesce(F.col(html_col).cast("binary"), F.lit(b"")).alias("payload"),
     ).withColumn("digest", F.sha1("payload"))
 
-    opening = F.struct("id", "url", F.substring("payload", 1, SAMPLED_BYTES), "digest")
-    sample = bounded_sample(captures, "id", opening, sample_pages).collect()
+    is_short = F.octet_length("url") + F.octet_length("payload") <= short_bytes
+    short_capture = F.when(is_short, F.struct(*captures.columns))
+    sample = bounded_sample(captures, "id", short_capture, sample_pages).collect()
     examples = [_capture_record(date, *row.value, None) for row in sample]
     dictionary = shared_files.train_dictionary(examples, dictionary_bytes)
 

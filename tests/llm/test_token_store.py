@@ -43,6 +43,14 @@ def test_the_dictionary_halves_short_documents(folder):
     assert 2 * sum(path.stat().st_size for path in folder.glob("*.zst")) < alone
 
 
+def test_a_corpus_without_short_documents_is_stored_without_a_dictionary(spark, tmp_path):
+    docs = spark.createDataFrame(TEXTS.items(), SCHEMA)
+    store = write_token_store(docs, WORD_BPE, str(tmp_path), end_id=7, short_bytes=50)
+    stored = {row.doc_id: unpacked(row.token_ids) for row in store.read(spark).collect()}
+    assert not store.dictionary
+    assert stored == {key: [*token_ids(text), 7] for key, text in TEXTS.items()}
+
+
 @pytest.mark.parametrize("pattern", ["*.zdict", "*.idx"])
 def test_a_file_of_another_dictionary_is_refused(spark, folder, tmp_path, pattern):
     copy = shutil.copytree(folder, tmp_path / "copy")
