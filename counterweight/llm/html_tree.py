@@ -47,7 +47,9 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TEXT}
-INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# The words of a class or id, which signs or capitals part: cookie-notice, cookieNotice.
+NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Decimal references with more digits than Python converts. Eight already exceed Unicode.
 OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -167,14 +169,15 @@ def _classify(element: Element, attributes: str) -> None:
     """Note what the element's tag and attributes say about its purpose."""
     signs = CHROME_TAGS & {element.tag}
     if attributes:
-        named = {name: "".join(value) for name, *value in ATTRIBUTE.findall(attributes.lower())}
+        named = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
         if "hidden" in named or INVISIBLE.search(named.get("style", "")):
             signs |= {"hidden"}
         # The id of a heading or paragraph is an anchor made from its words, and tells nothing.
         anchor = "" if element.block_tag in RUNNING_TEXT else named.get("id", "")
-        signs |= CHROME_WORDS.intersection(re.findall("[a-z]+", f"{named.get('class')} {anchor}"))
-        signs |= CHROME_ROLES & {named.get("role")}
-        element.is_main |= named.get("role") == "main"
+        names, role = f"{named.get('class', '')} {anchor}", named.get("role", "").lower()
+        words = NAME_WORD.findall(f"{names} {names.lower()}")
+        signs |= CHROME_WORDS.intersection(map(str.lower, words)) | CHROME_ROLES & {role}
+        element.is_main |= role == "main"
     # The header within an article is its headline.
     element.is_chrome = bool(signs - {"header"} if element.in_article else signs)
 

@@ -23,6 +23,8 @@ SCHEMA = "page_id long, url string, html string"
         ("<header>h</header><nav>n</nav>a<aside>s</aside>b<form>f</form><footer>f", "a b"),
         ('a<div class="x cookie-notice">n</div><div id=comments>c</div><p hidden>h</p>b', "a b"),
         ('<div class="shadow site-header">h</div><div class="loading">a</div>', "a"),
+        ("<div id=cookieBar>c</div><div class=SideBar>s</div><div class=readMore>a</div>", "a"),
+        ("<div CLASS=GDPRNotice>n</div><div ROLE=Search>s</div><p style=DISPLAY:NONE>h<p>a", "a"),
         ("out<article><header><h1>T</h1></header>a<footer>f</footer></article>out", "T a"),
         ("<main>a<section class=comments><article>c</article></section></main>out", "a"),
         ("<article>a</article>out<article>b</article>", "a b"),
