@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +15,6 @@ from pyspark.sql import functions as F
 from counterweight.operators.balance import finite_rows, is_minority
 from counterweight.operators.classifiers import Learner, with_score
 from counterweight.operators.frames import few_rows, stacked
-from counterweight.operators.metrics import area_under_roc, confusion_matrix
 from counterweight.operators.synthesis import synthesize_each, synthetic_rows
 from counterweight.recipe import Recipe
 from counterweight.workspace import checkpoint, stage
@@ -64,9 +65,13 @@ def cross_validate(
     Returns each trainable row's ``score`` per arm, and ``n_added`` for the arms that added rows.
     """
     rows = trainable(rows).withColumn("fold", fold_of(folds))
-    added = learner.encode(synthetic_rows_per_fold(rows, width, recipe, folds))
-    added = checkpoint(added.select("held_out_fold", "is_positive", "inputs"))
-    rows = stage(learner.encode(rows), "encoded-rows", parted_by="fold")
+    # The search among the minority leaves most cores idle, so the real rows are stored meanwhile.
+    store = inheritable_thread_target(rows.sparkSession)(stage)
+    with ThreadPoolExecutor(1) as pool:
+        stored = pool.submit(store, learner.encode(rows), "encoded-rows", parted_by="fold")
+        added = learner.encode(synthetic_rows_per_fold(rows, width, recipe, folds))
+        added = checkpoint(added.select("held_out_fold", "is_positive", "inputs"))
+    rows = stored.result()
     origins = rows.selectExpr("fold", "'real' AS origin").union(
         added.selectExpr("held_out_fold", "'added'")
     )
@@ -110,8 +115,3 @@ def run_trials(
         Trial(recipe, synthesis.n_seeds, synthesis.n_added, model)
         for recipe, synthesis, model in zip(recipes, syntheses, models)
     ]
-
-
-def quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, the confusion counts and rates together with the area under the ROC curve."""
-    return confusion_matrix(scored, by).join(area_under_roc(scored, by), list(by))

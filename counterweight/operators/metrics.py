@@ -54,6 +54,20 @@ def area_under_roc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return _areas(scored, by).drop("tied")
 
 
+def quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The columns of :func:`area_under_roc` and :func:`confusion_matrix`, in one pass."""
+    flagged = is_flagged("threshold").cast("long")
+    tp, fp = (F.sum(flagged * F.col(count)) for count in ("hits", "alarms"))
+    areas = _areas(scored, by, tp=tp, fp=fp).drop("tied")
+    return areas.selectExpr(
+        "*",
+        "positives - tp AS fn",
+        "negatives - fp AS tn",
+        "try_divide(tp, positives) AS recall",
+        "try_divide(fp, negatives) AS fpr",
+    )
+
+
 def estimated_area_under_roc(
     scored: DataFrame, by: Sequence[str], relative_error: float
 ) -> DataFrame:
@@ -159,12 +173,16 @@ def _steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _areas(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The area and the share of ``tied`` pairs, counted in decimals as they outgrow 64 bits."""
+def _areas(scored: DataFrame, by: Sequence[str], **further: Column) -> DataFrame:
+    """The area and the share of ``tied`` pairs, counted in decimals as they outgrow 64 bits.
+
+    ``further`` names other aggregates over :func:`_steps` to return with them.
+    """
     pairs = "double(positives) * negatives"
     counts = _steps(scored, by).groupBy(*by, "positives", "negatives").agg(
         F.expr("double(sum(cast(alarms AS DECIMAL(19)) * (tp - hits))) AS ordered_pairs"),
         F.expr("double(sum(cast(alarms AS DECIMAL(19)) * hits)) AS tied_pairs"),
+        *(aggregate.alias(name) for name, aggregate in further.items()),
     )
     return counts.selectExpr(
         *by,
@@ -172,4 +190,5 @@ def _areas(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         "negatives",
         f"try_divide(ordered_pairs + tied_pairs / 2, {pairs}) AS auc",
         f"try_divide(tied_pairs, {pairs}) AS tied",
+        *further,
     )

@@ -14,14 +14,13 @@ from counterweight.operators.classifiers import Learner, score_rows
 from counterweight.operators.experiments import (
     cross_validate,
     fold_of,
-    quality,
     run_trials,
     trainable,
     with_added,
 )
 from counterweight.operators.frames import few_rows, stacked
 from counterweight.operators.grouped_logistic import fit_per_group, score_per_group
-from counterweight.operators.metrics import is_flagged
+from counterweight.operators.metrics import is_flagged, quality
 from counterweight.operators.skew import SideTable
 from counterweight.operators.synthesis import synthetic_rows
 from counterweight.plans.inputs import read_contact_rows, read_customer_rows
