@@ -29,7 +29,7 @@ IMPLIED_ENDS = {
 }
 # The tags, roles, and words in a class or id by which a page says that something is no article.
 CHROME_TAGS = frozenset(
-    "aside button dialog footer form header menu nav select svg template".split()
+    "aside audio button canvas dialog footer form header menu nav select svg template video".split()
 )
 CHROME_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
@@ -39,6 +39,8 @@ CHROME_WORDS = frozenset(
     cookie cookies footer header masthead menu nav navbar navigation newsletter notice pagination
     popup promo related replies share sidebar social sponsor sponsored subscribe""".split()
 )
+# First words of a class that says what an element has or is about, not what it is: has-comments.
+DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
 MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
@@ -64,6 +66,7 @@ class Element:
         self.tag, self.children, self.is_block = tag, [], tag in BLOCKS
         self.block_tag = tag if self.is_block or parent is None else parent.block_tag
         self.in_article = tag == "article" or (parent is not None and parent.in_article)
+        self.in_code = tag in ("code", "pre") or (parent is not None and parent.in_code)
         self.is_main = tag == "main"
 
 
@@ -74,7 +77,7 @@ class Page:
         self.root = Element("", None)
         self.blocks: list[Element] = []
         self._open, self._open_tags = [self.root], Counter()
-        at = 0
+        at, markup = 0, markup.removeprefix("\N{BYTE ORDER MARK}")
         while found := MARKUP.search(markup, at):
             if found.start() > at:
                 self._add_text(markup[at : found.start()])
@@ -84,6 +87,9 @@ class Page:
                 continue
             if closing:
                 self._end(tag)
+            elif attributes.endswith("/") and (tag == "svg" or self._open_tags["svg"]):
+                # Only in a drawing does the slash close an element.
+                continue
             elif tag in RAW_TEXT:
                 at = RAW_TEXT_ENDS[tag].search(markup, at).start()
             else:
@@ -102,6 +108,8 @@ class Page:
         for declares in (lambda element: element.tag == "article", lambda element: element.is_main):
             nodes = _walk([self.root], dropped, stop=declares)
             if declared := [node for node in nodes if isinstance(node, Element) and node.n_chars]:
+                if any(node.has_headline for node in declared):
+                    declared = [node for node in declared if not _is_teaser(node)]
                 runs = (run for node in declared for run in _walk([node, " "], dropped))
                 break
         else:
@@ -124,7 +132,7 @@ class Page:
                 self._end(block)
         if tag in ("br", "hr"):
             self._add_text(" ")
-        elif tag not in VOID and not (tag == "svg" and attributes.endswith("/")):
+        elif tag not in VOID:
             element = Element(tag, self._open[-1])
             _classify(element, attributes)
             self._open[-1].children.append(element)
@@ -175,13 +183,27 @@ def _classify(element: Element, attributes: str) -> None:
         # The id of a heading or paragraph is an anchor made from its words, and tells nothing.
         anchor = "" if element.block_tag in RUNNING_TEXT else named.get("id", "")
         names, role = f"{named.get('class', '')} {anchor}", named.get("role", "").lower()
-        words = NAME_WORD.findall(f"{names} {names.lower()}")
-        signs |= CHROME_WORDS.intersection(map(str.lower, words)) | CHROME_ROLES & {role}
+        # In a listing, classes colour the syntax, and a comment is part of the code.
+        signs |= _chrome_words("" if element.in_code else names) | CHROME_ROLES & {role}
         element.is_main |= role == "main"
     # The header within an article is its headline.
     element.is_chrome = bool(signs - {"header"} if element.in_article else signs)
 
 
+def _chrome_words(names: str) -> frozenset[str]:
+    """The words by which the classes and ids in ``names`` call their element chrome."""
+    found = frozenset()
+    for name in names.split():
+        words = [word.lower() for word in NAME_WORD.findall(f"{name} {name.lower()}")]
+        if DESCRIBING_WORDS.isdisjoint(words[:1]):
+            found |= CHROME_WORDS.intersection(words)
+    return found
+
+
+def _is_teaser(article: Element) -> bool:
+    return not article.has_headline and 2 * article.n_link_chars > article.n_chars
+
+
 def _is_link_list(element: Element) -> bool:
     is_container = element.is_block and element.tag != "p" and not element.has_headline
     return is_container and element.n_links > 1 and 5 * element.n_link_chars > 4 * element.n_chars

@@ -31,6 +31,12 @@ SCHEMA = "page_id long, url string, html string"
         ("<form><h1>Title</h1><p>All is one form.<button>Go</button>", "Title All is one form."),
         ("<div class=has-sidebar><article class=tag-ads><h1>T</h1></article><nav>long menu", "T"),
         ("<ul><li><a>Home</a><li><a>News</a></ul><p><a>One</a> <a>two</a></p>", "One two"),
+        ("<div class='post has-comments noSidebar'>a<div class='has-icons comments'>c", "a"),
+        ("<article class='tag-social category-ads'><h2>T</h2>a</article><nav>menu", "T a"),
+        ("<pre><code>x <span class='token comment'># y</span></code></pre><p class=ad>z", "x # y"),
+        ("<article><h1>T</h1></article><article><a>Read next</a>!</article><article>a", "T a"),
+        ("<p>a</p><svg><title/><style/><text>t</text></svg><svg/><p>b</p>", "a b"),
+        ("\ufeff<p>a</p><video>No player.</video><audio>No sound.</audio><p>b", "a b"),
         ("a<script>never closed", "a"),
         ("a</div></b>b<a href='never closed", "a b"),
     ],
