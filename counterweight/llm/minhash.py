@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -109,9 +108,11 @@ class MinHash:
     @cached_property
     def fewest_equal_minima(self) -> int:
         """How many minima two signatures must share, from the binomial tail at the threshold."""
-        n, p = self.bands * self.band_rows, self.threshold
-        tail = np.cumsum([math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)])
-        return int(np.searchsorted(tail, self.signature_miss_rate))
+        # Minimum by minimum, since the binomial coefficients of a long signature overflow a float.
+        chances = np.ones(1)
+        for _ in range(self.bands * self.band_rows):
+            chances = np.convolve(chances, [1 - self.threshold, self.threshold])
+        return int(np.searchsorted(np.cumsum(chances), self.signature_miss_rate))
 
     def compare_signatures(self, signatures: Sequence[bytes]):
         """The :data:`Comparer` that passes the pairs which may be linked."""

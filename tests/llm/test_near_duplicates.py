@@ -57,6 +57,11 @@ def test_a_tile_returns_a_forest_and_compares_near_copies_once():
     assert brute_force.components(range(60), links) == brute_force.components(range(60), pairs)
 
 
+def test_the_bar_for_signatures_nears_the_threshold_as_they_grow():
+    assert (MinHash().fewest_equal_minima, MinHash(threshold=1).fewest_equal_minima) == (97, 160)
+    assert 0.77 < MinHash(bands=450, band_rows=20).fewest_equal_minima / 9_000 < 0.8
+
+
 def test_signatures_estimate_the_similarity(spark):
     texts = [text for n in range(60) for text in (prose(300, n), edited(prose(300, n), 8, n))]
     docs = spark.createDataFrame(zip(texts), "text string")
