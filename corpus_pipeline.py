@@ -24,6 +24,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that ten or more sources carry, and the documents that had no others.
 
+    The copies of an article keep their text, so that the next stage can choose one of them.
     ``n_chars`` becomes the length of the remaining text, and null for a null text.
     """
     cleaned = drop_boilerplate(docs)

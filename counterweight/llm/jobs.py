@@ -117,6 +117,6 @@ def training_pieces(documents: DataFrame) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that ten or more sources carry."""
+    """Every document without the lines that ten or more sources carry; copied articles stay."""
     cleaned = remove_spread_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "source", "text", "n_removed_lines")

@@ -43,11 +43,27 @@ WITH lines AS (
     FROM (
         SELECT *, trim(content, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS bare FROM lines
     )
-), cleaned AS (
-    SELECT doc_id, count(*) FILTER (is_spread) AS n_removed,
-        coalesce(string_agg(content, chr(10) ORDER BY place) FILTER (NOT is_spread), '') AS text
+), carriers AS (
+    SELECT doc_id, bool_and(is_spread OR bare = '') AS is_emptied,
+        CASE WHEN 2 * length(string_agg(content, chr(10)) FILTER (NOT is_spread))
+                > length(string_agg(content, chr(10)))
+            THEN first(bare ORDER BY length(bare) DESC, bare DESC) FILTER (NOT is_spread)
+            ELSE first(bare ORDER BY length(bare) DESC, bare DESC) END AS longest,
+        left(longest, 32) AS head, right(longest, 32) AS tail
     FROM marked
     GROUP BY doc_id
+), judged AS (
+    SELECT bare, bool_or(is_emptied)
+        AND count(DISTINCT head) + count(DISTINCT tail) - count(DISTINCT (head, tail))
+            < greatest(10, count(DISTINCT text) / 20) AS is_copied
+    FROM marked JOIN carriers USING (doc_id) JOIN documents USING (doc_id)
+    WHERE is_spread
+    GROUP BY bare
+), cleaned AS (
+    SELECT doc_id, count(*) FILTER (goes) AS n_removed,
+        coalesce(string_agg(content, chr(10) ORDER BY place) FILTER (NOT goes), '') AS text
+    FROM (SELECT *, is_spread AND NOT is_copied AS goes FROM marked LEFT JOIN judged USING (bare))
+    GROUP BY doc_id
 )
 SELECT doc_id, source, cleaned.text, coalesce(n_removed, 0) AS n_removed_lines
 FROM documents LEFT JOIN cleaned USING (doc_id)

@@ -3,7 +3,8 @@
 A line that one site repeats a million times is that site's business; one that many sites carry
 is boilerplate. The sites of each line are estimated with HyperLogLog sketches, which merge before
 the shuffle and stay small for the most common lines. Only the lines whose estimate is too near the
-threshold to trust are counted exactly.
+threshold to trust are counted exactly. An article that many sites copy whole is no boilerplate,
+so its lines are taken off the list again.
 
 The hashes of the boilerplate are then sent to the texts, which are not shuffled. Only if they prove
 too many for that do the lines meet them in a join, and the texts the places of their lines.
@@ -30,6 +31,10 @@ LINE_PADDING = " \t\v\f\r"
 TRUSTED_ERRORS = 6
 # 64 MB of hashes.
 BROADCAST_LINES = 8_000_000
+# About five words: enough to tell articles apart, and few enough for most edits to miss them.
+END_CHARS = 32
+# In a large group, up to one edited copy in so many may look unrelated to the others by chance.
+COPIES_PER_STRAY = 20
 
 
 def remove_spread_lines(
@@ -47,6 +52,9 @@ def remove_spread_lines(
     without an id, with all its columns and with ``n_removed_lines``, which replaces a column of
     that name. A null site counts as no site, but its documents are cleaned too. An empty table
     stays empty.
+
+    A text made only of such lines may be an article that is copied. Its lines stay, in its edited
+    copies too, except for those that unrelated texts carry as well, such as a licence.
     """
     rows = keyed_rows(docs, id_col, text_col)
     text, site, places = F.col("row")[text_col], F.col("row")[site_col], F.col("places")
@@ -61,7 +69,8 @@ def remove_spread_lines(
     )
     spread = stage(spread_lines(sightings, min_sites, sketch_bits), "spread-lines")
     with_places = _places_by_search if spread.count() <= BROADCAST_LINES else _places_by_join
-    rows = with_places(rows, lines, spread)
+    copied = _copied_lines(with_places(rows, lines, spread), text, min_sites)
+    rows = with_places(rows, lines, stage(spread.join(copied, "line", "left_anti"), "boilerplate"))
     cleaned = (
         F.col("row")
         .withField(text_col, F.when(F.size(places) == 0, text).otherwise(_without(text, places)))
@@ -79,7 +88,8 @@ def drop_boilerplate(
 ) -> DataFrame:
     """:func:`remove_spread_lines` with just the columns of ``docs``, whatever their names.
 
-    A document that held nothing but such lines goes. One that was blank to begin with stays.
+    A document that held nothing but boilerplate goes. One that was blank to begin with stays, and
+    so does every copy of an article.
     """
     wrapped = docs.select(
         F.col(id_col).alias("doc_id"),
@@ -114,6 +124,53 @@ def spread_lines(sightings: DataFrame, min_sites: int, sketch_bits: int) -> Data
     return candidates.where(certain).unionByName(confirmed).select("line")
 
 
+def _copied_lines(rows: DataFrame, text: Column, min_sites: int) -> DataFrame:
+    """Each ``line`` at the ``places`` of ``rows`` that is spread only because a text is copied.
+
+    Such a line is part of a text that would be emptied, and of under ``min_sites`` unrelated texts,
+    or no more than may be strays. Texts are related if their longest lines begin or end alike.
+    """
+    lines, places = _line_hashes(text), F.col("places")
+    own = _without(text, places)
+    # A text that is mostly its own is not known by a shared line, however long that is.
+    body = F.when(F.length(own) > F.length(text) / 2, own).otherwise(text)
+    shared = F.transform(F.array(lines), lambda each: F.transform(places, lambda at: each[at]))[0]
+    carriers = stage(
+        rows.withColumn("places", computed_once(places))
+        .where(F.size(places) > 0)
+        .select(
+            "key.text_hash",
+            _ends(body).alias("ends"),
+            (F.size(places) == F.size(F.array_compact(lines))).alias("is_emptied"),
+            F.array_distinct(shared).alias("lines"),
+        ),
+        "line-carriers",
+    )
+    # Each pair of ends ties a head to a tail, which leaves one for a text with all its versions.
+    heads, tails, pairs = map(F.count_distinct, ("ends.head", "ends.tail", "ends"))
+    bar = F.greatest(F.lit(min_sites), F.count_distinct("text_hash") / COPIES_PER_STRAY)
+    return (
+        carriers.select("text_hash", "ends", "is_emptied", F.explode("lines").alias("line"))
+        .groupBy("line")
+        .agg((F.bool_or("is_emptied") & (heads + tails - pairs < bar)).alias("is_copied"))
+        .where("is_copied")
+        .select("line")
+    )
+
+
+def _ends(text: Column) -> Column:
+    """Hashes of the ``head`` and ``tail`` of the longest line. Edits rarely change both."""
+
+    def hashed(longest: Column) -> Column:
+        line, length = longest["line"], F.lit(END_CHARS)
+        head, tail = F.xxhash64(F.left(line, length)), F.xxhash64(F.right(line, length))
+        return F.struct(head.alias("head"), tail.alias("tail"))
+
+    lines = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(LINE_PADDING)))
+    ranked = F.transform(lines, lambda line: F.struct(F.length(line), line.alias("line")))
+    return F.transform(F.array(F.array_max(ranked)), hashed)[0]
+
+
 def _line_hashes(text: Column) -> Column:
     """The hash of each line, or null for a blank one."""
 

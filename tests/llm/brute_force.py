@@ -102,6 +102,20 @@ def without_spread_lines(texts, sites, min_sites):
         for line in (text or "").split("\n"):
             seen[line.strip(padding)] |= {site} - {None}
     spread = {line for line in seen if line and len(seen[line]) >= min_sites}
+    longest, emptying = defaultdict(list), set()
+    for text in set(texts) - {None}:
+        lines = {line.strip(padding) for line in text.split("\n")}
+        own = "\n".join(line for line in text.split("\n") if line.strip(padding) not in spread)
+        body = lines - spread if 2 * len(own) > len(text) else lines
+        for line in lines & spread:
+            longest[line].append(max(body, key=lambda each: (len(each), each)))
+        if lines - {""} <= spread:
+            emptying |= lines - {""}
+    for line in emptying:
+        ends = {(each[:32], each[-32:]) for each in longest[line]}
+        heads, tails = map(set, zip(*ends))
+        if len(heads) + len(tails) - len(ends) < max(min_sites, len(longest[line]) / 20):
+            spread.remove(line)
     return [
         text and "\n".join(line for line in text.split("\n") if line.strip(padding) not in spread)
         for text in texts

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from counterweight.llm import drop_boilerplate, line_spread, remove_spread_lines
 from counterweight.llm.line_spread import spread_lines
 from tests.llm import brute_force
+from tests.llm.texts import edited, prose
 
 ROWS = [
     (1, "own one\nshared\n\nown two\nshared", "a"),
@@ -42,6 +43,22 @@ def test_a_document_of_nothing_but_boilerplate_goes(spark):
     assert (1, "own one\n\nown two", "a", "mine") in rows and (5, " \n", "d", "mine") in rows
 
 
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_copies_of_an_article_lose_only_their_boilerplate(spark, request, monkeypatch, shuffled):
+    if shuffled:
+        request.getfixturevalue("shuffled_lookups")
+        monkeypatch.setattr(line_spread, "BROADCAST_LINES", 0)
+    # The article, its edited copies and the notice are made up for the test.
+    lines, notice = [prose(60, seed) for seed in range(3)], prose(25, seed=3)
+    texts = ["\n".join(lines)] * 20 + [prose(40, seed) for seed in range(10, 22)]
+    for n in range(30):
+        texts.append("\n".join(edited(x, 1, n) if x == lines[n % 3] else x for x in lines))
+    rows = [(n, f"{text}\n{notice}", f"site{n % 20}") for n, text in enumerate(texts)]
+    rows += [(100 + n, notice, f"site{n}") for n in range(20)]
+    kept = drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).select("doc_id", "text")
+    assert sorted(kept.collect()) == list(enumerate(texts))
+
+
 def test_exact_counts_settle_what_the_sketches_misjudge(spark):
     """Line n is on n sites."""
     sites = F.explode(F.sequence(F.col("id") * 5_000 + 1, F.col("id") * 5_001))

@@ -43,4 +43,16 @@ def test_the_whole_run_with_repeated_rows_and_null_ids(spark, tmp_path):
     rows = [(key, text, None, None, None) for key, text in rows]
     rows += [(10 + n, notice, "en", f"site{n}", 0) for n in range(10)]
     pieces = corpus_pipeline.run(spark, write_tables(tmp_path, {"documents": rows})).collect()
-    assert Counter(piece.doc_id for piece in pieces) == {3: 1, None: 1}
+    assert Counter(piece.doc_id for piece in pieces) == {3: 1, None: 1, 10: 1}
+
+
+def test_one_whole_copy_of_an_article_on_twenty_sources_is_packed(spark, tmp_path):
+    article, notice = "\n".join(prose(60, seed) for seed in range(3)), prose(25, seed=3)
+    others = {50 + n: prose(40, seed=10 + n) for n in range(10)}
+    texts = dict.fromkeys(range(20), article) | dict.fromkeys(range(30, 40), notice)
+    texts |= {key: f"{text}\n{notice}" for key, text in others.items()}
+    rows = [(key, text, "en", f"site{key % 20}", 0) for key, text in texts.items()]
+    pieces = corpus_pipeline.run(spark, write_tables(tmp_path, {"documents": rows}))
+    assert dict(pieces.groupBy("doc_id").sum("length").collect()) == {
+        key: len(brute_force.token_ids(text)) + 1 for key, text in ({0: article} | others).items()
+    }
