@@ -4,6 +4,9 @@ The first pass hashes every block's subtree, and Spark counts the hashes per hos
 deletes the subtrees that recur. Adverts and comments change from page to page, and a small host
 has nothing to count, so what a page's own markup calls chrome is deleted as well. Parsing twice
 is cheaper than storing or shuffling the parsed pages.
+
+A host's common templates go to its pages as one list. The rare ones, of which a large host may have
+any number, meet the hashes of the pages in a salted join, and each page gets only its own.
 """
 
 from __future__ import annotations
@@ -21,18 +24,17 @@ from counterweight.llm.html_tree import RUNNING_TEXT, Element, Page, fingerprint
 from counterweight.workspace import stage
 
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
+# A template on a smaller share of its host's pages is joined and not listed, to the same effect.
+# That bounds a list to the host's mean subtrees per page over the share.
+LISTED_SHARE = 0.01
 
 
 @dataclass(frozen=True)
 class TemplateRules:
-    """On how many of a host's pages a subtree must be. Pages with the same article count once.
-
-    The shares also bound a host's templates, to its mean subtrees per page over the share.
-    """
+    """On how many of a host's pages a subtree must be. Pages with the same article count once."""
 
+    # The same on a host of any size, for the menu of one section or an advert that rotates.
     min_pages: int = 3
-    # Low enough for the menu of one section of a site, or one of the adverts that it rotates.
-    min_share: float = 0.01
     # The bar is higher for what may be prose that several articles quote: paragraphs and the
     # like, anything in a declared article, and whatever holds most of a page's text.
     min_prose_pages: int = 6
@@ -59,11 +61,11 @@ def extract_main_text(
         F.col(url_col).alias("url"),
         _host(url_col).alias("host"),
         text_of(html_col).alias("html"),
-    )
-    templates = Lookup(host_templates(hosted, rules), ["host"])
-    found = F.arrow_udf(_extract, "text string, n_templates long")("html", "recurring", "site_wide")
+    ).withColumn("page", F.xxhash64("host", "html"))
+    extract = F.arrow_udf(_extract, "text string, n_templates long")
+    found = extract("html", "common", "rare", "site_wide")
     return (
-        templates.onto(hosted, ["id", "url"], "left")
+        _with_templates(hosted, rules)
         .select("id", "url", found.alias("found"))
         .select(
             F.col("id").alias(id_col),
@@ -75,20 +77,19 @@ def extract_main_text(
     )
 
 
-def host_templates(pages: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Per ``host``: its ``recurring`` subtrees, and those ``site_wide`` enough to go from prose."""
-    outline = in_batches(_outline, "article long, subtrees array<long>")("html")
-    outlines = stage(
-        pages.where("host IS NOT NULL")
-        .select("host", outline.alias("outline"))
-        .groupBy("host", "outline.article")
-        .agg(F.min("outline.subtrees").alias("subtrees")),
-        "page-outlines",
+def host_templates(outlines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each recurring ``subtree`` of a ``host``, with the ``share`` of the pages that have it.
+
+    One that ``is_site_wide`` goes from prose as well.
+    """
+    articles = stage(
+        outlines.groupBy("host", "article").agg(F.min("subtrees").alias("subtrees")),
+        "article-outlines",
     )
-    sizes = outlines.groupBy("host").agg(F.count("*").alias("n_pages"))
+    sizes = articles.groupBy("host").agg(F.count("*").alias("n_pages"))
     n, n_pages = F.col("n"), F.col("n_pages")
     counts = (
-        outlines.select("host", F.explode("subtrees").alias("subtree"))
+        articles.select("host", F.explode("subtrees").alias("subtree"))
         .groupBy("host", "subtree")
         .agg(F.count("*").alias("n"))
         .where(n >= rules.min_pages)
@@ -97,13 +98,38 @@ def host_templates(pages: DataFrame, rules: TemplateRules) -> DataFrame:
     return (
         Lookup(sizes.where(n_pages >= rules.min_pages), ["host"])
         .onto(counts, ["subtree"])
-        .where(n / n_pages >= rules.min_share)
+        .select("host", "subtree", (n / n_pages).alias("share"), is_site_wide.alias("is_site_wide"))
+    )
+
+
+def _with_templates(pages: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Add the ``common`` and ``site_wide`` templates of the host, and the page's ``rare`` ones."""
+    outline = in_batches(_outline, "article long, subtrees array<long>")("html")
+    outlines = stage(
+        pages.where("host IS NOT NULL")
+        .select("host", "page", outline.alias("outline"))
+        .select("host", "page", "outline.*"),
+        "page-outlines",
+    )
+    templates = stage(host_templates(outlines, rules), "templates")
+    is_listed = F.col("is_site_wide") | (F.col("share") >= LISTED_SHARE)
+    by_host = (
+        templates.where(is_listed)
         .groupBy("host")
         .agg(
-            F.collect_list("subtree").alias("recurring"),
-            F.collect_list(F.when(is_site_wide, F.col("subtree"))).alias("site_wide"),
+            F.collect_list("subtree").alias("common"),
+            F.collect_list(F.when(F.col("is_site_wide"), F.col("subtree"))).alias("site_wide"),
         )
     )
+    subtrees = outlines.select("host", "page", F.explode("subtrees").alias("subtree"))
+    by_page = (
+        Lookup(templates.where(~is_listed).select("host", "subtree"), ["host", "subtree"])
+        .onto(subtrees, ["page"], "left_semi")
+        .groupBy("page")
+        .agg(F.collect_set("subtree").alias("rare"))
+    )
+    pages = Lookup(by_page, ["page"]).onto(pages, ["id", "url"], "left")
+    return Lookup(by_host, ["host"]).onto(pages, ["id", "url"], "left")
 
 
 def _host(url_col: str) -> Column:
@@ -118,7 +144,7 @@ def _outline(markups: pa.Array) -> pa.Array:
     return struct_of(article=pa.array(articles), subtrees=pa.array(subtrees, pa.list_(pa.int64())))
 
 
-def _extract(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+def _extract(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
     for columns in batches:
         for part in byte_batches(columns[0]):
             texts, counts = zip(*map(_main_text, *(column[part] for column in columns)))
@@ -131,10 +157,10 @@ def _as_set(hashes: pa.ListScalar) -> set[int]:
 
 def _main_text(markup: pa.StringScalar, *templates: pa.ListScalar) -> tuple[str, int]:
     page, deleted = Page(markup.as_py()), set()
-    recurring, site_wide = map(_as_set, templates)
+    common, rare, site_wide = map(_as_set, templates)
 
     def is_template(element: Element) -> bool:
-        if element.fingerprint in recurring:
+        if element.fingerprint in common or element.fingerprint in rare:
             prose = element.in_article or element.tag in RUNNING_TEXT or page.is_dominant(element)
             if not prose or element.fingerprint in site_wide:
                 deleted.add(element)

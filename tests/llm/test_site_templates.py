@@ -96,3 +96,19 @@ def test_rotating_adverts_go_while_a_paragraph_as_frequent_stays(spark):
     rows, texts = zip(*map(page, range(60)))
     found = extract_main_text(spark.createDataFrame(rows, SCHEMA)).select("page_id", "text")
     assert sorted(found.collect()) == list(enumerate(texts))
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_the_sidebar_of_a_small_section_goes_from_a_large_host(spark, request, shuffled):
+    if shuffled:
+        request.getfixturevalue("shuffled_lookups")
+    section = ("<div>More on gardens</div><p>A quote.</p>", "A quote. ", 4)
+    extras = [section] * 9 + [("<div>Twice.</div>", "Twice. ", 3)] * 2 + [("", "", 3)] * 989
+    rows, expected = [], []
+    for key, (extra, kept, deleted) in enumerate(extras):
+        rows.append((key, "//big.example", unmarked(f"{extra}<p>{prose(40, key)}</p>", key)))
+        expected.append((key, kept + prose(40, key), deleted))
+    rows += [rows[0], (-1, "//other.example", section[0])]
+    expected += [expected[0], (-1, "More on gardens A quote.", 0)]
+    found = extract_main_text(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(found.select("page_id", "text", "n_templates").collect()) == sorted(expected)
