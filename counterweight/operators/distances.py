@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -94,44 +95,85 @@ def distance_quantiles(
 
 
 def _block_pairs(vectors: DataFrame, count: int) -> Tiles:
-    """One tile for each unordered pair of blocks, and for each block with itself."""
+    """One tile for each pair of different blocks, and one that holds the last block alone.
+
+    The pairs inside a block are measured in the tile where ``high`` is the next block's number,
+    so only the last block is shuffled an extra time for them.
+    """
     spark = vectors.sparkSession
     to_fill_cores = math.isqrt(4 * spark.sparkContext.defaultParallelism)
     blocks = max(1, math.ceil(count / LARGEST_BLOCK), min(count // SMALLEST_BLOCK, to_fill_cores))
-    vectors = vectors.withColumn("block", F.expr(f"int(pmod(xxhash64(features), {blocks}))"))
+    block = F.expr(f"int(pmod(xxhash64(features), {blocks}))")
+    lower, upper = vectors.withColumn("low", block), vectors.withColumn("high", block)
+    later_blocks = f"sequence(low + 1, greatest(low + 1, {blocks - 1}))"
     return Tiles(
-        vectors.selectExpr("*", "block AS low", f"explode(sequence(block, {blocks - 1})) AS high"),
-        vectors.selectExpr("*", "explode(sequence(0, block)) AS low", "block AS high"),
+        lower.selectExpr("*", f"explode({later_blocks}) AS high"),
+        upper.where("high > 0").selectExpr("*", "explode(sequence(0, high - 1)) AS low"),
         ["low", "high"],
         min(math.comb(blocks + 1, 2), MOST_TASKS),
     )
 
 
+class _Block(NamedTuple):
+    """Distinct vectors, each with its number of copies and the figures of its distances so far."""
+
+    vectors: np.ndarray
+    copies: np.ndarray
+    least: np.ndarray
+    total: np.ndarray
+    most: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> _Block:
+        vectors, copies = matrix(rows["features"]), rows["copies"].to_numpy().astype(float)
+        return cls(vectors, copies, *(np.full(len(copies), start) for start in (np.inf, 0.0, 0.0)))
+
+    def pieces(self, size: int) -> Iterator[_Block]:
+        """Views of ``size`` vectors each, through which the block's own figures are updated."""
+        for first in range(0, len(self.vectors), size):
+            yield _Block(*(column[first : first + size] for column in self))
+
+    def add(self, measured: np.ndarray, copies: np.ndarray) -> None:
+        """Take in a row of distances for each vector, to others that have so many ``copies``."""
+        np.minimum(self.least, measured.min(axis=1), out=self.least)
+        np.add(self.total, measured @ copies, out=self.total)
+        np.maximum(self.most, measured.max(axis=1), out=self.most)
+
+
 def _measure_blocks(lower: pa.Table, upper: pa.Table) -> pa.Table:
-    """The least, total and largest distance from each vector of two blocks to the other block."""
+    """Per vector of a tile, the least, total and largest of the distances that the tile covers."""
+    starts = _Block.of(lower)
+    if lower["high"][0].as_py() == lower["low"][0].as_py() + 1:
+        _measure_within(starts)
     if not upper.num_rows:
-        return _figures(lower.slice(0, 0), np.empty((3, 0)))
-    same_block = lower["block"][0] == upper["block"][0]
-    upper = lower if same_block else upper
-    starts, ends = matrix(lower["features"]), np.ascontiguousarray(matrix(upper["features"]).T)
-    start_copies, end_copies = (side["copies"].to_numpy().astype(float) for side in (lower, upper))
-    of_starts = np.empty((3, len(starts)))
-    of_ends = np.tile([[np.inf], [0.0], [0.0]], ends.shape[1])
-    step = max(1, PAIRS_IN_CACHE // ends.shape[1])
-    for first in range(0, len(starts), step):
-        rows = slice(first, first + step)
-        measured = _distance_matrix(starts[rows], ends)
-        of_starts[1:, rows] = measured @ end_copies, measured.max(axis=1)
-        if same_block:
-            np.fill_diagonal(measured[:, rows], np.inf)
-        else:
-            np.minimum(of_ends[0], measured.min(axis=0), out=of_ends[0])
-            of_ends[1] += start_copies[rows] @ measured
-            np.maximum(of_ends[2], measured.max(axis=0), out=of_ends[2])
-        of_starts[0, rows] = measured.min(axis=1)
-    if same_block:
-        return _figures(lower, of_starts)
-    return pa.concat_tables([_figures(lower, of_starts), _figures(upper, of_ends)])
+        return _figures(lower, starts)
+    ends = _Block.of(upper)
+    _measure_between(starts, ends)
+    return pa.concat_tables([_figures(lower, starts), _figures(upper, ends)])
+
+
+def _measure_within(block: _Block) -> None:
+    """Halve the block until it fits the cache, so that few pairs are measured from both ends."""
+    count = len(block.vectors)
+    if count**2 > PAIRS_IN_CACHE:
+        first, second = block.pieces(math.ceil(count / 2))
+        _measure_within(first)
+        _measure_within(second)
+        _measure_between(first, second)
+    else:
+        measured = _distance_matrix(block.vectors, block.vectors.T)
+        np.add(block.total, measured @ block.copies, out=block.total)
+        np.maximum(block.most, measured.max(axis=1), out=block.most)
+        np.fill_diagonal(measured, np.inf)
+        np.minimum(block.least, measured.min(axis=1), out=block.least)
+
+
+def _measure_between(starts: _Block, ends: _Block) -> None:
+    ends_by_feature = np.ascontiguousarray(ends.vectors.T)
+    for strip in starts.pieces(max(1, PAIRS_IN_CACHE // len(ends.vectors))):
+        measured = _distance_matrix(strip.vectors, ends_by_feature)
+        strip.add(measured, ends.copies)
+        ends.add(measured.T, strip.copies)
 
 
 def _distance_matrix(starts: np.ndarray, ends_by_feature: np.ndarray) -> np.ndarray:
@@ -144,5 +186,6 @@ def _distance_matrix(starts: np.ndarray, ends_by_feature: np.ndarray) -> np.ndar
     return np.sqrt(squares, out=squares)
 
 
-def _figures(block: pa.Table, figures: np.ndarray) -> pa.Table:
-    return pa.table([block["vector_no"], *figures], names=["vector_no", "least", "total", "most"])
+def _figures(rows: pa.Table, block: _Block) -> pa.Table:
+    figures = {"least": block.least, "total": block.total, "most": block.most}
+    return pa.table({"vector_no": rows["vector_no"], **figures})

@@ -111,6 +111,23 @@ def test_distance_profile_over_many_blocks(spark, monkeypatch, count):
         assert row[1:] == (count - 1, *figures)
 
 
+def test_only_the_last_block_is_shuffled_for_its_own_pairs(spark, monkeypatch):
+    monkeypatch.setattr(distances, "LARGEST_BLOCK", 100)
+    vectors = spark.range(300).selectExpr("id AS vector_no", "array(double(id)) AS features")
+    tiles = distances._block_pairs(vectors, 300)
+    left, right = (set(side.select("low", "high").collect()) for side in (tiles.left, tiles.right))
+    assert right == {(0, 1), (0, 2), (1, 2)} and left == right | {(2, 3)}
+
+
+def test_distance_profile_keeps_rows_with_repeated_or_null_ids(spark, monkeypatch):
+    monkeypatch.setattr(distances, "LARGEST_BLOCK", 1)
+    rows = [(1, [0.0]), (1, [0.0]), (1, [4.0]), (None, [5.0]), (2, [11.0])]
+    points = spark.createDataFrame(rows, "id long, features array<double>")
+    twice = [(1, 4, 0.0, 5.0, 11.0)] * 2
+    once = [(1, 4, 1.0, 4.0, 7.0), (None, 4, 1.0, 4.25, 6.0), (2, 4, 6.0, 8.75, 11.0)]
+    assert multiset(distances.distance_profile(points).collect()) == multiset(twice + once)
+
+
 def test_periods_are_in_utc_also_before_1970(spark):
     times = spark.sql(
         "SELECT timestamp_micros(micros) AS at FROM VALUES (-1), (1738367999999999) AS t(micros)"
