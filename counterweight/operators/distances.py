minority_distance_profile: take most distances from matrix products

Symptom: CPU time grows with the square of the minority rows, because an exact mean needs every pair.
Evidence: On 500,000 customers the stage that measures the pairs was the costliest, and its Python code took 4.2 of 9.5 CPU seconds; every pair went through three array passes per feature.
Fix: Get squared distances from one matrix product per piece, and measure feature by feature only close pairs and possible minima and maxima. Those stay equal to the last bit; means differ only by rounding.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 676 -> 414 s, shuffle 0.16 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 82 -> 38 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 15194 -> 5289 s, shuffle 4.03 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 104 -> 33 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 655 -> 394 s, shuffle 0.16 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 76 -> 38 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from counterweight.functions.draws import uniform_below
 from counterweight.functions.vectors import distance
+from counterweight.operators.neighbors.split_tree import UNDERFLOW, tolerates_overflow
 from counterweight.operators.ordered import numbered, value_at_rank, value_ranks
 from counterweight.operators.skew import MOST_TASKS, lookup
 from counterweight.operators.tiles import Tiles, matrix
@@ -22,6 +23,12 @@ from counterweight.workspace import checkpoint
 SMALLEST_BLOCK = 500
 LARGEST_BLOCK = 32_768
 PAIRS_IN_CACHE = 65_536
+# A matrix product loses digits on vectors that are nearer to each other than this share of their
+# distance from its origin.
+CLOSE_SHARE = 1 / 256
+# To pick out a pair and measure it costs about as much as to measure so many in a whole matrix.
+PICKED_PAIR_COST = 8
+EPSILON = float(np.finfo(float).eps)
 FIGURES_SCHEMA = "vector_no long, least double, total double, most double"
 # The chance that some estimated quantile misses the promised rank error.
 MISS_PROBABILITY = 1e-6
@@ -33,6 +40,9 @@ def distance_profile(points: DataFrame) -> DataFrame:
     An exact mean needs every pair of distinct vectors measured, so the arithmetic grows with the
     square of their number. No pair becomes a row, though: vectors meet in blocks, each pair of
     blocks once, and a task hands back only three running figures per vector.
+
+    Most distances come from matrix products. Close pairs, and those that may be a point's least or
+    largest, are measured feature by feature, and so equal the plain formula to the last bit.
     """
     points = checkpoint(points.select("id", "features"))
     distinct = checkpoint(
@@ -139,6 +149,33 @@ class _Block(NamedTuple):
         np.add(self.total, measured @ copies, out=self.total)
         np.maximum(self.most, measured.max(axis=1), out=self.most)
 
+    def doubtful(self, squares: np.ndarray, own_squares: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The places in a matrix product's ``squares``, a row for each vector, that need measuring.
+
+        They may be a vector's new least or largest distance, have lost digits, or have overflowed.
+        ``own_squares`` are the vectors' squared distances from the product's origin.
+        """
+        # Twice what rounding can put between two squares of which neither is close.
+        slack = 1 + 16 * (self.vectors.shape[1] + 4) * EPSILON / CLOSE_SHARE**2
+        nearest, farthest = squares.min(axis=1), squares.max(axis=1)
+        close = own_squares * CLOSE_SHARE**2 + UNDERFLOW**2
+        low = np.maximum(np.minimum(nearest, self.least**2), close) * slack
+        high = np.maximum(farthest, self.most**2) / slack
+        rows = np.flatnonzero(~((nearest > low) & (farthest < high)))
+        some = squares[rows]
+        trusted = (some > low[rows, None]) & (some < high[rows, None])
+        at, columns = np.divmod(np.flatnonzero(~trusted), squares.shape[1])
+        return rows[at], columns
+
+    def correct(
+        self, squares: np.ndarray, others: _Block, rows: np.ndarray, columns: np.ndarray
+    ) -> None:
+        """Measure these places of ``squares``, and let them compete for least and largest."""
+        terms = np.square(self.vectors[rows] - others.vectors[columns])
+        squares[rows, columns] = measured = np.cumsum(terms, axis=1)[:, -1]
+        np.minimum.at(self.least, rows, np.sqrt(measured))
+        np.maximum.at(self.most, rows, np.sqrt(measured))
+
 
 def _measure_blocks(lower: pa.Table, upper: pa.Table) -> pa.Table:
     """Per vector of a tile, the least, total and largest of the distances that the tile covers."""
@@ -168,7 +205,49 @@ def _measure_within(block: _Block) -> None:
         np.minimum(block.least, measured.min(axis=1), out=block.least)
 
 
+@tolerates_overflow
 def _measure_between(starts: _Block, ends: _Block) -> None:
+    """Take each strip through the ends by matrix products, for as long as those pay."""
+    # A product fills one matrix where the plain formula fills two.
+    size = math.isqrt(2 * PAIRS_IN_CACHE)
+    origin = np.median(ends.vectors, axis=0)
+    pieces = [(piece, _end_terms(piece.vectors - origin)) for piece in ends.pieces(size)]
+    for strip in starts.pieces(size):
+        start_terms = _start_terms(strip.vectors - origin)
+        for done, (piece, end_terms) in enumerate(pieces):
+            if not _add_product(strip, piece, start_terms, end_terms):
+                _measure_plainly(strip, _Block(*(column[done * size :] for column in ends)))
+                break
+
+
+def _start_terms(vectors: np.ndarray) -> np.ndarray:
+    """A row of (a, 1, |a|^2) for each vector."""
+    return np.column_stack([vectors, np.ones(len(vectors)), np.square(vectors).sum(axis=1)])
+
+
+def _end_terms(vectors: np.ndarray) -> np.ndarray:
+    """A column of (-2 b, |b|^2, 1) for each vector. Times a start's row, it gives |a - b|^2."""
+    return np.vstack([-2 * vectors.T, np.square(vectors).sum(axis=1), np.ones(len(vectors))])
+
+
+def _add_product(
+    starts: _Block, ends: _Block, start_terms: np.ndarray, end_terms: np.ndarray
+) -> bool:
+    """Take in the distances between two pieces, unless too many of them would need measuring."""
+    squares = start_terms @ end_terms
+    of_starts = starts.doubtful(squares, start_terms[:, -1])
+    of_ends = ends.doubtful(squares.T, end_terms[-2])
+    if (len(of_starts[0]) + len(of_ends[0])) * PICKED_PAIR_COST > PAIRS_IN_CACHE:
+        return False
+    starts.correct(squares, ends, *of_starts)
+    ends.correct(squares.T, starts, *of_ends)
+    distances = np.sqrt(squares, out=squares)
+    np.add(starts.total, distances @ ends.copies, out=starts.total)
+    np.add(ends.total, starts.copies @ distances, out=ends.total)
+    return True
+
+
+def _measure_plainly(starts: _Block, ends: _Block) -> None:
     ends_by_feature = np.ascontiguousarray(ends.vectors.T)
     for strip in starts.pieces(max(1, PAIRS_IN_CACHE // len(ends.vectors))):
         measured = _distance_matrix(strip.vectors, ends_by_feature)

@@ -5,6 +5,7 @@ from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,6 +129,47 @@ def test_distance_profile_keeps_rows_with_repeated_or_null_ids(spark, monkeypatc
     assert multiset(distances.distance_profile(points).collect()) == multiset(twice + once)
 
 
+def assert_tile_equals_plain_formula(vectors):
+    copies = np.arange(len(vectors)) % 3 + 1
+    columns = {"vector_no": range(len(vectors)), "features": list(vectors), "copies": copies}
+    rows = pa.table(columns | {"low": [0] * len(vectors), "high": [1] * len(vectors)})
+    half = len(vectors) // 2
+    found = distances._measure_blocks(rows.slice(0, half), rows.slice(half)).to_pylist()
+    for at, row in enumerate(found):
+        # A tile covers the pairs inside its lower block, but not those inside its upper one.
+        others = np.setdiff1d(np.arange(len(vectors) if at < half else half), [at])
+        plain = brute_force.distances(vectors[at], vectors[others])
+        assert (row["least"], row["most"]) == (plain.min(), plain.max())
+        assert row["total"] == pytest.approx(plain @ copies[others], rel=1e-13, abs=0)
+
+
+def test_few_pairs_of_a_tile_are_measured_feature_by_feature(monkeypatch):
+    measured, plain_matrix = [], distances._distance_matrix
+
+    def counting(starts, ends_by_feature):
+        measured.append(len(starts) * ends_by_feature.shape[1])
+        return plain_matrix(starts, ends_by_feature)
+
+    monkeypatch.setattr(distances, "_distance_matrix", counting)
+    assert_tile_equals_plain_formula(np.random.default_rng(4).lognormal(0, 2, (3_000, 12)))
+    assert sum(measured) < 1_500**2 / 5
+
+
+@pytest.mark.parametrize("shape", ["ties", "twins", "far_clusters", "overflow", "underflow"])
+def test_matrix_products_keep_the_digits_of_awkward_distances(monkeypatch, shape):
+    monkeypatch.setattr(distances, "PAIRS_IN_CACHE", 2_000)
+    random = np.random.default_rng(5)
+    cloud = random.normal(size=(600, 4))
+    vectors = {
+        "ties": np.round(cloud * 3) / 10 + 1e3,
+        "twins": np.tile(cloud[:300], (2, 1)) * 1e6 + cloud * 1e-6,
+        "far_clusters": cloud + random.integers(0, 3, (600, 1)) * 1e9,
+        "overflow": cloud * np.where(np.arange(600) == 590, 1e200, 1)[:, None],
+        "underflow": cloud * 10.0 ** random.integers(-170, -140, (600, 1)),
+    }
+    assert_tile_equals_plain_formula(vectors[shape])
+
+
 def test_periods_are_in_utc_also_before_1970(spark):
     times = spark.sql(
         "SELECT timestamp_micros(micros) AS at FROM VALUES (-1), (1738367999999999) AS t(micros)"
