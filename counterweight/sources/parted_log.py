stream_outcome_confusion: drop copies and part the log in one shuffle

Symptom: The job shuffled 60.2 MB, written and read, for 17 MB of input.
Evidence: All 0.9 million events were shuffled three times: to drop copies (18.8 MB), to group them by log folder (19.8 MB) and to order the timelines (21.5 MB).
Fix: Range-partition each batch by log folder and event id, drop copies inside those ranges, and write the log from that layout. A large folder is still split over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 508 -> 556 s, shuffle 0.63 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.33 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 1297 -> 1216 s, shuffle 3.80 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.98 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 873 -> 873 MB; with hot keys, at 1 GB of input CPU 528 -> 501 s, shuffle 0.61 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.33 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -50,8 +50,17 @@ class PartedLog:
         is_revised = any(len(batches) > 1 for batches in wanted.values())
         return self._current(rows) if is_revised else rows.drop("batch_no")
 
-    def write(self, frame: DataFrame, batch_no: int, emptied: Collection[int] = ()) -> None:
-        """Add ``frame`` as batch ``batch_no``, and forget what the ``emptied`` parts held."""
+    def write(
+        self,
+        frame: DataFrame,
+        batch_no: int,
+        emptied: Collection[int] = (),
+        clustered: bool = False,
+    ) -> None:
+        """Add ``frame`` as batch ``batch_no``, and forget what the ``emptied`` parts held.
+
+        A ``clustered`` frame already has the rows of each part together, and needs no shuffle.
+        """
         ledger, folder = self.parts(before=batch_no), self._folder(batch_no)
         for part in emptied:
             ledger.pop(part, None)
@@ -60,8 +69,11 @@ class PartedLog:
         if scattered:
             rows = self._current(rows.unionByName(self._pieces(scattered)))
         require_replaceable(self._spark, folder)
-        # Rebalancing gives few, large files, yet still splits a large part over many tasks.
-        writer = rows.drop("batch_no").hint("rebalance", PART).write.partitionBy(PART)
+        rows = rows.drop("batch_no")
+        if scattered or not clustered:
+            # Rebalancing gives few, large files, yet still splits a large part over many tasks.
+            rows = rows.hint("rebalance", PART)
+        writer = rows.write.partitionBy(PART)
         writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
         for path in find(self._spark, folder, f"{PART}=*"):
             part = int(path.rpartition("=")[2])

@@ -9,7 +9,7 @@ by period, customer and kind of event, so that a batch opens only what its event
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -54,8 +54,8 @@ class OutcomeConfusion(StreamJob):
 
     def _recount(self, batch: DataFrame, batch_no: int) -> None:
         own_part = _part(_period(hours_later=0), F.col("positive").isNotNull())
-        new = checkpoint(batch.distinct().withColumn(PART, own_part))
-        self._events.write(new, batch_no)
+        new = checkpoint(_distinct_by_part(batch.withColumn(PART, own_part)))
+        self._events.write(new, batch_no, clustered=True)
         events = new.withColumn("is_new", F.lit(True))
         if batch_no > 0:
             events = events.unionByName(
@@ -134,6 +134,21 @@ def stream_outcome_confusion(
     return OutcomeConfusion(scores, updates, output).catch_up()
 
 
+def _distinct_by_part(events: DataFrame) -> DataFrame:
+    """Each event once, and those of a part together, from one shuffle.
+
+    Ranges, unlike hashes, still split a large part over many tasks. The copies are found by
+    sorting, since ``distinct`` would hold the rows of a task in two hash tables at once.
+    """
+    copies = Window.partitionBy("event_id", *events.drop("event_id").columns).orderBy("event_id")
+    return (
+        events.repartitionByRange(PART, "event_id")
+        .withColumn("_copy", F.row_number().over(copies))
+        .where("_copy = 1")
+        .drop("_copy")
+    )
+
+
 def _period(hours_later: int) -> Column:
     micros = F.unix_micros("at") + hours_later * MICROS_PER_HOUR
     return F.floor(micros / (DAYS_PER_PERIOD * MICROS_PER_DAY))

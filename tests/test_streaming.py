@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from counterweight import streaming
 from counterweight.plans.inputs import read_customer_rows
@@ -18,9 +19,10 @@ from counterweight.sources import cell_store, parted_log
 from counterweight.sources.parted_log import PART, PartedLog
 from counterweight.sources.stored import BatchTable
 from counterweight.sources.tables import read_feed
-from counterweight.streaming import final_results_sql
+from counterweight.streaming import final_results_sql, outcomes
 from counterweight.streaming.job import ON_HEAP, STATE_STORE
 from counterweight.streaming.top_up import Load, levelled, quotas
+from counterweight.workspace import checkpoint
 from tests import awkward_tables, brute_force
 from tests.sql import assert_equals_sql, multiset, records
 from tests.stopping import stop_at
@@ -432,3 +434,55 @@ def test_an_outcome_reads_only_its_customers_bucket_around_its_time(feeds, parts
     deliver("label_updates", [(1, 7, 1, days[0], days[2]), (2, 7, 1, days[2], days[2])])
     assert catch_up() == [(1, "plain", 2, 0, 1, 0, 57)]
     assert len(parts_read) == 2
+
+
+def confusion_after(feeds, scores, updates):
+    for name, rows in (("model_scores", scores), ("label_updates", updates)):
+        feeds.deliver_rows(name, pa.table(list(zip(*rows)), schema=feeds.tables[name].schema))
+    streams = feeds.stream("model_scores"), feeds.stream("label_updates")
+    return streaming.OutcomeConfusion(*streams, feeds.output).catch_up().collect()
+
+
+def test_events_reach_the_log_by_one_shuffle_that_splits_a_large_part(feeds, monkeypatch, capsys):
+    write_parquet = DataFrameWriter.parquet
+
+    def explain_and_checkpoint(rows):
+        rows.explain()
+        return checkpoint(rows)
+
+    def explain_and_write(writer, path, **options):
+        if "/events/" in path:
+            writer._df.explain()
+        write_parquet(writer, path, **options)
+
+    monkeypatch.setattr(outcomes, "checkpoint", explain_and_checkpoint)
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    feeds.spark = feeds.spark.newSession()
+    feeds.spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    day = awkward_tables.MONDAY
+    scores = [(at, 1, "plain", 7, 0.9, day) for at in range(600)]
+    assert confusion_after(feeds, scores, [(0, 7, 1, day, day)]) == [(1, "plain", 600, 0, 0, 0, 0)]
+    assert capsys.readouterr().out.count("Exchange") == 1
+    files = Path(feeds.output, "events").rglob("*.parquet")
+    sizes = [pq.read_metadata(each).num_rows for each in files]
+    assert sum(sizes) == 601 and max(sizes) < 300
+
+
+def test_only_wholly_equal_events_are_copies_also_with_nulls(feeds):
+    day = awkward_tables.MONDAY
+    scores = [(1, 1, None, 7, 0.9, day), (2, 1, None, None, 0.1, day), (None, 1, None, 8, 0.9, day)]
+    same_id = [(1, 1, None, 7, 0.1, day), (1, 1, "plain", 7, 0.9, day)]
+    updates = [(1, 7, 1, day, day), (2, None, 0, day, day), (3, 8, None, day, day)]
+    counts = confusion_after(feeds, scores * 2 + same_id, updates * 2)
+    assert multiset(counts) == multiset([(1, None, 1, 1, 0, 1, 1), (1, "plain", 1, 0, 0, 0, 0)])
+    assert feeds.spark.read.parquet(f"{feeds.output}/events").count() == 7
+
+
+def test_clustered_batches_are_compacted_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parted_log, "MOST_PIECES", 2)
+    log = PartedLog(spark, str(tmp_path), "value long")
+    for batch_no in range(3):
+        rows = spark.createDataFrame([(batch_no, 0)], f"value long, {PART} long")
+        log.write(rows, batch_no, clustered=True)
+    assert log.parts() == {0: [2]} and len(log.read().inputFiles()) == 1
+    assert sorted(row.value for row in log.read().collect()) == [0, 1, 2]
