minority_neighborhood_mix: shuffle the customers once instead of twice

Symptom: The job shuffled 62.9 MB, written and read, for 15 MB of input.
Evidence: All 484,606 usable rows were shuffled to search each minority row's own cell (28.4 MB), and again for just 2,694 visits to neighbouring cells (29.8 MB).
Fix: Search the minority among itself first. Its k-th distance bounds the true one, so one round of visits covers every cell within reach. A minority above an eighth of the rows keeps the two rounds, which are then about as cheap or cheaper.
Effect: at 1 GB of input CPU 532 -> 465 s, shuffle 0.63 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 1407 -> 1066 s, shuffle 3.92 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 303 -> 302 MB; with hot keys, at 1 GB of input CPU 458 -> 405 s, shuffle 0.63 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -158,7 +158,7 @@ def novelty(real: DataFrame, added: DataFrame, decimals: int) -> DataFrame:
 def neighborhood_mix(rows: DataFrame, k: int) -> DataFrame:
     """Per point: the classes of its k nearest rows of any label, and their ``reach``."""
     usable = finite_rows(rows).select("id", "features", is_minority().alias("rare"))
-    lists = NeighborIndex(usable, k, carry=["rare"]).among_points(F.col("rare"))
+    lists = NeighborIndex(usable, k, carry=["rare"]).among_points(F.col("rare"), sparse=True)
     return lists.selectExpr(
         "id",
         "size(filter(neighbors, n -> n.rare)) AS n_minority",

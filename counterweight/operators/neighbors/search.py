@@ -6,6 +6,9 @@
 3. Each probe searches the cell it lies in. Its k-th distance there bounds the true one.
 4. Only probes with a cell edge inside that bound visit the cells beyond it, and merge the finds.
 
+Steps 3 and 4 each shuffle the points. If the probes are a small share of them, the bound can come
+from a search among the probes instead, and one round of visits covers all cells within it.
+
 A task sees one cell and one bounded tile of probes, however the rows are distributed.
 """
 
@@ -34,6 +37,8 @@ CELL_ROWS = 65_536
 TILE_ROWS = 10_000
 # Long vectors or long neighbour lists shrink cells and tiles, to keep each within 128 MB.
 VALUES_PER_TASK = 16_000_000
+# One round of visits saves a shuffle of the points, at the cost of about six of the probes.
+FEWEST_POINTS_PER_SPARSE_PROBE = 8
 
 
 @dataclass(frozen=True)
@@ -188,6 +193,7 @@ class NeighborIndex(CellIndex):
         stretch: float = 1.0,
     ):
         super().__init__(k, by, carry, stretch)
+        self._given_k = k
         self._own_probes = self._in_first_cells(points)
         self.points = self._own_probes.drop(CELL)
         census = _Census.of(self.points, by, self._k)
@@ -201,12 +207,35 @@ class NeighborIndex(CellIndex):
             thinned = _without_large_clumps(self._targets, by, census)
             self._targets, self._levels = cut_into_cells(thinned, cell_rows(census.width))
 
-    def among_points(self, where: Column | None = None) -> DataFrame:
-        """The points, or those that satisfy ``where``, each with its nearest other points."""
+    def among_points(self, where: Column | None = None, sparse: bool = False) -> DataFrame:
+        """The points, or those that satisfy ``where``, each with its nearest other points.
+
+        ``sparse`` says that ``where`` probably picks a small share of the points. If a count bears
+        that out, an exact search shuffles the points once instead of twice.
+        """
         probes = self._own_probes if where is None else self._own_probes.where(where)
+        if sparse and self._levels and self._stretch == 1:
+            probes = checkpoint(probes)
+            if probes.count() * FEWEST_POINTS_PER_SPARSE_PROBE <= self.size:
+                return self._search_in_one_round(probes)
         radius = F.lit(math.inf)
         return self._search(probes, radius, skip_own_id=True, few_probes=self._groups_fit_tiles)
 
+    def _search_in_one_round(self, probes: DataFrame) -> DataFrame:
+        """The probes are points too, so the k-th distance among them bounds the true one."""
+        columns = probes.drop(CELL).columns
+        radius = F.coalesce(kth_distance("neighbors", self._k), F.lit(math.inf))
+        # No cell has been searched yet, so the home is no real cell. It only keeps groups apart.
+        bounded = nearest_neighbors(probes.drop(CELL), self._given_k, self._by).withColumns(
+            {"_k": self._k, "_radius": radius, CELL: F.bitwise_not(self._first_cell)}
+        )
+        finds = self._search_other_cells(bounded, skip_own_id=True)
+        return (
+            probes.withColumn(CELL, F.bitwise_not(CELL))
+            .join(finds, [CELL, "id"], "left")
+            .select(*columns, F.coalesce(F.sort_array("_finds"), F.array()).alias("neighbors"))
+        )
+
     def _tiles(self, probes: DataFrame, few_probes: bool) -> Tiles:
         if few_probes:
             tasks = task_count(probes.sparkSession, self.size, FEWEST_ROWS_PER_TASK, CELL_ROWS)

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
+from counterweight.operators.diagnostics import neighborhood_mix
 from counterweight.operators.neighbors import (
     NeighborIndex,
     cell_search,
@@ -111,6 +112,60 @@ def test_groups_have_their_own_points_and_neighbor_count(spark, tiny_cells):
     assert lists_of(nearest_neighbors(grouped, "wanted", by=["site"])) == expected
 
 
+@pytest.mark.parametrize("every, rounds", [(10, 1), (300, 1), (2, 2)])
+def test_a_small_minority_meets_the_other_rows_in_one_round(spark, monkeypatch, every, rounds):
+    """With one row in 300, the minority is too small to give any bound."""
+    sizes, tiles = [], NeighborIndex._tiles
+
+    def noting_the_size(index, *arguments):
+        sizes.append(index.size)
+        return tiles(index, *arguments)
+
+    monkeypatch.setattr(search, "CELL_ROWS", 200)
+    monkeypatch.setattr(NeighborIndex, "_tiles", noting_the_size)
+    points = awkward_points()
+    labels = {key: 1 if key % every == 0 else [0, None, 2][key % 3] for key in points}
+    rows = [(key, each.tolist(), labels[key]) for key, each in points.items()]
+    unusable = [(1_000, None, 1), (1_001, [2.0, None, 2.0], 1), (1_002, [math.nan] * 3, 0)]
+    found = neighborhood_mix(spark.createDataFrame(rows + unusable, f"{POINTS}, label int"), 3)
+    expected = []
+    for key, nearest in brute_force.nearest(points, 3).items():
+        if labels[key] == 1:
+            n_minority = sum(labels[other] == 1 for _, other in nearest)
+            expected.append((key, n_minority, 3 - n_minority, nearest[-1][0]))
+    assert sorted(found.collect()) == sorted(expected)
+    assert sizes.count(len(points)) == rounds
+
+
+def test_sparse_probes_stay_in_their_groups_and_may_be_alone_or_absent(spark, monkeypatch):
+    monkeypatch.setattr(search, "CELL_ROWS", 200)
+    points = awkward_points()
+    groups = {None: points, 1: {key: points[key] for key in range(25)}, 2: {0: points[0]}}
+    rows = [
+        (key, each.tolist(), site, 2 if site else 4)
+        for site, members in groups.items()
+        for key, each in members.items()
+    ]
+    grouped = spark.createDataFrame(rows, f"{POINTS}, site int, wanted int")
+    index = NeighborIndex(grouped, "wanted", by=["site"])
+    found = index.among_points(F.col("id") % 12 == 0, sparse=True)
+    assert found.columns == [*grouped.columns, "neighbors"]
+    assert {(row.site, row.id): row.neighbors for row in found.collect()} == {
+        (site, key): nearest
+        for site, members in groups.items()
+        for key, nearest in brute_force.nearest(members, 2 if site else 4).items()
+        if key % 12 == 0
+    }
+    assert index.among_points(F.col("id") > 1_000, sparse=True).isEmpty()
+
+
+@pytest.mark.parametrize("other_id", [1, None])
+def test_a_neighborhood_mix_refuses_repeated_and_null_ids_in_any_class(spark, other_id):
+    rows = spark.createDataFrame([(1, [0.0], 1), (other_id, [1.0], 0)], f"{POINTS}, label int")
+    with pytest.raises(ValueError, match="1 points lack"):
+        neighborhood_mix(rows, 3)
+
+
 def test_other_probes_within_a_radius(spark, tiny_cells):
     points = awkward_points()
     probes = {key: each + 0.25 for key, each in awkward_points(150).items()}
