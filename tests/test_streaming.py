@@ -1,5 +1,6 @@
 """Streams give the same results in many batches, in shuffled order and across stops."""
 
+import re
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from counterweight import streaming
 from counterweight.plans.inputs import read_customer_rows
@@ -478,6 +480,26 @@ def test_only_wholly_equal_events_are_copies_also_with_nulls(feeds):
     assert feeds.spark.read.parquet(f"{feeds.output}/events").count() == 7
 
 
+def test_simultaneous_events_are_split_without_shuffling_their_ids(spark, many_ranges, capsys):
+    events = spark.range(0, 900, numPartitions=9).selectExpr(
+        "7L AS cust_no",
+        "timestamp_seconds(0) AS at",
+        "id AS event_id",
+        "1 AS sample_no",
+        "'plain' AS arm",
+        "if(id % 10 = 0, NULL, true) AS flagged",
+        "if(id % 10 = 0, id = 890, NULL) AS positive",
+        "true AS is_new",
+    )
+    changes = outcomes.count_changes(events)
+    changes.explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    shuffles = [step for step in steps if re.match(r"\(\d+\) Exchange", step)]
+    assert shuffles and not any("event_id" in step for step in shuffles)
+    tasks = changes.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("tp")).collect()
+    assert sum(tp for _, _, tp in tasks) == 810 and max(rows for _, rows, _ in tasks) < 300
+
+
 def test_clustered_batches_are_compacted_too(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(parted_log, "MOST_PIECES", 2)
     log = PartedLog(spark, str(tmp_path), "value long")
